@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.functions.conditions import FLAGS, directory_station
-from aerostrata.functions.times import as_minutes, micros_between, moment
+from aerostrata.functions.times import as_minutes, micros_between
 from aerostrata.jobs.shared_mart import registered_authors, with_current_airports
 from aerostrata.operators.constraints import breaks, first_broken
-from aerostrata.operators.temporal import OPEN_END
+from aerostrata.plans.departures import with_mart_obstacle
 from aerostrata.plans.flights import DETAIL_CHECKS, with_schedule
 from aerostrata.plans.weather import with_station_airport
 from aerostrata.schema import DETAIL_KEY, FLIGHT_CHECKS, FLIGHT_KEY, WEATHER_KEY
@@ -70,22 +70,9 @@ def code_resolution(raw_flights: DataFrame, raw_weather: DataFrame, airports: Da
     )
 
 
-def _with_mart_obstacle(flights: DataFrame, observations: DataFrame) -> DataFrame:
-    """Add the ``reason`` why a detail flight gives no fact, or null. A history has no gaps, so its start decides."""
-    starts = observations.groupBy("airport_dk").agg(F.min("date_start")).toDF("airport_origin_dk", "history_start")
-    scheduled = F.col("flight_dep_scheduled_ts")
-    reason = (
-        F.when(F.isnull("airport_origin_dk"), "unknown_origin")
-        .when(F.isnull("history_start"), "no_weather")
-        .when((scheduled < F.col("history_start")) | (scheduled >= moment(OPEN_END)), "outside_history")
-        .when(F.isnull("airport_dest_dk"), "unknown_destination")
-    )
-    return flights.join(starts, "airport_origin_dk", "left").withColumn("reason", reason)
-
-
 def unmatched_departures(flights: DataFrame, observations: DataFrame) -> DataFrame:
     """The detail flights that give no fact, each with the first ``reason`` that applies."""
-    unmatched = _with_mart_obstacle(flights, observations).where("reason IS NOT NULL")
+    unmatched = with_mart_obstacle(flights, observations).where("reason IS NOT NULL")
     return unmatched.select(*DETAIL_KEY, "report_airline", "reason")
 
 
@@ -112,7 +99,7 @@ def row_fates(raw: DataFrame, staged: DataFrame, flights: DataFrame, observation
     return (
         booked(raw, "loaded_ts", if_unstaged, None)
         .unionByName(booked(staged, "raw_loaded_ts", if_only_staged, "superseded"))
-        .unionByName(booked(_with_mart_obstacle(flights, observations), "raw_loaded_ts", in_detail, "respelled"))
+        .unionByName(booked(with_mart_obstacle(flights, observations), "raw_loaded_ts", in_detail, "respelled"))
         .groupBy("loaded_ts", "fate")
         .agg(F.sum("raw_rows").alias("raw_rows"))
         .where("raw_rows <> 0")

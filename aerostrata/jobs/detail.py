@@ -48,7 +48,7 @@ def load_detail_flights(warehouse: Warehouse, airports: DataFrame, now: datetime
     def merge_flights() -> None:
         touched = staged.join(pending, list(FLIGHT_IDENTITY), "left_semi") if since else staged
         flights = with_airports(typed_flights(touched), airports)
-        detail.upsert(flights.withColumn("loaded_ts", moment(now)), window.months)
+        detail.upsert(flights.withColumn("loaded_ts", moment(now)), window.months, deduplicated=True)
 
     concurrently(
         warehouse.spark,
@@ -79,7 +79,9 @@ def merge_history(history: Table, observations: DataFrame, months: Collection[in
     rewritten = {*months, *_months_with_split_intervals(history, observations, months)}
     later = [month for month in history.months() if month > min(rewritten) and month not in rewritten]
     successors = history.read(later).groupBy("airport_dk", history.spec.month).agg(F.min("date_start").alias("date_start"))
-    merged = upsert(history.read(rewritten), history.spec.conform(observations), HISTORY_KEY)
+    merged = history.spec.conform(observations)
+    if history.holds_any(rewritten):
+        merged = upsert(history.read(rewritten), merged, HISTORY_KEY)
     timeline = merged.unionByName(successors.select(*HISTORY_KEY), allowMissingColumns=True)
     history.overwrite(weather_history(timeline).where("loaded_ts IS NOT NULL"), rewritten)
 

@@ -19,13 +19,24 @@ FLIGHT_SYSTEM = "flights"
 WEATHER_SYSTEM = "weather"
 
 
+def last_id(key_map: Table) -> int:
+    """The largest id of any system, or 0.
+
+    The latest month gives a bound that nearly all other files lie below, so only their footers are read.
+    """
+    months, bound = key_map.months(), 0
+    for searched in (months[-1:], months[:-1]):
+        if searched:
+            bound = key_map.read(searched).where(f"dwh_id > {bound}").agg(F.max("dwh_id")).first()[0] or bound
+    return bound
+
+
 def _extend(
     key_map: Table, keys: DataFrame, key: Sequence[str], system: str, now: datetime, months: Collection[int] | None
 ) -> None:
     known = key_map.read(months).where(F.col("system_n") == system)
     unseen = keys.join(known, list(key), "left_anti")
-    last_id = key_map.read().agg(F.zeroifnull(F.max("dwh_id"))).scalar()
-    stamps = {"dwh_id": last_id + F.col("dwh_id"), "system_n": F.lit(system), "loaded_ts": moment(now)}
+    stamps = {"dwh_id": last_id(key_map) + F.col("dwh_id"), "system_n": F.lit(system), "loaded_ts": moment(now)}
     key_map.append(with_dense_ids(unseen, key, "dwh_id").withColumns(stamps))
 
 

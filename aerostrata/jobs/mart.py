@@ -12,7 +12,7 @@ from aerostrata.functions.conditions import is_bad_weather
 from aerostrata.functions.times import moment, month_number
 from aerostrata.jobs.load_window import footprint, load_window, loaded_after
 from aerostrata.jobs.warehouse import Warehouse
-from aerostrata.plans.departures import LATE_MINUTES, OWN_AUTHOR, as_facts, departures, paired_flights
+from aerostrata.plans.departures import LATE_MINUTES, OWN_AUTHOR, as_facts, departures, with_mart_obstacle
 from aerostrata.schema import AIRPORT_WEATHER, CONDITIONS, FACT_DEPARTURE, FLIGHTS, UNKNOWN_DESTINATIONS
 from aerostrata.session import concurrently
 from aerostrata.sources.tables import Field, Table, TableSpec
@@ -34,12 +34,15 @@ DAILY_SUMMARY = TableSpec(
 )
 
 
-def upsert_facts(mart: Table, facts: DataFrame, now: datetime, months: Collection[int] | None = None) -> None:
-    """Write facts over whatever holds their keys, whoever wrote it.
+def upsert_facts(
+    mart: Table, facts: DataFrame, now: datetime, months: Collection[int] | None = None, deduplicated: bool = False
+) -> None:
+    """Write facts over whatever holds their keys, whoever wrote it. The options are those of ``Table.upsert``.
 
     A new fact keeps the ``loaded_ts`` it comes with, and one that replaces another gets ``now``.
     """
-    mart.upsert(facts.withColumn("written_ts", moment(now)), months, on_update={"loaded_ts": moment(now)})
+    stamped = facts.withColumn("written_ts", moment(now))
+    mart.upsert(stamped, months, on_update={"loaded_ts": moment(now)}, deduplicated=deduplicated)
 
 
 def load_mart(warehouse: Warehouse, now: datetime, author: int = OWN_AUTHOR) -> None:
@@ -64,11 +67,12 @@ def load_mart(warehouse: Warehouse, now: datetime, author: int = OWN_AUTHOR) ->
         def merge_facts() -> None:
             paired = departures(flights, weather, *CONDITIONS, "loaded_ts")
             changed = paired.where(window.holds() | window.holds("weather.loaded_ts"))
-            upsert_facts(mart, as_facts(changed, author), now, months)
+            upsert_facts(mart, as_facts(changed, author), now, months, deduplicated=True)
 
         def set_aside_unknown_destinations() -> None:
-            keyless = paired_flights(flights.where("airport_dest_dk IS NULL"), weather)
-            warehouse.table(UNKNOWN_DESTINATIONS).overwrite(keyless, months)
+            keyless = with_mart_obstacle(flights.where("airport_dest_dk IS NULL"), weather)
+            paired = keyless.where("reason = 'unknown_destination'")
+            warehouse.table(UNKNOWN_DESTINATIONS).overwrite(paired.hint("rebalance"), months)
 
         concurrently(warehouse.spark, merge_facts, set_aside_unknown_destinations)
     warehouse.advance_marker(FACT_DEPARTURE.name, window.last, now)

@@ -85,11 +85,13 @@ def csv_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
 
     def quarantined(feed: Feed) -> DataFrame:
-        landing.quarantine(warehouse, feed, parse_lines(archived_lines(spark, folder, feed).where("line_no <> 1"), feed))
-        return warehouse.read(landing.bad_lines_table(feed)).select(F.lit(feed.name).alias("feed"), "*")
+        quarantine = warehouse.table(landing.bad_lines(feed))
+        lines = archived_lines(spark, folder, feed).where("line_no <> 1").withColumnRenamed("delivered_ts", "loaded_ts")
+        quarantine.append(parse_lines(lines, feed).where("reason IS NOT NULL"))
+        return quarantine.read().select(F.lit(feed.name).alias("feed"), "file_name", "line_no", "reason", "field_name")
 
     flights, weather = concurrently(spark, lambda: quarantined(FLIGHT_FEED), lambda: quarantined(WEATHER_FEED))
-    return flights.unionByName(weather).drop("line_text")
+    return flights.unionByName(weather)
 
 
 def job_staging_flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,8 +151,8 @@ def flight_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
         lambda: materialize(with_schedule(distinct_keys)),
         lambda: warehouse.table(schema.ID_FLIGHTS).append(with_schedule(inherited)),
     )
+    is_new = F.col("dwh_id") > keys.last_id(warehouse.table(schema.ID_FLIGHTS))
     keys.assign_flight_ids(warehouse, flight_keys, SECOND_RUN)
-    is_new = F.col("dwh_id") > inherited.agg(F.zeroifnull(F.max("dwh_id"))).scalar()
     return (
         keys.flight_ids(warehouse)
         .join(flight_keys, list(schema.FLIGHT_KEY), "left_semi")

@@ -8,7 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.functions.times import moment
+from aerostrata.functions.schedule import clock_minutes, leading_date
+from aerostrata.functions.times import DAY, MINUTE, moment
 from aerostrata.jobs.load_window import LoadWindow, footprint, load_window, loaded_from
 from aerostrata.jobs.warehouse import Warehouse
 from aerostrata.operators.constraints import first_broken, require_unique
@@ -70,9 +71,14 @@ def merge_versions(
 
 
 def flight_window(raw: DataFrame) -> LoadWindow | None:
-    """The window of pending raw flights. Each spelling of a schedule is parsed once per load."""
-    schedules = raw.select("loaded_ts", "flight_date", "crs_dep_time").distinct()
-    return load_window(footprint(with_schedule(schedules), "scheduled_ts"))
+    """The window of pending raw flights.
+
+    A clock bears on the month only by being unreadable or the next midnight, so each date is parsed once per
+    load and kind of clock.
+    """
+    days_later = (clock_minutes("crs_dep_time") == DAY // MINUTE).cast("int").alias("days_later")
+    dates = raw.select("loaded_ts", "flight_date", days_later).distinct()
+    return load_window(footprint(dates.withColumn("day", F.date_add(leading_date("flight_date"), "days_later")), "day"))
 
 
 def stage_flights(warehouse: Warehouse, raw: DataFrame, now: datetime) -> None:

@@ -29,7 +29,7 @@ def _slot_candidates(
         F.col(key).alias("_key"),
         slot_of(start, slot).alias("_slot"),
         F.struct(start, *[name for name in readings.columns if name not in (key, start)]).alias("_reading"),
-    )
+    ).where("_key IS NOT NULL AND _slot IS NOT NULL")
     earlier_slots = Window.partitionBy("_key").orderBy("_slot").rangeBetween(Window.unboundedPreceding, -1)
     carried_in = (
         own.groupBy("_key", "_slot")

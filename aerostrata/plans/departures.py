@@ -43,15 +43,23 @@ def with_weather(
     )
 
 
-def paired_flights(flights: DataFrame, observations: DataFrame, *columns: str) -> DataFrame:
-    """The detail flights whose origin has weather at the scheduled time, with it in the struct ``weather``."""
-    return with_weather(flights, observations, {"weather": AT_ORIGIN}, *columns).where("weather IS NOT NULL")
-
-
 def departures(flights: DataFrame, observations: DataFrame, *columns: str) -> DataFrame:
-    """The flights that give a fact, under the mart's column names and with the struct ``weather``."""
-    paired = paired_flights(flights.where("airport_dest_dk IS NOT NULL"), observations, *columns)
-    return paired.withColumnsRenamed(_FACT_NAMES)
+    """The flights that give a fact, under the mart's column names and with their origin's struct ``weather``."""
+    paired = with_weather(flights.where("airport_dest_dk IS NOT NULL"), observations, {"weather": AT_ORIGIN}, *columns)
+    return paired.where("weather IS NOT NULL").withColumnsRenamed(_FACT_NAMES)
+
+
+def with_mart_obstacle(flights: DataFrame, observations: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a detail flight gives no fact, or null. A history has no gaps, so its start decides."""
+    starts = observations.groupBy("airport_dk").agg(F.min("date_start")).toDF("airport_origin_dk", "history_start")
+    scheduled = F.col("flight_dep_scheduled_ts")
+    reason = (
+        F.when(F.isnull("airport_origin_dk"), "unknown_origin")
+        .when(F.isnull("history_start"), "no_weather")
+        .when((scheduled < F.col("history_start")) | (scheduled >= moment(OPEN_END)), "outside_history")
+        .when(F.isnull("airport_dest_dk"), "unknown_destination")
+    )
+    return flights.join(starts, "airport_origin_dk", "left").withColumn("reason", reason).drop("history_start")
 
 
 def as_facts(paired: DataFrame, author: int = OWN_AUTHOR) -> DataFrame:

@@ -12,7 +12,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from aerostrata.functions.times import moment
 from aerostrata.schema import FLIGHT_FIELDS, SRC_FLIGHTS, SRC_WEATHER, WEATHER_FIELDS
 from aerostrata.sources.tables import Field, TableSpec, sql_text
 
@@ -103,6 +105,21 @@ class Delivery:
         """All lines of the files, as :func:`located_lines`."""
         return located_lines(spark.read.options(**self.read_options).text(list(self.paths)))
 
+    def describe(self, files: DataFrame) -> DataFrame:
+        """Add ``file_name``, ``first_line``, ``delivered_ts`` and ``station`` to rows with a file's ``path``."""
+        defaults = {
+            "file_name": F.col("path"),
+            "first_line": F.lit(2).cast("bigint"),
+            "delivered_ts": moment(None),
+            "station": F.lit(self.station).cast("string"),
+        }
+        if self.manifest is None:
+            return files.withColumns(defaults)
+        # The path is a URI, in which a plus sign is not a space.
+        folder = F.expr("url_decode(replace(split_part(path, '/', -2), '+', '%2B'))")
+        described = files.withColumn("folder", folder).join(self.manifest, "folder", "left")
+        return described.withColumns({name: F.coalesce(name, default) for name, default in defaults.items()})
+
 
 def located_lines(text: DataFrame) -> DataFrame:
     """Each line of a text source with its file's ``path`` and the byte at which its split starts."""

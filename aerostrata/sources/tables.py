@@ -126,6 +126,10 @@ class Table:
         stored = (int(row.partition.split("=")[1]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
         return sorted(month for month in stored if first <= month <= last)
 
+    def holds_any(self, months: Collection[int] | None) -> bool:
+        """Whether any of the months is stored, or with ``None`` any at all."""
+        return any(months is None or month in months for month in self.months())
+
     def months_of(self, rows: DataFrame) -> list[int]:
         """The months to which ``rows`` belong."""
         return sorted(month for (month,) in rows.select(self.spec.month).distinct().collect())
@@ -157,16 +161,24 @@ class Table:
                 self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({PARTITION} = {month})")
 
     def upsert(
-        self, source: DataFrame, months: Collection[int] | None = None, on_update: Mapping[str, Column] | None = None
+        self,
+        source: DataFrame,
+        months: Collection[int] | None = None,
+        *,
+        on_update: Mapping[str, Column] | None = None,
+        deduplicated: bool = False,
     ) -> None:
         """Insert new keys and replace the rows of known ones. A source that repeats a key is refused.
 
-        ``months`` must cover the source. Without it the source is materialised first to find them.
+        ``months`` must cover the source. Without it the source is materialised first to find them. A source
+        that is ``deduplicated`` by construction goes into empty months without a shuffle.
         """
         source = self.spec.conform(source)
         if months is None and self.spec.month_column:
             with materialized(source) as frozen:
-                self.upsert(frozen, self.months_of(frozen), on_update)
+                self.upsert(frozen, self.months_of(frozen), on_update=on_update, deduplicated=deduplicated)
+        elif deduplicated and not self.holds_any(months):
+            self.overwrite(source, months)
         else:
             self.overwrite(merge.upsert(self.read(months), source, self.spec.key, on_update), months)
 
