@@ -55,7 +55,8 @@ class LoadWindow:
 
 def footprint(pending: DataFrame, start: str, end: str | None = None) -> DataFrame:
     """The load time of each pending row, and the months from its ``start`` to its ``end``."""
-    return pending.select("loaded_ts", month_number(start).alias("start"), month_number(end or start).alias("end"))
+    loaded_ts = F.expr("CAST(loaded_ts AS TIMESTAMP_NTZ)")
+    return pending.select(loaded_ts, month_number(start), month_number(end or start)).toDF("loaded_ts", "start", "end")
 
 
 def load_window(*footprints: DataFrame) -> LoadWindow | None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import threading
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,9 +34,9 @@ class Warehouse:
         home = f"{self.location}/catalog"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_text(home)}")
         if database:
-            described = dict(spark.sql(f"DESCRIBE DATABASE {database}").collect())
-            if described["Location"] != home:
-                raise ValueError(f"the database {database} belongs to {described['Location']}, not to {location}")
+            registered = unquote(dict(spark.sql(f"DESCRIBE DATABASE {database}").collect())["Location"])
+            if registered != home:
+                raise ValueError(f"the database {database} belongs to {registered}, not to {location}")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:

@@ -43,10 +43,13 @@ def weather_regimes(staged: DataFrame, folder: str, regimes: int = 6, seed: int
             *WEATHER_KEY, *[f"CAST({name} AS DOUBLE) AS {name}" for name in REGIME_MEASURES]
         )
     )
-    moments = [f"struct(avg({name}) AS mean, stddev_pop({name}) AS deviation) AS {name}" for name in REGIME_MEASURES]
-    readings.selectExpr("count(*) AS observations", *moments).write.parquet(f"{folder}/scaling")
+    moments = [
+        f"struct(avg({name}) AS mean, IF(min({name}) < max({name}), stddev_pop({name}), 0) AS deviation) AS {name}"
+        for name in REGIME_MEASURES
+    ]
+    readings.selectExpr(*moments).write.parquet(f"{folder}/scaling")
     scaling = staged.sparkSession.read.parquet(f"{folder}/scaling").first()
-    if not scaling.observations:
+    if not any(measure.deviation for measure in scaling):
         return readings.select(*WEATHER_KEY, F.lit(0).alias("regime"))
 
     standardised = [(F.col(name) - scaling[name].mean) / (scaling[name].deviation or 1) for name in REGIME_MEASURES]

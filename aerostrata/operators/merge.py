@@ -16,7 +16,7 @@ def upsert(
 ) -> DataFrame:
     """Add the source's new keys to the target and replace the rows of shared keys whole, nulls included.
 
-    ``on_update`` sets columns of the rows that replace another. A key that repeats in the source fails the
+    ``on_update`` sets columns of the rows that replace another. A key that repeats on either side fails the
     job. One shuffle does the merge and the check, and the source is evaluated once.
     """
     both = target.withColumn("_incoming", F.lit(False)).unionByName(source.withColumn("_incoming", F.lit(True)))
@@ -24,7 +24,7 @@ def upsert(
     ranked = both.withColumns(
         {"_rank": F.row_number().over(versions), "_rival_incoming": F.lead("_incoming").over(versions)}
     )
-    winners = ranked.where(guarded(F.expr("_rank = 1"), {UNIQUE_KEY: "NOT _rival_incoming"}))
+    winners = ranked.where(guarded(F.expr("_rank = 1"), {UNIQUE_KEY: "_rival_incoming <> _incoming"}))
     replaced = F.expr("_rival_incoming IS NOT NULL")
     updates = {name: F.when(replaced, value).otherwise(F.col(name)) for name, value in (on_update or {}).items()}
     return winners.withColumns(updates).drop("_incoming", "_rank", "_rival_incoming")

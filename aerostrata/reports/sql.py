@@ -154,7 +154,7 @@ GROUP BY ALL
 HOURLY_GRID = f"""
 SELECT airport_dk, hour_ts, date_start AS observed_ts, weather_type_dk, t, max_gws, w_speed
 FROM (SELECT *, date_trunc('hour', date_start) + to_hours(unnest(range(25))) AS hour_ts FROM ({WEATHER_HISTORY}))
-WHERE hour_ts >= date_start AND hour_ts < date_end AND hour_ts < date_start + INTERVAL 24 HOUR
+WHERE hour_ts >= date_start AND hour_ts < least(nullif(date_end, {OPEN_END}), date_start + INTERVAL 24 HOUR)
 """
 
 DELAY_CORRELATION = f"""

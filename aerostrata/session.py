@@ -8,26 +8,33 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    # Split the partitions of a busy airport even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs repeat the same stages in many plans. These two let them share generated, already optimised code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(name: str = "aerostrata", local_cores: int | None = None) -> SparkSession:
     """Return a session tuned for the warehouse. No result depends on these settings.
 
     Without ``local_cores`` the master and the sizing are left to ``spark-submit``.
     """
-    builder = (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
+    builder = SparkSession.builder.appName(name).config(map=_SETTINGS)
     if local_cores:
-        builder = (
-            builder.master(f"local[{local_cores}]")
-            .config("spark.sql.shuffle.partitions", str(local_cores))
-            .config("spark.driver.memory", "8g")
-            .config("spark.ui.enabled", "false")
-            .config("spark.ui.showConsoleProgress", "false")
-        )
+        sizing = {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": local_cores}
+        builder = builder.master(f"local[{local_cores}]").config(map=sizing)
     return builder.getOrCreate()
 
 
