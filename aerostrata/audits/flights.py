@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.functions.schedule import leading_date, trailing_seconds
+from aerostrata.functions.schedule import clock_minutes, leading_date, trailing_seconds
+from aerostrata.functions.times import DAY, MINUTE
+from aerostrata.operators.columns import with_costly_columns
 from aerostrata.operators.dedup import key_window, latest_per_key
 from aerostrata.operators.merge import differs
-from aerostrata.plans.flights import FLIGHT_IDENTITY, usable_flights
+from aerostrata.plans.flights import FLIGHT_IDENTITY, usable_flights, valid_flights
 from aerostrata.schema import DETAIL_KEY, FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHT_VALUES
 
 
@@ -111,3 +113,58 @@ def calendar_mismatches(flights: DataFrame) -> DataFrame:
     ]
     month_start = F.trunc("flight_scheduled_date", "month").alias("month_start")
     return flights.groupBy("report_airline", month_start).agg(F.count("*").alias("flights"), *wrong)
+
+
+def carrier_conflicts(raw: DataFrame) -> DataFrame:
+    """The flight keys that several airlines report, with the one that staging keeps and the first to lose out.
+
+    The key has no airline, so one carrier's flight silently replaces another's with the same number and slot.
+    """
+    keys = (
+        valid_flights(raw)
+        .groupBy(*FLIGHT_KEY, "reporting_airline")
+        .agg(F.expr("max(struct(loaded_ts, year, quarter, month, reporting_airline)) AS newest"))
+        .groupBy(*FLIGHT_KEY)
+        .agg(F.count("*").alias("airlines"), F.max("newest").alias("kept"), F.min("newest").alias("displaced"))
+    )
+    return keys.where("airlines > 1").selectExpr(
+        *FLIGHT_KEY,
+        "airlines",
+        "kept.reporting_airline AS kept_airline",
+        "displaced.reporting_airline AS first_displaced_airline",
+    )
+
+
+def departure_mismatches(staged: DataFrame, tolerance: int = 1) -> DataFrame:
+    """The flights whose reported ``dep_time`` is over ``tolerance`` minutes from schedule plus delay.
+
+    The warehouse derives the actual departure and ignores ``dep_time``, so this is the one check on the delay.
+    ``dep_time`` has no date, and ``minutes_off`` goes the shorter way around the clock.
+    """
+    day = DAY // MINUTE
+    lead = "reported_minute - scheduled_minute - CAST(round(dep_delay_minutes) AS INT)"
+    return (
+        with_costly_columns(staged, reported_minute=clock_minutes("dep_time"))
+        .withColumn("minutes_off", F.expr(f"pmod({lead} + {day // 2}, {day}) - {day // 2}"))
+        .where(F.abs("minutes_off") > tolerance)
+        .select(*FLIGHT_KEY, "reporting_airline", "dep_time", "dep_delay_minutes", "minutes_off")
+    )
+
+
+def key_map_health(key_map: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per source system of a flight key map: keys with several ids, keys that no raw row has, and the id range."""
+    delivered = raw.select(*FLIGHT_KEY).distinct().withColumn("is_delivered", F.lit(True))
+    id_range = [F.min("min_id").alias("min_id"), F.max("max_id").alias("max_id")]
+    return (
+        key_map.groupBy("system_n", *FLIGHT_KEY)
+        .agg(F.count("*").alias("ids"), F.min("dwh_id").alias("min_id"), F.max("dwh_id").alias("max_id"))
+        .join(delivered, list(FLIGHT_KEY), "left")
+        .groupBy("system_n")
+        .agg(
+            F.sum("ids").alias("ids"),
+            F.count("*").alias("keys"),
+            F.expr("count_if(ids > 1) AS ambiguous_keys"),
+            F.expr("count_if(is_delivered IS NULL) AS orphaned_keys"),
+            *id_range,
+        )
+    )

@@ -87,7 +87,8 @@ def row_fates(raw: DataFrame, staged: DataFrame, flights: DataFrame, observation
         counts = rows.groupBy(F.col(load).alias("loaded_ts"), fate.alias("fate")).agg(F.count("*").alias("raw_rows"))
         if instead_of is None:
             return counts
-        return counts.selectExpr("loaded_ts", f"stack(2, fate, raw_rows, '{instead_of}', -raw_rows) AS (fate, raw_rows)")
+        entries = f"stack(2, fate, raw_rows, '{instead_of}', -raw_rows) AS (fate, raw_rows)"
+        return counts.selectExpr("loaded_ts", entries)
 
     if_unstaged = F.when(first_broken(FLIGHT_CHECKS).isNull(), "superseded").otherwise("invalid")
     if_only_staged = (

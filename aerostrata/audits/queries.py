@@ -36,6 +36,21 @@ def reported_calendar_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return flights.calendar_mismatches(Layers(spark, folder).typed_flights)
 
 
+def carrier_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The flight keys under which one airline's flight replaced another's."""
+    return flights.carrier_conflicts(Layers(spark, folder).raw_flights)
+
+
+def reported_departure_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged flights whose reported departure time contradicts their delay."""
+    return flights.departure_mismatches(Layers(spark, folder).staged_flights)
+
+
+def flight_key_map_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Ambiguous and orphaned keys in the inherited flight key map, per source system."""
+    return flights.key_map_health(read_input(spark, folder, "flight_key_map"), Layers(spark, folder).raw_flights)
+
+
 def weather_load_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each weather load was fresh, late or redelivered."""
     return weather.load_lateness(Layers(spark, folder).raw_weather)

@@ -83,6 +83,42 @@ FROM ({DETAIL_FLIGHTS})
 GROUP BY ALL
 """
 
+CARRIER_CONFLICTS = f"""
+SELECT {FLIGHT_KEY}, count(*) AS airlines, first(reporting_airline ORDER BY {NEWEST_FLIGHT_FIRST}) AS kept_airline,
+       last(reporting_airline ORDER BY {NEWEST_FLIGHT_FIRST}) AS first_displaced_airline
+FROM (
+    FROM src_flights WHERE {IS_VALID}
+    QUALIFY row_number() OVER (PARTITION BY {FLIGHT_KEY}, reporting_airline ORDER BY {NEWEST_FLIGHT_FIRST}) = 1
+)
+GROUP BY {FLIGHT_KEY}
+HAVING count(*) > 1
+"""
+
+DEPARTURE_MISMATCHES = f"""
+SELECT {FLIGHT_KEY}, reporting_airline, dep_time, dep_delay_minutes,
+       (CASE WHEN ahead >= 720 THEN ahead - 1440 WHEN ahead < -720 THEN ahead + 1440 ELSE ahead END)::INT AS minutes_off
+FROM (
+    SELECT *, date_diff('minute', TIME '00:00' + to_minutes(clock + round(dep_delay_minutes)::INT),
+                        try_strptime(replace(lpad(dep_time, 4, '0'), '2400', '0000'), '%H%M')::TIME) AS ahead
+    FROM ({scheduled(f"({STAGED_FLIGHTS})")})
+    WHERE regexp_full_match(dep_time, '[0-9]{{1,4}}')
+)
+WHERE abs(minutes_off) > 1
+"""
+
+KEY_MAP_HEALTH = f"""
+SELECT system_n, count(*) AS ids, count(DISTINCT flight) AS keys,
+       count(DISTINCT flight) FILTER (namesakes > 1) AS ambiguous_keys,
+       count(DISTINCT flight) FILTER (is_delivered IS NULL) AS orphaned_keys,
+       min(dwh_id) AS min_id, max(dwh_id) AS max_id
+FROM (
+    SELECT *, row({FLIGHT_KEY}) AS flight, count(*) OVER (PARTITION BY system_n, {FLIGHT_KEY}) AS namesakes
+    FROM flight_key_map
+)
+LEFT JOIN (SELECT DISTINCT {FLIGHT_KEY}, true AS is_delivered FROM src_flights) USING ({FLIGHT_KEY})
+GROUP BY system_n
+"""
+
 LOAD_LATENESS = """
 SELECT loaded_ts, count(*) FILTER (is_known) AS redelivered, count(*) FILTER (NOT is_known AND is_behind) AS late,
        count(*) FILTER (NOT is_known AND NOT is_behind) AS fresh, count(DISTINCT icao_code) AS stations,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostrata.functions.conditions import FLAG_WORDS
-from aerostrata.functions.times import as_minutes, duration, micros_between
+from aerostrata.functions.times import HOUR, as_minutes, duration, micros_between
 from aerostrata.operators.sequences import largest, running, with_neighbours
 from aerostrata.plans.departures import departures
 from aerostrata.schema import HISTORY_KEY, WEATHER_FIELDS, WEATHER_KEY
@@ -99,7 +99,7 @@ def temperature_spikes(staged: DataFrame, degrees: int = 15) -> DataFrame:
     return readings.where(is_peak | is_dip)
 
 
-def observation_gaps(flights: DataFrame, observations: DataFrame, stale_after: timedelta = timedelta(hours=3)) -> DataFrame:
+def observation_gaps(flights: DataFrame, observations: DataFrame, stale_after: timedelta = 3 * HOUR) -> DataFrame:
     """Station outages longer than ``stale_after``, with the departures that got outdated weather during each.
 
     An airport's last interval has no end, and is listed only once it has such a departure.

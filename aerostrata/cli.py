@@ -13,14 +13,14 @@ from aerostrata.functions.times import wall_clock
 from aerostrata.jobs.compaction import compact_log
 from aerostrata.jobs.detail import rebuild_detail_layer
 from aerostrata.jobs.mart import load_mart
-from aerostrata.jobs.restart_drill import table_counts
 from aerostrata.jobs.runner import run_warehouse
 from aerostrata.jobs.shared_mart import register_contributor, rekey_airports
+from aerostrata.jobs.status import file_verdicts, quarantine_counts, table_counts
 from aerostrata.jobs.warehouse import Warehouse
 from aerostrata.plans.departures import OWN_AUTHOR
-from aerostrata.schema import CONTRIBUTORS, FACT_DEPARTURE, SRC_WEATHER, WEATHER_KEY
+from aerostrata.schema import CONTRIBUTORS, FACT_DEPARTURE
 from aerostrata.session import build_session
-from aerostrata.sources.csv import Delivery
+from aerostrata.sources.csv import FEEDS, Delivery
 
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -50,13 +50,16 @@ def _register(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Delete old superseded rows from the raw weather log."""
-    compact_log(warehouse.table(SRC_WEATHER), WEATHER_KEY, options.before)
+    """Delete old superseded rows from the raw logs."""
+    for feed in FEEDS:
+        compact_log(warehouse.table(feed.raw), feed.staging, options.before)
 
 
 def _status(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Show the size of each table."""
+    """Show the size of each table and quarantine, and the files refused last."""
     table_counts(warehouse).show(truncate=False)
+    quarantine_counts(warehouse).orderBy("table_name", "reason").show(truncate=False)
+    file_verdicts(warehouse).where("NOT accepted").orderBy("loaded_ts", ascending=False).show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:

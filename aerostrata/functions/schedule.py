@@ -24,7 +24,7 @@ def clock_minutes(text: str) -> Column:
     """Minutes since midnight of an ``HHMM`` clock. ``930`` is 09:30 and ``2400`` is the next midnight."""
     clock = f"try_cast({text} AS INT)"
     readable = f"{text} RLIKE r'{_CLOCK}' AND {clock} <= 2400 AND {clock} % 100 < 60"
-    return F.expr(f"IF({readable}, {clock} DIV 100 * 60 + {clock} % 100, NULL)")
+    return F.expr(f"IF({readable}, CAST({clock} DIV 100 AS INT) * 60 + {clock} % 100, NULL)")
 
 
 def trailing_seconds(text: str) -> Column:

@@ -82,3 +82,8 @@ def month_number(time: str) -> Column:
 def month_of(time: datetime) -> int:
     """What :func:`month_number` gives for a Python value."""
     return time.year * 100 + time.month
+
+
+def month_start(month: int) -> datetime:
+    """The time at which a ``yyyymm`` month starts."""
+    return datetime(*divmod(month, 100), 1)

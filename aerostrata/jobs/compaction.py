@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from aerostrata.jobs.load_window import loaded_before, loaded_from
+from aerostrata.operators.constraints import first_broken
 from aerostrata.operators.dedup import latest_per_key
-from aerostrata.sources.tables import Table
+from aerostrata.sources.tables import Table, TableSpec
 
 
-def compact_log(log: Table, key: Sequence[str], cutoff: datetime) -> None:
-    """Delete the rows loaded before ``cutoff`` that another row of their key supersedes.
+def compact_log(log: Table, staging: TableSpec, cutoff: datetime) -> None:
+    """Delete the rows loaded before ``cutoff`` that lose to another row of their key in the ``staging`` table.
 
-    Every key keeps its newest row, so staging would load the same. Months after the cutoff are not rewritten.
+    Every key keeps its newest valid row, or its newest row if none is valid, so staging would load the same.
+    Months after the cutoff are not rewritten.
     """
     months = log.months(until=cutoff)
-    newest = latest_per_key(log.read(), key, ("loaded_ts", *log.spec.columns))
-    retained = log.read(months).where(loaded_from(cutoff))
-    log.overwrite(loaded_before(newest, cutoff).unionByName(retained), months)
+    rows = log.read().withColumn("is_valid", first_broken(staging.checks).isNull())
+    winners = latest_per_key(rows, staging.key, ("is_valid", "loaded_ts", *log.spec.columns)).drop("is_valid")
+    log.overwrite(loaded_before(winners, cutoff).unionByName(log.read(months).where(loaded_from(cutoff))), months)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.functions.conditions import directory_station
-from aerostrata.functions.times import moment, month_number
+from aerostrata.functions.times import moment, month_number, month_start
 from aerostrata.jobs.keys import assign_flight_ids, assign_weather_ids
 from aerostrata.jobs.load_window import footprint, load_window, loaded_after
 from aerostrata.jobs.warehouse import Warehouse
@@ -59,14 +59,22 @@ def load_detail_flights(warehouse: Warehouse, airports: DataFrame, now: datetime
     warehouse.advance_marker(FLIGHTS.name, window.last, now)
 
 
+def _first_starts(history: Table, observations: DataFrame) -> DataFrame:
+    """Each airport's first ``date_start`` in each month."""
+    by_month = observations.groupBy("airport_dk", history.spec.month)
+    return by_month.agg(F.min("date_start").alias("date_start")).select(*HISTORY_KEY)
+
+
 def _months_with_split_intervals(history: Table, observations: DataFrame, months: Collection[int]) -> list[int]:
     """The other months whose last interval reaches past one of the observations, which lie in ``months``."""
     earlier = [month for month in history.months() if month < max(months) and month not in months]
     if not earlier:
         return []
-    outlasting = history.read(earlier).where(month_number("date_end") > month_number("date_start"))
-    first_arrivals = observations.groupBy("airport_dk", history.spec.month).agg(F.min("date_start").alias("arrival"))
-    return history.months_of(outlasting.join(first_arrivals, "airport_dk").where("arrival > date_start AND arrival < date_end"))
+    reaching = history.read(earlier).where(F.col("date_end") > moment(month_start(min(months))))
+    outlasting = reaching.where(month_number("date_end") > month_number("date_start"))
+    arrivals = _first_starts(history, observations).toDF("airport_dk", "arrival")
+    split = outlasting.join(arrivals, "airport_dk").where("arrival > date_start AND arrival < date_end")
+    return history.months_of(split)
 
 
 def merge_history(history: Table, observations: DataFrame, months: Collection[int]) -> None:
@@ -78,11 +86,10 @@ def merge_history(history: Table, observations: DataFrame, months: Collection[in
     """
     rewritten = {*months, *_months_with_split_intervals(history, observations, months)}
     later = [month for month in history.months() if month > min(rewritten) and month not in rewritten]
-    successors = history.read(later).groupBy("airport_dk", history.spec.month).agg(F.min("date_start").alias("date_start"))
     merged = history.spec.conform(observations)
     if history.holds_any(rewritten):
         merged = upsert(history.read(rewritten), merged, HISTORY_KEY)
-    timeline = merged.unionByName(successors.select(*HISTORY_KEY), allowMissingColumns=True)
+    timeline = merged.unionByName(_first_starts(history, history.read(later)), allowMissingColumns=True)
     history.overwrite(weather_history(timeline).where("loaded_ts IS NOT NULL"), rewritten)
 
 
@@ -107,6 +114,7 @@ def load_detail_weather(warehouse: Warehouse, airports: DataFrame, now: datetime
 
     def quarantine_unknown_stations() -> None:
         strays = with_station_airport(staged, airports).where("airport_dk IS NULL")
+        strays = strays.withColumn("reason", F.lit("station_known"))
         warehouse.table(UNKNOWN_STATIONS).overwrite(strays.hint("rebalance"), window.months)
 
     concurrently(

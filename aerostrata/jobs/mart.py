@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.functions.conditions import is_bad_weather
-from aerostrata.functions.times import moment, month_number
+from aerostrata.functions.times import moment, month_start
 from aerostrata.jobs.load_window import footprint, load_window, loaded_after
 from aerostrata.jobs.warehouse import Warehouse
 from aerostrata.plans.departures import LATE_MINUTES, OWN_AUTHOR, as_facts, departures, with_mart_obstacle
@@ -62,7 +62,7 @@ def load_mart(warehouse: Warehouse, now: datetime, author: int = OWN_AUTHOR) ->
     if months:
         flights = detail.read(months)
         weather = history.read([month for month in history.months() if month <= max(months)])
-        weather = weather.where(month_number("date_end") >= min(months))
+        weather = weather.where(F.col("date_end") > moment(month_start(min(months))))
 
         def merge_facts() -> None:
             paired = departures(flights, weather, *CONDITIONS, "loaded_ts")

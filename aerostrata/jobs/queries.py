@@ -8,18 +8,18 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata import schema
 from aerostrata.functions.times import DAY, moment
-from aerostrata.jobs import changes, keys, landing, mart, runner, shared_mart, staging
+from aerostrata.jobs import changes, keys, landing, mart, runner, shared_mart, staging, status
 from aerostrata.jobs.compaction import compact_log
 from aerostrata.jobs.detail import rebuild_detail_layer
 from aerostrata.jobs.load_window import backlog, loaded_before
-from aerostrata.jobs.restart_drill import refresh_with_restarts, table_counts
+from aerostrata.jobs.restart_drill import refresh_with_restarts
 from aerostrata.jobs.warehouse import Warehouse
 from aerostrata.plans.departures import OWN_AUTHOR
 from aerostrata.plans.flights import FLIGHT_IDENTITY, usable_flights, valid_flights, with_schedule
@@ -28,8 +28,8 @@ from aerostrata.plans.weather import default_station_observations, exported_hist
 from aerostrata.scratch import materialize, new_folder
 from aerostrata.session import concurrently
 from aerostrata.sources import files
-from aerostrata.sources.csv import FLIGHT_FEED, WEATHER_FEED, Delivery, Feed, parse_lines
-from aerostrata.sources.inputs import read_input
+from aerostrata.sources.csv import FEEDS, FLIGHT_FEED, WEATHER_FEED, Delivery, Feed, parse_lines
+from aerostrata.sources.inputs import archived_lines, read_input
 from aerostrata.sources.line_archive import restore_files
 from aerostrata.sources.tables import Table, TableSpec
 
@@ -41,13 +41,6 @@ RETENTION_CUTOFF = datetime(2024, 4, 1)
 OWN_GROUP = "Группа № 2, équipe deux"
 DEFAULT_STATION_VIEW = "default_station_weather"
 
-_ARCHIVES = {FLIGHT_FEED.name: "flight_csv_lines", WEATHER_FEED.name: "weather_csv_lines"}
-
-
-def archived_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """The folder's archive of a feed's delivered files."""
-    return read_input(spark, folder, _ARCHIVES[feed.name])
-
 
 def _imported(spark: SparkSession, folder: str, name: str, spec: TableSpec) -> Table:
     table = Warehouse.temporary(spark).table(spec)
@@ -63,21 +56,28 @@ def _complete(layers: Layers) -> tuple[DataFrame, DataFrame, DataFrame]:
     return layers.raw_flights, layers.raw_weather, layers.airports
 
 
-def _landed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    warehouse = Warehouse.temporary(spark)
+def _land_archive(warehouse: Warehouse, folder: str, feed: Feed) -> DataFrame:
+    spark = warehouse.spark
     delivery = restore_files(archived_lines(spark, folder, feed), feed, new_folder(spark, "inbox"))
     landing.land_files(warehouse, feed, delivery, SECOND_RUN)
-    return warehouse.read(feed.table)
+    return warehouse.read(feed.raw)
 
 
 def csv_load_flights(spark: SparkSession, folder: str) -> DataFrame:
     """The raw flight table after loading the archived flight files, each whole or not at all."""
-    return _landed(spark, folder, FLIGHT_FEED).select(*FLIGHT_FEED.columns, "loaded_ts")
+    return _land_archive(Warehouse.temporary(spark), folder, FLIGHT_FEED).select(*FLIGHT_FEED.columns, "loaded_ts")
 
 
 def csv_load_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The raw weather table after loading the archived station files, each whole or not at all."""
-    return _landed(spark, folder, WEATHER_FEED).select(*schema.WEATHER_COLUMNS, "loaded_ts")
+    return _land_archive(Warehouse.temporary(spark), folder, WEATHER_FEED).select(*schema.WEATHER_COLUMNS, "loaded_ts")
+
+
+def delivered_file_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each archived file was accepted, with its numbers of data lines and bad lines."""
+    warehouse = Warehouse.temporary(spark)
+    concurrently(spark, *[partial(_land_archive, warehouse, folder, feed) for feed in FEEDS])
+    return status.file_verdicts(warehouse)
 
 
 def csv_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,8 +90,7 @@ def csv_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
         quarantine.append(parse_lines(lines, feed).where("reason IS NOT NULL"))
         return quarantine.read().select(F.lit(feed.name).alias("feed"), "file_name", "line_no", "reason", "field_name")
 
-    flights, weather = concurrently(spark, lambda: quarantined(FLIGHT_FEED), lambda: quarantined(WEATHER_FEED))
-    return flights.unionByName(weather)
+    return reduce(DataFrame.unionByName, concurrently(spark, *[partial(quarantined, feed) for feed in FEEDS]))
 
 
 def job_staging_flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,6 +237,13 @@ def job_fact_departure(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(schema.FACT_DEPARTURE).select(*schema.FACT_COLUMNS)
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows each layer set aside during one load of both raw logs, and why."""
+    warehouse = Warehouse.temporary(spark)
+    runner.refresh_all(warehouse, *_complete(Layers(spark, folder)), SECOND_RUN)
+    return status.quarantine_counts(warehouse)
+
+
 def fact_departure_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The mart after both runs, with what the second changed in each fact."""
     warehouse, layers = Warehouse.temporary(spark), Layers(spark, folder)
@@ -298,7 +304,7 @@ def warehouse_restart(spark: SparkSession, folder: str) -> DataFrame:
     counts = []
     for number, (refresh, inputs, now) in enumerate(runs, start=1):
         refresh(warehouse, *inputs, now)
-        counts.append(materialize(table_counts(warehouse).select(F.lit(number).alias("round_no"), "*")))
+        counts.append(materialize(status.table_counts(warehouse).select(F.lit(number).alias("round_no"), "*")))
     return reduce(DataFrame.unionByName, counts)
 
 
@@ -344,5 +350,12 @@ def mart_rekey_airports(spark: SparkSession, folder: str) -> DataFrame:
 def raw_weather_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """The raw weather log without the superseded rows from before the retention cutoff."""
     log = _imported(spark, folder, "src_weather", schema.SRC_WEATHER)
-    compact_log(log, schema.WEATHER_KEY, RETENTION_CUTOFF)
+    compact_log(log, schema.STAGING_WEATHER, RETENTION_CUTOFF)
     return log.read().select(*schema.WEATHER_COLUMNS, "loaded_ts")
+
+
+def raw_flight_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw flight log without the rows from before the retention cutoff that staging would not choose."""
+    log = _imported(spark, folder, "src_flights", schema.SRC_FLIGHTS)
+    compact_log(log, schema.STAGING_FLIGHTS, RETENTION_CUTOFF)
+    return log.read().select(*schema.FLIGHT_COLUMNS, "loaded_ts")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from aerostrata.jobs.mart import load_mart
 from aerostrata.jobs.staging import stage_flights, stage_weather
 from aerostrata.jobs.warehouse import Warehouse
 from aerostrata.plans.departures import OWN_AUTHOR
+from aerostrata.schema import LOADED_TABLES
 from aerostrata.session import concurrently
 from aerostrata.sources.csv import FLIGHT_FEED, WEATHER_FEED, Delivery, Feed
 
@@ -71,6 +73,7 @@ def run_warehouse(
     completes a run that was interrupted.
     """
     warehouse = Warehouse(spark, location, database)
+    concurrently(spark, *[partial(warehouse.table, spec) for spec in LOADED_TABLES])
     now = now or wall_clock()
 
     def landed(feed: Feed, files: Delivery | Sequence[str]) -> DataFrame:

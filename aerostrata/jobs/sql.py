@@ -149,7 +149,8 @@ WHERE o.author IS NULL OR {_OTHER_WEATHER}
 
 DAILY_SUMMARY = f"""
 SELECT airport_origin_dk, flight_scheduled_ts::DATE AS flight_day, count(*) AS departures,
-       count(*) FILTER (cancelled <> 0) AS cancellations, count(*) FILTER (cancelled = 0 AND dep_delay_min >= 15) AS late,
+       count(*) FILTER (cancelled <> 0) AS cancellations,
+       count(*) FILTER (cancelled = 0 AND dep_delay_min >= 15) AS late,
        count(*) FILTER (weather_type_dk NOT LIKE '_00000') AS bad_weather,
        max(dep_delay_min) FILTER (cancelled = 0) AS max_delay
 FROM ({_MERGED_FACTS})
@@ -228,3 +229,33 @@ COMPACTED_WEATHER_LOG = f"""
 SELECT * FROM src_weather WHERE loaded_ts >= TIMESTAMP '2024-04-01'
 UNION ALL SELECT * FROM ({STAGED_WEATHER}) WHERE loaded_ts < TIMESTAMP '2024-04-01'
 """
+
+COMPACTED_FLIGHT_LOG = f"""
+SELECT * FROM src_flights
+QUALIFY loaded_ts >= TIMESTAMP '2024-04-01'
+     OR row_number() OVER (PARTITION BY {FLIGHT_KEY} ORDER BY {IS_VALID} DESC, {NEWEST_FLIGHT_FIRST}) = 1
+"""
+
+QUARANTINE_COUNTS = f"""
+SELECT table_name, reason, count(*) AS row_count
+FROM (
+    SELECT 'invalid_flights' AS table_name,
+           CASE WHEN month NOT BETWEEN 1 AND 12 THEN 'month_range'
+                WHEN quarter NOT BETWEEN 1 AND 4 THEN 'quarter_domain' ELSE 'cancellation_code_domain' END AS reason
+    FROM src_flights WHERE NOT {IS_VALID}
+    UNION ALL
+    SELECT 'unusable_flights',
+           CASE WHEN tail_number IS NULL THEN 'tail_not_null' WHEN length(tail_number) > 10 THEN 'tail_width'
+                WHEN scheduled_date IS NULL THEN 'date_form' ELSE 'clock_form' END
+    FROM ({layers.scheduled(f"({STAGED_FLIGHTS})")}) WHERE NOT {IS_USABLE}
+    UNION ALL
+    SELECT 'unknown_stations', 'station_known'
+    FROM ({STAGED_WEATHER}) ANTI JOIN ({layers.located("src_weather")}) USING (icao_code)
+    UNION ALL
+    SELECT 'unknown_destinations', 'unknown_destination'
+    FROM ({DETAIL_FLIGHTS})
+    JOIN ({WEATHER_HISTORY}) w ON {layers.in_force("w", "airport_origin_dk", "flight_dep_scheduled_ts")}
+    WHERE airport_dest_dk IS NULL
+)
+GROUP BY table_name, reason
+"""

@@ -47,7 +47,7 @@ LOAD_VERDICTS = TableSpec(
 FLIGHT_INCREMENT = TableSpec(
     "control",
     "flight_increment",
-    (*[field for field in STAGING_FLIGHTS.fields if field.name in FLIGHT_COLUMNS], LOADED_TS, Field("action", "string")),
+    (*STAGING_FLIGHTS.pick(*FLIGHT_COLUMNS, "loaded_ts"), Field("action", "string")),
     key=FLIGHT_KEY,
 )
 
@@ -120,9 +120,13 @@ def _load_verdicts(pending: DataFrame, candidates: DataFrame) -> DataFrame:
         F.count_if(fails_staging).alias("check_failures"),
         F.count_if(fails_detail).alias("detail_failures"),
     )
-    verdict = "CASE WHEN check_failures > 0 THEN 'refused' WHEN detail_failures > 0 THEN 'staged_only' ELSE 'accepted' END"
+    verdict = (
+        F.when(F.col("check_failures") > 0, "refused")
+        .when(F.col("detail_failures") > 0, "staged_only")
+        .otherwise("accepted")
+    )
     sizes = pending.groupBy("loaded_ts").agg(F.count("*").alias("raw_rows"))
-    return sizes.join(failures, "loaded_ts").withColumn("verdict", F.expr(verdict))
+    return sizes.join(failures, "loaded_ts").withColumn("verdict", verdict)
 
 
 def stage_flights_strictly(warehouse: Warehouse, raw: DataFrame, now: datetime) -> None:

@@ -31,7 +31,7 @@ def weather_effects(facts: DataFrame, penalty: float = 10.0) -> DataFrame:
 
 
 def _exposures(flights: DataFrame, observations: DataFrame, turnaround_minutes: int) -> DataFrame:
-    """Each timed flight with its weather, its competing departures and the delay that its aircraft brought."""
+    """Each timed flight with its weather, its origin's backlog and the delay that its aircraft brought."""
     flown = flights.where("cancelled = 0").select(
         *DETAIL_KEY,
         "report_airline",
@@ -53,7 +53,7 @@ def _exposures(flights: DataFrame, observations: DataFrame, turnaround_minutes:
         *DETAIL_KEY,
         "report_airline",
         "dep_delay_minutes",
-        "nearby",
+        "backlog",
         F.coalesce("weather.weather_type_dk", F.lit(CLEAR_WEATHER)).alias("weather_type"),
         brought.alias("previous_leg_minutes"),
         (F.col("dep_delay_minutes") - brought).alias("own_delay"),
@@ -61,18 +61,18 @@ def _exposures(flights: DataFrame, observations: DataFrame, turnaround_minutes:
 
 
 def _typical_minutes(exposures: DataFrame) -> DataFrame:
-    """Per airline and weather type, the delay usual for the carrier, for the weather and per competing departure."""
+    """Per airline and weather type, the delay usual for the carrier, for the weather and per overdue flight."""
     cells = materialize(
         exposures.groupBy("report_airline", "weather_type").agg(
             F.count("*").alias("flights"),
             F.sum("own_delay").alias("delay"),
-            F.sum("nearby").alias("rivals"),
-            F.regr_sxy("own_delay", "nearby").alias("covariation"),
-            F.regr_sxx("own_delay", "nearby").alias("variation"),
+            F.sum("backlog").alias("overdue"),
+            F.regr_sxy("own_delay", "backlog").alias("covariation"),
+            F.regr_sxx("own_delay", "backlog").alias("variation"),
         )
     )
-    per_rival = cells.selectExpr("greatest(try_divide(sum(covariation), sum(variation)), 0)").first()[0]
-    unexplained, flights = F.col("delay") - per_rival * F.col("rivals"), F.col("flights")
+    per_overdue = cells.selectExpr("greatest(try_divide(sum(covariation), sum(variation)), 0)").first()[0]
+    unexplained, flights = F.col("delay") - per_overdue * F.col("overdue"), F.col("flights")
     is_clear = F.col("weather_type") == CLEAR_WEATHER
     airline, weather = Window.partitionBy("report_airline"), Window.partitionBy("weather_type")
     in_clear = F.sum(F.when(is_clear, unexplained)).over(airline) / F.sum(F.when(is_clear, flights)).over(airline)
@@ -80,7 +80,7 @@ def _typical_minutes(exposures: DataFrame) -> DataFrame:
     return (
         cells.withColumn("carrier", F.greatest(in_clear, F.lit(_NEGLIGIBLE)))
         .withColumn("weather", F.when(is_clear, 0.0).otherwise(F.greatest(beyond_carrier, F.lit(0.0))))
-        .select("report_airline", "weather_type", "carrier", "weather", F.lit(per_rival).alias("per_rival"))
+        .select("report_airline", "weather_type", "carrier", "weather", F.lit(per_overdue).alias("per_overdue"))
     )
 
 
@@ -89,14 +89,14 @@ def attribute_delays(flights: DataFrame, observations: DataFrame, turnaround_min
 
     The previous leg's part is measured: how long after the scheduled time the aircraft was ready, up to that
     leg's own delay. The rest is shared in proportion to what is usual, over all timed flights, for the weather
-    at the origin, for the number of competing departures, and for the carrier in clear weather. Unknown weather
-    counts as clear. These are associations in the data and not proof of cause.
+    at the origin, for the flights overdue there at that moment, and for the carrier in clear weather. Unknown
+    weather counts as clear. These are associations in the data and not proof of cause.
     """
     exposures = materialize(_exposures(flights, observations, turnaround_minutes))
     late = (
         exposures.where(F.col("dep_delay_minutes") >= LATE_MINUTES)
         .join(materialize(_typical_minutes(exposures)), ["report_airline", "weather_type"])
-        .withColumn("congestion", F.col("per_rival") * F.col("nearby"))
+        .withColumn("congestion", F.col("per_overdue") * F.col("backlog"))
     )
     shared = {
         f"{cause}_minutes": F.expr(f"own_delay * {cause} / (weather + congestion + carrier)")

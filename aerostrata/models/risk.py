@@ -29,20 +29,23 @@ _INPUTS = {
     "gust": "least(greatest(coalesce(max_gws, 0), 0), 40) / 10",
 }
 _HASHED_FEATURES = 1 << 14
+_PENALTY = 5
 _ROC_STEPS = 10_000
 
 
 def train(examples: DataFrame) -> PipelineModel:
     """Fit a logistic regression of ``label`` on hashed inputs.
 
+    Equal examples are counted first, so the iterations run over combinations of inputs and not over flights.
     Hashing needs no vocabulary, so an unseen airport or carrier is scored like any other. The penalty is the
     same for every weight, which shrinks those of rare categories the most.
     """
-    hasher = FeatureHasher(inputCols=[*_INPUTS, *FLAGS], outputCol="features", numFeatures=_HASHED_FEATURES)
+    inputs = [*_INPUTS, *FLAGS]
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASHED_FEATURES)
     regression = LogisticRegression(
-        family="binomial", regParam=5 / examples.count(), standardization=False, maxIter=50, tol=1e-4
+        family="binomial", weightCol="count", regParam=_PENALTY / examples.count(), standardization=False, tol=1e-4
     )
-    return Pipeline(stages=[hasher, regression]).fit(examples)
+    return Pipeline(stages=[hasher, regression]).fit(examples.groupBy(*inputs, "label").count())
 
 
 def forecast_quality(scored: DataFrame) -> DataFrame:

@@ -84,7 +84,8 @@ def impute_visibility(staged: DataFrame, cutoff: datetime, folder: str) -> DataF
     regression = LinearRegression(solver="normal", regParam=5 / rows, standardization=False)
     model = Pipeline(stages=[hasher, regression]).fit(training)
     model.save(f"{folder}/model")
-    predicted = model.transform(others).withColumn("predicted_km", F.greatest(F.lit(low), F.least(F.lit(high), "prediction")))
+    in_range = F.greatest(F.lit(low), F.least(F.lit(high), "prediction"))
+    predicted = model.transform(others).withColumn("predicted_km", in_range)
     errors = predicted.agg(
         F.count("label").alias("observations"),
         F.avg(F.abs(F.col("label") - F.col("predicted_km"))).alias("mean_absolute_error"),

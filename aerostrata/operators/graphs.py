@@ -106,8 +106,8 @@ def connected_components(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     while True:
         both_ways = links.selectExpr(*graph, "stack(2, source, target, target, source) AS (source, target)")
         # In a star, a node with a lesser neighbour has no other.
-        neighbours = both_ways.groupBy(*graph, "source").agg(F.expr("count(*) > 1 AND min(target) < source AS unsettled"))
-        if neighbours.where("unsettled").isEmpty():
+        unsettled = F.expr("count(*) > 1 AND min(target) < source AS unsettled")
+        if both_ways.groupBy(*graph, "source").agg(unsettled).where("unsettled").isEmpty():
             return _ends(links, *graph, "target AS component").distinct()
         large_star = _relinked(both_ways, graph, "IF(target > source, array(target), array())")
         links = materialize(_relinked(large_star, graph, "array(source, target)"))

@@ -33,9 +33,14 @@ def ridge_per_group(
     products = ", ".join(f"sum(_x{i} * _x{j})" for i in range(size) for j in range(i, size))
     targets = ", ".join(f"sum(_x{i} * {target})" for i in range(size))
     solution = F.pandas_udf(solve, "array<double>")("_products", "_targets")
+    coefficients = F.map_from_arrays(F.lit([INTERCEPT, *inputs]), solution)
     return (
         rows.select(*key, target, *terms)
         .groupBy(*key)
-        .agg(F.expr("count(*) AS examples"), F.expr(f"array({products}) AS _products"), F.expr(f"array({targets}) AS _targets"))
-        .select(*key, F.explode(F.map_from_arrays(F.lit([INTERCEPT, *inputs]), solution)).alias("term", "coefficient"), "examples")
+        .agg(
+            F.count("*").alias("examples"),
+            F.expr(f"array({products}) AS _products"),
+            F.expr(f"array({targets}) AS _targets"),
+        )
+        .select(*key, F.explode(coefficients).alias("term", "coefficient"), "examples")
     )

@@ -124,28 +124,28 @@ def temperature_wind_cube(facts: DataFrame) -> DataFrame:
         F.expr("sum(dep_delay_min) FILTER (WHERE cancelled = 0) AS delay"),
         F.expr("count(dep_delay_min) FILTER (WHERE cancelled = 0) AS timed"),
     )
-    return (
-        cells.cube(*dimensions)
-        .agg(F.grouping_id().cast("int").alias("grouping_level"), *_sums("departures", "cancellations", "delay", "timed"))
-        .selectExpr("grouping_level", *dimensions, "departures", "cancellations", "try_divide(delay, timed) AS mean_delay")
+    cube = cells.cube(*dimensions).agg(
+        F.grouping_id().cast("int").alias("grouping_level"),
+        *_sums("departures", "cancellations"),
+        F.expr("try_divide(sum(delay), sum(timed)) AS mean_delay"),
     )
+    return cube.select("grouping_level", *dimensions, "departures", "cancellations", "mean_delay")
 
 
 def worst_weather_routes(facts: DataFrame, airports: DataFrame, per_origin: int = 3) -> DataFrame:
     """Each origin's routes that lose the most minutes in bad weather."""
     ranking = Window.partitionBy("airport_origin_dk").orderBy(F.desc("lost_minutes"), "airport_destination_dk")
+    losses = {"flights": "count(*)", "lost_minutes": "sum(CAST(round(dep_delay_min) AS BIGINT))"}
     codes = airports.select("airport_dk", "iata_code")
     return (
         facts.where(F.expr("cancelled = 0 AND dep_delay_min > 0") & is_bad_weather())
         .groupBy("airport_origin_dk", "airport_destination_dk")
-        .agg(F.count("*").alias("flights"), F.expr("sum(CAST(round(dep_delay_min) AS BIGINT)) AS lost_minutes"))
+        .agg(*[F.expr(loss).alias(name) for name, loss in losses.items()])
         .withColumn("route_rank", F.row_number().over(ranking))
         .where(F.col("route_rank") <= per_origin)
         .join(codes.toDF("airport_origin_dk", "origin_code"), "airport_origin_dk", "left")
         .join(codes.toDF("airport_destination_dk", "dest_code"), "airport_destination_dk", "left")
-        .select(
-            "airport_origin_dk", "route_rank", "airport_destination_dk", "origin_code", "dest_code", "flights", "lost_minutes"
-        )
+        .select("airport_origin_dk", "route_rank", "airport_destination_dk", "origin_code", "dest_code", *losses)
     )
 
 

@@ -68,7 +68,11 @@ def weather_along_flight(flights: DataFrame, observations: DataFrame) -> DataFra
             "lands": F.coalesce("arrival_ts", "flight_dep_scheduled_ts"),
         }
     )
-    lookups = {"scheduled": AT_ORIGIN, "actual": ("airport_origin_dk", "leaves"), "arrival": ("airport_dest_dk", "lands")}
+    lookups = {
+        "scheduled": AT_ORIGIN,
+        "actual": ("airport_origin_dk", "leaves"),
+        "arrival": ("airport_dest_dk", "lands"),
+    }
     return with_weather(moments, observations, lookups, "weather_type_dk").selectExpr(
         *DETAIL_KEY,
         "arrival_ts",

@@ -126,7 +126,8 @@ def delay_chains(flights: DataFrame, observations: DataFrame, link: timedelta =
     )
     late = with_weather(late, observations, {"weather": AT_ORIGIN}, "weather_type_dk")
     numbered = materialize(running(late, ["tail_number"], DETAIL_KEY, {"position": total("1L")}))
-    root = largest("IF(inherits, NULL, struct(position, flight_dep_scheduled_ts, origin_code, weather.weather_type_dk))")
+    leg = F.struct("position", "flight_dep_scheduled_ts", "origin_code", "weather.weather_type_dk")
+    root = largest(F.when(~F.col("inherits"), leg))
     return running(numbered, ["tail_number"], DETAIL_KEY, {"root": root}).selectExpr(
         *DETAIL_KEY,
         "tail_number",

@@ -54,6 +54,11 @@ def rolling_airport_delay(spark: SparkSession, folder: str) -> DataFrame:
     return delays.rolling_airport_delay(Layers(spark, folder).typed_flights)
 
 
+def weather_type_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The weather types in use, with readable names."""
+    return weather.type_dimension(Layers(spark, folder).observations)
+
+
 def weather_spells(spark: SparkSession, folder: str) -> DataFrame:
     """The weather history compressed into spells of one type."""
     return weather.spells(Layers(spark, folder).observations)

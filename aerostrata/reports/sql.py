@@ -31,9 +31,9 @@ def _runs(value: str) -> str:
 
 
 DELAY_BY_WEATHER_TYPE = f"""
-SELECT weather_type_dk, count(*) AS departures, count(*) FILTER (cancelled <> 0) AS cancellations, count(delay) AS timed,
-       count(*) FILTER (delay >= 15) AS late, avg(delay) AS mean_delay, median(delay) AS median_delay,
-       max(delay) AS max_delay
+SELECT weather_type_dk, count(*) AS departures, count(*) FILTER (cancelled <> 0) AS cancellations,
+       count(delay) AS timed, count(*) FILTER (delay >= 15) AS late, avg(delay) AS mean_delay,
+       median(delay) AS median_delay, max(delay) AS max_delay
 FROM (SELECT *, IF(cancelled = 0, dep_delay_min, NULL) AS delay FROM ({FACTS}))
 GROUP BY weather_type_dk
 """
@@ -131,6 +131,17 @@ JOIN f ON f.origin_code = d.origin_code AND d.flight_scheduled_date - f.flight_s
 GROUP BY ALL
 """
 
+WEATHER_TYPES = f"""
+SELECT weather_type_dk, cold, rain, snow, thunderstorm, drizzle, fog_mist,
+       IF(weather_type_dk = '000000', 'clear',
+          concat_ws(', ', ['cold'][cold], ['rain'][rain], ['snow'][snow], ['thunderstorm'][thunderstorm],
+                    ['drizzle'][drizzle], ['fog or mist'][fog_mist])) AS weather_name,
+       count(*) AS observations, count(DISTINCT airport_dk) AS airports, min(date_start) AS first_observed_ts,
+       max(date_start) AS last_observed_ts
+FROM ({WEATHER_HISTORY})
+GROUP BY ALL
+"""
+
 WEATHER_SPELLS = f"""
 SELECT airport_dk, min(date_start) AS spell_start, nullif(max(date_end), {OPEN_END}) AS spell_end, weather_type_dk,
        count(*) AS observations, min(t) AS min_t, max(t) AS max_t, max(max_gws) AS peak_gust
@@ -197,7 +208,8 @@ LEFT JOIN w d ON {in_force("d", "airport_dest_dk", "arrival_ts")}
 
 WEATHER_LOOKBACK = f"""
 SELECT {FACT_KEY}, count(date_start) AS intervals, coalesce(sum(overlap * snow), 0) / 6e7 AS snow_minutes,
-       coalesce(sum(overlap * thunderstorm), 0) / 6e7 AS thunderstorm_minutes, min(t) AS min_t, max(max_gws) AS peak_gust
+       coalesce(sum(overlap * thunderstorm), 0) / 6e7 AS thunderstorm_minutes,
+       min(t) AS min_t, max(max_gws) AS peak_gust
 FROM (
     SELECT *, epoch_us(least(date_end, flight_scheduled_ts)) - epoch_us(greatest(date_start, opens)) AS overlap
     FROM (SELECT {FACT_KEY}, flight_scheduled_ts - INTERVAL 6 HOUR AS opens FROM ({FACTS}))

@@ -18,9 +18,26 @@ def _with_next_start(observations: DataFrame, *columns: str) -> DataFrame:
     return with_neighbours(readings, ["airport_dk"], ["date_start"], following={"next_start": "date_start"})
 
 
+def type_dimension(observations: DataFrame) -> DataFrame:
+    """The dimension that ``weather_type_dk`` points at: each observed type with its flags, name and use."""
+    name = F.concat_ws(", ", *[F.when(F.col(flag) == 1, flag.replace("_", " or ")) for flag in FLAGS])
+    return observations.groupBy("weather_type_dk", *FLAGS).agg(
+        F.coalesce(F.nullif(name, F.lit("")), F.lit("clear")).alias("weather_name"),
+        F.count("*").alias("observations"),
+        F.countDistinct("airport_dk").alias("airports"),
+        F.min("date_start").alias("first_observed_ts"),
+        F.max("date_start").alias("last_observed_ts"),
+    )
+
+
 def spells(observations: DataFrame) -> DataFrame:
     """Each airport's maximal runs of one weather type. The last has no ``spell_end``."""
-    folds = {"observations": total("1L"), "min_t": smallest("t"), "max_t": largest("t"), "peak_gust": largest("max_gws")}
+    folds = {
+        "observations": total("1L"),
+        "min_t": smallest("t"),
+        "max_t": largest("t"),
+        "peak_gust": largest("max_gws"),
+    }
     return collapse_runs(observations, ["airport_dk"], "date_start", "weather_type_dk", folds).selectExpr(
         "airport_dk", "run_start AS spell_start", "run_end AS spell_end", "weather_type_dk", *folds
     )
@@ -52,7 +69,6 @@ def hourly_grid(observations: DataFrame, max_age: timedelta = DAY) -> DataFrame:
         .withColumns({"first_hour": next_slot("date_start", HOUR), "last_hour": next_slot("expiry", HOUR) - 1})
         .where("first_hour <= last_hour")
         .withColumn("hour", F.explode(F.sequence("first_hour", "last_hour")))
-        .select(
-            "airport_dk", slot_start("hour", HOUR).alias("hour_ts"), F.col("date_start").alias("observed_ts"), *CONDITIONS
-        )
+        .withColumn("hour_ts", slot_start("hour", HOUR))
+        .selectExpr("airport_dk", "hour_ts", "date_start AS observed_ts", *CONDITIONS)
     )

@@ -15,8 +15,8 @@ def names(fields: Iterable[Field]) -> tuple[str, ...]:
     return tuple(field.name for field in fields)
 
 
-def _of_any_width(fields: Iterable[Field]) -> tuple[Field, ...]:
-    """Delivered widths are checked once, on the way into the raw layer."""
+def _stored(fields: Iterable[Field]) -> tuple[Field, ...]:
+    """Delivered fields as table columns. Their widths are checked once, when a file is read."""
     return tuple(replace(field, width=None) for field in fields)
 
 
@@ -74,14 +74,18 @@ WEATHER_FIELDS = (
 WEATHER_COLUMNS = names(WEATHER_FIELDS)
 WEATHER_KEY = ("icao_code", "local_datetime")
 
-SRC_FLIGHTS = TableSpec("raw", "src_flights", (*FLIGHT_FIELDS, LOADED_TS, *_DELIVERED_IN), month_column="loaded_ts")
-SRC_WEATHER = TableSpec("raw", "src_weather", (*WEATHER_FIELDS, LOADED_TS, *_DELIVERED_IN), month_column="loaded_ts")
+SRC_FLIGHTS = TableSpec(
+    "raw", "src_flights", (*_stored(FLIGHT_FIELDS), LOADED_TS, *_DELIVERED_IN), month_column="loaded_ts"
+)
+SRC_WEATHER = TableSpec(
+    "raw", "src_weather", (*_stored(WEATHER_FIELDS), LOADED_TS, *_DELIVERED_IN), month_column="loaded_ts"
+)
 
 STAGING_FLIGHTS = TableSpec(
     "staging",
     "staging_flights",
     (
-        *_of_any_width(FLIGHT_FIELDS),
+        *_stored(FLIGHT_FIELDS),
         LOADED_TS,
         RAW_LOADED_TS,
         Field("scheduled_date", "date"),
@@ -95,7 +99,7 @@ STAGING_FLIGHTS = TableSpec(
 STAGING_WEATHER = TableSpec(
     "staging",
     "staging_weather",
-    (*_of_any_width(WEATHER_FIELDS), LOADED_TS, RAW_LOADED_TS),
+    (*_stored(WEATHER_FIELDS), LOADED_TS, RAW_LOADED_TS),
     key=WEATHER_KEY,
     month_column="local_datetime",
 )
@@ -104,11 +108,7 @@ _ID_FIELDS = (Field("dwh_id", "bigint"), Field("system_n", "string", required=Tr
 ID_FLIGHTS = TableSpec(
     "keys",
     "id_flights",
-    (
-        *_of_any_width(field for field in FLIGHT_FIELDS if field.name in FLIGHT_KEY),
-        *_ID_FIELDS,
-        Field("scheduled_ts", "timestamp_ntz"),
-    ),
+    (*STAGING_FLIGHTS.pick(*FLIGHT_KEY), *_ID_FIELDS, *STAGING_FLIGHTS.pick("scheduled_ts")),
     key=("dwh_id",),
     month_column="scheduled_ts",
 )
@@ -205,18 +205,25 @@ LOADED_TABLES = (STAGING_FLIGHTS, STAGING_WEATHER, ID_FLIGHTS, ID_WEATHER, FLIGH
 INVALID_FLIGHTS = TableSpec(
     "quarantine",
     "invalid_flights",
-    (*_of_any_width(FLIGHT_FIELDS), LOADED_TS, _REASON, Field("batch", "string", default="NULL")),
+    (*_stored(FLIGHT_FIELDS), LOADED_TS, _REASON, Field("batch", "string", default="NULL")),
     month_column="loaded_ts",
 )
 UNUSABLE_FLIGHTS = TableSpec(
     "quarantine", "unusable_flights", (*STAGING_FLIGHTS.fields, _REASON), FLIGHT_KEY, month_column="scheduled_ts"
 )
-UNKNOWN_STATIONS = replace(STAGING_WEATHER, layer="quarantine", name="unknown_stations")
-UNKNOWN_DESTINATIONS = replace(FLIGHTS, layer="quarantine", name="unknown_destinations")
+UNKNOWN_STATIONS = TableSpec(
+    "quarantine", "unknown_stations", (*STAGING_WEATHER.fields, _REASON), WEATHER_KEY, month_column="local_datetime"
+)
+UNKNOWN_DESTINATIONS = TableSpec(
+    "quarantine", "unknown_destinations", (*FLIGHTS.fields, _REASON), DETAIL_KEY, month_column=FLIGHTS.month_column
+)
+QUARANTINES = (INVALID_FLIGHTS, UNUSABLE_FLIGHTS, UNKNOWN_STATIONS, UNKNOWN_DESTINATIONS)
+
+# Every detail flight without a fact, as listed on request by an audit.
 UNMATCHED_DEPARTURES = TableSpec(
     "quarantine",
     "unmatched_departures",
-    (*[field for field in DETAIL_FIELDS if field.name in DETAIL_KEY], Field("report_airline", "string"), _REASON),
+    (*FLIGHTS.pick(*DETAIL_KEY), *FLIGHTS.pick("report_airline"), _REASON),
     key=DETAIL_KEY,
     month_column="flight_dep_scheduled_ts",
 )

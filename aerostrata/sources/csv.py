@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostrata import schema
 from aerostrata.functions.times import moment
-from aerostrata.schema import FLIGHT_FIELDS, SRC_FLIGHTS, SRC_WEATHER, WEATHER_FIELDS
 from aerostrata.sources.tables import Field, TableSpec, sql_text
 
 _INTEGER = r"^[+-]?[0-9]++\z"
@@ -39,12 +39,13 @@ DAY_FIRST = TimeFormat(
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of file: its fields in file order and the raw table that it fills."""
+    """A kind of file: its fields in file order, the raw table that it fills and the staging table behind that."""
 
     name: str
     delimiter: str
     fields: tuple[Field, ...]
-    table: TableSpec
+    raw: TableSpec
+    staging: TableSpec
     time_format: TimeFormat = DAY_FIRST
 
     @property
@@ -74,9 +75,20 @@ _FLIGHT_FILE_ORDER = (
     "weather_delay",
 )
 FLIGHT_FEED = Feed(
-    "flights", ",", tuple(sorted(FLIGHT_FIELDS, key=lambda field: _FLIGHT_FILE_ORDER.index(field.name))), SRC_FLIGHTS
+    name="flights",
+    delimiter=",",
+    fields=tuple(sorted(schema.FLIGHT_FIELDS, key=lambda field: _FLIGHT_FILE_ORDER.index(field.name))),
+    raw=schema.SRC_FLIGHTS,
+    staging=schema.STAGING_FLIGHTS,
 )
-WEATHER_FEED = Feed("weather", ";", tuple(field for field in WEATHER_FIELDS if field.name != "icao_code"), SRC_WEATHER)
+WEATHER_FEED = Feed(
+    name="weather",
+    delimiter=";",
+    fields=tuple(field for field in schema.WEATHER_FIELDS if field.name != "icao_code"),
+    raw=schema.SRC_WEATHER,
+    staging=schema.STAGING_WEATHER,
+)
+FEEDS = (FLIGHT_FEED, WEATHER_FEED)
 
 
 @dataclass(frozen=True)

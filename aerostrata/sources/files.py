@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -24,11 +26,10 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def ensure_folder(spark: SparkSession, location: str) -> str:
-    """Make the folder unless it exists, and return it."""
+def ensure_folder(spark: SparkSession, location: str) -> None:
+    """Make the folder unless it exists."""
     file_system, path = locate(spark, location)
     file_system.mkdirs(path)
-    return location
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -40,6 +41,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def any_file(spark: SparkSession, folder: str) -> str | None:
     """One data file of a folder, or ``None`` if it has none."""
-    file_system, pattern = locate(spark, f"{folder}/part-*")
-    found = file_system.globStatus(pattern)
-    return found[0].getPath().toString() if found else None
+    return next((f"{folder}/{name}" for name in entries(spark, folder)), None)
+
+
+def entries(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, apart from those that Spark treats as hidden. A missing folder has none."""
+    file_system, path = locate(spark, folder)
+    for status in file_system.listStatus(path) if file_system.exists(path) else ():
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            yield name

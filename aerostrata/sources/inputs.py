@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerostrata.sources.csv import FLIGHT_FEED, WEATHER_FEED, Feed
+
+_ARCHIVES = {FLIGHT_FEED.name: "flight_csv_lines", WEATHER_FEED.name: "weather_csv_lines"}
+
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of an input folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def archived_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """The folder's archive of a feed's delivered files, one row per line."""
+    return read_input(spark, folder, _ARCHIVES[feed.name])

@@ -69,3 +69,15 @@ FROM (
 )
 WHERE fault IS NOT NULL
 """
+
+FILE_VERDICTS = f"""
+SELECT feed, file_name, max(delivered_ts) AS loaded_ts, count(reason) = 0 AS accepted,
+       count(*) FILTER (line_no <> 1) AS data_lines, count(reason) AS bad_lines
+FROM (
+    SELECT 'flights' AS feed, file_name, line_no, delivered_ts FROM flight_csv_lines
+    UNION ALL
+    SELECT 'weather', file_name, line_no, delivered_ts FROM weather_csv_lines
+)
+LEFT JOIN ({BAD_LINES}) USING (feed, file_name, line_no)
+GROUP BY feed, file_name
+"""

@@ -70,6 +70,10 @@ class TableSpec:
                 rules[f"{column.name}_width"] = f"length({column.name}) <= {column.width}"
         return {**rules, **self.checks}
 
+    def pick(self, *names: str) -> tuple[Field, ...]:
+        """The named fields in table order, for declaring a table that shares them."""
+        return tuple(column for column in self.fields if column.name in names)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns in order and type. Defaults fill omitted columns, never explicit nulls."""
         given = set(rows.columns)
@@ -101,9 +105,12 @@ class Table:
         """Create the table unless it exists, and pick up the months that are already in its folder.
 
         The location is set in a second step. That keeps the table managed, so Spark owns its files, and
-        still lets a session without a lasting metastore find the data of earlier sessions.
+        still lets a session without a lasting metastore find the data of earlier sessions. A folder that
+        holds anything else is refused, since it would be at the mercy of a later ``DROP TABLE``.
         """
-        has_folder = files.exists(self.spark, self.location)
+        found = list(files.entries(self.spark, self.location))
+        if not all(name.startswith(f"{PARTITION}=") for name in found):
+            raise ValueError(f"{self.location} holds files that are not part of the table {self.spec.name}")
         if not self.spark.catalog.tableExists(self.name):
             columns = ", ".join(f"{column.name} {column.type}" for column in self.spec.fields)
             self.spark.sql(
@@ -112,7 +119,7 @@ class Table:
             )
         files.ensure_folder(self.spark, self.location)
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(self.location)}")
-        if has_folder:
+        if found:
             self.spark.catalog.recoverPartitions(self.name)
 
     def recreate(self) -> None:

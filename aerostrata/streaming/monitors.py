@@ -16,16 +16,12 @@ from aerostrata.jobs.staging import flight_window
 from aerostrata.jobs.warehouse import Warehouse
 from aerostrata.plans.flights import FLIGHT_IDENTITY, with_schedule
 from aerostrata.plans.weather import classified
-from aerostrata.schema import CONDITIONS, HISTORY_FIELDS, STAGING_FLIGHTS, WEATHER_COLUMNS
+from aerostrata.schema import AIRPORT_WEATHER, CONDITIONS, STAGING_FLIGHTS, WEATHER_COLUMNS
 from aerostrata.sources.tables import Field, Table, TableSpec
 from aerostrata.streaming.sinks import start_merging
 
 SCHEDULED_FLIGHTS = TableSpec(
-    "live",
-    "scheduled_flights",
-    tuple(field for field in STAGING_FLIGHTS.fields if field.name in FLIGHT_IDENTITY),
-    key=FLIGHT_IDENTITY,
-    month_column="scheduled_ts",
+    "live", "scheduled_flights", STAGING_FLIGHTS.pick(*FLIGHT_IDENTITY), FLIGHT_IDENTITY, month_column="scheduled_ts"
 )
 HOURLY_DEPARTURES = TableSpec(
     "live",
@@ -68,11 +64,7 @@ WIND_ALERTS = replace(WIND_WINDOWS, name="wind_alerts")
 CURRENT_WEATHER = TableSpec(
     "live",
     "current_weather",
-    (
-        Field("station", "string"),
-        Field("observed_ts", "timestamp_ntz"),
-        *[field for field in HISTORY_FIELDS if field.name in CONDITIONS],
-    ),
+    (Field("station", "string"), Field("observed_ts", "timestamp_ntz"), *AIRPORT_WEATHER.pick(*CONDITIONS)),
     key=("station",),
 )
 
@@ -82,8 +74,8 @@ def _remember_flights(seen: Table, raw: DataFrame) -> list[int]:
     window = flight_window(raw)
     if window is None:
         return []
-    arrived = seen.spec.conform(with_schedule(raw).where("scheduled_ts IS NOT NULL"))
-    seen.overwrite(seen.read(window.months).unionByName(arrived).distinct(), window.months)
+    arrived = seen.spec.conform(with_schedule(raw).where("scheduled_ts IS NOT NULL")).distinct()
+    seen.append(arrived.join(seen.read(window.months), arrived.columns, "left_anti"))
     return window.months
 
 

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from aerostrata import schema
-from aerostrata.jobs.queries import archived_lines
 from aerostrata.jobs.warehouse import Warehouse
 from aerostrata.plans.layers import Layers
 from aerostrata.plans.weather import exported_history
 from aerostrata.session import concurrently
 from aerostrata.sources.csv import FLIGHT_FEED
+from aerostrata.sources.inputs import archived_lines
 from aerostrata.sources.line_archive import restore_files
 from aerostrata.streaming import layers, monitors
 from aerostrata.streaming.replay import Replay
@@ -31,7 +31,8 @@ def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The raw flight table after the archived files appeared in a watched folder."""
     warehouse, replay = Warehouse.temporary(spark), Replay(spark)
     waiting, watched = replay.add_source()
-    delivery = restore_files(archived_lines(spark, folder, FLIGHT_FEED), FLIGHT_FEED, waiting, replay.any_wave("file_name"))
+    lines = archived_lines(spark, folder, FLIGHT_FEED)
+    delivery = restore_files(lines, FLIGHT_FEED, waiting, replay.any_wave("file_name"))
     replay.play(lambda: layers.ingest_csv(warehouse, FLIGHT_FEED, replace(delivery, paths=[watched])))
     return warehouse.read(schema.SRC_FLIGHTS).select(*FLIGHT_FEED.columns, "loaded_ts", "file_name")
 

@@ -26,8 +26,8 @@ WITH disrupted AS (
     SELECT DISTINCT scheduled_ts, flight_number, origin, dest FROM ({SCHEDULED_ROWS})
     WHERE scheduled_ts IS NOT NULL AND (cancelled >= 0.5 OR dep_delay_minutes >= 60)
 ), spaced AS (
-    SELECT *, date_diff('minute', lag(scheduled_ts) OVER (PARTITION BY origin ORDER BY scheduled_ts), scheduled_ts) AS gap
-    FROM disrupted
+    SELECT *, date_diff('minute', lag(scheduled_ts) OVER in_order, scheduled_ts) AS gap
+    FROM disrupted WINDOW in_order AS (PARTITION BY origin ORDER BY scheduled_ts)
 )
 SELECT origin, min(scheduled_ts) AS session_start, max(scheduled_ts) AS session_last, count(*) AS disrupted
 FROM (SELECT *, count(*) FILTER (gap > 120) OVER (PARTITION BY origin ORDER BY scheduled_ts) AS episode FROM spaced)

@@ -13,9 +13,9 @@ from random import Random
 
 import pyarrow.parquet as pq
 
-from aerostrata.schema import FLIGHT_KEY, ID_FLIGHTS
+from aerostrata.schema import CONTRIBUTORS, FLIGHT_KEY, ID_FLIGHTS
 from aerostrata.sources.csv import FLIGHT_FEED, WEATHER_FEED, Feed
-from tests.builders import AIRPORT, AIRPORTS, RAW_FLIGHT, RAW_OBSERVATION, SHARED_FACT, arrow_table, at, fact
+from tests.builders import AIRPORT, AIRPORTS, ARCHIVE, RAW_FLIGHT, RAW_OBSERVATION, SHARED_FACT, arrow_table, at, fact
 
 _DAYS = [at(day) for day in ("2023-11-05", "2023-12-31", "2024-01-01", "2024-02-29", "2024-03-01", "2024-03-10")]
 _FAR_DAYS = [at("1901-06-30"), at("2999-12-31")]
@@ -43,7 +43,8 @@ _PHRASES = [None, None, None, "", "Light SNOW", "rain, Mist", "thunderstorm,,sno
 def _flight(random: Random) -> dict:
     pick = random.choice
     day = pick(_DAYS * 12 + _FAR_DAYS)
-    date = pick([f"{day.month}/{day.day}/{day.year}", f"{day:%m/%d/%Y}"]) + pick(["", "", " 12:00:00 AM", " 2:30", "  1:00"])
+    date = pick([f"{day.month}/{day.day}/{day.year}", f"{day:%m/%d/%Y}"])
+    date += pick(["", "", " 12:00:00 AM", " 2:30", "  1:00"])
     return {
         "year": pick([day.year] * 9 + [24]),
         "quarter": pick([1, 1, 4] * 20 + [0]),
@@ -148,7 +149,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     """Write all input tables into the folder and return it."""
     random = Random(seed)
     flights = [_flight(random) for _ in range(2000)]
-    flights += [{**_flight(random), **{name: row[name] for name in FLIGHT_KEY}} for row in random.choices(flights[:600], k=1200)]
+    corrected = random.choices(flights[:600], k=1200)
+    flights += [_flight(random) | {name: row[name] for name in FLIGHT_KEY} for row in corrected]
     flights += flights[:50]
     weather = [_observation(random) for _ in range(900)]
     weather += weather[:20]
@@ -156,16 +158,15 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         {**row, "dwh_id": 2**33 + 3 * place, "system_n": random.choice(["flights", "flights", "Flights"])}
         for place, row in enumerate(flights[::7])
     ]
-    archive = "file_name string, line_no bigint, station string, delivered_ts timestamp_ntz, line_text string"
     tables = {
         "src_flights": arrow_table(RAW_FLIGHT, flights),
         "src_weather": arrow_table(RAW_OBSERVATION, weather),
         "airports": arrow_table(AIRPORT, _DIRECTORY),
-        "flight_csv_lines": arrow_table(archive, _archive(random, flights, FLIGHT_FEED)).drop_columns("station"),
-        "weather_csv_lines": arrow_table(archive, _archive(random, weather, WEATHER_FEED)),
+        "flight_csv_lines": arrow_table(ARCHIVE, _archive(random, flights, FLIGHT_FEED)).drop_columns("station"),
+        "weather_csv_lines": arrow_table(ARCHIVE, _archive(random, weather, WEATHER_FEED)),
         "flight_key_map": arrow_table(ID_FLIGHTS.fields, key_map).drop_columns("scheduled_ts"),
         "shared_departures": arrow_table(SHARED_FACT, _shared_facts(random)),
-        "contributors": arrow_table("author bigint, group_members string", [(3, "a"), (3, "a"), (None, "b"), (2, None)]),
+        "contributors": arrow_table(CONTRIBUTORS.fields, [(3, "a"), (3, "a"), (None, "b"), (2, None)]),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")

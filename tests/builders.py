@@ -17,6 +17,7 @@ from aerostrata.sources.tables import Field
 RAW_FLIGHT = (*FLIGHT_FIELDS, LOADED_TS)
 RAW_OBSERVATION = (*WEATHER_FIELDS, LOADED_TS)
 SHARED_FACT = (*FACT_FIELDS, LOADED_TS)
+ARCHIVE = "file_name string, line_no bigint, station string, delivered_ts timestamp_ntz, line_text string"
 AIRPORT = "airport_dk bigint, iata_code string, icao_code string"
 AIRPORTS = [(1, "LNK", "KLNK"), (7, "LNK", "KLNK"), (2, "ORD", "KORD"), (3, "DEN", "KDEN")]
 

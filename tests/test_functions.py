@@ -13,9 +13,9 @@ def evaluated(spark, function, texts):
 
 
 def test_dates_must_be_real_and_in_ascii_digits(spark):
-    readable = dict.fromkeys(["1/5/2024", "01/05/2024 00:00:00", "1/5/2024 12:00:00 AM", "1/5/2024 a/b"], date(2024, 1, 5))
+    readable = ["1/5/2024", "01/05/2024 00:00:00", "1/5/2024 12:00:00 AM", "1/5/2024 a/b"]
     unreadable = ["2/29/2023", "13/1/2024", "1/5/24", " 1/5/2024", "1/5/2024\n", "１/５/２０２４", "1/1/0000", "", None]
-    expected = {**readable, "2/29/2024": date(2024, 2, 29), **dict.fromkeys(unreadable)}
+    expected = dict.fromkeys(readable, date(2024, 1, 5)) | {"2/29/2024": date(2024, 2, 29)} | dict.fromkeys(unreadable)
     assert evaluated(spark, leading_date, expected) == expected
 
 

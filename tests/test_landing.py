@@ -10,7 +10,7 @@ from aerostrata.schema import SRC_FLIGHTS, SRC_WEATHER
 from aerostrata.sources.csv import FLIGHT_FEED, WEATHER_FEED, Delivery, TimeFormat, parse_lines
 from aerostrata.sources.line_archive import restore_files
 from aerostrata.sources.tables import Field, Table
-from tests.builders import at, flight, frame, observation, rows_of, write_csv
+from tests.builders import ARCHIVE, at, flight, frame, observation, rows_of, write_csv
 
 SMALL_FEED = replace(
     WEATHER_FEED,
@@ -42,8 +42,9 @@ def test_good_lines_are_typed_exactly(spark):
 
 
 def test_bad_lines_name_their_first_fault(spark):
+    misquoted = ['1;;"a;', '1;;a"b;', '1;;"a"b;', '1;; "a";', '1;;;;"', '1;;"' + '""' * 9000]
     faults = {
-        ("shape", None): ["", "1;;", "1;;;;", '1;;"a;', '1;;a"b;', '1;;"a"b;', '1;; "a";', '1;;;;"', '1;;"' + '""' * 9000],
+        ("shape", None): ["", "1;;", "1;;;;", *misquoted],
         ("missing", "whole"): [";x;;"],
         ("type", "whole"): ['"";;;', "1.0;;;", " 1;;;", "2147483648;;;", "１;;;", "NULL;x;;"],
         ("type", "part"): ["1;99.95;;", "1;1e1;;", "1;1,5;;", "1;.;;", f"1;{'9' * 60};;"],
@@ -108,10 +109,12 @@ def test_a_load_that_stops_after_logging_is_completed_by_the_next(warehouse, tmp
 def test_a_file_restored_in_parts_is_judged_as_one(spark, warehouse, tmp_path):
     def archived(name, temperatures):
         lines = ["header", *[f"05.01.2021 06:00;{temperature}" + ";" * 11 for temperature in temperatures]]
-        return [(name, n, "KORD" if n == 1 else None, LATER if n == 9 else NOW, line) for n, line in enumerate(lines, 1)]
+        return [
+            (name, line_no, "KORD" if line_no == 1 else None, LATER if line_no == 9 else NOW, line)
+            for line_no, line in enumerate(lines, start=1)
+        ]
 
-    rows = archived("good", range(10)) + archived("bad", [*range(8), "x", 9])
-    archive = frame(spark, "file_name string, line_no bigint, station string, delivered_ts timestamp_ntz, line_text string", rows)
+    archive = frame(spark, ARCHIVE, archived("good", range(10)) + archived("bad", [*range(8), "x", 9]))
     delivery = restore_files(archive, WEATHER_FEED, str(tmp_path / "in"), lines_per_part=4)
     land_files(warehouse, WEATHER_FEED, delivery, NOW)
 

@@ -40,8 +40,8 @@ def snowy_facts(spark):
 
 def test_delay_risk_is_accurate_and_calibrated_on_held_out_flights(spark, sample_tables, tmp_path):
     scored = risk.delay_risk(Layers(spark, sample_tables).facts, queries.TRAINING_CUTOFF, str(tmp_path)).toPandas()
-    late = scored.is_late.sum()
-    area = (scored.probability.rank()[scored.is_late == 1].sum() - late * (late + 1) / 2) / (late * (len(scored) - late))
+    late, late_ranks = scored.is_late.sum(), scored.probability.rank()[scored.is_late == 1].sum()
+    area = (late_ranks - late * (late + 1) / 2) / (late * (len(scored) - late))
     assert area >= 0.62
     assert scored.probability.mean() == pytest.approx(scored.is_late.mean(), abs=0.05)
     assert stored_quality(spark, str(tmp_path))["area_under_roc"] == pytest.approx(area, abs=0.001)
@@ -60,12 +60,14 @@ def test_held_out_outcomes_do_not_reach_the_predictions(snowy_facts, tmp_path):
 def test_cancellation_forecast_beats_the_constant_rate(snowy_facts, tmp_path):
     days = risk.cancellation_forecast(snowy_facts, CUTOFF, str(tmp_path)).toPandas()
     constant = days.departures * days.cancellations.sum() / days.departures.sum()
-    assert ((days.expected_cancellations - days.cancellations) ** 2).sum() < 0.5 * ((constant - days.cancellations) ** 2).sum()
+    errors = [((forecast - days.cancellations) ** 2).sum() for forecast in (days.expected_cancellations, constant)]
+    assert errors[0] < 0.5 * errors[1]
 
 
 @pytest.mark.parametrize(("delays", "probability"), [([], None), ([0.0, 1.0], 0.0), ([20.0], 1.0)])
 def test_risk_with_no_or_one_sided_training_rows(spark, tmp_path, delays, probability):
-    facts = frame(spark, SHARED_FACT, [*[fact(dep_delay_min=delay) for delay in delays], fact(flight_scheduled_ts=CUTOFF)])
+    past = [fact(dep_delay_min=delay) for delay in delays]
+    facts = frame(spark, SHARED_FACT, [*past, fact(flight_scheduled_ts=CUTOFF)])
     assert rows_of(risk.delay_risk(facts, CUTOFF, str(tmp_path)), "probability") == [(probability,)]
 
 
@@ -95,7 +97,8 @@ def test_regimes_are_compact_and_hold_their_nearest_rows(spark, sample_tables):
 
 @pytest.mark.parametrize("copies", [0, 3])
 def test_equal_readings_share_a_regime(spark, tmp_path, copies):
-    rows = [observation(f"2021-01-0{day + 1}", u_humidity=1, ff_wind_speed=1, p0_sea_lvl=760.1) for day in range(copies)]
+    readings = {"u_humidity": 1, "ff_wind_speed": 1, "p0_sea_lvl": 760.1}
+    rows = [observation(f"2021-01-0{day + 1}", **readings) for day in range(copies)]
     regimes = weather.weather_regimes(frame(spark, RAW_OBSERVATION, [*rows, observation("2021-02-01")]), str(tmp_path))
     assert rows_of(regimes, "regime") == [(0,)] * copies
 
@@ -113,18 +116,18 @@ def test_imputed_visibility_beats_the_training_mean(spark, sample_tables):
 @pytest.mark.parametrize(("known", "estimate"), [([], None), ([4], 4), ([2, 6], 4)])
 def test_visibility_with_no_or_featureless_training_rows(spark, tmp_path, known, estimate):
     rows = [observation(f"2021-01-0{day + 1}", vv_horizontal_visibility=km) for day, km in enumerate([*known, None])]
-    ((predicted,),) = rows_of(weather.impute_visibility(frame(spark, RAW_OBSERVATION, rows), CUTOFF, str(tmp_path)), "predicted_km")
-    assert predicted == pytest.approx(estimate, abs=0.01)
+    estimates = weather.impute_visibility(frame(spark, RAW_OBSERVATION, rows), CUTOFF, str(tmp_path))
+    assert rows_of(estimates, "predicted_km") == [(pytest.approx(estimate, abs=0.01),)]
 
 
 def test_attribution_finds_planted_causes(spark, airports):
     def leg(number, day, delay, **changes):
-        tail = changes.pop("tail_number", f"Q{number}")
-        return flight(flight_number=number, flight_date=f"1/{day}/2021", dep_delay_minutes=delay, tail_number=tail, **changes)
+        own = {"flight_number": number, "flight_date": f"1/{day}/2021", "tail_number": f"Q{number}"}
+        return flight(dep_delay_minutes=delay, **(own | changes))
 
     flights = [
         *[leg(day, day, 2) for day in range(1, 15)],
-        *[leg(100 + number, 15, 25) for number in range(12)],
+        *[leg(100 + place, 15, 2 + 3 * place, crs_dep_time=f"10{place:02}") for place in range(12)],
         leg(200, 16, 90, reporting_airline="SLOW", origin="ORD", dest="LNK", crs_dep_time="0800"),
         leg(201, 16, 80, tail_number="Q200"),
         leg(300, 21, 60),
@@ -133,7 +136,7 @@ def test_attribution_finds_planted_causes(spark, airports):
     detail = with_airports(typed_flights(staged_flights(frame(spark, RAW_FLIGHT, flights))), airports)
     observations = airport_observations(staged_weather(frame(spark, RAW_OBSERVATION, readings)), airports)
     late = {int(row[1]): row for row in delay_causes.attribute_delays(detail, observations).collect()}
-    expected = {**dict.fromkeys(range(100, 112), "congestion"), 200: "carrier", 201: "previous_leg", 300: "weather"}
+    expected = {**dict.fromkeys(range(105, 112), "congestion"), 200: "carrier", 201: "previous_leg", 300: "weather"}
     assert {number: row.main_cause for number, row in late.items()} == expected
     assert late[201].previous_leg_minutes == 75
 

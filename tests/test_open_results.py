@@ -36,7 +36,9 @@ def test_aircraft_estimates_are_close(spark, folder):
 
 
 def test_a_large_estimate_ignores_repeats_and_row_order(spark):
-    fleet = spark.range(60_000, numPartitions=1).selectExpr("'A' origin", "'Q' reporting_airline", "string(id) tail_number")
+    fleet = spark.range(60_000, numPartitions=1).selectExpr(
+        "'LNK' AS origin", "'Q1' AS reporting_airline", "CAST(id AS STRING) AS tail_number"
+    )
     once, twice = (
         rows_of(volumes.aircraft_per_airport(rows), "aircraft") for rows in (fleet, fleet.union(fleet).repartition(5))
     )

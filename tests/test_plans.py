@@ -51,7 +51,8 @@ def test_no_step_needs_one_task_a_broadcast_or_python(spark, awkward_tables, pla
 
 @pytest.mark.usefixtures("nothing_fits_in_memory")
 def test_the_weather_join_spreads_an_airport_over_time_slots(spark, awkward_tables, plan_of):
-    assert re.search(r"Left keys \[2\]: \[airport_origin_dk#\w+, _point_slot#", plan_of(Layers(spark, awkward_tables).facts))
+    plan = plan_of(Layers(spark, awkward_tables).facts)
+    assert re.search(r"Left keys \[2\]: \[airport_origin_dk#\w+, _point_slot#", plan)
 
 
 def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, awkward_tables, plan_of):

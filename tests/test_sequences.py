@@ -34,6 +34,11 @@ def events(random):
     return [(key, time, random.choice([None, -3, 1, 1, 1, 7])) for key, time in sorted(places)]
 
 
+@pytest.fixture
+def table(spark, events):
+    return frame(spark, EVENT, events)
+
+
 def timelines(events):
     return [list(rows) for _, rows in groupby(events, key=lambda event: event[0])]
 
@@ -46,9 +51,9 @@ def values_where(events, key, condition):
     return [value for own, time, value in events if own == key and value is not None and condition(time)]
 
 
-def test_neighbours_are_found_across_buckets(spark, events):
+def test_neighbours_are_found_across_buckets(table, events):
     result = with_neighbours(
-        frame(spark, EVENT, events), ["key"], ["time"], previous={"old": "value"}, following={"new": "value"}, bucket=HOUR
+        table, ["key"], ["time"], previous={"old": "value"}, following={"new": "value"}, bucket=HOUR
     )
     expected = []
     for rows in timelines(events):
@@ -57,25 +62,25 @@ def test_neighbours_are_found_across_buckets(spark, events):
     same_rows(result, expected)
 
 
-def test_validity_intervals_are_contiguous_with_one_open_end(spark, events):
+def test_validity_intervals_are_contiguous_with_one_open_end(table, events):
     expected = []
     for rows in timelines(events):
         ends = [*[time for _, time, _ in rows[1:]], OPEN_END]
         expected += [(*row, end) for row, end in zip(rows, ends, strict=True)]
-    same_rows(with_validity(frame(spark, EVENT, events), ["key"], "time", "end"), expected)
+    same_rows(with_validity(table, ["key"], "time", "end"), expected)
 
 
 @pytest.mark.parametrize("inclusive", [True, False])
-def test_running_aggregates_carry_across_buckets(spark, events, inclusive):
+def test_running_aggregates_carry_across_buckets(table, events, inclusive):
     folds = {"sum": total("value"), "most": largest("value")}
     expected = []
     for key, now, value in events:
         values = values_where(events, key, now.__ge__ if inclusive else now.__gt__)
         expected.append((key, now, value, sum(values), max(values, default=None)))
-    same_rows(running(frame(spark, EVENT, events), ["key"], ["time"], folds, inclusive=inclusive, bucket=HOUR), expected)
+    same_rows(running(table, ["key"], ["time"], folds, inclusive=inclusive, bucket=HOUR), expected)
 
 
-def test_trailing_period_excludes_both_ends(spark, random, events):
+def test_trailing_period_excludes_both_ends(spark, random, table, events):
     moments, span = random_places(random, 200), 2 * HOUR
     expected = []
     for key, now in moments:
@@ -83,29 +88,30 @@ def test_trailing_period_excludes_both_ends(spark, random, events):
         expected.append((key, now, sum(values), min(values, default=None)))
     asked = frame(spark, "key string, time timestamp_ntz", moments)
     folds = {"sum": total("value"), "least": smallest("value")}
-    same_rows(trailing(asked, frame(spark, EVENT, events), ["key"], "time", span, folds), expected)
+    same_rows(trailing(asked, table, ["key"], "time", span, folds), expected)
 
 
 @pytest.mark.parametrize("bucket", [HOUR, 12 * HOUR])
 def test_runs_are_joined_across_buckets(spark, events, bucket):
     events = [(key, time, value or 1) for key, time, value in events]
+    table = frame(spark, EVENT, events)
     expected = []
     for rows in timelines(events):
         runs = [list(run) for _, run in groupby(rows, key=lambda event: event[2])]
         ends = [*[run[0][1] for run in runs[1:]], None]
         expected += [(run[0][0], run[0][2], run[0][1], end, len(run)) for run, end in zip(runs, ends, strict=True)]
-    same_rows(collapse_runs(frame(spark, EVENT, events), ["key"], "time", "value", {"rows": total("1")}, bucket), expected)
+    same_rows(collapse_runs(table, ["key"], "time", "value", {"rows": total("1")}, bucket), expected)
 
 
 @pytest.mark.parametrize("tick", [MICROSECOND, MINUTE])
-def test_asof_join_keeps_every_point_once(spark, random, events, tick):
+def test_asof_join_keeps_every_point_once(spark, random, table, events, tick):
     points = [*random_places(random, 300) * 2, ("absent", START), (None, START), ("busy", None)]
     expected = [
         (key, now, max(((t, v) for k, t, v in events if k == key and now and t <= now), default=None))
         for key, now in points
     ]
     asked = frame(spark, "place string, now timestamp_ntz", points)
-    joined = asof_join(asked, frame(spark, EVENT, events), "key", "time", {"found": ("place", "now")}, tick=tick)
+    joined = asof_join(asked, table, "key", "time", {"found": ("place", "now")}, tick=tick)
     actual = [(key, now, found and tuple(found)) for key, now, found in joined.collect()]
     assert sorted(actual, key=repr) == sorted(expected, key=repr)
 
@@ -116,10 +122,11 @@ def test_asof_join_as_known_hides_later_versions(spark, random, events):
 
     versions = sorted({(key, time, some_load()) for key, time, _ in events * 2})
     points = [(key, time, some_load()) for key, time in random_places(random, 300) * 2]
-    expected = [
-        (key, now, then, *max(((t, n) for k, t, n in versions if k == key and t <= now and n <= then), default=(None, None)))
-        for key, now, then in points
-    ]
-    asked, known = (frame(spark, "key string, time timestamp_ntz, known timestamp_ntz", rows) for rows in (points, versions))
-    joined = asof_join_as_known(asked, known, "key", "time", "known", "found", MINUTE)
+    expected = []
+    for key, now, then in points:
+        visible = [(time, known) for own, time, known in versions if own == key and time <= now and known <= then]
+        expected.append((key, now, then, *max(visible, default=(None, None))))
+    columns = "key string, time timestamp_ntz, known timestamp_ntz"
+    asked, delivered = frame(spark, columns, points), frame(spark, columns, versions)
+    joined = asof_join_as_known(asked, delivered, "key", "time", "known", "found", MINUTE)
     same_rows(joined.select("key", "time", "known", "found.*"), expected)

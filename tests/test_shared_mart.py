@@ -63,6 +63,6 @@ def test_compaction_can_empty_a_month_and_then_rests(spark, warehouse):
     loads = [("2021-01-01", "2021-01-02"), *[("2021-01-01", "2021-03-20"), ("2021-02-01", "2021-03-02")] * 2]
     log.append(frame(spark, RAW_OBSERVATION, [observation(time, loaded_ts=load) for time, load in loads]))
     for _ in range(2):
-        compact_log(log, schema.WEATHER_KEY, at("2021-03-10"))
+        compact_log(log, schema.STAGING_WEATHER, at("2021-03-10"))
         assert [load.day for (load,) in rows_of(log.read(), "loaded_ts")] == [2, 20, 20]
         assert log.months() == [202103]

@@ -98,3 +98,10 @@ def test_a_database_cannot_be_pointed_at_another_warehouse(spark, warehouse, tmp
     assert Warehouse(spark, warehouse.location, warehouse.database).location == warehouse.location
     with pytest.raises(ValueError, match="belongs to"):
         Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.database)
+
+
+def test_a_folder_with_foreign_files_is_not_taken_over(spark, tmp_path):
+    (tmp_path / "test" / "notes").mkdir(parents=True)
+    (tmp_path / "test" / "notes" / "mine.txt").touch()
+    with pytest.raises(ValueError, match="not part of the table"):
+        Warehouse(spark, str(tmp_path)).table(NOTES)

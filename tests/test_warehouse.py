@@ -92,7 +92,8 @@ def test_only_changed_flights_and_those_under_changed_weather_are_reworked(
     def on(day, number, load, **changes):
         return flight(flight_date=f"{day}/2021", flight_number=number, loaded_ts=f"2021-06-0{load}", **changes)
 
-    flights = [on("1/5", 1, 1), on("2/5", 2, 1, dep_delay_minutes=90), on("2/6", 3, 1), on("2/9", 4, 1), on("4/5", 5, 2)]
+    flights = [on("1/5", 1, 1), on("2/5", 2, 1, dep_delay_minutes=90), on("2/6", 3, 1), on("2/9", 4, 1)]
+    flights.append(on("4/5", 5, 2))
     weather = [observation(f"2021-0{month}-01", loaded_ts=f"2021-05-0{month}") for month in (1, 3, 5)]
     first, second = clock(), clock()
     runner.refresh_all(warehouse, flight_log(*flights), weather_log(*weather), airports, first)
@@ -200,9 +201,10 @@ def test_the_command_line_loads_and_follows_a_directory_change(spark, warehouse,
     flights = write_csv(tmp_path / "f.csv", FLIGHT_FEED, [flight()])
     weather = write_csv(tmp_path / "w.csv", WEATHER_FEED, [observation("05.01.2021 06:00")])
 
-    main(["load", warehouse.location, "--airports", old, "--flights", flights, "--weather", weather, "--author", "5"], spark)
+    target = [warehouse.location, "--author", "5"]
+    main(["load", *target, "--airports", old, "--flights", flights, "--weather", weather], spark)
     assert rows_of(warehouse.read(schema.FACT_DEPARTURE), "airport_origin_dk", "author") == [(7, "5")]
-    main(["rebuild", warehouse.location, "--airports", new, "--author", "5"], spark)
+    main(["rebuild", *target, "--airports", new], spark)
     assert rows_of(warehouse.read(schema.FACT_DEPARTURE), "airport_origin_dk", "author") == [(9, "5")]
     main(["status", warehouse.location], spark)
     assert "fact_departure" in capsys.readouterr().out
