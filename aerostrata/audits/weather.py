@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from aerostrata.functions.conditions import FLAG_WORDS
 from aerostrata.functions.times import HOUR, as_minutes, duration, micros_between
 from aerostrata.operators.sequences import largest, running, with_neighbours
-from aerostrata.plans.departures import departures
 from aerostrata.schema import HISTORY_KEY, WEATHER_FIELDS, WEATHER_KEY
 
 MEASURES = tuple(field.name for field in WEATHER_FIELDS if field.type.startswith(("decimal", "int")))
@@ -99,14 +98,14 @@ def temperature_spikes(staged: DataFrame, degrees: int = 15) -> DataFrame:
     return readings.where(is_peak | is_dip)
 
 
-def observation_gaps(flights: DataFrame, observations: DataFrame, stale_after: timedelta = 3 * HOUR) -> DataFrame:
+def observation_gaps(departures: DataFrame, observations: DataFrame, stale_after: timedelta = 3 * HOUR) -> DataFrame:
     """Station outages longer than ``stale_after``, with the departures that got outdated weather during each.
 
-    An airport's last interval has no end, and is listed only once it has such a departure.
+    An airport's last interval has no end, and is listed only once it has such a departure. ``departures`` carry
+    their observation in the struct ``weather``.
     """
     stale = (
-        departures(flights, observations)
-        .where(F.col("flight_scheduled_ts") > F.col("weather.date_start") + duration(stale_after))
+        departures.where(F.col("flight_scheduled_ts") > F.col("weather.date_start") + duration(stale_after))
         .groupBy(F.col("airport_origin_dk").alias("airport_dk"), "weather.date_start")
         .agg(F.count("*").alias("stale_departures"))
     )

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from aerostrata.session import shuffle_partitions
+
+# How many times its fair share of rows a task may get.
+_TOLERATED_SKEW = 1.5
+
 
 def key_window(rows: DataFrame, key: Sequence[str]) -> WindowSpec:
     """A window over the rows of one key. Text columns come last, because a sort compares them slowest."""
@@ -21,3 +26,16 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     """
     ranking = key_window(rows, key).orderBy(*[F.desc_nulls_last(name) for name in order if name not in key])
     return rows.withColumn("_rank", F.row_number().over(ranking)).where("_rank = 1").drop("_rank")
+
+
+def grouped_if_even(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Shuffle the rows by ``columns`` up front, unless that would overload a task.
+
+    Deduplications whose keys include the columns then share this one shuffle and need no sort before it. The
+    partition sizes are counted first, from those columns alone. Uneven rows are returned as they are, and each
+    deduplication falls back on dropping copies before its own shuffle.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    sizes = [size for _, size in rows.groupBy(F.pmod(F.hash(*columns), F.lit(tasks))).count().collect()]
+    is_even = max(sizes, default=0) <= _TOLERATED_SKEW * sum(sizes) / tasks
+    return rows.repartition(*columns) if is_even else rows

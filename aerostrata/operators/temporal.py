@@ -57,6 +57,7 @@ def asof_join(
     *,
     slot: timedelta = HOUR,
     tick: timedelta = MICROSECOND,
+    cover: DataFrame | None = None,
 ) -> DataFrame:
     """Give each point the key's latest reading that starts at or before the point's time.
 
@@ -67,12 +68,15 @@ def asof_join(
     The join is on key and time slot, which spreads a busy key over its slots. A point meets the readings of
     its own slot, at most one per tick, and the one reading carried in from before. Readings are carried only
     into slots that hold a point, so neither a long outage nor an open end multiplies rows.
+
+    Finding those slots takes a second pass over the points. If they are costly to compute, ``cover`` can stand
+    in: any rows with the lookup columns, among which each point's key and slot occur.
     """
     asked = [
         F.struct(F.col(point_key).alias("_key"), slot_of(time, slot).alias("_slot"))
         for point_key, time in lookups.values()
     ]
-    wanted = points.select(F.inline(F.array(*asked))).distinct()
+    wanted = (points if cover is None else cover).select(F.inline(F.array(*asked))).distinct()
     candidates = _slot_candidates(readings, key, start, wanted, slot, tick)
     for name, (point_key, time) in lookups.items():
         in_force = f"{point_key} = _key AND _point_slot = _slot AND _at >= _from AND (_until IS NULL OR _at < _until)"

@@ -7,8 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.functions.times import MINUTE, moment
+from aerostrata.functions.schedule import leading_date
+from aerostrata.functions.times import DAY, HOUR, MINUTE, duration, moment
 from aerostrata.operators.temporal import OPEN_END, asof_join
+from aerostrata.plans.airports import with_airport_key
 from aerostrata.schema import CONDITIONS, HISTORY_KEY
 
 # The contributor under whose id this warehouse writes to the shared mart.
@@ -17,8 +19,10 @@ OWN_AUTHOR = 2
 LATE_MINUTES = 15
 AT_ORIGIN = ("airport_origin_dk", "flight_dep_scheduled_ts")
 
+# Long enough that most slots hold an observation, and short enough that a flight meets at most 180.
+_SLOT = 3 * HOUR
 # The mart's names for detail columns.
-_FACT_NAMES = {
+FACT_NAMES = {
     "airport_dest_dk": "airport_destination_dk",
     "flight_dep_scheduled_ts": "flight_scheduled_ts",
     "flight_dep_actual_ts": "flight_actual_time",
@@ -29,7 +33,11 @@ _FACT_NAMES = {
 
 
 def with_weather(
-    flights: DataFrame, observations: DataFrame, lookups: Mapping[str, tuple[str, str]], *columns: str
+    flights: DataFrame,
+    observations: DataFrame,
+    lookups: Mapping[str, tuple[str, str]],
+    *columns: str,
+    cover: DataFrame | None = None,
 ) -> DataFrame:
     """Add a struct per lookup, with ``date_start`` and ``columns`` of the observation in force, or null.
 
@@ -37,16 +45,28 @@ def with_weather(
     intervals are contiguous, so its latest earlier observation is the one in force, up to the open end.
     """
     readings = observations.select(*HISTORY_KEY, *columns)
-    joined = asof_join(flights, readings, "airport_dk", "date_start", lookups, tick=MINUTE)
+    joined = asof_join(flights, readings, "airport_dk", "date_start", lookups, slot=_SLOT, tick=MINUTE, cover=cover)
     return joined.withColumns(
         {name: F.when(F.col(time) < moment(OPEN_END), F.col(name)) for name, (_, time) in lookups.items()}
     )
 
 
-def departures(flights: DataFrame, observations: DataFrame, *columns: str) -> DataFrame:
+def departure_slots(raw: DataFrame, airports: DataFrame) -> DataFrame:
+    """A cheap ``cover`` for the flights of a raw log: every slot of each day on which an origin has a row."""
+    midnight = leading_date("flight_date").cast("timestamp_ntz")
+    slots = F.explode(F.array(*[duration(_SLOT * slot) for slot in range(DAY // _SLOT + 1)]))
+    days = raw.select("origin", "flight_date").distinct().select("origin", midnight.alias("midnight"))
+    located = with_airport_key(days, airports, "iata_code", F.col("origin"), "airport_origin_dk")
+    return located.withColumn("slot", slots).selectExpr("airport_origin_dk", "midnight + slot").toDF(*AT_ORIGIN)
+
+
+def departures(
+    flights: DataFrame, observations: DataFrame, *columns: str, cover: DataFrame | None = None
+) -> DataFrame:
     """The flights that give a fact, under the mart's column names and with their origin's struct ``weather``."""
-    paired = with_weather(flights.where("airport_dest_dk IS NOT NULL"), observations, {"weather": AT_ORIGIN}, *columns)
-    return paired.where("weather IS NOT NULL").withColumnsRenamed(_FACT_NAMES)
+    routed = flights.where("airport_dest_dk IS NOT NULL")
+    paired = with_weather(routed, observations, {"weather": AT_ORIGIN}, *columns, cover=cover)
+    return paired.where("weather IS NOT NULL").withColumnsRenamed(FACT_NAMES)
 
 
 def with_mart_obstacle(flights: DataFrame, observations: DataFrame) -> DataFrame:

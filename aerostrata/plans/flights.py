@@ -9,14 +9,16 @@ from aerostrata.functions.schedule import clock_minutes, leading_date
 from aerostrata.functions.times import plus_minutes
 from aerostrata.operators.columns import with_costly_columns
 from aerostrata.operators.constraints import first_broken
-from aerostrata.operators.dedup import latest_per_key
+from aerostrata.operators.dedup import grouped_if_even, latest_per_key
 from aerostrata.plans.airports import with_airport_key
 from aerostrata.schema import FLIGHT_CHECKS, FLIGHT_COLUMNS, FLIGHT_KEY, TAIL_WIDTH
 
 # A later load wins. Rows of one load are told apart by their values, so that row order never matters.
 NEWEST_FLIGHT = ("raw_loaded_ts", *FLIGHT_COLUMNS)
+# What all versions and spellings of a flight have in common.
+SERVICE = ("flight_number", "origin", "dest")
 # One flight, however its date and clock are spelled.
-FLIGHT_IDENTITY = ("scheduled_ts", "flight_number", "origin", "dest")
+FLIGHT_IDENTITY = ("scheduled_ts", *SERVICE)
 # What a staged flight must satisfy to enter the detail layer.
 DETAIL_CHECKS = {
     "tail_not_null": "tail_number IS NOT NULL",
@@ -48,8 +50,11 @@ def invalid_flights(raw: DataFrame) -> DataFrame:
 
 
 def staged_flights(raw: DataFrame) -> DataFrame:
-    """The newest valid row of each flight key, with its schedule parsed."""
-    versions = valid_flights(raw).withColumnRenamed("loaded_ts", "raw_loaded_ts")
+    """The newest valid row of each flight key, with its schedule parsed.
+
+    If the log is not skewed, its shuffle also serves the choice among spellings in :func:`typed_flights`.
+    """
+    versions = valid_flights(grouped_if_even(raw, SERVICE)).withColumnRenamed("loaded_ts", "raw_loaded_ts")
     return with_schedule(latest_per_key(versions, FLIGHT_KEY, NEWEST_FLIGHT))
 
 

@@ -59,13 +59,12 @@ class Layers:
         versions = self.raw_weather.withColumnRenamed("loaded_ts", "raw_loaded_ts")
         return weather.airport_observations(versions, self.airports)
 
-    @cached_property
-    def history(self) -> DataFrame:
-        """The observations as validity intervals."""
-        return weather.weather_history(self.observations)
+    def departures(self, *readings: str) -> DataFrame:
+        """The flights of the mart, with some readings of their origin's observation in the struct ``weather``."""
+        slots = departures.departure_slots(self.raw_flights, self.airports)
+        return departures.departures(self.flights, self.observations, *readings, cover=slots)
 
     @cached_property
     def facts(self) -> DataFrame:
         """The departure mart."""
-        paired = departures.departures(self.flights, self.observations, *CONDITIONS)
-        return departures.as_facts(paired).select(*FACT_COLUMNS)
+        return departures.as_facts(self.departures(*CONDITIONS)).select(*FACT_COLUMNS)

@@ -12,9 +12,17 @@ from aerostrata.functions.times import MINUTE, as_minutes, duration, micros_betw
 from aerostrata.operators.dedup import latest_per_key
 from aerostrata.operators.sequences import collapse_runs, largest, running, smallest, total, trailing
 from aerostrata.operators.temporal import OPEN_END, asof_join_as_known
-from aerostrata.plans.departures import AT_ORIGIN, LATE_MINUTES, departures, timed, with_weather
+from aerostrata.plans.departures import (
+    AT_ORIGIN,
+    FACT_NAMES,
+    LATE_MINUTES,
+    departures,
+    timed,
+    with_mart_obstacle,
+    with_weather,
+)
 from aerostrata.plans.flights import arrival_time
-from aerostrata.plans.weather import classified, with_station_airport
+from aerostrata.plans.weather import classified, weather_history, with_station_airport
 from aerostrata.schema import DETAIL_KEY, FACT_KEY, HISTORY_KEY, WEATHER_COLUMNS
 from aerostrata.scratch import materialize
 from aerostrata.session import concurrently
@@ -24,13 +32,16 @@ _STORM_FLAGS = ("snow", "thunderstorm")
 _SIX_HOURS = timedelta(hours=6)
 
 
-def delay_correlation(flights: DataFrame, observations: DataFrame) -> DataFrame:
-    """Per origin, the Pearson correlation of delay with each raw measure. Null where either side is constant."""
-    paired = departures(timed(flights, "dep_delay_minutes"), observations, *CORRELATED_MEASURES)
+def delay_correlation(paired: DataFrame) -> DataFrame:
+    """Per origin, the Pearson correlation of delay with each raw measure. Null where either side is constant.
+
+    ``paired`` are departures with :data:`CORRELATED_MEASURES` in the struct ``weather``.
+    """
     measures = [f"CAST(weather.{name} AS DOUBLE) AS {name}" for name in CORRELATED_MEASURES]
     correlation = "try_divide(covar_pop(value, delay), stddev_pop(value) * stddev_pop(delay))"
     return (
-        paired.selectExpr("airport_origin_dk", "dep_delay_min", *measures)
+        timed(paired)
+        .selectExpr("airport_origin_dk", "dep_delay_min", *measures)
         .unpivot(["airport_origin_dk", "dep_delay_min"], list(CORRELATED_MEASURES), "measure", "value")
         .withColumn("delay", F.expr("IF(value IS NULL, NULL, dep_delay_min)"))
         .groupBy("airport_origin_dk", "measure")
@@ -51,8 +62,9 @@ def delay_claims(flights: DataFrame, observations: DataFrame) -> DataFrame:
         .otherwise("none")
     )
     airline_total = F.sum("claimed_minutes").over(Window.partitionBy("report_airline"))
+    claims = flights.where("weather_delay > 0").select(*AT_ORIGIN, "airport_dest_dk", "report_airline", "weather_delay")
     return (
-        with_weather(flights.where("weather_delay > 0"), observations, lookups, "weather_type_dk")
+        with_weather(materialize(claims), observations, lookups, "weather_type_dk")
         .groupBy("report_airline", evidence.alias("evidence"))
         .agg(F.count("*").alias("flights"), F.sum("weather_delay").alias("claimed_minutes"))
         .withColumn("airline_share", F.col("claimed_minutes") / airline_total)
@@ -61,8 +73,9 @@ def delay_claims(flights: DataFrame, observations: DataFrame) -> DataFrame:
 
 def weather_along_flight(flights: DataFrame, observations: DataFrame) -> DataFrame:
     """Every detail flight with the weather type at its scheduled departure, actual departure and arrival."""
+    known = (*DETAIL_KEY, "airport_origin_dk", "airport_dest_dk", "flight_dep_actual_ts")
     # A missing time is looked up as the scheduled one and blanked afterwards, lest all such flights meet in one task.
-    moments = flights.withColumn("arrival_ts", arrival_time()).withColumns(
+    moments = materialize(flights.select(*known, arrival_time().alias("arrival_ts"))).withColumns(
         {
             "leaves": F.coalesce("flight_dep_actual_ts", "flight_dep_scheduled_ts"),
             "lands": F.coalesce("arrival_ts", "flight_dep_scheduled_ts"),
@@ -82,15 +95,19 @@ def weather_along_flight(flights: DataFrame, observations: DataFrame) -> DataFra
     )
 
 
-def weather_lookback(flights: DataFrame, history: DataFrame, span: timedelta = _SIX_HOURS) -> DataFrame:
+def weather_lookback(flights: DataFrame, observations: DataFrame, span: timedelta = _SIX_HOURS) -> DataFrame:
     """For each fact, a summary of its origin's weather during the ``span`` before the scheduled time.
 
     The period holds the interval in force when it opens and those that start within it. Both are worked out
     once per origin and minute, however many flights leave then and however dense the observations are.
     """
     readings = ("date_end", "t", "max_gws", *_STORM_FLAGS)
-    intervals = materialize(history.select(*HISTORY_KEY, *readings))
-    facts = materialize(departures(flights, intervals).select(*FACT_KEY))
+    in_mart = with_mart_obstacle(flights, observations).where("reason IS NULL")
+    intervals, facts = concurrently(
+        flights.sparkSession,
+        lambda: materialize(weather_history(observations).select(*HISTORY_KEY, *readings)),
+        lambda: materialize(in_mart.withColumnsRenamed(FACT_NAMES).select(*FACT_KEY)),
+    )
     place = ["airport_origin_dk", "flight_scheduled_ts"]
     moments = facts.select(*place).distinct().withColumn("opens", F.col("flight_scheduled_ts") - duration(span))
     moments = with_weather(moments, intervals, {"opening": ("airport_origin_dk", "opens")}, *readings)

@@ -52,26 +52,26 @@ def with_congestion(flights: DataFrame, flown: DataFrame, reach: timedelta = tim
     Flights are never paired. Each raises and later lowers two counters on its origin's timeline, which has at
     most one row per minute.
     """
-    scheduled = F.col("flight_dep_scheduled_ts")
-    is_overdue = F.expr("IF(flight_dep_actual_ts > flight_dep_scheduled_ts, 1, 0)")
+    place = ["origin_code", "flight_dep_scheduled_ts"]
+    scheduled, actual = F.col("flight_dep_scheduled_ts"), F.col("flight_dep_actual_ts")
+    overdue = F.when(actual > scheduled, 1).otherwise(0)
+    counts = ("departures", "falls_due", "nearby_change", "backlog_change")
     steps = (
-        (scheduled, 1, 0, 0),
-        (scheduled - duration(reach), 0, 1, 0),
-        (scheduled + duration(reach + MINUTE), 0, -1, 0),
-        (scheduled + duration(MINUTE), 0, 0, is_overdue),
-        (F.greatest("flight_dep_actual_ts", scheduled), 0, 0, -is_overdue),
+        (scheduled - duration(reach), 0, 0, 1, 0),
+        (scheduled, 1, overdue, 0, overdue),
+        (scheduled + duration(reach + MINUTE), 0, 0, -1, 0),
+        (F.greatest(actual, scheduled), 0, 0, 0, -overdue),
     )
-    changes = ("departures", "nearby_change", "backlog_change")
     stacked = F.stack(F.lit(len(steps)), *[F.lit(value) for step in steps for value in step])
-    place = ["origin_code", "flight_dep_scheduled_ts"]
     timeline = (
-        flown.select("origin_code", stacked.alias("flight_dep_scheduled_ts", *changes))
+        flown.select("origin_code", stacked.alias("flight_dep_scheduled_ts", *counts))
         .groupBy(*place)
-        .agg(*[F.sum(name).alias(name) for name in changes])
+        .agg(*[F.sum(name).alias(name) for name in counts])
     )
     counters = {"nearby": total("nearby_change"), "backlog": total("backlog_change")}
     load = running(timeline, place[:1], place[1:], counters).where("departures > 0")
-    return flights.join(load.selectExpr(*place, "nearby - 1 AS nearby", "backlog"), place)
+    # A flight is not near itself, and those that fall due this very minute are not overdue yet.
+    return flights.join(load.selectExpr(*place, "nearby - 1 AS nearby", "backlog - falls_due AS backlog"), place)
 
 
 def congestion(flights: DataFrame) -> DataFrame:

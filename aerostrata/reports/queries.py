@@ -76,8 +76,7 @@ def hourly_weather_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 def delay_weather_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation of delay with each raw weather measure, per origin."""
-    layers = Layers(spark, folder)
-    return flight_weather.delay_correlation(layers.flights, layers.observations)
+    return flight_weather.delay_correlation(Layers(spark, folder).departures(*flight_weather.CORRELATED_MEASURES))
 
 
 def weather_delay_claims(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +94,7 @@ def weather_along_flight(spark: SparkSession, folder: str) -> DataFrame:
 def weather_lookback(spark: SparkSession, folder: str) -> DataFrame:
     """The six hours of weather before each departure."""
     layers = Layers(spark, folder)
-    return flight_weather.weather_lookback(layers.flights, layers.history)
+    return flight_weather.weather_lookback(layers.flights, layers.observations)
 
 
 def weather_as_known_at_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,6 +38,11 @@ def build_session(name: str = "aerostrata", local_cores: int | None = None) -> S
     return builder.getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run actions that do not depend on each other and return their results in order.
 

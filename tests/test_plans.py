@@ -7,12 +7,13 @@ import pytest
 
 from aerostrata.audits import queries as audits
 from aerostrata.jobs.load_window import LoadWindow
+from aerostrata.plans.flights import staged_flights, typed_flights
 from aerostrata.plans.layers import Layers
 from aerostrata.reports import queries as reports
 from aerostrata.schema import STAGING_WEATHER
 from aerostrata.scratch import materialized, new_folder
 from aerostrata.sources import files
-from tests.builders import at
+from tests.builders import RAW_FLIGHT, at, flight, frame, rows_of
 
 
 @pytest.fixture
@@ -55,8 +56,14 @@ def test_the_weather_join_spreads_an_airport_over_time_slots(spark, awkward_tabl
     assert re.search(r"Left keys \[2\]: \[airport_origin_dk#\w+, _point_slot#", plan)
 
 
-def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, awkward_tables, plan_of):
-    assert "row_number(), 1, Partial" in plan_of(Layers(spark, awkward_tables).staged_flights)
+def test_even_flights_share_one_shuffle_and_copies_are_dropped_before_theirs(spark, plan_of):
+    even = [flight(flight_number=number) for number in range(1000)]
+    plain, skewed = (
+        typed_flights(staged_flights(frame(spark, RAW_FLIGHT, rows))) for rows in (even, even + [flight()] * 500)
+    )
+    assert len(re.findall(r"\) Exchange", plan_of(plain))) == 1
+    assert plan_of(skewed).count("row_number(), 1, Partial") == 2
+    assert rows_of(plain) == rows_of(skewed)
 
 
 def test_load_windows_and_months_reach_the_scan(warehouse, plan_of):
