@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from aerostrata.functions.times import wall_clock
 from aerostrata.jobs.compaction import compact_log
 from aerostrata.jobs.detail import rebuild_detail_layer
-from aerostrata.jobs.mart import load_mart
+from aerostrata.jobs.mart import delete_withdrawn_facts, load_mart, refresh_daily_summary
 from aerostrata.jobs.runner import run_warehouse
 from aerostrata.jobs.shared_mart import register_contributor, rekey_airports
 from aerostrata.jobs.status import file_verdicts, quarantine_counts, table_counts
@@ -24,7 +24,7 @@ from aerostrata.sources.csv import FEEDS, Delivery
 
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Take delivered CSV files through all layers to the mart."""
+    """Take delivered CSV files through all layers to the mart and its daily summary."""
     run_warehouse(
         warehouse.spark,
         warehouse.location,
@@ -34,6 +34,7 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
         author=options.author,
         database=warehouse.database,
     )
+    refresh_daily_summary(warehouse)
 
 
 def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -42,6 +43,8 @@ def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> None:
     rebuild_detail_layer(warehouse, airports, now)
     rekey_airports(warehouse.table(FACT_DEPARTURE), airports, now)
     load_mart(warehouse, now, options.author)
+    delete_withdrawn_facts(warehouse, options.author)
+    refresh_daily_summary(warehouse, full_refresh=True)
 
 
 def _register(warehouse: Warehouse, options: argparse.Namespace) -> None:

@@ -18,6 +18,7 @@ from aerostrata.plans.flights import FLIGHT_IDENTITY, typed_flights, unusable_fl
 from aerostrata.plans.weather import airport_observations, weather_history, with_station_airport
 from aerostrata.schema import (
     AIRPORT_WEATHER,
+    FACT_DEPARTURE,
     FLIGHTS,
     HISTORY_KEY,
     STAGING_FLIGHTS,
@@ -37,7 +38,7 @@ def load_detail_flights(warehouse: Warehouse, airports: DataFrame, now: datetime
     marker, which is needed after the airport directory has changed.
     """
     staging, detail = warehouse.table(STAGING_FLIGHTS), warehouse.table(FLIGHTS)
-    marker = warehouse.begin(FLIGHTS.name, now)
+    marker = warehouse.begin(FLIGHTS, now, reader=FACT_DEPARTURE)
     since = None if full_refresh else marker
     window = load_window(footprint(staging.read().where(loaded_after(since)), "scheduled_ts"))
     if window is None:
@@ -56,7 +57,7 @@ def load_detail_flights(warehouse: Warehouse, airports: DataFrame, now: datetime
         lambda: assign_flight_ids(warehouse, pending, now, window.months),
         lambda: warehouse.table(UNUSABLE_FLIGHTS).overwrite(unusable_flights(staged).hint("rebalance"), window.months),
     )
-    warehouse.advance_marker(FLIGHTS.name, window.last, now)
+    warehouse.advance_marker(FLIGHTS, window.last)
 
 
 def _first_starts(history: Table, observations: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def load_detail_weather(warehouse: Warehouse, airports: DataFrame, now: datetime
     ``full_refresh`` ignores the marker, which picks up stations that the directory has come to list.
     """
     staging, history = warehouse.table(STAGING_WEATHER), warehouse.table(AIRPORT_WEATHER)
-    marker = warehouse.begin(AIRPORT_WEATHER.name, now)
+    marker = warehouse.begin(AIRPORT_WEATHER, now, reader=FACT_DEPARTURE)
     since = None if full_refresh else marker
     window = load_window(footprint(staging.read().where(loaded_after(since)), "local_datetime"))
     if window is None:
@@ -123,7 +124,7 @@ def load_detail_weather(warehouse: Warehouse, airports: DataFrame, now: datetime
         lambda: assign_weather_ids(warehouse, pending, now, window.months),
         quarantine_unknown_stations,
     )
-    warehouse.advance_marker(AIRPORT_WEATHER.name, window.last, now)
+    warehouse.advance_marker(AIRPORT_WEATHER, window.last)
 
 
 def rebuild_detail_layer(warehouse: Warehouse, airports: DataFrame, now: datetime) -> None:
@@ -132,9 +133,7 @@ def rebuild_detail_layer(warehouse: Warehouse, airports: DataFrame, now: datetim
     The markers are reset first, so an interrupted rebuild is completed by the next ordinary run.
     """
     for spec in (FLIGHTS, AIRPORT_WEATHER):
-        warehouse.begin(spec.name, now)
-    for spec in (FLIGHTS, AIRPORT_WEATHER):
-        warehouse.rewind_marker(spec.name)
+        warehouse.rewind_marker(spec)
         warehouse.table(spec).recreate()
     concurrently(
         warehouse.spark,

@@ -21,9 +21,9 @@ def loaded_from(marker: datetime | None) -> Column:
     return F.col("loaded_ts") >= moment(marker) if marker else F.lit(True)
 
 
-def loaded_after(marker: datetime | None, column: str = "loaded_ts") -> Column:
+def loaded_after(marker: datetime | None) -> Column:
     """Whether a row that a job wrote is pending. A run stamps all its rows alike, so none is read again."""
-    return F.col(column) > moment(marker) if marker else F.lit(True)
+    return F.col("loaded_ts") > moment(marker) if marker else F.lit(True)
 
 
 def loaded_before(raw: DataFrame, clock: datetime) -> DataFrame:

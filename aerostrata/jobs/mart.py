@@ -12,8 +12,8 @@ from aerostrata.functions.conditions import is_bad_weather
 from aerostrata.functions.times import moment, month_start
 from aerostrata.jobs.load_window import footprint, load_window, loaded_after
 from aerostrata.jobs.warehouse import Warehouse
-from aerostrata.plans.departures import LATE_MINUTES, OWN_AUTHOR, as_facts, departures, with_mart_obstacle
-from aerostrata.schema import AIRPORT_WEATHER, CONDITIONS, FACT_DEPARTURE, FLIGHTS, UNKNOWN_DESTINATIONS
+from aerostrata.plans.departures import FACT_NAMES, LATE_MINUTES, OWN_AUTHOR, as_facts, departures, with_mart_obstacle
+from aerostrata.schema import AIRPORT_WEATHER, CONDITIONS, FACT_DEPARTURE, FACT_KEY, FLIGHTS, UNKNOWN_DESTINATIONS
 from aerostrata.session import concurrently
 from aerostrata.sources.tables import Field, Table, TableSpec
 
@@ -51,7 +51,7 @@ def load_mart(warehouse: Warehouse, now: datetime, author: int = OWN_AUTHOR) ->
     Flights that have weather but an unlisted destination have no mart key and are set aside.
     """
     detail, history, mart = (warehouse.table(spec) for spec in (FLIGHTS, AIRPORT_WEATHER, FACT_DEPARTURE))
-    pending = loaded_after(warehouse.begin(FACT_DEPARTURE.name, now))
+    pending = loaded_after(warehouse.begin(FACT_DEPARTURE, now, reader=DAILY_SUMMARY))
     window = load_window(
         footprint(detail.read().where(pending), "flight_dep_scheduled_ts"),
         footprint(history.read().where(pending), "date_start", "date_end"),
@@ -75,7 +75,20 @@ def load_mart(warehouse: Warehouse, now: datetime, author: int = OWN_AUTHOR) ->
             warehouse.table(UNKNOWN_DESTINATIONS).overwrite(paired.hint("rebalance"), months)
 
         concurrently(warehouse.spark, merge_facts, set_aside_unknown_destinations)
-    warehouse.advance_marker(FACT_DEPARTURE.name, window.last, now)
+    warehouse.advance_marker(FACT_DEPARTURE, window.last)
+
+
+def delete_withdrawn_facts(warehouse: Warehouse, author: int = OWN_AUTHOR) -> None:
+    """Delete the author's facts whose flights the detail layer no longer holds, as after its rebuild."""
+    detail, mart = warehouse.table(FLIGHTS), warehouse.table(FACT_DEPARTURE)
+    is_ours = F.col("author").eqNullSafe(str(author))
+
+    def ours(months: Collection[int] | None, join: str) -> DataFrame:
+        flights = detail.read(months).withColumnsRenamed(FACT_NAMES)
+        return mart.read(months).where(is_ours).join(flights, list(FACT_KEY), join)
+
+    months = mart.months_of(ours(None, "left_anti"))
+    mart.replace_where(is_ours, ours(months, "left_semi"), months)
 
 
 def daily_summary(facts: DataFrame) -> DataFrame:
@@ -89,22 +102,21 @@ def daily_summary(facts: DataFrame) -> DataFrame:
     )
 
 
-def refresh_daily_summary(warehouse: Warehouse, now: datetime) -> None:
+def refresh_daily_summary(warehouse: Warehouse, full_refresh: bool = False) -> None:
     """Count again the airport days in which a fact was written since the marker.
 
-    A correction can lower a maximum, so a day is always counted from all its facts.
+    A correction can lower a maximum, so a day is always counted from all its facts. Deleted facts and those
+    of other contributors leave no trace to follow; ``full_refresh`` takes them in by counting everything.
     """
     mart, summary = warehouse.table(FACT_DEPARTURE), warehouse.table(DAILY_SUMMARY)
-    marker = warehouse.begin(DAILY_SUMMARY.name, now)
-    pending = loaded_after(marker, "written_ts")
-    # Facts that the mart held before our first write carry no time and are counted by the first run.
-    written = F.coalesce("written_ts", moment(datetime.min))
-    window = load_window(footprint(mart.read().where(pending).withColumn("loaded_ts", written), "flight_scheduled_ts"))
-    if window is None:
-        return
-    facts = mart.read(window.months).withColumn("flight_day", F.col("flight_scheduled_ts").cast("date"))
-    if marker:
-        days = facts.where(pending).select(*DAILY_SUMMARY.key).distinct()
-        facts = facts.join(days, list(DAILY_SUMMARY.key), "left_semi")
-    summary.upsert(daily_summary(facts), window.months)
-    warehouse.advance_marker(DAILY_SUMMARY.name, window.last, now)
+    marker = None if full_refresh else warehouse.marker(DAILY_SUMMARY)
+    written = mart.read().withColumn("loaded_ts", F.col("written_ts")).where("loaded_ts IS NOT NULL")
+    window = load_window(footprint(written.where(loaded_after(marker)), "flight_scheduled_ts"))
+    if marker is None:
+        summary.overwrite(daily_summary(mart.read()))
+    elif window:
+        facts = mart.read(window.months).withColumn("flight_day", F.col("flight_scheduled_ts").cast("date"))
+        days = facts.where(window.holds("written_ts")).select(*DAILY_SUMMARY.key).distinct()
+        summary.upsert(daily_summary(facts.join(days, list(DAILY_SUMMARY.key), "left_semi")), window.months)
+    if window:
+        warehouse.advance_marker(DAILY_SUMMARY, window.last)

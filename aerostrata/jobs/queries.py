@@ -268,7 +268,7 @@ def daily_summary_upkeep(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, layers = Warehouse.temporary(spark), Layers(spark, folder)
     for inputs, now in ((_early(layers), FIRST_RUN), (_complete(layers), SECOND_RUN)):
         runner.refresh_all(warehouse, *inputs, now)
-        mart.refresh_daily_summary(warehouse, now)
+        mart.refresh_daily_summary(warehouse)
     return warehouse.read(mart.DAILY_SUMMARY)
 
 

@@ -18,10 +18,12 @@ from aerostrata.operators.merge import differs, with_earlier_version
 from aerostrata.plans.flights import DETAIL_CHECKS, NEWEST_FLIGHT, invalid_flights, valid_flights, with_schedule
 from aerostrata.plans.weather import NEWEST_OBSERVATION
 from aerostrata.schema import (
+    AIRPORT_WEATHER,
     FLIGHT_CHECKS,
     FLIGHT_COLUMNS,
     FLIGHT_KEY,
     FLIGHT_VALUES,
+    FLIGHTS,
     INVALID_FLIGHTS,
     LOADED_TS,
     STAGING_FLIGHTS,
@@ -84,7 +86,7 @@ def flight_window(raw: DataFrame) -> LoadWindow | None:
 def stage_flights(warehouse: Warehouse, raw: DataFrame, now: datetime) -> None:
     """Merge the raw flights from the marker on into staging, and quarantine the invalid ones."""
     staging = warehouse.table(STAGING_FLIGHTS)
-    marker = warehouse.begin(STAGING_FLIGHTS.name, now)
+    marker = warehouse.begin(STAGING_FLIGHTS, now, reader=FLIGHTS)
     window = flight_window(raw.where(loaded_from(marker)))
     if window is None:
         return
@@ -98,18 +100,18 @@ def stage_flights(warehouse: Warehouse, raw: DataFrame, now: datetime) -> None:
         quarantine.replace_where(window.holds(), invalid, quarantine.months(since=window.first))
 
     concurrently(warehouse.spark, merge_valid, quarantine_invalid)
-    warehouse.advance_marker(STAGING_FLIGHTS.name, window.last, now)
+    warehouse.advance_marker(STAGING_FLIGHTS, window.last)
 
 
 def stage_weather(warehouse: Warehouse, raw: DataFrame, now: datetime) -> None:
     """Merge the raw observations from the marker on into staging."""
     staging = warehouse.table(STAGING_WEATHER)
-    marker = warehouse.begin(STAGING_WEATHER.name, now)
+    marker = warehouse.begin(STAGING_WEATHER, now, reader=AIRPORT_WEATHER)
     window = load_window(footprint(raw.where(loaded_from(marker)), "local_datetime"))
     if window is None:
         return
     merge_versions(staging, raw.where(window.holds()), NEWEST_OBSERVATION, window.months, now, restamp=True)
-    warehouse.advance_marker(STAGING_WEATHER.name, window.last, now)
+    warehouse.advance_marker(STAGING_WEATHER, window.last)
 
 
 def _load_verdicts(pending: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -136,7 +138,7 @@ def stage_flights_strictly(warehouse: Warehouse, raw: DataFrame, now: datetime)
     passes but holds flights which the detail layer cannot read is ``staged_only``.
     """
     staging, verdicts = warehouse.table(STAGING_FLIGHTS), warehouse.table(LOAD_VERDICTS)
-    marker = warehouse.begin(STAGING_FLIGHTS.name, now)
+    marker = warehouse.begin(STAGING_FLIGHTS, now, reader=FLIGHTS)
     window = flight_window(raw.where(loaded_from(marker)))
     if window is None:
         return
@@ -145,7 +147,7 @@ def stage_flights_strictly(warehouse: Warehouse, raw: DataFrame, now: datetime)
         verdicts.upsert(_load_verdicts(pending, candidates))
         passed = candidates.join(verdicts.read().where("verdict <> 'refused'"), "loaded_ts", "left_semi")
         merge_versions(staging, passed, NEWEST_FLIGHT, window.months, now, restamp=True)
-    warehouse.advance_marker(STAGING_FLIGHTS.name, window.last, now)
+    warehouse.advance_marker(STAGING_FLIGHTS, window.last)
 
 
 def snapshot_flight_increment(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -153,7 +155,7 @@ def snapshot_flight_increment(warehouse: Warehouse, raw: DataFrame) -> None:
 
     ``action`` tells whether a row would ``insert`` a key, ``update`` its values or only ``restamp`` it.
     """
-    pending = valid_flights(raw.where(loaded_from(warehouse.marker(STAGING_FLIGHTS.name))))
+    pending = valid_flights(raw.where(loaded_from(warehouse.marker(STAGING_FLIGHTS))))
     increment = latest_per_key(pending, FLIGHT_KEY, ("loaded_ts", *FLIGHT_COLUMNS))
     window = flight_window(pending)
     staged = warehouse.table(STAGING_FLIGHTS).read(window.months if window else []).select(*FLIGHT_COLUMNS)

@@ -9,14 +9,12 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerostrata.functions.times import moment
+from aerostrata.functions.times import MICROSECOND, moment
 from aerostrata.scratch import new_folder
+from aerostrata.session import concurrently
 from aerostrata.sources import files
 from aerostrata.sources.tables import Field, Table, TableSpec, sql_text
 
-# ``marker`` is the latest source load time that a job has finished with, ``run_ts`` that run's clock.
-_MARKER_FIELDS = (Field("marker", "timestamp_ntz"), Field("run_ts", "timestamp_ntz", required=True))
-
 
 class Warehouse:
     """The tables below one location, registered in one catalog database. Each is created on first use.
@@ -29,7 +27,7 @@ class Warehouse:
         self.location = files.qualified(spark, location)
         self.database = database or f"aerostrata_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         self._tables: dict[str, Table] = {}
-        self._creating: dict[str, threading.Lock] = {}
+        self._locks: dict[str, threading.Lock] = {}
 
         home = f"{self.location}/catalog"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_text(home)}")
@@ -45,7 +43,7 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The stored table of a declaration, created if absent."""
-        with self._creating.setdefault(spec.name, threading.Lock()):
+        with self._lock(f"create {spec.name}"):
             if spec.name not in self._tables:
                 table = Table(self.spark, self.database, self.location, spec)
                 table.create()
@@ -56,37 +54,38 @@ class Warehouse:
         """All rows of a stored table."""
         return self.table(spec).read()
 
-    def marker(self, job: str) -> datetime | None:
-        """The job's marker, or ``None`` before its first run."""
-        return self._progress(job)[0]
+    def marker(self, target: TableSpec) -> datetime | None:
+        """The latest source load time that the job filling ``target`` has finished with, if it has run."""
+        stored = self._marker_table(target).read().collect()
+        return stored[0].marker if stored else None
 
-    def begin(self, job: str, now: datetime) -> datetime | None:
-        """Return the job's marker, having checked that ``now`` is later than its last finished run.
+    def begin(self, target: TableSpec, now: datetime, reader: TableSpec) -> datetime | None:
+        """Return the marker of a job that is about to stamp rows of ``target`` with ``now``.
 
-        The next layer finds changed rows by their load time, and would miss rows stamped with an old one.
+        The job filling ``reader`` finds those rows by that stamp. If it is already past it, as after a retry
+        with the same clock, it is set back so that it misses nothing.
         """
-        marker, last_run = self._progress(job)
-        if last_run and now <= last_run:
-            raise ValueError(f"{job} last ran at {last_run}; its clock must move on, but is {now}")
-        return marker
+        actions = (lambda: self.marker(target), lambda: self.rewind_marker(reader, now - MICROSECOND))
+        return concurrently(self.spark, *actions)[0]
 
-    def advance_marker(self, job: str, marker: datetime, now: datetime) -> None:
+    def advance_marker(self, target: TableSpec, marker: datetime) -> None:
         """Record a finished run. Jobs do this last, so a run that stops earlier is simply done again."""
-        self._store_progress(job, marker, now)
+        self._store_marker(target, marker)
 
-    def rewind_marker(self, job: str, marker: datetime | None = None) -> None:
-        """Make the job's next run start no later than ``marker``, or from the beginning."""
-        current, last_run = self._progress(job)
-        if current and (marker is None or marker < current):
-            self._store_progress(job, marker, last_run)
+    def rewind_marker(self, target: TableSpec, marker: datetime | None = None) -> None:
+        """Make the next run of the job filling ``target`` start no later than ``marker``, or from the beginning."""
+        # Both detail jobs may set the mart back at once.
+        with self._lock(f"rewind {target.name}"):
+            current = self.marker(target)
+            if current and (marker is None or marker < current):
+                self._store_marker(target, marker)
 
-    def _marker_table(self, job: str) -> Table:
-        return self.table(TableSpec("control", f"marker_{job}", _MARKER_FIELDS))
+    def _lock(self, name: str) -> threading.Lock:
+        return self._locks.setdefault(name, threading.Lock())
 
-    def _progress(self, job: str) -> tuple[datetime | None, datetime | None]:
-        stored = self._marker_table(job).read().collect()
-        return tuple(stored[0]) if stored else (None, None)
+    def _marker_table(self, target: TableSpec) -> Table:
+        return self.table(TableSpec("control", f"marker_{target.name}", (Field("marker", "timestamp_ntz"),)))
 
-    def _store_progress(self, job: str, marker: datetime | None, run_ts: datetime) -> None:
-        row = self.spark.range(1, numPartitions=1).select(moment(marker), moment(run_ts))
-        self._marker_table(job).overwrite(row.toDF("marker", "run_ts"))
+    def _store_marker(self, target: TableSpec, marker: datetime | None) -> None:
+        row = self.spark.range(1, numPartitions=1).select(moment(marker).alias("marker"))
+        self._marker_table(target).overwrite(row)

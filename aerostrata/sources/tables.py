@@ -143,10 +143,9 @@ class Table:
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The stored rows, or those of some months."""
-        rows = self.spark.table(self.name)
-        if months is not None:
-            rows = rows.where(_is_among(months))
-        return rows.drop(PARTITION)
+        # Only under some partition filter does Spark learn the table's size, by which it chooses joins.
+        wanted = f"{PARTITION} IS NOT NULL" if months is None else _is_among(months)
+        return self.spark.table(self.name).where(wanted).drop(PARTITION)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. For a keyed table the caller answers for their keys being new."""

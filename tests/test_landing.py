@@ -87,22 +87,27 @@ def test_a_file_lands_once_and_a_refused_one_may_come_again(warehouse, tmp_path)
     good = write_csv(tmp_path / "a" / "w.csv", WEATHER_FEED, [observation("05.01.2021 06:00")])
     fixed = write_csv(tmp_path / "b" / "w.csv", WEATHER_FEED, [observation("05.01.2021 07:00", 100)])
     land_files(warehouse, WEATHER_FEED, Delivery([good, fixed]), NOW)
+    warehouse.advance_marker(WEATHER_FEED.staging, at("2021-02-15"))
     write_csv(tmp_path / "b" / "w.csv", WEATHER_FEED, [observation("05.01.2021 07:00", 10)])
     land_files(warehouse, WEATHER_FEED, Delivery([good, fixed], station="KORD"), LATER)
     assert rows_of(warehouse.read(SRC_WEATHER), "loaded_ts", "icao_code") == [(NOW, "LNK"), (LATER, "KORD")]
+    assert warehouse.marker(WEATHER_FEED.staging) == at("2021-02-15")
 
 
-def test_a_load_that_stops_after_logging_is_completed_by_the_next(warehouse, tmp_path, monkeypatch):
-    delivery = Delivery([write_csv(tmp_path / "f.csv", FLIGHT_FEED, [flight()])])
+@pytest.mark.parametrize("published", [0, 2])
+def test_a_load_that_dies_while_appending_is_completed_by_the_next(warehouse, tmp_path, monkeypatch, published):
+    delivery = Delivery([write_csv(tmp_path / "f.csv", FLIGHT_FEED, [flight(flight_number=n) for n in range(3)])])
+    append = Table.append
 
-    def lose_the_cluster(*_):
+    def append_some_and_die(table, rows):
+        append(table, rows.limit(published))
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, "append", lose_the_cluster)
+        patch.setattr(Table, "append", append_some_and_die)
         land_files(warehouse, FLIGHT_FEED, delivery, NOW)
     land_files(warehouse, FLIGHT_FEED, delivery, LATER)
-    assert rows_of(warehouse.read(SRC_FLIGHTS), "flight_number") == [(101,)]
+    assert rows_of(warehouse.read(SRC_FLIGHTS), "flight_number") == [(0,), (1,), (2,)]
     assert warehouse.read(file_log(FLIGHT_FEED)).count() == 1
 
 

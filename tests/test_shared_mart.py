@@ -5,9 +5,10 @@ import pytest
 from aerostrata import schema
 from aerostrata.jobs import shared_mart
 from aerostrata.jobs.compaction import compact_log
-from aerostrata.jobs.mart import upsert_facts
+from aerostrata.jobs.mart import delete_withdrawn_facts, upsert_facts
+from aerostrata.jobs.runner import refresh_flights
 from aerostrata.operators.constraints import ConstraintViolation
-from tests.builders import RAW_OBSERVATION, SHARED_FACT, at, fact, frame, observation, rows_of
+from tests.builders import RAW_FLIGHT, RAW_OBSERVATION, SHARED_FACT, at, fact, flight, frame, observation, rows_of
 
 NOW, LATER = at("2022-01-01"), at("2022-01-02")
 AUTHORS = [None, "02", "2", "3"]
@@ -41,6 +42,13 @@ def test_replacing_our_slice_never_takes_a_key_from_others(spark, mart):
         assert rows_of(mart.read(), "flight_number", "author") == [("0", None), ("1", "02"), ("3", "3"), ("4", "2")]
 
 
+def test_only_our_facts_without_a_detail_flight_are_withdrawn(spark, warehouse, mart, airports):
+    mart.append(frame(spark, SHARED_FACT, [fact(), fact(flight_scheduled_ts="2021-03-01")]))
+    refresh_flights(warehouse, frame(spark, RAW_FLIGHT, [flight()]), airports, NOW)
+    delete_withdrawn_facts(warehouse)
+    assert rows_of(mart.read(), "flight_number", "author") == [("0", None), ("1", "02"), ("101", "2"), ("3", "3")]
+
+
 def test_facts_that_repeat_a_key_are_refused(spark, mart):
     before, repeated = rows_of(mart.read()), frame(spark, SHARED_FACT, [fact(), fact(airline="Q2")])
     with pytest.raises(ConstraintViolation, match="unique_key"):

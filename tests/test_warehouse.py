@@ -97,13 +97,13 @@ def test_only_changed_flights_and_those_under_changed_weather_are_reworked(
     weather = [observation(f"2021-0{month}-01", loaded_ts=f"2021-05-0{month}") for month in (1, 3, 5)]
     first, second = clock(), clock()
     runner.refresh_all(warehouse, flight_log(*flights), weather_log(*weather), airports, first)
-    refresh_daily_summary(warehouse, first)
+    refresh_daily_summary(warehouse)
     january = [warehouse.table(spec).read([202101]).inputFiles() for spec in (schema.FLIGHTS, schema.FACT_DEPARTURE)]
 
     flights.append(on("2/5", 2, 3, dep_delay_minutes=5))
     weather.append(observation("2021-02-08", -9, loaded_ts="2021-06-03"))
     runner.refresh_all(warehouse, flight_log(*flights), weather_log(*weather), airports, second)
-    refresh_daily_summary(warehouse, second)
+    refresh_daily_summary(warehouse)
 
     # Flight 5 came in the marker's own load, which staging reads again.
     expected = [("1", 5, first), ("2", 5, second), ("3", 5, first), ("4", -9, second), ("5", 5, second)]
@@ -150,25 +150,31 @@ def test_a_job_stopped_before_its_marker_is_done_again_with_the_same_ids(spark,
     with pytest.raises(JobStopped):
         load_detail_flights(StoppingWarehouse(spark, warehouse.location), airports, clock())
     ids = rows_of(warehouse.read(schema.ID_FLIGHTS))
-    assert (len(ids), warehouse.marker("flights")) == (20, None)
+    assert (len(ids), warehouse.marker(schema.FLIGHTS)) == (20, None)
 
     load_detail_flights(warehouse, airports, clock())
     assert rows_of(warehouse.read(schema.ID_FLIGHTS)) == ids
-    assert (warehouse.read(schema.FLIGHTS).count(), warehouse.marker("flights")) == (20, at("2022-01-01"))
+    assert (warehouse.read(schema.FLIGHTS).count(), warehouse.marker(schema.FLIGHTS)) == (20, at("2022-01-01"))
 
 
-def test_empty_refused_and_backdated_runs_change_nothing(warehouse, weather_log, clock):
-    first = clock()
-    stage_weather(warehouse, weather_log(observation("2021-01-05")), first)
+def test_runs_with_a_repeated_or_earlier_clock_lose_nothing(warehouse, airports, flight_log, weather_log):
+    flights, readings = [], []
+    for day, now in enumerate(("2022-01-02", "2022-01-02", "2022-01-01"), start=1):
+        flights.append(flight(flight_date=f"1/{day}/2021", loaded_ts=f"2021-02-0{day}"))
+        readings.append(observation(f"2021-01-0{day}", day, loaded_ts=f"2021-02-0{day}"))
+        runner.refresh_all(warehouse, flight_log(*flights), weather_log(*readings), airports, at(now))
+    assert rows_of(warehouse.read(schema.FACT_DEPARTURE), "t") == [(1,), (2,), (3,)]
+
+
+def test_empty_and_refused_runs_change_nothing(warehouse, weather_log, clock):
+    stage_weather(warehouse, weather_log(observation("2021-01-05")), clock())
     staged = rows_of(warehouse.read(schema.STAGING_WEATHER))
 
     stage_weather(warehouse, weather_log(), clock())
     with pytest.raises(ConstraintViolation, match="t_air_temperature_not_null"):
         stage_weather(warehouse, weather_log(observation("2021-01-06", None, loaded_ts="2021-03-01")), clock())
-    with pytest.raises(ValueError, match="clock must move on"):
-        stage_weather(warehouse, weather_log(observation("2021-01-06", loaded_ts="2021-03-01")), first)
     assert rows_of(warehouse.read(schema.STAGING_WEATHER)) == staged
-    assert warehouse.marker("staging_weather") == at("2021-02-01")
+    assert warehouse.marker(schema.STAGING_WEATHER) == at("2021-02-01")
 
 
 def test_the_strict_gate_stages_no_row_of_a_refused_load(warehouse, flight_log, clock):
