@@ -11,10 +11,11 @@ from aerostrata.functions.conditions import FLAGS, directory_station
 from aerostrata.functions.times import as_minutes, micros_between
 from aerostrata.jobs.shared_mart import registered_authors, with_current_airports
 from aerostrata.operators.constraints import breaks, first_broken
-from aerostrata.plans.departures import with_mart_obstacle
+from aerostrata.plans.departures import history_starts, with_mart_obstacle
 from aerostrata.plans.flights import DETAIL_CHECKS, with_schedule
 from aerostrata.plans.weather import with_station_airport
 from aerostrata.schema import DETAIL_KEY, FLIGHT_CHECKS, FLIGHT_KEY, WEATHER_KEY
+from aerostrata.scratch import materialize
 
 
 def _violations_by_rule(rows: DataFrame, key: tuple[str, ...], key_rule: str, rules: Mapping[str, str]) -> DataFrame:
@@ -72,7 +73,7 @@ def code_resolution(raw_flights: DataFrame, raw_weather: DataFrame, airports: Da
 
 def unmatched_departures(flights: DataFrame, observations: DataFrame) -> DataFrame:
     """The detail flights that give no fact, each with the first ``reason`` that applies."""
-    unmatched = with_mart_obstacle(flights, observations).where("reason IS NOT NULL")
+    unmatched = with_mart_obstacle(flights, materialize(history_starts(observations))).where("reason IS NOT NULL")
     return unmatched.select(*DETAIL_KEY, "report_airline", "reason")
 
 
@@ -96,11 +97,12 @@ def row_fates(raw: DataFrame, staged: DataFrame, flights: DataFrame, observation
         .when(first_broken(DETAIL_CHECKS).isNotNull(), "unreadable")
         .otherwise("respelled")
     )
+    judged = with_mart_obstacle(flights, materialize(history_starts(observations)))
     in_detail = F.expr("IF(reason IS NULL, 'in_mart', 'unmatched')")
     return (
         booked(raw, "loaded_ts", if_unstaged, None)
         .unionByName(booked(staged, "raw_loaded_ts", if_only_staged, "superseded"))
-        .unionByName(booked(with_mart_obstacle(flights, observations), "raw_loaded_ts", in_detail, "respelled"))
+        .unionByName(booked(judged, "raw_loaded_ts", in_detail, "respelled"))
         .groupBy("loaded_ts", "fate")
         .agg(F.sum("raw_rows").alias("raw_rows"))
         .where("raw_rows <> 0")

@@ -74,7 +74,7 @@ def temperature_spikes(spark: SparkSession, folder: str) -> DataFrame:
 def observation_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Station outages, and the departures that got outdated weather during them."""
     layers = Layers(spark, folder)
-    return weather.observation_gaps(layers.departures(), layers.observations)
+    return weather.observation_gaps(layers.paired(), layers.observations)
 
 
 def constraint_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,8 +12,18 @@ from aerostrata.functions.conditions import is_bad_weather
 from aerostrata.functions.times import moment, month_start
 from aerostrata.jobs.load_window import footprint, load_window, loaded_after
 from aerostrata.jobs.warehouse import Warehouse
-from aerostrata.plans.departures import FACT_NAMES, LATE_MINUTES, OWN_AUTHOR, as_facts, departures, with_mart_obstacle
+from aerostrata.operators.joins import lookup_side
+from aerostrata.plans.departures import (
+    FACT_NAMES,
+    LATE_MINUTES,
+    OWN_AUTHOR,
+    as_facts,
+    departures,
+    history_starts,
+    with_mart_obstacle,
+)
 from aerostrata.schema import AIRPORT_WEATHER, CONDITIONS, FACT_DEPARTURE, FACT_KEY, FLIGHTS, UNKNOWN_DESTINATIONS
+from aerostrata.scratch import materialized
 from aerostrata.session import concurrently
 from aerostrata.sources.tables import Field, Table, TableSpec
 
@@ -70,9 +80,10 @@ def load_mart(warehouse: Warehouse, now: datetime, author: int = OWN_AUTHOR) ->
             upsert_facts(mart, as_facts(changed, author), now, months, deduplicated=True)
 
         def set_aside_unknown_destinations() -> None:
-            keyless = with_mart_obstacle(flights.where("airport_dest_dk IS NULL"), weather)
-            paired = keyless.where("reason = 'unknown_destination'")
-            warehouse.table(UNKNOWN_DESTINATIONS).overwrite(paired.hint("rebalance"), months)
+            with materialized(history_starts(weather)) as starts:
+                keyless = with_mart_obstacle(flights.where("airport_dest_dk IS NULL"), starts)
+                paired = keyless.where("reason = 'unknown_destination'")
+                warehouse.table(UNKNOWN_DESTINATIONS).overwrite(paired.hint("rebalance"), months)
 
         concurrently(warehouse.spark, merge_facts, set_aside_unknown_destinations)
     warehouse.advance_marker(FACT_DEPARTURE, window.last)
@@ -116,7 +127,7 @@ def refresh_daily_summary(warehouse: Warehouse, full_refresh: bool = False) -> N
         summary.overwrite(daily_summary(mart.read()))
     elif window:
         facts = mart.read(window.months).withColumn("flight_day", F.col("flight_scheduled_ts").cast("date"))
-        days = facts.where(window.holds("written_ts")).select(*DAILY_SUMMARY.key).distinct()
+        days = lookup_side(facts.where(window.holds("written_ts")).select(*DAILY_SUMMARY.key).distinct())
         summary.upsert(daily_summary(facts.join(days, list(DAILY_SUMMARY.key), "left_semi")), window.months)
     if window:
         warehouse.advance_marker(DAILY_SUMMARY, window.last)

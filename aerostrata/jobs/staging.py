@@ -14,6 +14,7 @@ from aerostrata.jobs.load_window import LoadWindow, footprint, load_window, load
 from aerostrata.jobs.warehouse import Warehouse
 from aerostrata.operators.constraints import first_broken, require_unique
 from aerostrata.operators.dedup import latest_per_key
+from aerostrata.operators.joins import lookup_side
 from aerostrata.operators.merge import differs, with_earlier_version
 from aerostrata.plans.flights import DETAIL_CHECKS, NEWEST_FLIGHT, invalid_flights, valid_flights, with_schedule
 from aerostrata.plans.weather import NEWEST_OBSERVATION
@@ -68,8 +69,9 @@ def merge_versions(
         .withColumn("_wins_tie", F.lit(not restamp))
         .unionByName(staging.spec.conform(incoming).withColumn("_wins_tie", F.lit(restamp)))
     )
-    winners = latest_per_key(versions, staging.spec.key, (*newest, "_wins_tie"))
-    staging.overwrite(require_unique(winners, staging.spec.key), months)
+    # The key determines the time. Leading with it stores the rows in time order.
+    key = list(dict.fromkeys((staging.spec.month_column, *staging.spec.key)))
+    staging.overwrite(require_unique(latest_per_key(versions, key, (*newest, "_wins_tie")), key), months)
 
 
 def flight_window(raw: DataFrame) -> LoadWindow | None:
@@ -145,7 +147,7 @@ def stage_flights_strictly(warehouse: Warehouse, raw: DataFrame, now: datetime)
     pending = raw.where(window.holds())
     with materialized(with_schedule(latest_per_key(pending, (*FLIGHT_KEY, "loaded_ts"), FLIGHT_COLUMNS))) as candidates:
         verdicts.upsert(_load_verdicts(pending, candidates))
-        passed = candidates.join(verdicts.read().where("verdict <> 'refused'"), "loaded_ts", "left_semi")
+        passed = candidates.join(lookup_side(verdicts.read().where("verdict <> 'refused'")), "loaded_ts", "left_semi")
         merge_versions(staging, passed, NEWEST_FLIGHT, window.months, now, restamp=True)
     warehouse.advance_marker(STAGING_FLIGHTS, window.last)
 

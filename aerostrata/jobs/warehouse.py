@@ -65,6 +65,8 @@ class Warehouse:
         The job filling ``reader`` finds those rows by that stamp. If it is already past it, as after a retry
         with the same clock, it is set back so that it misses nothing.
         """
+        # Another contributor may have written since this session last listed the files.
+        self.spark.catalog.refreshTable(self.table(target).name)
         actions = (lambda: self.marker(target), lambda: self.rewind_marker(reader, now - MICROSECOND))
         return concurrently(self.spark, *actions)[0]
 

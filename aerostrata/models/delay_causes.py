@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.functions.conditions import CLEAR_WEATHER, FLAGS, has_flag
 from aerostrata.functions.times import as_minutes, micros_between
+from aerostrata.operators.joins import lookup_side
 from aerostrata.operators.regression import ridge_per_group
 from aerostrata.plans.departures import AT_ORIGIN, LATE_MINUTES, timed, with_weather
 from aerostrata.plans.flights import arrival_time
@@ -95,7 +96,7 @@ def attribute_delays(flights: DataFrame, observations: DataFrame, turnaround_min
     exposures = materialize(_exposures(flights, observations, turnaround_minutes))
     late = (
         exposures.where(F.col("dep_delay_minutes") >= LATE_MINUTES)
-        .join(materialize(_typical_minutes(exposures)), ["report_airline", "weather_type"])
+        .join(lookup_side(materialize(_typical_minutes(exposures))), ["report_airline", "weather_type"])
         .withColumn("congestion", F.col("per_overdue") * F.col("backlog"))
     )
     shared = {

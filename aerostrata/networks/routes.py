@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.functions.times import duration
 from aerostrata.operators.graphs import connected_components, page_rank, shortest_hops
+from aerostrata.operators.joins import lookup_side
 from aerostrata.plans.flights import arrival_time
 from aerostrata.scratch import materialize
 
@@ -20,8 +21,8 @@ def _between_listed_airports(routes: DataFrame, airports: DataFrame) -> DataFram
     """The routes between two different airports of the directory, as ``source`` and ``target``."""
     return (
         routes.where("origin <> dest")
-        .join(airports.selectExpr("iata_code AS origin"), "origin", "left_semi")
-        .join(airports.selectExpr("iata_code AS dest"), "dest", "left_semi")
+        .join(lookup_side(airports.selectExpr("iata_code AS origin")), "origin", "left_semi")
+        .join(lookup_side(airports.selectExpr("iata_code AS dest")), "dest", "left_semi")
         .withColumnsRenamed({"origin": "source", "dest": "target"})
     )
 

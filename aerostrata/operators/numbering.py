@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from aerostrata.session import shuffle_partitions
 
 _BUCKETS_PER_PARTITION = 8
+_MOST_BUCKETS = 1 << 16
 
 
 def with_dense_ids(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
@@ -20,7 +21,7 @@ def with_dense_ids(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     Only the bucket sizes are collected. An id depends on the set of keys alone, so a retried task gives the
     same ids. ``rows`` is evaluated twice.
     """
-    buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    buckets = min(_BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_BUCKETS)
     bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
     sizes = dict(bucketed.groupBy("_bucket").count().collect())
     if not sizes:

@@ -91,7 +91,10 @@ def running(
     inclusive: bool = True,
     bucket: timedelta = DAY,
 ) -> DataFrame:
-    """Add one running aggregate per fold, over the key's earlier rows and, if ``inclusive``, the row itself."""
+    """Add one running aggregate per fold, over the key's earlier rows and, if ``inclusive``, the row itself.
+
+    ``rows`` is read twice, so it should be materialised if it is costly.
+    """
     bucketed = rows.withColumn("_bucket", slot_of(order[0], bucket))
     earlier_buckets = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

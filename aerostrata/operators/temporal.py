@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.functions.times import HOUR, MICROSECOND, moment, next_slot, slot_of
 from aerostrata.operators.sequences import largest, running, with_neighbours
+from aerostrata.scratch import materialize
 
 # The end of an interval that nothing has closed yet.
 OPEN_END = datetime(3000, 1, 1)
@@ -39,7 +40,9 @@ def _slot_candidates(
         .where("_closing IS NULL AND _reading IS NOT NULL")
         .drop("_closing")
     )
-    in_slot = Window.partitionBy("_key", "_slot").orderBy(f"_reading.{start}")
+    # Spark splits an overfull slot only if both sides of the join come straight from a shuffle. Grouping by
+    # a struct keeps the join from reusing this window's partitioning.
+    in_slot = Window.partitionBy(F.struct("_key", "_slot")).orderBy(f"_reading.{start}")
     return (
         own.unionByName(carried_in)
         .withColumn("_from", next_slot(f"_reading.{start}", tick))
@@ -119,7 +122,7 @@ def asof_join_as_known(
         key, known, version.alias("_version"), F.greatest(next_slot(time, tick) - low, F.lit(0)).alias("_place")
     ).where(f"_place <= {high - low}")
     asked = halvings(points.select(key, time, known).distinct().withColumn("_place", last_tick - low + 1), side=1)
-    timeline = (
+    timeline = materialize(
         halvings(placed_versions, side=0)
         .unionByName(asked, allowMissingColumns=True)
         .groupBy(*cell, known)

@@ -1,14 +1,12 @@
-"""Looking up airport keys in the directory.
-
-No join here carries a broadcast hint. Spark broadcasts the directory once it has checked its size, and falls
-back to a shuffle with adaptive skew splitting should it ever outgrow the threshold.
-"""
+"""Looking up airport keys in the directory."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerostrata.operators.joins import lookup_side
+
 
 def current_keys(airports: DataFrame, code: str) -> DataFrame:
     """Each value of a code column with its current ``airport_dk``: the largest, as airports re-register."""
@@ -18,12 +16,12 @@ def current_keys(airports: DataFrame, code: str) -> DataFrame:
 def with_airport_key(rows: DataFrame, airports: DataFrame, code: str, value: Column, name: str) -> DataFrame:
     """Add as ``name`` the current key of the airport whose ``code`` equals ``value``, or null."""
     directory = current_keys(airports, code).toDF("_code", name)
-    return rows.join(directory, value == F.col("_code"), "left").drop("_code")
+    return rows.join(lookup_side(directory), value == F.col("_code"), "left").drop("_code")
 
 
 def with_current_key(rows: DataFrame, airports: DataFrame, key: str, name: str) -> DataFrame:
     """Add as ``name`` the current key of the airport that ``key`` names, or null for an unlisted key."""
-    directory = with_airport_key(airports, airports, "iata_code", F.col("iata_code"), name).selectExpr(
-        "airport_dk AS _listed", f"coalesce({name}, airport_dk) AS {name}"
-    )
-    return rows.join(directory, F.expr(f"{key} = _listed"), "left").drop("_listed")
+    largest = F.max("airport_dk").over(Window.partitionBy("iata_code"))
+    current = F.when(F.isnull("iata_code"), F.col("airport_dk")).otherwise(largest)
+    directory = airports.select("airport_dk", current).toDF("_listed", name)
+    return rows.join(lookup_side(directory), F.expr(f"{key} = _listed"), "left").drop("_listed")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.functions.schedule import leading_date
 from aerostrata.functions.times import DAY, HOUR, MINUTE, duration, moment
+from aerostrata.operators.joins import lookup_side
 from aerostrata.operators.temporal import OPEN_END, asof_join
 from aerostrata.plans.airports import with_airport_key
 from aerostrata.schema import CONDITIONS, HISTORY_KEY
@@ -69,9 +70,13 @@ def departures(
     return paired.where("weather IS NOT NULL").withColumnsRenamed(FACT_NAMES)
 
 
-def with_mart_obstacle(flights: DataFrame, observations: DataFrame) -> DataFrame:
-    """Add the ``reason`` why a detail flight gives no fact, or null. A history has no gaps, so its start decides."""
-    starts = observations.groupBy("airport_dk").agg(F.min("date_start")).toDF("airport_origin_dk", "history_start")
+def history_starts(observations: DataFrame) -> DataFrame:
+    """When each airport's weather history starts. It has no gaps, so every later flight has weather."""
+    return observations.groupBy("airport_dk").agg(F.min("date_start")).toDF("airport_origin_dk", "history_start")
+
+
+def with_mart_obstacle(flights: DataFrame, starts: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a detail flight gives no fact, or null, given materialised :func:`history_starts`."""
     scheduled = F.col("flight_dep_scheduled_ts")
     reason = (
         F.when(F.isnull("airport_origin_dk"), "unknown_origin")
@@ -79,7 +84,8 @@ def with_mart_obstacle(flights: DataFrame, observations: DataFrame) -> DataFrame
         .when((scheduled < F.col("history_start")) | (scheduled >= moment(OPEN_END)), "outside_history")
         .when(F.isnull("airport_dest_dk"), "unknown_destination")
     )
-    return flights.join(starts, "airport_origin_dk", "left").withColumn("reason", reason).drop("history_start")
+    started = flights.join(lookup_side(starts), "airport_origin_dk", "left")
+    return started.withColumn("reason", reason).drop("history_start")
 
 
 def as_facts(paired: DataFrame, author: int = OWN_AUTHOR) -> DataFrame:

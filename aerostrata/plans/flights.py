@@ -55,7 +55,8 @@ def staged_flights(raw: DataFrame) -> DataFrame:
     If the log is not skewed, its shuffle also serves the choice among spellings in :func:`typed_flights`.
     """
     versions = valid_flights(grouped_if_even(raw, SERVICE)).withColumnRenamed("loaded_ts", "raw_loaded_ts")
-    return with_schedule(latest_per_key(versions, FLIGHT_KEY, NEWEST_FLIGHT))
+    # The key determines the time. Leading with it leaves the rows nearly sorted for that next step.
+    return latest_per_key(with_schedule(versions), ("scheduled_ts", *FLIGHT_KEY), NEWEST_FLIGHT)
 
 
 def usable_flights(staged: DataFrame) -> DataFrame:

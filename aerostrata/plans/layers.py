@@ -59,7 +59,7 @@ class Layers:
         versions = self.raw_weather.withColumnRenamed("loaded_ts", "raw_loaded_ts")
         return weather.airport_observations(versions, self.airports)
 
-    def departures(self, *readings: str) -> DataFrame:
+    def paired(self, *readings: str) -> DataFrame:
         """The flights of the mart, with some readings of their origin's observation in the struct ``weather``."""
         slots = departures.departure_slots(self.raw_flights, self.airports)
         return departures.departures(self.flights, self.observations, *readings, cover=slots)
@@ -67,4 +67,4 @@ class Layers:
     @cached_property
     def facts(self) -> DataFrame:
         """The departure mart."""
-        return departures.as_facts(self.departures(*CONDITIONS)).select(*FACT_COLUMNS)
+        return departures.as_facts(self.paired(*CONDITIONS)).select(*FACT_COLUMNS)

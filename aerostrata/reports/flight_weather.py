@@ -17,6 +17,7 @@ from aerostrata.plans.departures import (
     FACT_NAMES,
     LATE_MINUTES,
     departures,
+    history_starts,
     timed,
     with_mart_obstacle,
     with_weather,
@@ -28,6 +29,7 @@ from aerostrata.scratch import materialize
 from aerostrata.session import concurrently
 
 CORRELATED_MEASURES = ("t_air_temperature", "ff_wind_speed", "u_humidity", "p0_sea_lvl", "vv_horizontal_visibility")
+_FACT_KEY_IN_DETAIL = (*AT_ORIGIN, "flight_number_reporting_airline", "airport_dest_dk")
 _STORM_FLAGS = ("snow", "thunderstorm")
 _SIX_HOURS = timedelta(hours=6)
 
@@ -102,12 +104,13 @@ def weather_lookback(flights: DataFrame, observations: DataFrame, span: timedelt
     once per origin and minute, however many flights leave then and however dense the observations are.
     """
     readings = ("date_end", "t", "max_gws", *_STORM_FLAGS)
-    in_mart = with_mart_obstacle(flights, observations).where("reason IS NULL")
-    intervals, facts = concurrently(
+    intervals, routed = concurrently(
         flights.sparkSession,
         lambda: materialize(weather_history(observations).select(*HISTORY_KEY, *readings)),
-        lambda: materialize(in_mart.withColumnsRenamed(FACT_NAMES).select(*FACT_KEY)),
+        lambda: materialize(flights.select(*_FACT_KEY_IN_DETAIL)),
     )
+    in_mart = with_mart_obstacle(routed, materialize(history_starts(intervals))).where("reason IS NULL")
+    facts = in_mart.withColumnsRenamed(FACT_NAMES).select(*FACT_KEY)
     place = ["airport_origin_dk", "flight_scheduled_ts"]
     moments = facts.select(*place).distinct().withColumn("opens", F.col("flight_scheduled_ts") - duration(span))
     moments = with_weather(moments, intervals, {"opening": ("airport_origin_dk", "opens")}, *readings)
@@ -142,7 +145,7 @@ def weather_as_known(flights: DataFrame, raw_weather: DataFrame, airports: DataF
     versions, flights = concurrently(
         flights.sparkSession,
         lambda: materialize(delivered.selectExpr(*HISTORY_KEY, "loaded_ts AS known_ts", "weather_type_dk", "t")),
-        lambda: materialize(flights.select(*DETAIL_KEY[:2], "airport_origin_dk", "airport_dest_dk", "raw_loaded_ts")),
+        lambda: materialize(flights.select(*_FACT_KEY_IN_DETAIL, "raw_loaded_ts")),
     )
     final = latest_per_key(versions, HISTORY_KEY, ["known_ts"])
     paired = departures(flights, final, "known_ts", "weather_type_dk", "t")

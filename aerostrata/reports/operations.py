@@ -63,7 +63,7 @@ def with_congestion(flights: DataFrame, flown: DataFrame, reach: timedelta = tim
         (F.greatest(actual, scheduled), 0, 0, 0, -overdue),
     )
     stacked = F.stack(F.lit(len(steps)), *[F.lit(value) for step in steps for value in step])
-    timeline = (
+    timeline = materialize(
         flown.select("origin_code", stacked.alias("flight_dep_scheduled_ts", *counts))
         .groupBy(*place)
         .agg(*[F.sum(name).alias(name) for name in counts])

@@ -76,7 +76,7 @@ def hourly_weather_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 def delay_weather_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation of delay with each raw weather measure, per origin."""
-    return flight_weather.delay_correlation(Layers(spark, folder).departures(*flight_weather.CORRELATED_MEASURES))
+    return flight_weather.delay_correlation(Layers(spark, folder).paired(*flight_weather.CORRELATED_MEASURES))
 
 
 def weather_delay_claims(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,9 +4,13 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from aerostrata.audits import queries as audits
 from aerostrata.jobs.load_window import LoadWindow
+from aerostrata.operators import joins
+from aerostrata.plans.airports import with_airport_key
+from aerostrata.plans.departures import with_weather
 from aerostrata.plans.flights import staged_flights, typed_flights
 from aerostrata.plans.layers import Layers
 from aerostrata.reports import queries as reports
@@ -26,7 +30,8 @@ def plan_of(capsys):
 
 
 @pytest.fixture
-def nothing_fits_in_memory(spark):
+def nothing_fits_in_memory(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -56,6 +61,34 @@ def test_the_weather_join_spreads_an_airport_over_time_slots(spark, awkward_tabl
     assert re.search(r"Left keys \[2\]: \[airport_origin_dk#\w+, _point_slot#", plan)
 
 
+@pytest.fixture
+def kilobytes_are_large(spark):
+    sizes = (
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    )
+    for setting in sizes:
+        spark.conf.set(setting, "2k")
+    yield
+    for setting in sizes:
+        spark.conf.unset(setting)
+
+
+@pytest.mark.usefixtures("nothing_fits_in_memory", "kilobytes_are_large")
+def test_flights_of_one_airport_and_minute_are_split_in_both_lookups(spark, airports, plan_of):
+    crowd = spark.range(20_000, numPartitions=8).selectExpr(
+        "id",
+        "IF(id < 0, 'ORD', 'LNK') AS origin",
+        "TIMESTAMP_NTZ '2021-01-05' + make_dt_interval(id DIV 19000) AS time",
+    )
+    readings = frame(spark, "airport_dk bigint, date_start timestamp_ntz", [(7, "2021-01-01")])
+    located = with_airport_key(crowd, airports, "iata_code", F.col("origin"), "origin_dk")
+    paired = with_weather(located, readings, {"weather": ("origin_dk", "time")})
+    assert [row.weather.date_start for row in paired.collect()] == [at("2021-01-01")] * 20_000
+    split_on = re.findall(r"skew=true\).*\nLeft keys.*?(origin|_point_slot)#", plan_of(paired))
+    assert set(split_on) == {"origin", "_point_slot"}
+
+
 def test_even_flights_share_one_shuffle_and_copies_are_dropped_before_theirs(spark, plan_of):
     even = [flight(flight_number=number) for number in range(1000)]
     plain, skewed = (
