@@ -61,7 +61,8 @@ def merge_versions(
     """Let raw rows compete with the staged rows of their months, and store the newest of each key.
 
     The winner does not depend on the order of arrival. A raw row that equals the staged one renews its
-    ``loaded_ts`` only with ``restamp``.
+    ``loaded_ts`` only with ``restamp``. Required columns and key uniqueness are checked before a row reaches
+    the writer, and one violation leaves the table as it was.
     """
     incoming = raw.withColumns({"raw_loaded_ts": F.col("loaded_ts"), "loaded_ts": moment(now)})
     versions = (

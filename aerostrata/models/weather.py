@@ -23,7 +23,7 @@ REGIME_MEASURES = ("t_air_temperature", "u_humidity", "ff_wind_speed", "p0_sea_l
 
 # Visibility falls off abruptly near saturation, so the readings enter as bands. Text values are categories.
 _VISIBILITY_INPUTS = {
-    "phrase": "lower(substring_index(ww_present, ',', 1))",
+    "report": "ww_present",
     "weather_type": "weather_type_dk",
     "humidity": "CAST(u_humidity DIV 5 AS STRING)",
     "dew_spread": "CAST(floor(t_air_temperature - td_temperature_dewpoint) AS STRING)",

@@ -220,25 +220,28 @@ GROUP BY ALL
 """
 
 WEATHER_AS_KNOWN = f"""
-WITH versions AS (
+WITH versions AS MATERIALIZED (
     SELECT airport_dk, date_start, loaded_ts, weather_type_dk, t
     FROM ({layers.classified(f"({layers.located('src_weather')})")})
     QUALIFY row_number() OVER (PARTITION BY airport_dk, date_start, loaded_ts ORDER BY {NEWEST_OBSERVATION_FIRST}) = 1
-), traced AS (
+), traced AS MATERIALIZED (
     SELECT f.*, r.loaded_ts AS known_ts
     FROM ({FACTS}) f
     JOIN ({layers.traced_flights("src_flights")}) r
       ON r.flight_dep_scheduled_ts = f.flight_scheduled_ts AND r.flight_number_reporting_airline = f.flight_number
      AND r.airport_origin_dk = f.airport_origin_dk AND r.airport_dest_dk = f.airport_destination_dk
-), history_per_load AS (
-    SELECT * FROM (SELECT DISTINCT known_ts FROM traced) JOIN versions ON loaded_ts <= known_ts
-    QUALIFY loaded_ts = max(loaded_ts) OVER (PARTITION BY known_ts, airport_dk, date_start)
+), history_per_load AS MATERIALIZED (
+    SELECT *, lead(date_start, 1, {OPEN_END}) OVER (PARTITION BY known_ts, airport_dk ORDER BY date_start) AS date_end
+    FROM (
+        SELECT * FROM (SELECT DISTINCT known_ts FROM traced) JOIN versions ON loaded_ts <= known_ts
+        QUALIFY loaded_ts = max(loaded_ts) OVER (PARTITION BY known_ts, airport_dk, date_start)
+    )
 )
 SELECT {FACT_KEY}, f.known_ts, w.date_start AS known_observed_ts, w.weather_type_dk AS known_type, w.t AS known_t,
        (w.weather_type_dk = f.weather_type_dk AND w.t = f.t) IS NOT TRUE AS revised
 FROM traced f
-ASOF LEFT JOIN history_per_load w
-            ON w.known_ts = f.known_ts AND w.airport_dk = f.airport_origin_dk AND f.flight_scheduled_ts >= w.date_start
+LEFT JOIN history_per_load w
+       ON w.known_ts = f.known_ts AND {in_force("w", "f.airport_origin_dk", "f.flight_scheduled_ts")}
 """
 
 STORM_RECOVERY = f"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
@@ -39,6 +40,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob."""
+    file_system, path = locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
 def any_file(spark: SparkSession, folder: str) -> str | None:
     """One data file of a folder, or ``None`` if it has none."""
     return next((f"{folder}/{name}" for name in entries(spark, folder)), None)

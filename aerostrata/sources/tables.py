@@ -111,6 +111,7 @@ class Table:
         found = list(files.entries(self.spark, self.location))
         if not all(name.startswith(f"{PARTITION}=") for name in found):
             raise ValueError(f"{self.location} holds files that are not part of the table {self.spec.name}")
+        self._require_no_torn_swap()
         if not self.spark.catalog.tableExists(self.name):
             columns = ", ".join(f"{column.name} {column.type}" for column in self.spec.fields)
             self.spark.sql(
@@ -193,6 +194,14 @@ class Table:
         kept = self.read(months).where(~condition.eqNullSafe(True))
         self.overwrite(kept.unionByName(self.spec.conform(rows)), months)
 
+    def _require_no_torn_swap(self) -> None:
+        """Spark swaps a month by deleting and then renaming. If it died in between, do not go on without it."""
+        for staged in files.matches(self.spark, self.location, f".spark-staging-*/{PARTITION}=*"):
+            output, _, month = staged.rpartition("/")
+            is_complete = files.exists(self.spark, f"{output}/_SUCCESS")
+            if is_complete and not files.exists(self.spark, f"{self.location}/{month}"):
+                raise RuntimeError(f"a write was interrupted: move {staged} into {self.location} and run again")
+
     def _checked(self, rows: DataFrame, rules: Rules) -> DataFrame:
         placed = self.spec.conform(rows).withColumn(PARTITION, self.spec.month)
         return placed.withColumn(PARTITION, guarded(F.col(PARTITION), rules))

@@ -36,10 +36,10 @@ def _same(left: object, right: object) -> bool:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """Require the same columns, types and rows, in any row order."""
+    """Require the same columns, types and rows, in any row order. An empty result would prove nothing."""
     actual, expected = result.toArrow(), pa.table(connect(folder).sql(sql))
     assert [(f.name, _kind(f.type)) for f in actual.schema] == [(f.name, _kind(f.type)) for f in expected.schema]
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows > 0
     nullable = pa.schema([field.with_nullable(True) for field in actual.schema])
     actual, expected = _sorted(actual), _sorted(expected.cast(nullable))
     for name in actual.column_names:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,8 +14,7 @@ from aerostrata.jobs.warehouse import Warehouse
 from aerostrata.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.builders import AIRPORT, AIRPORTS, frame
-
-pytest.register_assert_rewrite("tests.comparison")
+from tests.comparison import assert_matches_sql
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +38,26 @@ def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="module")
+def comparisons(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
+    """The outcome of each selected case of the module with a ``query``, its ``sql`` and a ``tables`` fixture.
+
+    The cases run a few at a time, since one small query leaves most cores idle.
+    """
+
+    def compare(query, sql: str, folder: str) -> None:
+        assert_matches_sql(query(spark, folder), sql, folder)
+
+    cases = [
+        tuple(item.callspec.params[name] for name in ("query", "sql", "tables"))
+        for item in request.session.items
+        if item.module is request.module and "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(compare, *case[:2], request.getfixturevalue(case[2])) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An empty warehouse."""

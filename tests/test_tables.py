@@ -1,5 +1,7 @@
 """Stored tables: constraints, upserts, deletes and what a failed write leaves behind."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,3 +107,15 @@ def test_a_folder_with_foreign_files_is_not_taken_over(spark, tmp_path):
     (tmp_path / "test" / "notes" / "mine.txt").touch()
     with pytest.raises(ValueError, match="not part of the table"):
         Warehouse(spark, str(tmp_path)).table(NOTES)
+
+
+def test_a_month_lost_in_a_half_finished_swap_is_reported(spark, warehouse, table):
+    month = Path(table.location.removeprefix("file:")) / "part_month=202101"
+    output = month.with_name(".spark-staging-1")
+    output.mkdir()
+    (output / "_SUCCESS").touch()
+    staged = month.rename(output / month.name)
+    with pytest.raises(RuntimeError, match="move .*part_month=202101"):
+        Warehouse(spark, warehouse.location).table(NOTES)
+    staged.rename(month)
+    assert rows_of(Warehouse(spark, warehouse.location).read(NOTES)) == STORED
