@@ -33,11 +33,14 @@ from aerostrata.sources.inputs import archived_lines, read_input
 from aerostrata.sources.line_archive import restore_files
 from aerostrata.sources.tables import Table, TableSpec
 
+# The clocks of the replayed runs. Only the replay of delivered files has the interim one.
 FIRST_RUN = datetime(2024, 2, 15)
 INTERIM_RUN = datetime(2024, 4, 15)
 SECOND_RUN = datetime(2024, 6, 1)
 THIRD_RUN = SECOND_RUN + DAY
+# Compaction keeps every raw row loaded from this time on.
 RETENTION_CUTOFF = datetime(2024, 4, 1)
+# Our entry in the contributor register.
 OWN_GROUP = "Группа № 2, équipe deux"
 DEFAULT_STATION_VIEW = "default_station_weather"
 

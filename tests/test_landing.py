@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from aerostrata.jobs.compaction import compact_log
 from aerostrata.jobs.landing import bad_lines, file_log, land_files
 from aerostrata.schema import SRC_FLIGHTS, SRC_WEATHER
 from aerostrata.sources.csv import FLIGHT_FEED, WEATHER_FEED, Delivery, TimeFormat, parse_lines
@@ -94,7 +95,17 @@ def test_a_file_lands_once_and_a_refused_one_may_come_again(warehouse, tmp_path)
     assert warehouse.marker(WEATHER_FEED.staging) == at("2021-02-15")
 
 
-@pytest.mark.parametrize("published", [0, 2])
+def test_a_compacted_file_is_not_loaded_again(warehouse, tmp_path):
+    path = write_csv(tmp_path / "in" / "w.csv", WEATHER_FEED, [observation("05.01.2021 06:00")] * 3)
+    named_twice = Delivery([path, str(tmp_path / "in")])
+    land_files(warehouse, WEATHER_FEED, named_twice, NOW)
+    assert warehouse.read(SRC_WEATHER).count() == 3
+    compact_log(warehouse.table(SRC_WEATHER), WEATHER_FEED.staging, LATER)
+    land_files(warehouse, WEATHER_FEED, named_twice, LATER)
+    assert warehouse.read(SRC_WEATHER).count() == 1
+
+
+@pytest.mark.parametrize("published", [0, 2, 3])
 def test_a_load_that_dies_while_appending_is_completed_by_the_next(warehouse, tmp_path, monkeypatch, published):
     delivery = Delivery([write_csv(tmp_path / "f.csv", FLIGHT_FEED, [flight(flight_number=n) for n in range(3)])])
     append = Table.append

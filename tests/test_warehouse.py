@@ -204,7 +204,7 @@ def test_the_command_line_loads_and_follows_a_directory_change(spark, warehouse,
     old, new = str(tmp_path / "old"), str(tmp_path / "new")
     airports.write.parquet(old)
     airports.union(frame(spark, AIRPORT, [(9, "LNK", "KLNK")])).write.parquet(new)
-    flights = write_csv(tmp_path / "f.csv", FLIGHT_FEED, [flight()])
+    flights = write_csv(tmp_path / "f.csv", FLIGHT_FEED, [flight()] * 2)
     weather = write_csv(tmp_path / "w.csv", WEATHER_FEED, [observation("05.01.2021 06:00")])
 
     target = [warehouse.location, "--author", "5"]
@@ -212,5 +212,9 @@ def test_the_command_line_loads_and_follows_a_directory_change(spark, warehouse,
     assert rows_of(warehouse.read(schema.FACT_DEPARTURE), "airport_origin_dk", "author") == [(7, "5")]
     main(["rebuild", *target, "--airports", new], spark)
     assert rows_of(warehouse.read(schema.FACT_DEPARTURE), "airport_origin_dk", "author") == [(9, "5")]
+    main(["register", *target, "--members", "équipe cinq"], spark)
+    assert rows_of(warehouse.read(schema.CONTRIBUTORS)) == [(5, "équipe cinq")]
+    main(["compact", *target, "--before", "2999-01-01"], spark)
+    assert warehouse.read(schema.SRC_FLIGHTS).count() == 1
     main(["status", warehouse.location], spark)
     assert "fact_departure" in capsys.readouterr().out
