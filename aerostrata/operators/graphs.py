@@ -1,6 +1,7 @@
 """Graph algorithms as joins over an edge table with the columns ``source`` and ``target``.
 
 Every loop stores its state in the shared scratch folder, so plans stay short and a lost executor costs one step.
+A state is freed as soon as the next one is stored.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata.operators.joins import lookup_side
 from aerostrata.operators.numbering import with_dense_ids
-from aerostrata.scratch import materialize
+from aerostrata.scratch import materialize, materialized, release
 
 _STEPS_PER_CHECKPOINT = 4
 
@@ -41,10 +43,11 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     inflows = nodes.selectExpr("node", f"stack(2, node, 1D, NULL, {equal_share!r}D) AS (holder, share)")
 
     scores = nodes.select("node", F.lit(equal_share).alias("score"))
+    stored = None
     for iteration in range(1, iterations + 1):
         received = scores.join(outflows, "node").groupBy("target").agg(F.expr("sum(score * share) AS score"))
         if iteration % _STEPS_PER_CHECKPOINT == 0 and iteration < iterations:
-            received = materialize(received)
+            received = stored = materialize(received, replacing=stored)
         scores = received.join(inflows, F.expr("target <=> holder")).selectExpr("node", "score * share AS score")
     return nodes.join(scores.groupBy("node").agg(F.sum("score").alias("score")), "node")
 
@@ -67,11 +70,13 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
             arriving.selectExpr("target AS node", "block", "0L AS seen", "fresh")
             .unionByName(reached.withColumn("fresh", F.lit(0)))
             .groupBy("node", "block")
-            .agg(F.expr("bit_or(seen | fresh) AS seen"), F.expr("bit_or(fresh) & ~bit_or(seen) AS fresh"))
+            .agg(F.expr("bit_or(seen | fresh) AS seen"), F.expr("bit_or(fresh) & ~bit_or(seen) AS fresh")),
+            replacing=reached,
         )
-        levels.append(reached.where("fresh <> 0").withColumn("hops", F.lit(hops)))
+        levels.append(materialize(reached.where("fresh <> 0").drop("seen").withColumn("hops", F.lit(hops))))
         if levels[-1].isEmpty():
             break
+    release(reached, edges)
     return (
         reduce(DataFrame.unionByName, levels)
         .selectExpr("node AS target", "block", "fresh", "hops", "explode(sequence(0, 63)) AS bit")
@@ -85,14 +90,14 @@ def _relinked(links: DataFrame, graph: Sequence[str], moved: str) -> DataFrame:
     """Link each node's chosen neighbours to the least among the node and all its neighbours in ``links``."""
     least = links.groupBy(*graph, "source").agg(F.expr("least(source, min(target)) AS least"))
     return (
-        links.join(least, [*graph, "source"])
+        links.join(lookup_side(least), [*graph, "source"])
         .selectExpr(*graph, f"explode({moved}) AS source", "least AS target")
         .where("source <> target")
         .distinct()
     )
 
 
-def connected_components(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
+def connected_components(edges: DataFrame, graph: Sequence[str] = ()) -> DataFrame:
     """Each ``node`` with the least node of its ``component``, in the undirected graphs that ``graph`` tells apart.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
@@ -109,5 +114,5 @@ def connected_components(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
         unsettled = F.expr("count(*) > 1 AND min(target) < source AS unsettled")
         if both_ways.groupBy(*graph, "source").agg(unsettled).where("unsettled").isEmpty():
             return _ends(links, *graph, "target AS component").distinct()
-        large_star = _relinked(both_ways, graph, "IF(target > source, array(target), array())")
-        links = materialize(_relinked(large_star, graph, "array(source, target)"))
+        with materialized(_relinked(both_ways, graph, "IF(target > source, array(target), array())")) as large_star:
+            links = materialize(_relinked(large_star, graph, "array(source, target)"), replacing=links)

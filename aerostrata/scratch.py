@@ -6,11 +6,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aerostrata.sources.files import locate
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -32,27 +35,44 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, path = locate(spark, folder)
+    file_system.cancelDeleteOnExit(path)
+    file_system.delete(path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them without their lineage.
+def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them without their lineage, then free the earlier copy ``replacing``.
 
     Parquet is used rather than ``checkpoint()`` so that later steps can prune columns and Spark knows the
     true size when it chooses a join.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, "rows"))
+    spark = rows.sparkSession
+    folder = new_folder(spark, "rows")
+    try:
+        rows.write.mode("append").parquet(folder)
+    except Exception:
+        _remove(spark, folder)
+        raise
+    copy = spark.read.schema(rows.schema).parquet(folder)
+    _FOLDERS[copy] = folder
+    if replacing is not None:
+        release(replacing)
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Free copies that :func:`materialize` returned. Any other ``DataFrame`` is left alone."""
+    for copy in copies:
+        if folder := _FOLDERS.pop(copy, None):
+            _remove(copy.sparkSession, folder)
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but free the copy when the block ends."""
-    folder = new_folder(rows.sparkSession, "rows")
+    copy = materialize(rows)
     try:
-        yield _write_and_read(rows, folder)
+        yield copy
     finally:
-        file_system, path = locate(rows.sparkSession, folder)
-        file_system.cancelDeleteOnExit(path)
-        file_system.delete(path, True)
+        release(copy)
