@@ -24,6 +24,7 @@ from aerostrata.llm.semi_crf import OUTSIDE, Lattice, SemiMarkovCrf, fit_semi_cr
 from aerostrata.llm.workers import text_function
 
 MAX_TRAINING_ROWS = 5000
+_LEAST_SENTENCES = 3
 _UNSEEN = 0
 _LINE = re.compile(r"[^\n]+")
 
@@ -69,7 +70,7 @@ class Tagger:
 
 
 def _fit(examples: Iterable[tuple[str, Sequence[Span]]]) -> Tagger:
-    labels, feature_ids, lattices, answers = {}, {}, [], []
+    labels, seen, lattices, answers = {}, {}, [], []
     for text, spans in examples:
         gold = {(start, end): labels.setdefault(kind, len(labels) + 1) for kind, start, end in spans}
         for offset, content in _anchored_lines(text):
@@ -77,8 +78,17 @@ def _fit(examples: Iterable[tuple[str, Sequence[Span]]]) -> Tagger:
             if line.candidates:
                 extents = (line.extent(first, first + length) for first, length in line.candidates)
                 answers.append(np.array([gold.get((offset + start, offset + end), OUTSIDE) for start, end in extents]))
-                lattices.append(_lattice(line, lambda feature: feature_ids.setdefault(feature, len(feature_ids) + 1))[1])
-    return Tagger(list(labels), feature_ids, fit_semi_crf(lattices, answers, len(feature_ids) + 1, len(labels), MAX_TOKENS))
+                lattices.append(_lattice(line, lambda feature: seen.setdefault(feature, len(seen)))[1])
+
+    # A feature of very few sentences would only memorise them. It is treated like one that was never seen.
+    sentences = np.zeros(len(seen), int)
+    for lattice in lattices:
+        sentences[lattice.features] += 1
+    frequent = sentences >= _LEAST_SENTENCES
+    ids = np.where(frequent, np.cumsum(frequent), _UNSEEN).astype(np.int32)
+    lattices = [lattice._replace(features=ids[lattice.features]) for lattice in lattices]
+    crf = fit_semi_crf(lattices, answers, frequent.sum() + 1, len(labels), MAX_TOKENS)
+    return Tagger(list(labels), {feature: int(ids[number]) for feature, number in seen.items() if ids[number]}, crf)
 
 
 def fit_tagger(sentences: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> Tagger:

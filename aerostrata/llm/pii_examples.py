@@ -11,7 +11,7 @@ import re
 import string
 from collections.abc import Iterator
 
-from aerostrata.llm.pii_features import CUES, GIVEN_NAMES, TITLES
+from aerostrata.llm.pii_features import CUES, GIVEN_NAMES, STREET_TYPES, TITLES
 from aerostrata.llm.pii_patterns import Span, is_card_number
 
 # In a form, # is a digit, % a digit from 2 on, ~ a hex digit, ^ a capital or digit, * a letter or digit, and a name in
@@ -58,7 +58,7 @@ _ALPHABETS = {
 _CHOICES = {
     "Given": GIVEN_NAMES,
     "tld": "com org net de fr es".split(),
-    "Street": "Street Avenue Road Lane Drive Boulevard Court Way Ave Rd".split(),
+    "Street": STREET_TYPES,
     "Month": "January February March April May June July August September October November December".split(),
     "octet": [str(number) for number in range(256)],
 }

@@ -1,7 +1,7 @@
 """Candidate segments of a line of text, and the whole-span features by which the tagger scores them.
 
 A candidate is a run of up to ``MAX_TOKENS`` tokens, within one line, that holds an anchor: a digit, an ``@`` or its
-spelled-out form, or a capitalised word after another one or after a title. All other tokens are outside any entity.
+spelled-out form, or a capitalised word after a different one or after a title. Other tokens are outside any entity.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ GIVEN_NAMES = tuple(
     Lucía Lukas Manuel Maria Marie Mary Michael Monika Nicolas Patricia Paul Peter Pierre Richard Robert Sarah Sophie
     Stefan Susan Thomas Ursula William""".split()
 )
+STREET_TYPES = ("Street", "Avenue", "Road", "Lane", "Drive", "Boulevard", "Court", "Way", "Ave", "Rd")
 # Words that announce personal data of each kind, or a number that is none.
 CUES = {
     "email": "email mail write contact",
@@ -42,7 +43,8 @@ _GIVEN_NAMES = frozenset(GIVEN_NAMES)
 
 ANCHOR = regex.compile(
     r"[0-9@\[(\p{Lu}](?:(?<=[0-9@])|(?<=[\[(])at[\])]"
-    rf"|(?<=\b(?:\p{{Lu}}\p{{Ll}}+|(?:{'|'.join(TITLES)})\.) \p{{Lu}})\p{{Ll}})"
+    r"|(?<=\p{Ll} .)(?<=\b(\p{Lu}\p{Ll}+) (?!\1\b)\p{Lu})\p{Ll}"
+    rf"|(?<=\b(?:{'|'.join(TITLES)})\. \p{{Lu}})\p{{Ll}})"
 )
 _TOKEN = regex.compile(r"[\[(](?:at|dot|[0-9]+)[\])]|\+?\w+(?:[.%+@/:'-]+\w+)*|\S")
 _REPEATS = regex.compile(r"(.)\1+")
@@ -71,7 +73,9 @@ class Line:
         self.text = text
         self.spans = [token.span() for token in _TOKEN.finditer(text)]
         ends = [end for _, end in self.spans]
-        blocked = {n for span in taken for n in range(bisect_right(ends, span.start), bisect_right(ends, span.end - 1) + 1)}
+        blocked = set()
+        for span in taken:
+            blocked.update(range(bisect_right(ends, span.start), bisect_right(ends, span.end - 1) + 1))
         anchors = {bisect_right(ends, anchor.start()) for anchor in ANCHOR.finditer(text)} - blocked
         self.candidates = []
         for first in sorted({n for anchor in anchors for n in range(max(anchor - MAX_TOKENS + 1, 0), anchor + 1)}):
@@ -115,7 +119,8 @@ class Line:
                 (mix, min(len(text) // 4, 12)),
                 (mix[1], checks and min(len(digits_of(text)), 24)),
                 (mix[1], checks),
-                (shape, tokens[0] in _GIVEN_NAMES),
+                (shape, tokens[0] in _GIVEN_NAMES, tokens[-2:][0] in _GIVEN_NAMES),
+                (shape, tokens[-1] in STREET_TYPES),
                 (before[0], before[1] in _CUE_KINDS),
                 (_layouts(left)[1][:4], shapes[0][:4]),
                 (shapes[-1][-4:], _layouts(right)[1][:4]),

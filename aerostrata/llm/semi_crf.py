@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ from aerostrata.llm.network import Adam
 OUTSIDE = 0
 _IMPOSSIBLE = -1e9
 _BATCH = 100
-_EPOCHS = 6
+_EPOCHS = 4
 _WEIGHT_DECAY = 3e-5
 
 
@@ -126,10 +127,11 @@ def fit_semi_crf(
     model = SemiMarkovCrf(np.zeros((features, types)), np.zeros((types + 1, types + 1)), max_length)
     parameters = [model.weights, model.transitions]
     optimiser, random = Adam(parameters), np.random.default_rng(0)
-    for epoch in range(_EPOCHS):
-        order = random.permutation(len(lattices))
-        for start in range(0, len(order), _BATCH):
-            batch = order[start : start + _BATCH]
+    # Lattices of like size share a batch, which spares most of the padding.
+    batches = list(batched(sorted(range(len(lattices)), key=lambda n: lattices[n].size), _BATCH))
+    for epoch in range(_EPOCHS if types else 0):
+        random.shuffle(batches)
+        for batch in batches:
             gradients = _gradients(model, [lattices[n] for n in batch], [answers[n] for n in batch])
             decayed = [gradient + _WEIGHT_DECAY * values for gradient, values in zip(gradients, parameters)]
             optimiser.step(decayed, rate=0.2 * (1 - epoch / _EPOCHS))
