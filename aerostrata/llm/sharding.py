@@ -1,17 +1,20 @@
 """Even shards that keep linked documents together, by balanced label propagation (Ugander and Backstrom, 2013).
 
 Linked documents start in shards chosen by hash. In each step a join tells every one of them where its neighbours are,
-and it asks for the shard that would cut fewest of its links. A shard admits applicants, the greatest gains first, up
-to its quota. At the end, what exceeds a shard's exact share is taken out, and joins the documents without links in
-filling the room that is left. All of it is DataFrame operations, and no window spans a shard.
+and it applies for the shard that would cut fewest of its links. Each route from one shard to another gets a quota, such
+that no shard overflows once arrivals and departures are set against each other, and the greatest gains go first. At the
+end, what exceeds a shard's exact share is taken out, and joins the documents without links in filling the room that is
+left. All of it is DataFrame operations. Only totals per shard and route are collected, and no window spans a shard.
 """
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aerostrata.llm.columns import range_number, spare_names, text_digest
@@ -20,6 +23,7 @@ from aerostrata.scratch import materialize, release
 from aerostrata.session import shuffle_partitions
 
 _BUCKETS_PER_PARTITION = 4
+_WAYS = ("lesser", "greater")
 
 
 def equal_text_links(docs: DataFrame, digest: Column | None = None) -> DataFrame:
@@ -33,35 +37,51 @@ def equal_text_links(docs: DataFrame, digest: Column | None = None) -> DataFrame
     return keyed.join(firsts, "digest").where("doc_id <> target").selectExpr("doc_id AS source", "target")
 
 
-def _by_shard(values: Sequence[int]) -> Column:
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})[shard]")
+def _with_weight_ahead(rows: DataFrame, queue: str, priority: Column, *ties: Column) -> DataFrame:
+    """Add ``ahead``: the ``weight`` of the rows before this one in its ``queue``, by falling priority and then by hash.
 
-
-def _with_weight_ahead(rows: DataFrame, priority: Column, *ties: Column) -> DataFrame:
-    """Add ``ahead``: the ``weight`` of the rows before this one in its ``shard``, by falling priority and then by hash.
-
-    A shard's rows are spread over buckets, which are summed side by side. Only the buckets' totals are accumulated in
+    A queue's rows are spread over buckets, which are summed side by side. Only the buckets' totals are accumulated in
     order. ``priority`` must take few values, and ``rows`` is evaluated twice.
     """
     buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     scattered = F.xxhash64("doc_id", F.lit("queue"))
     bucketed = rows.withColumn("bucket", F.pmod(scattered, F.lit(buckets)) - priority.cast("bigint") * buckets)
 
-    def before(window: Window) -> Column:
+    def before(window: WindowSpec) -> Column:
         return F.sum("weight").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("weight")
 
-    totals = bucketed.groupBy("shard", "bucket").agg(F.sum("weight").alias("weight"))
-    starts = totals.select("shard", "bucket", before(Window.partitionBy("shard").orderBy("bucket")).alias("start"))
-    within = before(Window.partitionBy("shard", "bucket").orderBy(scattered, "doc_id", "weight", *ties))
-    return bucketed.join(starts, ["shard", "bucket"]).withColumn("ahead", F.col("start") + within).drop("bucket", "start")
+    totals = bucketed.groupBy(queue, "bucket").agg(F.sum("weight").alias("weight"))
+    starts = totals.select(queue, "bucket", before(Window.partitionBy(queue).orderBy("bucket")).alias("start"))
+    ahead = F.col("start") + before(Window.partitionBy(queue, "bucket").orderBy(scattered, "doc_id", "weight", *ties))
+    return bucketed.join(starts, [queue, "bucket"]).withColumn("ahead", ahead).drop("bucket", "start")
 
 
-def _within(rows: DataFrame, quotas: Sequence[int], demand: Sequence[int], merit: str) -> DataFrame:
-    """The rows that fit into the quota of their ``shard``, taking the greater orders of magnitude of ``merit`` first."""
+def _admitted(rows: DataFrame, queue: str, quotas: Sequence[int], demand: Sequence[int], merit: str) -> DataFrame:
+    """The rows that fit into the quota of their ``queue``, the greater orders of magnitude of ``merit`` first."""
     if all(wanted <= quota for wanted, quota in zip(demand, quotas)):
         return rows
-    queued = _with_weight_ahead(rows, F.floor(F.log2(F.col(merit) + 1)))
-    return queued.where(F.col("ahead") + F.col("weight") <= _by_shard(quotas)).drop("ahead")
+    queued = _with_weight_ahead(rows, queue, F.floor(F.log2(F.col(merit) + 1)))
+    quota = F.from_json(F.lit(json.dumps(quotas)), "array<bigint>")[F.col(queue)]
+    return queued.where(F.col("ahead") + F.col("weight") <= quota).drop("ahead")
+
+
+def route_quotas(demand: Sequence[int], room: Sequence[int]) -> list[int]:
+    """How much may move on each route, numbered ``origin * shards + target``, so that no shard gains over its room.
+
+    All demand is granted at first. A shard that would overflow cuts its arrivals in proportion, which leaves their
+    origins fuller, and so on until nothing overflows.
+    """
+    shards, flow = len(room), list(demand)
+    unchecked = set(range(shards))
+    while unchecked:
+        target = unchecked.pop()
+        arriving, allowed = sum(flow[target::shards]), room[target] + sum(flow[target * shards : (target + 1) * shards])
+        for route in range(target, len(flow), shards):
+            if flow[route] and arriving > allowed:
+                granted = flow[route] * allowed // arriving
+                arriving, allowed, flow[route] = arriving - flow[route], allowed - granted, granted
+                unchecked.add(route // shards)
+    return flow
 
 
 def _survey(placed: DataFrame, edges: DataFrame) -> DataFrame:
@@ -90,44 +110,44 @@ def _survey(placed: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 class _State:
-    """A stored placement of the linked documents, with its number of ``cut`` links and its totals per shard."""
+    """A stored placement of the linked documents, with its ``cut`` links, ``load`` per shard and demand per route."""
 
     def __init__(self, placed: DataFrame, edges: DataFrame, shards: int) -> None:
         self.rows = materialize(_survey(placed, edges), replacing=placed)
-        wishes = [f"'{way}', {way}.choice, IF({way}.votes > at_home, weight, 0)" for way in ("lesser", "greater")]
-        measures = f"stack(4, 'load', shard, weight, 'cut', shard, degree - at_home, {', '.join(wishes)})"
-        totals = self.rows.selectExpr(f"{measures} AS (measure, shard, amount)").groupBy("measure", "shard").sum("amount")
-        found = {(measure, shard): amount for measure, shard, amount in totals.collect()}
-        self.load, cut, *demand = (
-            [found.get((measure, shard), 0) for shard in range(shards)]
-            for measure in ("load", "cut", "lesser", "greater")
-        )
-        self.cut = sum(cut) // 2
-        self.demand = dict(zip(("lesser", "greater"), demand))
-
-    def moved(self, way: str, quotas: Sequence[int]) -> DataFrame | None:
-        """The stored placement after one step, or ``None`` if no shard that is asked for has room."""
-        room = [max(quota - load, 0) for quota, load in zip(quotas, self.load)]
-        if not any(map(min, room, self.demand[way])):
+        measures = ["'load', shard, weight", "'cut', 0, degree - at_home"]
+        measures += [f"'{way}', shard * {shards} + {way}.choice, IF({way}.votes > at_home, weight, 0)" for way in _WAYS]
+        amounts = self.rows.selectExpr(f"stack({len(measures)}, {', '.join(measures)}) AS (measure, place, amount)")
+        totals = Counter({row[:2]: row[2] for row in amounts.groupBy("measure", "place").sum("amount").collect()})
+        self.cut = totals["cut", 0] // 2
+        self.load = [totals["load", shard] for shard in range(shards)]
+        self._demand = {way: [totals[way, route] for route in range(shards**2)] for way in _WAYS}
+
+    def moved(self, way: str, capacities: Sequence[int]) -> DataFrame | None:
+        """The stored placement after one step, or ``None`` if nothing can move."""
+        demand = self._demand[way]
+        quotas = route_quotas(demand, [max(capacity - load, 0) for capacity, load in zip(capacities, self.load)])
+        if not any(quotas):
             return None
-        applicants = self.rows.selectExpr("doc_id", "weight", f"{way}.choice AS shard", f"{way}.votes - at_home AS gain")
-        admitted = _within(applicants.where("gain > 0"), room, self.demand[way], "gain")
-        moves = self.rows.join(admitted.selectExpr("doc_id", "shard AS granted"), "doc_id", "left")
-        return materialize(moves.selectExpr("doc_id", "weight", "coalesce(granted, shard) AS shard"))
+        route, gain = f"shard * {len(capacities)} + {way}.choice AS route", f"{way}.votes - at_home AS gain"
+        applicants = self.rows.selectExpr("doc_id", "weight", f"{way}.choice", route, gain).where("gain > 0")
+        moves = _admitted(applicants, "route", quotas, demand, "gain").select("doc_id", "choice")
+        placed = self.rows.join(moves, "doc_id", "left")
+        return materialize(placed.selectExpr("doc_id", "weight", "coalesce(choice, shard) AS shard"))
 
 
-def _propagate(rows: DataFrame, links: DataFrame, quotas: Sequence[int], max_steps: int) -> _State:
+def _propagate(rows: DataFrame, links: DataFrame, capacities: Sequence[int], max_steps: int) -> _State:
     """Take steps until one in each direction has failed to lower the cut. A step that raises it is taken back."""
     both_ways = links.selectExpr("stack(2, source, target, target, source) AS (doc_id, neighbour)")
     edges = materialize(both_ways.where("doc_id <> neighbour").distinct())
-    linked = rows.groupBy("doc_id").agg(F.sum("weight").alias("weight")).join(edges.select("doc_id").distinct(), "doc_id")
-    by_hash = F.pmod(F.xxhash64("doc_id"), F.lit(len(quotas))).cast("int")
-    state = _State(materialize(linked.withColumn("shard", by_hash)), edges, len(quotas))
+    nodes = rows.groupBy("doc_id").agg(F.sum("weight").alias("weight"))
+    linked = nodes.join(edges.select("doc_id").distinct(), "doc_id")
+    by_hash = F.pmod(F.xxhash64("doc_id"), F.lit(len(capacities))).cast("int")
+    state = _State(materialize(linked.withColumn("shard", by_hash)), edges, len(capacities))
     failures = 0
     for step in range(max_steps):
         failures += 1
-        if (placed := state.moved("greater" if step % 2 else "lesser", quotas)) is not None:
-            trial = _State(placed, edges, len(quotas))
+        if (placed := state.moved(_WAYS[step % 2], capacities)) is not None:
+            trial = _State(placed, edges, len(capacities))
             if trial.cut < state.cut:
                 state, trial, failures = trial, state, 0
             release(trial.rows)
@@ -141,7 +161,7 @@ def _fill(rows: DataFrame, shares: Sequence[int], tie: Column) -> DataFrame:
     """Line up the rows of shard -1, and cut the line into the room that each shard has left of its share."""
     load = dict(rows.groupBy("shard").sum("weight").collect())
     bounds = list(accumulate(share - load.get(shard, 0) for shard, share in enumerate(shares)))
-    lined_up = _with_weight_ahead(rows.where("shard < 0"), F.lit(0), tie)
+    lined_up = _with_weight_ahead(rows.where("shard < 0"), "shard", F.lit(0), tie)
     filled = lined_up.withColumn("shard", range_number(F.expr("ahead + weight DIV 2"), bounds[:-1]))
     return rows.where("shard >= 0").unionByName(filled.drop("ahead"))
 
@@ -172,12 +192,13 @@ def assign_shards(
     shares = [high - low for low, high in pairwise(total * shard // shards for shard in range(shards + 1))]
 
     state = _propagate(rows, links, [share + int(slack * share) + 1 for share in shares], max_steps)
-    settled = materialize(_within(state.rows, shares, state.load, "at_home").select("doc_id", "shard"), state.rows)
+    staying = _admitted(state.rows, "shard", shares, state.load, "at_home")
+    settled = materialize(staying.select("doc_id", "shard"), replacing=state.rows)
     rows = materialize(rows.join(lookup_side(settled), "doc_id", "left").fillna(-1, "shard"), replacing=rows)
     release(settled)
     tie = F.xxhash64(F.col("row").cast("string"))
     rows = materialize(_fill(rows, shares, tie), replacing=rows)
-    numbered = _with_weight_ahead(rows.withColumn("weight", F.lit(1)), F.lit(0), tie)
+    numbered = _with_weight_ahead(rows.withColumn("weight", F.lit(1)), "shard", F.lit(0), tie)
     placed = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("ahead"))
     return numbered.select(placed.alias("row")).select("row.*")
 
