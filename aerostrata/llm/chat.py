@@ -163,7 +163,8 @@ def read_back(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = chat_tokenizer(definition)
-        parts = (row for batch in batches for rows in text_slices(batch["formatted"]) for row in batch[rows].to_pylist())
+        slices = (batch[rows] for batch in batches for rows in text_slices(batch["formatted"]))
+        parts = (part for rows in slices for part in rows.to_pylist())
         results = ((key, *_digests(tokenizer, own)) for key, own in groupby(parts, lambda part: part["conv_id"]))
         for rows in batched(results, 1024):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))

@@ -38,4 +38,5 @@ def range_number(value: Column, bounds: Sequence[int], first: int = 0) -> Column
         return F.lit(first)
     middle = len(bounds) // 2
     below = range_number(value, bounds[:middle], first)
-    return F.when(value < bounds[middle], below).otherwise(range_number(value, bounds[middle + 1 :], first + middle + 1))
+    above = range_number(value, bounds[middle + 1 :], first + middle + 1)
+    return F.when(value < bounds[middle], below).otherwise(above)

@@ -157,7 +157,8 @@ def _close_children(pairs: DataFrame, children: DataFrame, distance: int) -> Dat
 
 
 def _search_pages(entries: DataFrame, pairs: DataFrame, distance: int) -> DataFrame:
-    pages = _entries_of(entries, pairs).groupBy("rotation", "node").agg(F.expr("sort_array(collect_list(rank)) AS page"))
+    in_gray_order = F.expr("sort_array(collect_list(rank)) AS page")
+    pages = _entries_of(entries, pairs).groupBy("rotation", "node").agg(in_gray_order)
     return (
         pairs.join(pages.toDF("rotation", "low", "page"), ["rotation", "low"])
         .join(pages.toDF("rotation", "high", "other"), ["rotation", "high"])

@@ -90,9 +90,11 @@ def _busy_shapes(docs: DataFrame, lines: DataFrame, rules: TemplateRules) -> Dat
         .agg(F.expr("collect_list(struct(leaf, shape, texts, example.line_no)) AS wanted"))
     )
     wanted = materialize(wanted, replacing=shapes)
-    examples = docs.select(text_digest().alias("digest"), whole_text().alias("text")).join(lookup_side(wanted), "digest")
+    texts = docs.select(text_digest().alias("digest"), whole_text().alias("text"))
+    examples = texts.join(lookup_side(wanted), "digest")
     fetched = with_costly_columns(examples, lines=F.split("text", "\n")).selectExpr(
-        "inline(transform(wanted, w -> struct(w.leaf, w.shape, w.texts, lines[w.line_no]))) AS (leaf, shape, texts, line)"
+        "inline(transform(wanted, w -> struct(w.leaf, w.shape, w.texts, lines[w.line_no])))"
+        " AS (leaf, shape, texts, line)"
     )
     return materialize(fetched.select(*_SHAPE, "texts", _masked(F.col("line")).alias("masked")).distinct(), wanted)
 

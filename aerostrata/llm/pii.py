@@ -138,5 +138,5 @@ def _redacted(text: str, spans: list[tuple]) -> str | None:
 
 
 def redact(docs: DataFrame, tagger: Tagger | None = None) -> DataFrame:
-    """Replace each span in ``text`` by its kind, as in ``[EMAIL]``. Spans that overlap go as one, and null stays null."""
+    """Replace each span in ``text`` by its kind, as in ``[EMAIL]``. Overlapping spans go as one; null stays null."""
     return docs.withColumn("text", F.coalesce(_tagged(tagger, _redacted, "string"), "text"))

@@ -21,12 +21,13 @@ _UNMISTAKABLE = {
               "{word}.{word} (at) {word} (dot) {tld}", "{word}[at]{word}.{tld}", "{word} (at) {word}.{tld}"],
     "ip": ["{octet}.{octet}.{octet}.{octet}", "2001:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~", "2001:~~~::~~~~:~~~",
            "fe80::~~~~:~~~~:~~~~:~~~~"],
-    "card": ["4###############", "5### #### #### ####", "4###-####-####-####", "37## ###### #####", "4###.####.####.####"],
+    "card": ["4###############", "5### #### #### ####", "4###-####-####-####", "37## ###### #####",
+             "4###.####.####.####"],
     "phone": ["(%##) %##-####", "%##-%##-####", "%##.%##.####", "+1 (%##) %##-####", "+## ## #### ####", "+###########",
               "0% ## ## ## ##", "1-%##-%##-####"],
     "secret": ["AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk_live_" + "*" * 24, "xoxb-###########-" + "*" * 24],
     "national_id": ["%##-##-####"],
-    "iban": ["DE00 #### #### #### #### ##", "DE00##################", "GB00 {CAPS} #### #### #### ##", "FR00" + "#" * 23,
+    "iban": ["DE00 #### #### #### #### ##", "DE00" + "#" * 18, "GB00 {CAPS} #### #### #### ##", "FR00" + "#" * 23,
              "ES00 #### #### #### #### ####", "GB00{CAPS}##############"],
     "name": ["{Given} {Word}", "{Given} {Word}", "{Given} {Given} {Word}", "{Given} {Word}-{Word}"],
     "address": ["%# {Word} {Street}", "%## {Word} {Street}", "1### {Word} {Street}", "%## {Word} {Word} {Street}"],
@@ -42,11 +43,13 @@ _AFTER_A_CUE = {
 _LOOK_ALIKES = [
     *(form for kind in ("birth_date", "name") for form in _AFTER_A_CUE[kind]),
     *("#", "##", "###", "19##", "20##", "#####", "########", "%#########", "#.#", "#.#.#", "v#.##", "##.##", "##:##"),
-    *("20##-0%-1#", "#,###", "##-##", "## ## ###", "# # # # # #", "### ## #### #", "978-#-###-#####-#", "{word}#", "#{word}"),
+    *("20##-0%-1#", "#,###", "##-##", "## ## ###", "# # # # # #", "### ## #### #", "978-#-###-#####-#"),
+    *("{word}#", "#{word}"),
     *("%###############", "%###############", "%### #### #### ####", "%###-####-####-####", "9##.{octet}.3##.{octet}"),
     *("{octet}.{octet}.{octet}", "+#", "+## ###", "~" * 7, "~" * 40, "~" * 32, "~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~"),
     *("{Word} {Word}", "{Word} {Word} {Word}", "{Word} {Word} {Word} {Word} {Word} {Word} {Word}", "{CAPS}-{CAPS} #.#"),
-    *("{CAPS} {Word} {Word} {Word}, {word} #", "{Word} {Word}, {Word} #.#", "## {Word} {Word}", "{Word} ##", "{CAPS}-####"),
+    *("{CAPS} {Word} {Word} {Word}, {word} #", "{Word} {Word}, {Word} #.#", "## {Word} {Word}", "{Word} ##"),
+    "{CAPS}-####",
 ]
 _ALPHABETS = {
     "#": string.digits,
@@ -103,8 +106,11 @@ class _Grammar(random.Random):
         cue = self.choice(CUES[kind].split())
         if cue.capitalize() in TITLES:
             return kind, cue.capitalize() + self.choice([" ", ". "]), self.value(kind, forms + ["{Word}"] * 3)
-        links = [" ", " ", ": ", " is ", " me at ", " on "] + ["=", "=", ' = "', ' = "', ': "', " = "] * (kind == "secret")
-        return kind, self.choice([cue, cue, cue.capitalize(), cue.upper()]) + self.choice(links), self.value(kind, forms)
+        links = [" ", " ", ": ", " is ", " me at ", " on "]
+        if kind == "secret":
+            links += ["=", "=", ' = "', ' = "', ': "', " = "]
+        lead = self.choice([cue, cue, cue.capitalize(), cue.upper()]) + self.choice(links)
+        return kind, lead, self.value(kind, forms)
 
 
 def synthetic_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:

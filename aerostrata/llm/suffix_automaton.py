@@ -39,7 +39,7 @@ class SuffixAutomaton:
         return len(self._link) - 1
 
     def _solid_target(self, state: int, word: bytes) -> int:
-        """The state whose longest run is that of ``state`` plus the word, split off from the move's target if need be."""
+        """The state whose longest run is that of ``state`` plus the word. It may have to be split off first."""
         target = self._moves[state][word]
         if self._length[target] == self._length[state] + 1:
             return target
