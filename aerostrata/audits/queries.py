@@ -91,7 +91,7 @@ def airport_code_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_departures(spark: SparkSession, folder: str) -> DataFrame:
     """The detail flights that the mart lacks, as written to their reject table."""
-    layers, rejects = Layers(spark, folder), Warehouse.temporary(spark).table(UNMATCHED_DEPARTURES)
+    layers, rejects = Layers(spark, folder), Warehouse.temporary(spark, folder).table(UNMATCHED_DEPARTURES)
     rejects.overwrite(integrity.unmatched_departures(layers.flights, layers.observations))
     return rejects.read()
 
@@ -120,6 +120,6 @@ def approx_frequent_routes(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_key_growth(spark: SparkSession, folder: str) -> DataFrame:
     """About how the number of distinct flight keys grows from load to load."""
-    sketches = Warehouse.temporary(spark).table(volumes.KEY_SKETCHES)
+    sketches = Warehouse.temporary(spark, folder).table(volumes.KEY_SKETCHES)
     volumes.sketch_new_loads(sketches, Layers(spark, folder).raw_flights)
     return volumes.key_growth(sketches.read())

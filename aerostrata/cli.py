@@ -7,20 +7,30 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from aerostrata.functions.times import wall_clock
+from aerostrata.jobs.closing import close_period
 from aerostrata.jobs.compaction import compact_log
 from aerostrata.jobs.detail import rebuild_detail_layer
+from aerostrata.jobs.directory import backfill_stations, rekey_detail_layer
+from aerostrata.jobs.lineage import trace_facts
 from aerostrata.jobs.mart import delete_withdrawn_facts, load_mart, refresh_daily_summary
+from aerostrata.jobs.rollback import take_back_load
 from aerostrata.jobs.runner import run_warehouse
-from aerostrata.jobs.shared_mart import register_contributor, rekey_airports
+from aerostrata.jobs.shared_mart import register_contributor
 from aerostrata.jobs.status import file_verdicts, quarantine_counts, table_counts
 from aerostrata.jobs.warehouse import Warehouse
 from aerostrata.plans.departures import OWN_AUTHOR
-from aerostrata.schema import CONTRIBUTORS, FACT_DEPARTURE
+from aerostrata.schema import CONTRIBUTORS
 from aerostrata.session import build_session
-from aerostrata.sources.csv import FEEDS, Delivery
+from aerostrata.sources.csv import DAY_FIRST, FEEDS, TIME_FORMATS, Delivery
+
+_FEEDS = {feed.name: feed for feed in FEEDS}
+
+
+def _airports(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return warehouse.spark.read.parquet(options.airports)
 
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -28,25 +38,52 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     run_warehouse(
         warehouse.spark,
         warehouse.location,
-        warehouse.spark.read.parquet(options.airports),
+        _airports(warehouse, options),
         options.flights,
         Delivery(options.weather, station=options.station),
         author=options.author,
+        time_formats=[TIME_FORMATS[name] for name in options.time_formats],
+        full_refresh=options.full_refresh,
+        republish=options.republish,
         database=warehouse.database,
+        by_day=warehouse.by_day,
     )
+    refresh_daily_summary(warehouse, options.full_refresh or options.republish)
+
+
+def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Release the quarantined observations of stations that the directory has come to list."""
+    backfill_stations(warehouse, _airports(warehouse, options), wall_clock(), options.author)
     refresh_daily_summary(warehouse)
 
 
+def _rollback(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Take one raw load back out of every layer."""
+    airports = _airports(warehouse, options)
+    take_back_load(warehouse, _FEEDS[options.feed], options.loaded_at, airports, wall_clock(), options.author)
+    refresh_daily_summary(warehouse, full_refresh=True)
+
+
 def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Reload the detail layer and the mart from staging, as after a change to the airport directory."""
-    airports, now = warehouse.spark.read.parquet(options.airports), wall_clock()
+    """Reload the detail layer from staging, and delete our facts of the flights that staging has withdrawn."""
+    airports, now = _airports(warehouse, options), wall_clock()
+    rekey_detail_layer(warehouse, airports, now, options.author)
     rebuild_detail_layer(warehouse, airports, now)
-    rekey_airports(warehouse.table(FACT_DEPARTURE), airports, now)
-    load_mart(warehouse, now, options.author)
-    delete_withdrawn_facts(warehouse, options.author)
+    load_mart(warehouse, now, options.author, full_refresh=True)
+    delete_withdrawn_facts(warehouse, airports, options.author)
     refresh_daily_summary(warehouse, full_refresh=True)
 
 
+def _close(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Archive our facts from before a cutoff, and clear that period from the live layers."""
+    close_period(warehouse, _airports(warehouse, options), options.before, options.author)
+
+
+def _trace(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Store the file and line behind each of our facts in the table fact_lineage."""
+    trace_facts(warehouse, _airports(warehouse, options), options.author)
+
+
 def _register(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Replace the author's entry in the contributor register."""
     register_contributor(warehouse.table(CONTRIBUTORS), options.author, options.members)
@@ -69,22 +106,32 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("location", help="the warehouse's folder")
     shared.add_argument("--database", help="its catalog database (default: a name derived from the folder)")
+    shared.add_argument("--mart-location", help="the folder of a mart shared with others; needed once")
+    shared.add_argument("--register-location", help="the folder of the shared contributor register; needed once")
+    shared.add_argument("--by-month", action="store_true", help="partition new tables by month, for little data")
     shared.add_argument("--author", type=int, default=OWN_AUTHOR, help="our contributor id (default: %(default)s)")
     shared.add_argument("--local-cores", type=int, help="run on this machine rather than on a cluster")
 
     parser = argparse.ArgumentParser(prog="aerostrata", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    parsers = {}
-    for action in (_load, _rebuild, _register, _compact, _status):
-        parsers[action] = commands.add_parser(action.__name__.lstrip("_"), parents=[shared], help=action.__doc__)
-        parsers[action].set_defaults(action=action)
-    for action in (_load, _rebuild):
-        parsers[action].add_argument("--airports", required=True, help="the airport directory, as Parquet")
-    parsers[_load].add_argument("--flights", nargs="*", default=[], help="flight files, folders or globs")
-    parsers[_load].add_argument("--weather", nargs="*", default=[], help="weather files, folders or globs")
-    parsers[_load].add_argument("--station", help="the station of the weather files (default: LNK)")
-    parsers[_register].add_argument("--members", required=True, help="the text of the entry")
-    parsers[_compact].add_argument("--before", required=True, type=datetime.fromisoformat, help="the cutoff load time")
+    with_directory, option_of = (_load, _backfill, _rollback, _rebuild, _close, _trace), {}
+    for action in (*with_directory, _register, _compact, _status):
+        command = commands.add_parser(action.__name__.lstrip("_"), parents=[shared], help=action.__doc__)
+        command.set_defaults(action=action)
+        option_of[action] = command.add_argument
+    for action in with_directory:
+        option_of[action]("--airports", required=True, help="the airport directory, as Parquet")
+    option_of[_load]("--flights", nargs="*", default=[], help="flight files, folders or globs")
+    option_of[_load]("--weather", nargs="*", default=[], help="weather files, folders or globs")
+    option_of[_load]("--station", help="the station of the weather files (default: LNK)")
+    option_of[_load]("--time-formats", nargs="+", choices=TIME_FORMATS, default=[DAY_FIRST.name], help="of the weather")
+    option_of[_load]("--full-refresh", action="store_true", help="carry a changed directory through all stored rows")
+    option_of[_load]("--republish", action="store_true", help="write all our facts to the mart again")
+    option_of[_rollback]("--feed", required=True, choices=_FEEDS)
+    option_of[_rollback]("--loaded-at", required=True, type=datetime.fromisoformat, help="the load's loaded_ts")
+    option_of[_close]("--before", required=True, type=datetime.fromisoformat, help="the cutoff scheduled time")
+    option_of[_register]("--members", required=True, help="the text of the entry")
+    option_of[_compact]("--before", required=True, type=datetime.fromisoformat, help="the cutoff load time")
     return parser
 
 
@@ -92,5 +139,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    spark = spark or build_session(local_cores=options.local_cores)
-    options.action(Warehouse(spark, options.location, options.database), options)
+    warehouse = Warehouse(
+        spark or build_session(local_cores=options.local_cores),
+        options.location,
+        options.database,
+        mart_location=options.mart_location,
+        register_location=options.register_location,
+        by_day=not options.by_month,
+    )
+    options.action(warehouse, options)

@@ -6,6 +6,7 @@ around daylight saving. These helpers never do. Column arguments are names or SQ
 
 from __future__ import annotations
 
+from calendar import monthrange
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
@@ -74,16 +75,26 @@ def as_text(time: Column) -> Column:
     return F.substring_index(time.cast("string"), ".", 1)
 
 
-def month_number(time: str) -> Column:
-    """The month of ``time`` as the integer ``yyyymm``, and 0 for null."""
-    return F.expr(f"coalesce(year({time}) * 100 + month({time}), 0)")
+def day_number(time: str) -> Column:
+    """The day of ``time`` as the integer ``yyyymmdd``, and 0 for null."""
+    return F.expr(day_number_sql(time))
 
 
-def month_of(time: datetime) -> int:
-    """What :func:`month_number` gives for a Python value."""
-    return time.year * 100 + time.month
+def day_number_sql(time: str) -> str:
+    """:func:`day_number` as SQL text."""
+    return f"coalesce(year({time}) * 10000 + month({time}) * 100 + day({time}), 0)"
 
 
-def month_start(month: int) -> datetime:
-    """The time at which a ``yyyymm`` month starts."""
-    return datetime(*divmod(month, 100), 1)
+def day_of(time: datetime) -> int:
+    """What :func:`day_number` gives for a Python value."""
+    return time.year * 10000 + time.month * 100 + time.day
+
+
+def day_start(day: int) -> Column:
+    """The midnight at which a ``yyyymmdd`` day starts."""
+    return F.expr(f"make_timestamp_ntz({day // 10000}, {day // 100 % 100}, {day % 100}, 0, 0, 0)")
+
+
+def days_in_month(month: int) -> range:
+    """The days of a ``yyyymm`` month. Month 0 has day 0."""
+    return range(month * 100 + 1, month * 100 + monthrange(*divmod(month, 100))[1] + 1) if month else range(1)

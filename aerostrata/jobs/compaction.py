@@ -14,9 +14,9 @@ def compact_log(log: Table, staging: TableSpec, cutoff: datetime) -> None:
     """Delete the rows loaded before ``cutoff`` that lose to another row of their key in the ``staging`` table.
 
     Every key keeps its newest valid row, or its newest row if none is valid, so staging would load the same.
-    Months after the cutoff are not rewritten.
+    Days after the cutoff are not rewritten.
     """
-    months = log.months(until=cutoff)
+    days = log.days(until=cutoff)
     rows = log.read().withColumn("is_valid", first_broken(staging.checks).isNull())
     winners = latest_per_key(rows, staging.key, ("is_valid", "loaded_ts", *log.spec.columns)).drop("is_valid")
-    log.overwrite(loaded_before(winners, cutoff).unionByName(log.read(months).where(loaded_from(cutoff))), months)
+    log.overwrite(loaded_before(winners, cutoff).unionByName(log.read(days).where(loaded_from(cutoff))), days)

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.functions.conditions import directory_station
-from aerostrata.functions.times import moment, month_number, month_start
+from aerostrata.functions.times import day_number, day_start, moment
 from aerostrata.jobs.keys import assign_flight_ids, assign_weather_ids
-from aerostrata.jobs.load_window import footprint, load_window, loaded_after
+from aerostrata.jobs.load_window import window_of
 from aerostrata.jobs.warehouse import Warehouse
+from aerostrata.operators.joins import lookup_side
 from aerostrata.operators.merge import upsert
-from aerostrata.plans.flights import FLIGHT_IDENTITY, typed_flights, unusable_flights, with_airports
+from aerostrata.plans.flights import FLIGHT_IDENTITY, detail_keys, typed_flights, unusable_flights, with_airports
 from aerostrata.plans.weather import airport_observations, weather_history, with_station_airport
 from aerostrata.schema import (
     AIRPORT_WEATHER,
@@ -26,103 +26,137 @@ from aerostrata.schema import (
     UNKNOWN_STATIONS,
     UNUSABLE_FLIGHTS,
 )
+from aerostrata.scratch import materialized
 from aerostrata.session import concurrently
-from aerostrata.sources.tables import Table
+from aerostrata.sources.tables import Days, Table
+
+
+def rework_flights(
+    warehouse: Warehouse, airports: DataFrame, touched: DataFrame, days: Days, now: datetime, withdraw: bool = False
+) -> None:
+    """Derive again the flights of some staged keys, which lie in ``days``, and write those that come out different.
+
+    All spellings of a touched flight compete again, since a correction can hand the flight to an older one. A flight
+    without a usable spelling keeps its last good row, unless ``withdraw`` is set.
+    """
+    detail = warehouse.table(FLIGHTS)
+    with materialized(touched.select(*FLIGHT_IDENTITY)) as identities:
+        spellings = warehouse.table(STAGING_FLIGHTS).matching(identities, days)
+        flights = with_airports(typed_flights(spellings), airports).withColumn("loaded_ts", moment(now))
+        deletable = F.lit(True) if withdraw else None
+        detail.reconcile(detail.matching(detail_keys(identities), days), flights, deletable=deletable)
+
+
+def set_aside_unusable_flights(warehouse: Warehouse, days: Days) -> None:
+    """Make the quarantine hold the staged flights of those days that the detail layer cannot use."""
+    unusable = unusable_flights(warehouse.table(STAGING_FLIGHTS).read(days))
+    warehouse.table(UNUSABLE_FLIGHTS).overwrite(unusable.hint("rebalance"), days)
 
 
 def load_detail_flights(warehouse: Warehouse, airports: DataFrame, now: datetime, full_refresh: bool = False) -> None:
-    """Rework the flights that staging touched since the marker, give them ids and set aside the unusable.
+    """Rework the flights that changed in staging since the marker, give them ids and set aside the unusable.
 
-    All spellings of a touched flight compete again, since a correction can hand the flight to an older one.
-    Nothing is deleted: a flight that becomes unusable keeps its last good row. ``full_refresh`` ignores the
-    marker, which is needed after the airport directory has changed.
+    Nothing is deleted. ``full_refresh`` ignores the marker and upserts every staged flight again.
     """
-    staging, detail = warehouse.table(STAGING_FLIGHTS), warehouse.table(FLIGHTS)
+    staging = warehouse.table(STAGING_FLIGHTS)
     marker = warehouse.begin(FLIGHTS, now, reader=FACT_DEPARTURE)
     since = None if full_refresh else marker
-    window = load_window(footprint(staging.read().where(loaded_after(since)), "scheduled_ts"))
+    window = window_of(staging, since, "changed_ts")
     if window is None:
         return
-    staged = staging.read(window.months)
-    pending = staged.where(window.holds())
+    pending = staging.read(window.days).where(window.holds("changed_ts")) if since else staging.read()
 
     def merge_flights() -> None:
-        touched = staged.join(pending, list(FLIGHT_IDENTITY), "left_semi") if since else staged
-        flights = with_airports(typed_flights(touched), airports)
-        detail.upsert(flights.withColumn("loaded_ts", moment(now)), window.months, deduplicated=True)
+        if since:
+            rework_flights(warehouse, airports, pending, window.days, now)
+        else:
+            flights = with_airports(typed_flights(pending), airports).withColumn("loaded_ts", moment(now))
+            warehouse.table(FLIGHTS).upsert(flights, window.days, deduplicated=True)
 
     concurrently(
         warehouse.spark,
         merge_flights,
-        lambda: assign_flight_ids(warehouse, pending, now, window.months),
-        lambda: warehouse.table(UNUSABLE_FLIGHTS).overwrite(unusable_flights(staged).hint("rebalance"), window.months),
+        lambda: assign_flight_ids(warehouse, pending, now, window.days),
+        lambda: set_aside_unusable_flights(warehouse, window.days),
     )
     warehouse.advance_marker(FLIGHTS, window.last)
 
 
-def _first_starts(history: Table, observations: DataFrame) -> DataFrame:
-    """Each airport's first ``date_start`` in each month."""
-    by_month = observations.groupBy("airport_dk", history.spec.month)
-    return by_month.agg(F.min("date_start").alias("date_start")).select(*HISTORY_KEY)
+def first_starts(observations: DataFrame) -> DataFrame:
+    """Each airport's first ``date_start`` of each day."""
+    by_day = observations.groupBy("airport_dk", day_number("date_start"))
+    return by_day.agg(F.min("date_start").alias("date_start")).select(*HISTORY_KEY)
 
 
-def _months_with_split_intervals(history: Table, observations: DataFrame, months: Collection[int]) -> list[int]:
-    """The other months whose last interval reaches past one of the observations, which lie in ``months``."""
-    earlier = [month for month in history.months() if month < max(months) and month not in months]
+def _days_with_moving_ends(history: Table, moments: DataFrame, days: Days, inclusive: bool) -> list[int]:
+    """The other days whose last interval reaches past one of the moments, which lie in ``days``, or up to one."""
+    earlier = set(history.days()).difference(days)
+    earlier = [day for day in earlier if day < max(days)]
     if not earlier:
         return []
-    reaching = history.read(earlier).where(F.col("date_end") > moment(month_start(min(months))))
-    outlasting = reaching.where(month_number("date_end") > month_number("date_start"))
-    arrivals = _first_starts(history, observations).toDF("airport_dk", "arrival")
-    split = outlasting.join(arrivals, "airport_dk").where("arrival > date_start AND arrival < date_end")
-    return history.months_of(split)
+    reaching = history.read(earlier).where(F.col("date_end") >= day_start(min(days)))
+    outlasting = reaching.where(day_number("date_end") > day_number("date_start"))
+    arrivals = first_starts(moments).toDF("airport_dk", "arrival")
+    inside = f"arrival > date_start AND arrival {'<=' if inclusive else '<'} date_end"
+    return history.days_of(outlasting.join(arrivals, "airport_dk").where(inside))
 
 
-def merge_history(history: Table, observations: DataFrame, months: Collection[int]) -> None:
-    """Upsert classified observations that lie in ``months``, and close or split the intervals around them.
+def merge_history(history: Table, observations: DataFrame, days: Days, removed: DataFrame | None = None) -> None:
+    """Upsert classified observations that lie in ``days``, and close or split the intervals around them.
 
-    One write does both, so each airport's intervals are always contiguous with one open end. Rows whose end
-    moves keep their load time. A month is rewritten only if it gains an observation or has an end moved; the
-    others lend their first start per airport.
+    ``removed`` may name the history keys of those observations and more, whose rows are deleted first. One write does
+    it all, so each airport's intervals are always contiguous with one open end. Rows whose end moves keep their load
+    time. A day is rewritten only if it is given or has an end moved; later ones lend their first start per airport.
     """
-    rewritten = {*months, *_months_with_split_intervals(history, observations, months)}
-    later = [month for month in history.months() if month > min(rewritten) and month not in rewritten]
+    moments = observations if removed is None else removed
+    rewritten = {*days, *_days_with_moving_ends(history, moments, days, inclusive=removed is not None)}
+    later = [day for day in set(history.days()) - rewritten if day > min(rewritten)]
     merged = history.spec.conform(observations)
     if history.holds_any(rewritten):
-        merged = upsert(history.read(rewritten), merged, HISTORY_KEY)
-    timeline = merged.unionByName(_first_starts(history, history.read(later)), allowMissingColumns=True)
+        stored = history.read(rewritten)
+        if removed is not None:
+            stored = stored.join(lookup_side(removed), list(HISTORY_KEY), "left_anti")
+        merged = upsert(stored, merged, HISTORY_KEY)
+    timeline = merged.unionByName(first_starts(history.read(later)), allowMissingColumns=True)
     history.overwrite(weather_history(timeline).where("loaded_ts IS NOT NULL"), rewritten)
 
 
-def load_detail_weather(warehouse: Warehouse, airports: DataFrame, now: datetime, full_refresh: bool = False) -> None:
-    """Merge the observations staged since the marker into the history, give them ids and set aside strays.
+def observations_at(staged: DataFrame, touched: DataFrame, airports: DataFrame, now: datetime) -> DataFrame:
+    """The classified observations for the stations and times of ``touched``. All codes of a station compete."""
+    places = touched.select("local_datetime", directory_station().alias("station"))
+    rivals = staged.withColumn("station", directory_station()).join(places, places.columns, "left_semi")
+    return airport_observations(rivals, airports).withColumn("loaded_ts", moment(now))
 
-    ``full_refresh`` ignores the marker, which picks up stations that the directory has come to list.
-    """
+
+def set_aside_unknown_stations(warehouse: Warehouse, airports: DataFrame, days: Days | None = None) -> None:
+    """Make the quarantine hold the staged observations, of those days or of all, whose station is unlisted."""
+    strays = with_station_airport(warehouse.table(STAGING_WEATHER).read(days), airports).where("airport_dk IS NULL")
+    strays = strays.withColumn("reason", F.lit("station_known"))
+    warehouse.table(UNKNOWN_STATIONS).overwrite(strays.hint("rebalance"), days)
+
+
+def load_detail_weather(warehouse: Warehouse, airports: DataFrame, now: datetime) -> None:
+    """Merge the observations that changed in staging into the history, give them ids and set aside strays."""
     staging, history = warehouse.table(STAGING_WEATHER), warehouse.table(AIRPORT_WEATHER)
-    marker = warehouse.begin(AIRPORT_WEATHER, now, reader=FACT_DEPARTURE)
-    since = None if full_refresh else marker
-    window = load_window(footprint(staging.read().where(loaded_after(since)), "local_datetime"))
+    since = warehouse.begin(AIRPORT_WEATHER, now, reader=FACT_DEPARTURE)
+    window = window_of(staging, since, "changed_ts")
     if window is None:
         return
-    staged = staging.read(window.months).withColumn("station", directory_station())
-    pending = staged.where(window.holds())
+    staged = staging.read(window.days if since else None)
+    pending = staged.where(window.holds("changed_ts")) if since else staged
 
     def merge_observations() -> None:
-        touched = staged.join(pending, ["local_datetime", "station"], "left_semi") if since else staged
-        observations = airport_observations(touched, airports).withColumn("loaded_ts", moment(now))
-        merge_history(history, observations, window.months)
-
-    def quarantine_unknown_stations() -> None:
-        strays = with_station_airport(staged, airports).where("airport_dk IS NULL")
-        strays = strays.withColumn("reason", F.lit("station_known"))
-        warehouse.table(UNKNOWN_STATIONS).overwrite(strays.hint("rebalance"), window.months)
+        if since:
+            observations = observations_at(staged, pending, airports, now)
+        else:
+            observations = airport_observations(staged, airports).withColumn("loaded_ts", moment(now))
+        merge_history(history, observations, window.days)
 
     concurrently(
         warehouse.spark,
         merge_observations,
-        lambda: assign_weather_ids(warehouse, pending, now, window.months),
-        quarantine_unknown_stations,
+        lambda: assign_weather_ids(warehouse, pending, now, window.days),
+        lambda: set_aside_unknown_stations(warehouse, airports, window.days),
     )
     warehouse.advance_marker(AIRPORT_WEATHER, window.last)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,51 +12,48 @@ from aerostrata.functions.times import moment
 from aerostrata.jobs.warehouse import Warehouse
 from aerostrata.operators.numbering import with_dense_ids
 from aerostrata.schema import FLIGHT_KEY, ID_FLIGHTS, ID_WEATHER
-from aerostrata.sources.tables import Table
+from aerostrata.sources.tables import Days, Table
 
 # The source systems under which this warehouse registers its keys. Other systems share the id sequence.
 FLIGHT_SYSTEM = "flights"
 WEATHER_SYSTEM = "weather"
+_RECENT_DAYS = 31
 
 
 def last_id(key_map: Table) -> int:
     """The largest id of any system, or 0.
 
-    The latest month gives a bound that nearly all other files lie below, so only their footers are read.
+    The latest days give a bound that nearly all other files lie below, so only their footers are read.
     """
-    months, bound = key_map.months(), 0
-    for searched in (months[-1:], months[:-1]):
+    days, bound = key_map.days(), 0
+    for searched in (days[-_RECENT_DAYS:], days[:-_RECENT_DAYS]):
         if searched:
             bound = key_map.read(searched).where(f"dwh_id > {bound}").agg(F.max("dwh_id")).first()[0] or bound
     return bound
 
 
 def _extend(
-    key_map: Table, keys: DataFrame, key: Sequence[str], system: str, now: datetime, months: Collection[int] | None
+    key_map: Table, keys: DataFrame, key: Sequence[str], system: str, now: datetime, days: Days | None
 ) -> None:
-    known = key_map.read(months).where(F.col("system_n") == system)
+    known = key_map.read(days).where(F.col("system_n") == system)
     unseen = keys.join(known, list(key), "left_anti")
     stamps = {"dwh_id": last_id(key_map) + F.col("dwh_id"), "system_n": F.lit(system), "loaded_ts": moment(now)}
-    key_map.append(with_dense_ids(unseen, key, "dwh_id").withColumns(stamps))
+    key_map.append(with_dense_ids(unseen, key, "dwh_id").withColumns(stamps), days)
 
 
-def assign_flight_ids(
-    warehouse: Warehouse, staged: DataFrame, now: datetime, months: Collection[int] | None = None
-) -> None:
+def assign_flight_ids(warehouse: Warehouse, staged: DataFrame, now: datetime, days: Days | None = None) -> None:
     """Give the next free ids to the unmapped ones among distinct flight keys with their ``scheduled_ts``.
 
-    If the keys are known to lie in some ``months``, only those months of the map are searched.
+    If the keys are known to lie in some ``days``, only those days of the map are searched.
     """
     keys = staged.select(*FLIGHT_KEY, "scheduled_ts")
-    _extend(warehouse.table(ID_FLIGHTS), keys, FLIGHT_KEY, FLIGHT_SYSTEM, now, months)
+    _extend(warehouse.table(ID_FLIGHTS), keys, FLIGHT_KEY, FLIGHT_SYSTEM, now, days)
 
 
-def assign_weather_ids(
-    warehouse: Warehouse, staged: DataFrame, now: datetime, months: Collection[int] | None = None
-) -> None:
+def assign_weather_ids(warehouse: Warehouse, staged: DataFrame, now: datetime, days: Days | None = None) -> None:
     """Give the next free ids to the unmapped ones among distinct pairs of station and time."""
     keys = staged.selectExpr("icao_code", "local_datetime AS local_time")
-    _extend(warehouse.table(ID_WEATHER), keys, keys.columns, WEATHER_SYSTEM, now, months)
+    _extend(warehouse.table(ID_WEATHER), keys, keys.columns, WEATHER_SYSTEM, now, days)
 
 
 def flight_ids(warehouse: Warehouse) -> DataFrame:

@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.functions.times import moment, month_number
+from aerostrata.functions.times import day_number_sql, moment
+from aerostrata.sources.tables import Table
 
 
 def loaded_from(marker: datetime | None) -> Column:
@@ -21,9 +22,9 @@ def loaded_from(marker: datetime | None) -> Column:
     return F.col("loaded_ts") >= moment(marker) if marker else F.lit(True)
 
 
-def loaded_after(marker: datetime | None) -> Column:
+def loaded_after(marker: datetime | None, stamp: str = "loaded_ts") -> Column:
     """Whether a row that a job wrote is pending. A run stamps all its rows alike, so none is read again."""
-    return F.col("loaded_ts") > moment(marker) if marker else F.lit(True)
+    return F.col(stamp) > moment(marker) if marker else F.lit(True)
 
 
 def loaded_before(raw: DataFrame, clock: datetime) -> DataFrame:
@@ -33,47 +34,50 @@ def loaded_before(raw: DataFrame, clock: datetime) -> DataFrame:
 
 @dataclass(frozen=True)
 class LoadWindow:
-    """The first and last load time of the pending rows, and the ranges of months that they bear on."""
+    """The first and last load time of the pending rows, and for each day on which some start, the last they reach."""
 
     first: datetime
     last: datetime
-    month_ranges: frozenset[tuple[int, int]]
+    reach: Mapping[int, int]
 
     @property
-    def months(self) -> list[int]:
-        """The months in which the pending rows start."""
-        return sorted({start for start, _ in self.month_ranges})
+    def days(self) -> list[int]:
+        """The days on which the pending rows start."""
+        return sorted(self.reach)
 
-    def reaches(self, month: int) -> bool:
-        """Whether a pending row bears on the month."""
-        return any(start <= month <= end for start, end in self.month_ranges)
+    def reaches(self, day: int) -> bool:
+        """Whether a pending row bears on the day."""
+        return day in self.reach or any(start <= day <= end for start, end in self.reach.items())
 
-    def holds(self, column: str = "loaded_ts") -> Column:
+    def holds(self, stamp: str = "loaded_ts") -> Column:
         """Whether a row is in the window. The bounds are literals, so they reach the Parquet scan."""
-        return F.col(column).between(moment(self.first), moment(self.last))
+        return F.col(stamp).between(moment(self.first), moment(self.last))
 
 
-def footprint(pending: DataFrame, start: str, end: str | None = None) -> DataFrame:
-    """The load time of each pending row, and the months from its ``start`` to its ``end``."""
-    loaded_ts = F.expr("CAST(loaded_ts AS TIMESTAMP_NTZ)")
-    return pending.select(loaded_ts, month_number(start), month_number(end or start)).toDF("loaded_ts", "start", "end")
+def footprint(pending: DataFrame, start: str, end: str | None = None, stamp: str = "loaded_ts") -> DataFrame:
+    """The ``stamp`` of each pending row, and the days of its ``start`` and its ``end``."""
+    days = map(day_number_sql, (start, end or start))
+    return pending.selectExpr(f"CAST({stamp} AS TIMESTAMP_NTZ)", *days).toDF("stamp", "start", "end")
 
 
 def load_window(*footprints: DataFrame) -> LoadWindow | None:
     """One window over the pending rows of all sources, or ``None`` if there are none."""
-    ranges = (
+    days = (
         reduce(DataFrame.unionByName, footprints)
-        .groupBy("start", "end")
-        .agg(F.min("loaded_ts").alias("first"), F.max("loaded_ts").alias("last"))
+        .groupBy("start")
+        .agg(F.max("end").alias("end"), F.min("stamp").alias("first"), F.max("stamp").alias("last"))
         .collect()
     )
-    if not ranges:
+    if not days:
         return None
-    return LoadWindow(
-        first=min(row.first for row in ranges),
-        last=max(row.last for row in ranges),
-        month_ranges=frozenset((row.start, row.end) for row in ranges),
-    )
+    reach = {day.start: day.end for day in days}
+    return LoadWindow(min(day.first for day in days), max(day.last for day in days), reach)
+
+
+def window_of(table: Table, marker: datetime | None, stamp: str) -> LoadWindow | None:
+    """The window of a table's rows whose ``stamp`` is after the marker."""
+    pending = table.read().where(F.col(stamp).isNotNull() & loaded_after(marker, stamp))
+    return load_window(footprint(pending, table.spec.time_column, stamp=stamp))
 
 
 def backlog(sources: Mapping[str, DataFrame], markers: Mapping[str, datetime | None]) -> DataFrame:

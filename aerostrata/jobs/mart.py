@@ -2,30 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.functions.conditions import is_bad_weather
-from aerostrata.functions.times import moment, month_start
-from aerostrata.jobs.load_window import footprint, load_window, loaded_after
+from aerostrata.functions.times import DAY, day_number, day_start, duration, moment
+from aerostrata.jobs.load_window import footprint, load_window, loaded_after, window_of
 from aerostrata.jobs.warehouse import Warehouse
 from aerostrata.operators.joins import lookup_side
+from aerostrata.operators.merge import differs
 from aerostrata.plans.departures import (
-    FACT_NAMES,
     LATE_MINUTES,
     OWN_AUTHOR,
     as_facts,
     departures,
     history_starts,
+    mart_keys,
     with_mart_obstacle,
 )
-from aerostrata.schema import AIRPORT_WEATHER, CONDITIONS, FACT_DEPARTURE, FACT_KEY, FLIGHTS, UNKNOWN_DESTINATIONS
+from aerostrata.plans.flights import detail_keys, unusable_flights, with_airports
+from aerostrata.schema import (
+    AIRPORT_WEATHER,
+    ARCHIVED_FACTS,
+    CONDITIONS,
+    DETAIL_KEY,
+    FACT_DEPARTURE,
+    FLIGHTS,
+    STAGING_FLIGHTS,
+    UNKNOWN_DESTINATIONS,
+)
 from aerostrata.scratch import materialized
 from aerostrata.session import concurrently
-from aerostrata.sources.tables import Field, Table, TableSpec
+from aerostrata.sources.tables import Days, Field, Table, TableSpec
 
 DAILY_SUMMARY = TableSpec(
     "mart",
@@ -40,66 +52,135 @@ DAILY_SUMMARY = TableSpec(
         Field("max_delay", "double"),
     ),
     key=("airport_origin_dk", "flight_day"),
-    month_column="flight_day",
+    time_column="flight_day",
 )
 
 
-def upsert_facts(
-    mart: Table, facts: DataFrame, now: datetime, months: Collection[int] | None = None, deduplicated: bool = False
+def written_by(author: int) -> Column:
+    """Whether a fact is the author's."""
+    return F.col("author").eqNullSafe(str(author))
+
+
+def upsert_facts(mart: Table, facts: DataFrame, now: datetime) -> None:
+    """Write facts over whatever holds their keys, whoever wrote it. Facts that repeat a key are refused.
+
+    A new fact keeps the ``loaded_ts`` it comes with, and one that replaces another gets ``now``. ``written_ts``
+    moves only if the fact is new or differs.
+    """
+    written = F.when(differs(mart.spec.values), moment(now)).otherwise(F.col("old.written_ts"))
+    stamps = {"loaded_ts": moment(now), "written_ts": written}
+    mart.upsert(facts.withColumn("written_ts", moment(now)), on_update=stamps)
+
+
+def _intervals_on(history: Table, days: Days) -> DataFrame:
+    """The intervals that start on one of the days, and those that last into them from another."""
+    others = [day for day in set(history.days()).difference(days) if day < max(days)]
+    lasting = (F.col("date_end") > day_start(min(days))) & (day_number("date_end") > day_number("date_start"))
+    return history.read(days).unionByName(history.read(others).where(lasting))
+
+
+@contextmanager
+def flights_under(
+    detail: Table, days: Days, intervals: DataFrame, or_else: Column | None = None
+) -> Iterator[DataFrame]:
+    """A stored copy of the flights of ``days`` that leave during one of their origin's ``intervals``.
+
+    Flights for which ``or_else`` holds are taken too. An airport's intervals that start on one day count as one span,
+    and spans are joined by airport and month, so a flight meets about thirty however dense or long the intervals are.
+    """
+
+    def month(time: str) -> Column:
+        return F.year(time) * 12 + F.month(time)
+
+    spans = intervals.groupBy("airport_dk", day_number("date_start")).agg(
+        F.min("date_start").alias("since"),
+        F.least(F.max("date_end"), day_start(max(days)) + duration(DAY)).alias("until"),
+    )
+    months = F.explode(F.sequence(month("since"), month("until"))).alias("span_month")
+    scheduled = "flight_dep_scheduled_ts"
+    during = F.expr(f"airport_origin_dk = airport_dk AND {scheduled} >= since AND {scheduled} < until")
+    flights, taken = detail.read(days), F.lit(False if or_else is None else or_else)
+    with materialized(spans.where("since < until").select("airport_dk", "since", "until", months)) as monthly:
+        in_span = during & (month(scheduled) == F.col("span_month"))
+        under = flights.where(~taken).join(lookup_side(monthly), in_span, "left_semi")
+        with materialized(flights.where(taken).unionByName(under)) as selected:
+            yield selected
+
+
+def _write_facts(
+    warehouse: Warehouse, flights: DataFrame, weather: DataFrame, days: Days, now: datetime, author: int, withdraw: bool
 ) -> None:
-    """Write facts over whatever holds their keys, whoever wrote it. The options are those of ``Table.upsert``.
+    def merge_facts() -> None:
+        mart = warehouse.table(FACT_DEPARTURE)
+        facts = as_facts(departures(flights, weather, *CONDITIONS), author).withColumn("written_ts", moment(now))
+        if mart.holds_any(days):
+            stored, deletable = mart.matching(mart_keys(flights), days), written_by(author) if withdraw else None
+            mart.reconcile(stored, facts, on_update={"loaded_ts": moment(now)}, deletable=deletable)
+        else:
+            mart.overwrite(facts, days)
+
+    def set_aside_unknown_destinations() -> None:
+        quarantine = warehouse.table(UNKNOWN_DESTINATIONS)
+        keyless = with_mart_obstacle(flights.where("airport_dest_dk IS NULL"), history_starts(weather))
+        others = quarantine.read(days).join(flights, list(DETAIL_KEY), "left_anti")
+        held = others.unionByName(keyless.where("reason = 'unknown_destination'"))
+        quarantine.overwrite(held.hint("rebalance"), days)
+
+    concurrently(warehouse.spark, merge_facts, set_aside_unknown_destinations)
+
 
-    A new fact keeps the ``loaded_ts`` it comes with, and one that replaces another gets ``now``.
+def rework_facts(warehouse: Warehouse, flights: DataFrame, now: datetime, author: int, withdraw: bool = False) -> None:
+    """Pair some detail flights with their weather, and write the facts that are new or come out different.
+
+    With ``withdraw``, the author's facts of those of the flights that no longer have weather are deleted.
     """
-    stamped = facts.withColumn("written_ts", moment(now))
-    mart.upsert(stamped, months, on_update={"loaded_ts": moment(now)}, deduplicated=deduplicated)
+    if days := warehouse.table(FLIGHTS).days_of(flights):
+        weather = _intervals_on(warehouse.table(AIRPORT_WEATHER), days)
+        _write_facts(warehouse, flights, weather, days, now, author, withdraw)
 
 
-def load_mart(warehouse: Warehouse, now: datetime, author: int = OWN_AUTHOR) -> None:
+def load_mart(warehouse: Warehouse, now: datetime, author: int = OWN_AUTHOR, full_refresh: bool = False) -> None:
     """Upsert the facts of flights that changed since the marker, or that lie under weather which did.
 
-    Flights that have weather but an unlisted destination have no mart key and are set aside.
+    These flights are selected before the weather join, and nothing is deleted. Flights that have weather but an
+    unlisted destination have no mart key and are set aside. ``full_refresh`` publishes every flight again, over
+    whatever others have written to its key, and deletes our facts of flights that have lost their weather.
     """
-    detail, history, mart = (warehouse.table(spec) for spec in (FLIGHTS, AIRPORT_WEATHER, FACT_DEPARTURE))
-    pending = loaded_after(warehouse.begin(FACT_DEPARTURE, now, reader=DAILY_SUMMARY))
+    detail, history = warehouse.table(FLIGHTS), warehouse.table(AIRPORT_WEATHER)
+    marker = warehouse.begin(FACT_DEPARTURE, now, reader=DAILY_SUMMARY)
+    since = None if full_refresh else marker
+    new_weather = history.read().where(loaded_after(since))
     window = load_window(
-        footprint(detail.read().where(pending), "flight_dep_scheduled_ts"),
-        footprint(history.read().where(pending), "date_start", "date_end"),
+        footprint(detail.read().where(loaded_after(since)), "flight_dep_scheduled_ts"),
+        footprint(new_weather, "date_start", "date_end"),
     )
     if window is None:
         return
-    months = [month for month in detail.months() if window.reaches(month)]
-    if months:
-        flights = detail.read(months)
-        weather = history.read([month for month in history.months() if month <= max(months)])
-        weather = weather.where(F.col("date_end") > moment(month_start(min(months))))
-
-        def merge_facts() -> None:
-            paired = departures(flights, weather, *CONDITIONS, "loaded_ts")
-            changed = paired.where(window.holds() | window.holds("weather.loaded_ts"))
-            upsert_facts(mart, as_facts(changed, author), now, months, deduplicated=True)
-
-        def set_aside_unknown_destinations() -> None:
-            with materialized(history_starts(weather)) as starts:
-                keyless = with_mart_obstacle(flights.where("airport_dest_dk IS NULL"), starts)
-                paired = keyless.where("reason = 'unknown_destination'")
-                warehouse.table(UNKNOWN_DESTINATIONS).overwrite(paired.hint("rebalance"), months)
-
-        concurrently(warehouse.spark, merge_facts, set_aside_unknown_destinations)
+    days = [day for day in detail.days() if window.reaches(day)]
+    if days and since:
+        with flights_under(detail, days, new_weather, or_else=window.holds()) as flights:
+            rework_facts(warehouse, flights, now, author)
+    elif days:
+        _write_facts(warehouse, detail.read(), history.read(), days, now, author, withdraw=full_refresh)
     warehouse.advance_marker(FACT_DEPARTURE, window.last)
 
 
-def delete_withdrawn_facts(warehouse: Warehouse, author: int = OWN_AUTHOR) -> None:
-    """Delete the author's facts whose flights the detail layer no longer holds, as after its rebuild."""
-    detail, mart = warehouse.table(FLIGHTS), warehouse.table(FACT_DEPARTURE)
-    is_ours = F.col("author").eqNullSafe(str(author))
+def delete_facts_of(warehouse: Warehouse, flights: DataFrame, author: int) -> None:
+    """Delete the author's facts of some flights, given with their airport keys. Only their days are read."""
+    mart = warehouse.table(FACT_DEPARTURE)
+    with materialized(mart_keys(flights)) as keys:
+        mart.delete(mart.matching(keys, mart.days_of(keys)).where(written_by(author)))
+
 
-    def ours(months: Collection[int] | None, join: str) -> DataFrame:
-        flights = detail.read(months).withColumnsRenamed(FACT_NAMES)
-        return mart.read(months).where(is_ours).join(flights, list(FACT_KEY), join)
+def delete_withdrawn_facts(warehouse: Warehouse, airports: DataFrame, author: int = OWN_AUTHOR) -> None:
+    """Delete the author's facts whose flights staging knows but the detail layer, after its rebuild, lacks.
 
-    months = mart.months_of(ours(None, "left_anti"))
-    mart.replace_where(is_ours, ours(months, "left_semi"), months)
+    Facts of other authors, and ours that did not come through this staging table, stay as they are.
+    """
+    unusable = with_airports(detail_keys(unusable_flights(warehouse.read(STAGING_FLIGHTS))), airports)
+    delete_facts_of(warehouse, unusable.join(warehouse.read(FLIGHTS), list(DETAIL_KEY), "left_anti"), author)
+    quarantine = warehouse.table(UNKNOWN_DESTINATIONS)
+    quarantine.delete(quarantine.read().join(warehouse.read(FLIGHTS), list(DETAIL_KEY), "left_anti"))
 
 
 def daily_summary(facts: DataFrame) -> DataFrame:
@@ -116,18 +197,24 @@ def daily_summary(facts: DataFrame) -> DataFrame:
 def refresh_daily_summary(warehouse: Warehouse, full_refresh: bool = False) -> None:
     """Count again the airport days in which a fact was written since the marker.
 
-    A correction can lower a maximum, so a day is always counted from all its facts. Deleted facts and those
-    of other contributors leave no trace to follow; ``full_refresh`` takes them in by counting everything.
+    A correction can lower a maximum, so a day is always counted from all its facts, archived ones included.
+    Deleted facts, and those that others wrote with an earlier clock, leave no trace to follow; ``full_refresh``
+    takes them in by counting everything.
     """
     mart, summary = warehouse.table(FACT_DEPARTURE), warehouse.table(DAILY_SUMMARY)
     marker = None if full_refresh else warehouse.marker(DAILY_SUMMARY)
-    written = mart.read().withColumn("loaded_ts", F.col("written_ts")).where("loaded_ts IS NOT NULL")
-    window = load_window(footprint(written.where(loaded_after(marker)), "flight_scheduled_ts"))
+    window = window_of(mart, marker, "written_ts")
+
+    def facts(days: Days | None) -> DataFrame:
+        both = mart.read(days).unionByName(warehouse.table(ARCHIVED_FACTS).read(days))
+        return both.withColumn("flight_day", F.col("flight_scheduled_ts").cast("date"))
+
     if marker is None:
-        summary.overwrite(daily_summary(mart.read()))
+        summary.reconcile(summary.read(), daily_summary(facts(None)), deletable=F.lit(True))
     elif window:
-        facts = mart.read(window.months).withColumn("flight_day", F.col("flight_scheduled_ts").cast("date"))
-        days = lookup_side(facts.where(window.holds("written_ts")).select(*DAILY_SUMMARY.key).distinct())
-        summary.upsert(daily_summary(facts.join(days, list(DAILY_SUMMARY.key), "left_semi")), window.months)
+        written = facts(window.days).where(window.holds("written_ts"))
+        with materialized(written.select(*DAILY_SUMMARY.key).distinct()) as touched:
+            counts = daily_summary(facts(window.days).join(lookup_side(touched), touched.columns, "left_semi"))
+            summary.reconcile(summary.matching(touched, window.days), counts)
     if window:
         warehouse.advance_marker(DAILY_SUMMARY, window.last)

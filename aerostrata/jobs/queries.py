@@ -10,7 +10,7 @@ from dataclasses import replace
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata import schema
@@ -46,7 +46,7 @@ DEFAULT_STATION_VIEW = "default_station_weather"
 
 
 def _imported(spark: SparkSession, folder: str, name: str, spec: TableSpec) -> Table:
-    table = Warehouse.temporary(spark).table(spec)
+    table = Warehouse.temporary(spark, folder).table(spec)
     table.append(read_input(spark, folder, name))
     return table
 
@@ -59,33 +59,38 @@ def _complete(layers: Layers) -> tuple[DataFrame, DataFrame, DataFrame]:
     return layers.raw_flights, layers.raw_weather, layers.airports
 
 
+def restored_archive(spark: SparkSession, folder: str, feed: Feed, wave: Column | None = None) -> Delivery:
+    """The folder's archived files of a feed, written out to a temporary inbox."""
+    return restore_files(archived_lines(spark, folder, feed), feed, new_folder(spark, "inbox"), wave)
+
+
 def _land_archive(warehouse: Warehouse, folder: str, feed: Feed) -> DataFrame:
-    spark = warehouse.spark
-    delivery = restore_files(archived_lines(spark, folder, feed), feed, new_folder(spark, "inbox"))
-    landing.land_files(warehouse, feed, delivery, SECOND_RUN)
+    landing.land_files(warehouse, feed, restored_archive(warehouse.spark, folder, feed), SECOND_RUN)
     return warehouse.read(feed.raw)
 
 
 def csv_load_flights(spark: SparkSession, folder: str) -> DataFrame:
     """The raw flight table after loading the archived flight files, each whole or not at all."""
-    return _land_archive(Warehouse.temporary(spark), folder, FLIGHT_FEED).select(*FLIGHT_FEED.columns, "loaded_ts")
+    raw = _land_archive(Warehouse.temporary(spark, folder), folder, FLIGHT_FEED)
+    return raw.select(*FLIGHT_FEED.columns, "loaded_ts")
 
 
 def csv_load_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The raw weather table after loading the archived station files, each whole or not at all."""
-    return _land_archive(Warehouse.temporary(spark), folder, WEATHER_FEED).select(*schema.WEATHER_COLUMNS, "loaded_ts")
+    raw = _land_archive(Warehouse.temporary(spark, folder), folder, WEATHER_FEED)
+    return raw.select(*schema.WEATHER_COLUMNS, "loaded_ts")
 
 
 def delivered_file_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each archived file was accepted, with its numbers of data lines and bad lines."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark, folder)
     concurrently(spark, *[partial(_land_archive, warehouse, folder, feed) for feed in FEEDS])
     return status.file_verdicts(warehouse)
 
 
 def csv_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every bad line of the archived files with its first fault, as quarantined."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark, folder)
 
     def quarantined(feed: Feed) -> DataFrame:
         quarantine = warehouse.table(landing.bad_lines(feed))
@@ -98,7 +103,7 @@ def csv_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_staging_flights(spark: SparkSession, folder: str) -> DataFrame:
     """The staged flights after both runs."""
-    warehouse, raw = Warehouse.temporary(spark), Layers(spark, folder).raw_flights
+    warehouse, raw = Warehouse.temporary(spark, folder), Layers(spark, folder).raw_flights
     staging.stage_flights(warehouse, loaded_before(raw, FIRST_RUN), FIRST_RUN)
     staging.stage_flights(warehouse, raw, SECOND_RUN)
     return warehouse.read(schema.STAGING_FLIGHTS).select(*schema.FLIGHT_COLUMNS, "loaded_ts")
@@ -106,7 +111,7 @@ def job_staging_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_staging_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The staged observations after both runs."""
-    warehouse, raw = Warehouse.temporary(spark), Layers(spark, folder).raw_weather
+    warehouse, raw = Warehouse.temporary(spark, folder), Layers(spark, folder).raw_weather
     staging.stage_weather(warehouse, loaded_before(raw, FIRST_RUN), FIRST_RUN)
     staging.stage_weather(warehouse, raw, SECOND_RUN)
     return warehouse.read(schema.STAGING_WEATHER).select(*schema.WEATHER_COLUMNS, "loaded_ts")
@@ -114,14 +119,14 @@ def job_staging_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 def strict_load_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on each flight load when one violation refuses the whole load."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark, folder)
     staging.stage_flights_strictly(warehouse, Layers(spark, folder).raw_flights, SECOND_RUN)
     return warehouse.read(staging.LOAD_VERDICTS)
 
 
 def increment_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The flights pending after the first run, with what staging them would do."""
-    warehouse, raw = Warehouse.temporary(spark), Layers(spark, folder).raw_flights
+    warehouse, raw = Warehouse.temporary(spark, folder), Layers(spark, folder).raw_flights
     staging.stage_flights(warehouse, loaded_before(raw, FIRST_RUN), FIRST_RUN)
     staging.snapshot_flight_increment(warehouse, raw)
     return warehouse.read(staging.FLIGHT_INCREMENT)
@@ -146,7 +151,7 @@ def any_observation_per_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def flight_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The id of every valid flight key after extending the inherited key map, and whether it ``is_new``."""
-    warehouse, inherited = Warehouse.temporary(spark), read_input(spark, folder, "flight_key_map")
+    warehouse, inherited = Warehouse.temporary(spark, folder), read_input(spark, folder, "flight_key_map")
     distinct_keys = valid_flights(Layers(spark, folder).raw_flights).select(*schema.FLIGHT_KEY).distinct()
     flight_keys, _ = concurrently(
         spark,
@@ -164,7 +169,7 @@ def flight_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The observation key map after both runs."""
-    warehouse, raw = Warehouse.temporary(spark), Layers(spark, folder).raw_weather
+    warehouse, raw = Warehouse.temporary(spark, folder), Layers(spark, folder).raw_weather
     for arrived, now in ((loaded_before(raw, FIRST_RUN), FIRST_RUN), (raw, SECOND_RUN)):
         keys.assign_weather_ids(warehouse, arrived.select(*schema.WEATHER_KEY).distinct(), now)
     return warehouse.read(schema.ID_WEATHER)
@@ -172,14 +177,14 @@ def weather_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_dds_flights(spark: SparkSession, folder: str) -> DataFrame:
     """The detail flights after one load of the whole raw log."""
-    warehouse, layers = Warehouse.temporary(spark), Layers(spark, folder)
+    warehouse, layers = Warehouse.temporary(spark, folder), Layers(spark, folder)
     runner.refresh_flights(warehouse, layers.raw_flights, layers.airports, SECOND_RUN)
     return warehouse.read(schema.FLIGHTS).select(*schema.DETAIL_COLUMNS)
 
 
 def job_dds_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The weather history after one load of the whole raw log."""
-    warehouse, layers = Warehouse.temporary(spark), Layers(spark, folder)
+    warehouse, layers = Warehouse.temporary(spark, folder), Layers(spark, folder)
     runner.refresh_weather(warehouse, layers.raw_weather, layers.airports, SECOND_RUN)
     return exported_history(warehouse.read(schema.AIRPORT_WEATHER))
 
@@ -194,7 +199,7 @@ def single_station_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def dds_flights_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The detail flights after both runs, with what the second did to each."""
-    warehouse, layers = Warehouse.temporary(spark), Layers(spark, folder)
+    warehouse, layers = Warehouse.temporary(spark, folder), Layers(spark, folder)
     runner.refresh_flights(warehouse, loaded_before(layers.raw_flights, FIRST_RUN), layers.airports, FIRST_RUN)
     before = materialize(warehouse.read(schema.FLIGHTS).select(*schema.DETAIL_COLUMNS))
     runner.refresh_flights(warehouse, layers.raw_flights, layers.airports, SECOND_RUN)
@@ -205,7 +210,7 @@ def dds_flights_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 def interval_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The stored weather intervals that the second run closed or split."""
-    warehouse, layers = Warehouse.temporary(spark), Layers(spark, folder)
+    warehouse, layers = Warehouse.temporary(spark, folder), Layers(spark, folder)
     runner.refresh_weather(warehouse, loaded_before(layers.raw_weather, FIRST_RUN), layers.airports, FIRST_RUN)
     before = materialize(warehouse.read(schema.AIRPORT_WEATHER).select(*schema.HISTORY_KEY, "date_end"))
     runner.refresh_weather(warehouse, layers.raw_weather, layers.airports, SECOND_RUN)
@@ -214,7 +219,7 @@ def interval_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 def detail_layer_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per airport in both detail tables, before and after rebuilding them from staging."""
-    warehouse, layers = Warehouse.temporary(spark), Layers(spark, folder)
+    warehouse, layers = Warehouse.temporary(spark, folder), Layers(spark, folder)
 
     def rows_per_airport(name: str) -> DataFrame:
         flights = warehouse.read(schema.FLIGHTS).select(F.lit(schema.FLIGHTS.name), "airport_origin_dk")
@@ -235,21 +240,21 @@ def detail_layer_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_fact_departure(spark: SparkSession, folder: str) -> DataFrame:
     """The mart after one load of both raw logs: each departure with the weather at its origin."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark, folder)
     runner.refresh_all(warehouse, *_complete(Layers(spark, folder)), SECOND_RUN)
     return warehouse.read(schema.FACT_DEPARTURE).select(*schema.FACT_COLUMNS)
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows each layer set aside during one load of both raw logs, and why."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark, folder)
     runner.refresh_all(warehouse, *_complete(Layers(spark, folder)), SECOND_RUN)
     return status.quarantine_counts(warehouse)
 
 
 def fact_departure_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The mart after both runs, with what the second changed in each fact."""
-    warehouse, layers = Warehouse.temporary(spark), Layers(spark, folder)
+    warehouse, layers = Warehouse.temporary(spark, folder), Layers(spark, folder)
     runner.refresh_all(warehouse, *_early(layers), FIRST_RUN)
     before = materialize(warehouse.read(schema.FACT_DEPARTURE).select(*schema.FACT_COLUMNS))
     runner.refresh_all(warehouse, *_complete(layers), SECOND_RUN)
@@ -258,7 +263,7 @@ def fact_departure_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_weather_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The facts that are added or corrected when only weather arrives after the first run."""
-    warehouse, layers = Warehouse.temporary(spark), Layers(spark, folder)
+    warehouse, layers = Warehouse.temporary(spark, folder), Layers(spark, folder)
     runner.refresh_all(warehouse, *_early(layers), FIRST_RUN)
     before = materialize(warehouse.read(schema.FACT_DEPARTURE).select(*schema.FACT_KEY, *schema.CONDITIONS))
     runner.refresh_weather(warehouse, layers.raw_weather, layers.airports, SECOND_RUN)
@@ -268,7 +273,7 @@ def late_weather_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_summary_upkeep(spark: SparkSession, folder: str) -> DataFrame:
     """The airport-day summary, kept in step with the mart over both runs."""
-    warehouse, layers = Warehouse.temporary(spark), Layers(spark, folder)
+    warehouse, layers = Warehouse.temporary(spark, folder), Layers(spark, folder)
     for inputs, now in ((_early(layers), FIRST_RUN), (_complete(layers), SECOND_RUN)):
         runner.refresh_all(warehouse, *inputs, now)
         mart.refresh_daily_summary(warehouse)
@@ -277,28 +282,24 @@ def daily_summary_upkeep(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """The mart after the archived CSV files went through all layers in three deliveries."""
-    location, airports = new_folder(spark, "warehouse"), Layers(spark, folder).airports
+    warehouse, airports = Warehouse.temporary(spark, folder), Layers(spark, folder).airports
     arrived = F.col("delivered_ts")
     wave = F.when(arrived < moment(FIRST_RUN), 0).when(arrived < moment(INTERIM_RUN), 1).otherwise(2)
 
-    def restored(feed: Feed) -> Delivery:
-        return restore_files(archived_lines(spark, folder, feed), feed, new_folder(spark, "inbox"), wave)
-
     def in_wave(delivery: Delivery, number: int) -> Delivery:
         paths = [f"{path}/wave={number}" for path in delivery.paths]
         return replace(delivery, paths=[path for path in paths if files.exists(spark, path)])
 
-    flights, weather = concurrently(spark, lambda: restored(FLIGHT_FEED), lambda: restored(WEATHER_FEED))
+    deliveries = concurrently(spark, *[partial(restored_archive, spark, folder, feed, wave) for feed in FEEDS])
     for number, now in enumerate((FIRST_RUN, INTERIM_RUN, SECOND_RUN)):
-        warehouse = runner.run_warehouse(
-            spark, location, airports, in_wave(flights, number), in_wave(weather, number), now=now
-        )
+        arrivals = [in_wave(delivery, number) for delivery in deliveries]
+        runner.run_warehouse(spark, warehouse.location, airports, *arrivals, now=now, by_day=warehouse.by_day)
     return warehouse.read(schema.FACT_DEPARTURE).select(*schema.FACT_COLUMNS)
 
 
 def warehouse_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Table sizes after a clean run, after a run with every job stopped once, and after a run without new rows."""
-    warehouse, layers = Warehouse.temporary(spark), Layers(spark, folder)
+    warehouse, layers = Warehouse.temporary(spark, folder), Layers(spark, folder)
     runs = (
         (runner.refresh_all, _early(layers), FIRST_RUN),
         (refresh_with_restarts, _complete(layers), SECOND_RUN),

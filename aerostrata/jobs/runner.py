@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -10,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerostrata.functions.times import wall_clock
 from aerostrata.jobs.detail import load_detail_flights, load_detail_weather
-from aerostrata.jobs.landing import land_files, unstaged_months
+from aerostrata.jobs.directory import rekey_detail_layer
+from aerostrata.jobs.landing import land_files, unstaged_rows
 from aerostrata.jobs.mart import load_mart
+from aerostrata.jobs.shared_mart import register_contributor
 from aerostrata.jobs.staging import stage_flights, stage_weather
 from aerostrata.jobs.warehouse import Warehouse
 from aerostrata.plans.departures import OWN_AUTHOR
-from aerostrata.schema import LOADED_TABLES
+from aerostrata.schema import CONTRIBUTORS, LOADED_TABLES
 from aerostrata.session import concurrently
-from aerostrata.sources.csv import FLIGHT_FEED, WEATHER_FEED, Delivery, Feed
+from aerostrata.sources.csv import FLIGHT_FEED, WEATHER_FEED, Delivery, Feed, TimeFormat
 
 
 def refresh_flights(warehouse: Warehouse, raw: DataFrame, airports: DataFrame, now: datetime) -> None:
@@ -65,27 +68,49 @@ def run_warehouse(
     *,
     now: datetime | None = None,
     author: int = OWN_AUTHOR,
+    members: str | None = None,
+    time_formats: Sequence[TimeFormat] = WEATHER_FEED.time_formats,
+    full_refresh: bool = False,
+    republish: bool = False,
     database: str | None = None,
+    mart_location: str | None = None,
+    register_location: str | None = None,
+    by_day: bool = True,
 ) -> Warehouse:
     """Take delivered CSV files through all layers to the mart of the warehouse at ``location``.
 
-    Call it once per delivery. It creates whatever is absent, passes over files that it has loaded before, and
-    completes a run that was interrupted.
+    Call it once per delivery. It creates whatever is absent, passes over files that it has seen before, and completes
+    a run that was interrupted. A run without new files writes to no layer.
+
+    - ``members`` replaces the author's entry in the contributor register.
+    - ``time_formats`` are the forms in which weather files may write their times.
+    - ``full_refresh`` carries a changed airport directory through everything that is stored, and implies ``republish``.
+    - ``republish`` writes all our facts again, also over those that another contributor has replaced.
+
+    The remaining options are those of :class:`Warehouse`.
     """
-    warehouse = Warehouse(spark, location, database)
+    warehouse = Warehouse(
+        spark, location, database, mart_location=mart_location, register_location=register_location, by_day=by_day
+    )
     concurrently(spark, *[partial(warehouse.table, spec) for spec in LOADED_TABLES])
     now = now or wall_clock()
+    if members is not None:
+        register_contributor(warehouse.table(CONTRIBUTORS), author, members)
+    if full_refresh:
+        rekey_detail_layer(warehouse, airports, now, author)
 
-    def landed(feed: Feed, files: Delivery | Sequence[str]) -> DataFrame:
+    def load(feed: Feed, files: Delivery | Sequence[str], stage: Callable, load_detail: Callable) -> None:
         delivery = files if isinstance(files, Delivery) else Delivery(files)
         if delivery.paths:
             land_files(warehouse, feed, delivery, now)
-        return unstaged_months(warehouse, feed)
+        stage(warehouse, unstaged_rows(warehouse, feed), now, reread=False)
+        load_detail(warehouse, airports, now)
 
+    weather_feed = replace(WEATHER_FEED, time_formats=time_formats)
     concurrently(
         spark,
-        lambda: refresh_flights(warehouse, landed(FLIGHT_FEED, flight_files), airports, now),
-        lambda: refresh_weather(warehouse, landed(WEATHER_FEED, weather_files), airports, now),
+        lambda: load(FLIGHT_FEED, flight_files, stage_flights, load_detail_flights),
+        lambda: load(weather_feed, weather_files, stage_weather, load_detail_weather),
     )
-    load_mart(warehouse, now, author)
+    load_mart(warehouse, now, author, full_refresh or republish)
     return warehouse

@@ -18,7 +18,7 @@ from aerostrata.plans.sql import (
     STAGED_WEATHER,
     WEATHER_HISTORY,
 )
-from aerostrata.sources.sql import ACCEPTED_FLIGHT_ROWS, ACCEPTED_WEATHER_ROWS
+from aerostrata.sources.sql import ACCEPTED_FLIGHT_ROWS, ACCEPTED_WEATHER_ROWS, TRACED_FLIGHT_ROWS, TRACED_WEATHER_ROWS
 
 _FIRST_RUN = "TIMESTAMP '2024-02-15'"
 _SECOND_RUN = "TIMESTAMP '2024-06-01'"
@@ -259,3 +259,80 @@ FROM (
 )
 GROUP BY table_name, reason
 """
+
+_KEYED_BY_EARLIER = "WITH airports AS (FROM airports_earlier)"
+_LANDED = (
+    f"WITH landed_flights AS MATERIALIZED ({ACCEPTED_FLIGHT_ROWS}), "
+    f"landed_weather AS MATERIALIZED ({ACCEPTED_WEATHER_ROWS})"
+)
+_LANDED_FACTS = layers.facts(layers.detail_flights("landed_flights"), layers.weather_history("landed_weather"))
+
+
+def _without_last_early_load(raw: str) -> str:
+    load = f"SELECT max(loaded_ts) FROM {raw} WHERE loaded_ts < {_FIRST_RUN}"
+    return f"(FROM {raw} WHERE loaded_ts IS DISTINCT FROM ({load}))"
+
+
+_ROLLED_BACK_FACTS = layers.facts(
+    layers.detail_flights(_without_last_early_load("src_flights")),
+    layers.weather_history(_without_last_early_load("src_weather")),
+)
+ROLLBACK_EFFECTS = f"""
+WITH o AS MATERIALIZED ({FACTS}), n AS MATERIALIZED ({_ROLLED_BACK_FACTS})
+SELECT *, 'restored' AS status FROM n ANTI JOIN o USING ({FACT_KEY})
+UNION ALL SELECT *, 'removed' FROM o ANTI JOIN n USING ({FACT_KEY})
+UNION ALL SELECT *, 'changed' FROM (FROM n EXCEPT FROM o) SEMI JOIN o USING ({FACT_KEY})
+UNION ALL SELECT *, 'unchanged' FROM (FROM n INTERSECT FROM o)
+"""
+
+MART_WITHOUT_WITHDRAWN_FACTS = f"""
+WITH directory AS (SELECT iata_code, max(airport_dk) AS airport_dk FROM airports GROUP BY 1),
+withdrawn ({FACT_KEY}) AS (
+    SELECT scheduled_ts, flight_number::VARCHAR, o.airport_dk, d.airport_dk
+    FROM ({layers.scheduled(f"({STAGED_FLIGHTS})")})
+    JOIN directory o ON o.iata_code = origin JOIN directory d ON d.iata_code = dest
+    EXCEPT
+    SELECT flight_dep_scheduled_ts, flight_number_reporting_airline, airport_origin_dk, airport_dest_dk
+    FROM ({DETAIL_FLIGHTS})
+)
+SELECT * FROM ({_upserted(FACT_KEY, "SELECT * EXCLUDE (loaded_ts) FROM shared_departures", _MERGED_FACTS)})
+ANTI JOIN (SELECT *, '2' AS author FROM withdrawn) USING ({FACT_KEY}, author)
+"""
+
+MART_OF_TWO_WAREHOUSES = _LANDED + _upserted(
+    FACT_KEY,
+    f"SELECT * REPLACE ('7' AS author), 'Группа семь' AS group_members FROM ({_LANDED_FACTS})",
+    f"SELECT *, 'Équipe deux' AS group_members FROM ({_MERGED_FACTS})",
+)
+
+_FACTS_WITH_CODES = f"""
+SELECT f.*, o.iata_code AS origin_code, d.iata_code AS dest_code
+FROM ({_MERGED_FACTS}) f
+JOIN airports o ON o.airport_dk = airport_origin_dk JOIN airports d ON d.airport_dk = airport_destination_dk
+"""
+FACTS_UNDER_BOTH_DIRECTORIES = f"""
+SELECT n.* EXCLUDE (origin_code, dest_code), o.airport_origin_dk AS old_origin_dk,
+       o.airport_destination_dk AS old_destination_dk, o.weather_type_dk AS old_weather_type_dk
+FROM ({_FACTS_WITH_CODES}) n
+LEFT JOIN ({_KEYED_BY_EARLIER} {_FACTS_WITH_CODES}) o USING (flight_scheduled_ts, flight_number, origin_code, dest_code)
+"""
+
+ARCHIVED_AND_LIVE_FACTS = f"""
+SELECT *, true AS archived FROM ({_EARLY_FACTS}) WHERE flight_scheduled_ts < TIMESTAMP '2024-02-01'
+UNION ALL SELECT *, false FROM ({_MERGED_FACTS}) WHERE flight_scheduled_ts >= TIMESTAMP '2024-02-01'
+"""
+
+FACT_SOURCES = f"""
+WITH flight_rows AS MATERIALIZED ({TRACED_FLIGHT_ROWS}), weather_rows AS MATERIALIZED ({TRACED_WEATHER_ROWS}),
+directory AS (SELECT iata_code, max(airport_dk) AS current_dk FROM airports GROUP BY 1)
+SELECT scheduled_ts AS flight_scheduled_ts, flight_number::VARCHAR AS flight_number, o.current_dk AS airport_origin_dk,
+       d.current_dk AS airport_destination_dk, f.source.file AS flight_file, f.source.line AS flight_line,
+       w.source.file AS weather_file, w.source.line AS weather_line, date_start AS observed_ts
+FROM (
+    FROM ({layers.scheduled(f"({layers.staged_flights('flight_rows')})")}) WHERE {IS_USABLE}
+    QUALIFY row_number() OVER (
+        PARTITION BY scheduled_ts, flight_number, origin, dest ORDER BY {NEWEST_FLIGHT_FIRST}) = 1
+) f
+JOIN directory o ON o.iata_code = origin JOIN directory d ON d.iata_code = dest
+JOIN ({layers.weather_history("weather_rows")}) w ON {layers.in_force("w", "o.current_dk", "scheduled_ts")}
+"""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,16 +9,17 @@ from pyspark.sql import functions as F
 
 from aerostrata.functions.schedule import clock_minutes, leading_date
 from aerostrata.functions.times import DAY, MINUTE, moment
-from aerostrata.jobs.load_window import LoadWindow, footprint, load_window, loaded_from
+from aerostrata.jobs.load_window import LoadWindow, footprint, load_window, loaded_after, loaded_from
 from aerostrata.jobs.warehouse import Warehouse
-from aerostrata.operators.constraints import first_broken, require_unique
-from aerostrata.operators.dedup import latest_per_key
-from aerostrata.operators.joins import lookup_side
+from aerostrata.operators.constraints import Rules, first_broken, require_unique
+from aerostrata.operators.dedup import latest_per_key, newest_first
+from aerostrata.operators.joins import lookup_side, split_by_keys
 from aerostrata.operators.merge import differs, with_earlier_version
-from aerostrata.plans.flights import DETAIL_CHECKS, NEWEST_FLIGHT, invalid_flights, valid_flights, with_schedule
+from aerostrata.plans.flights import DETAIL_CHECKS, NEWEST_FLIGHT, valid_flights, with_schedule
 from aerostrata.plans.weather import NEWEST_OBSERVATION
 from aerostrata.schema import (
     AIRPORT_WEATHER,
+    ARCHIVED_FACTS,
     FLIGHT_CHECKS,
     FLIGHT_COLUMNS,
     FLIGHT_KEY,
@@ -32,7 +32,7 @@ from aerostrata.schema import (
 )
 from aerostrata.scratch import materialized
 from aerostrata.session import concurrently
-from aerostrata.sources.tables import Field, Table, TableSpec
+from aerostrata.sources.tables import Days, Field, Table, TableSpec
 
 LOAD_VERDICTS = TableSpec(
     "control",
@@ -55,30 +55,41 @@ FLIGHT_INCREMENT = TableSpec(
 )
 
 
-def merge_versions(
-    staging: Table, raw: DataFrame, newest: Sequence[str], months: Collection[int], now: datetime, *, restamp: bool
-) -> None:
-    """Let raw rows compete with the staged rows of their months, and store the newest of each key.
+def as_staged(raw: DataFrame, now: datetime) -> DataFrame:
+    """Raw rows with the stamps of rows that are staged at ``now``."""
+    return raw.withColumns({"raw_loaded_ts": F.col("loaded_ts"), "loaded_ts": moment(now), "changed_ts": moment(now)})
 
-    The winner does not depend on the order of arrival. A raw row that equals the staged one renews its
-    ``loaded_ts`` only with ``restamp``. Required columns and key uniqueness are checked before a row reaches
-    the writer, and one violation leaves the table as it was.
+
+def merge_versions(staging: Table, raw: DataFrame, days: Days, now: datetime, *, restamp: bool) -> None:
+    """Let raw rows compete with the staged rows of their keys, which lie in ``days``, and store the newest of each.
+
+    The winner does not depend on the order of arrival. ``changed_ts`` moves only if a raw row wins, and the later
+    layers follow that stamp. With ``restamp``, ``loaded_ts`` moves for every key that was read. The table's rules are
+    checked before a row reaches the writer, and one violation leaves the table as it was.
     """
-    incoming = raw.withColumns({"raw_loaded_ts": F.col("loaded_ts"), "loaded_ts": moment(now)})
-    versions = (
-        staging.read(months)
-        .withColumn("_wins_tie", F.lit(not restamp))
-        .unionByName(staging.spec.conform(incoming).withColumn("_wins_tie", F.lit(restamp)))
-    )
+    spec = staging.spec
     # The key determines the time. Leading with it stores the rows in time order.
-    key = list(dict.fromkeys((staging.spec.month_column, *staging.spec.key)))
-    staging.overwrite(require_unique(latest_per_key(versions, key, (*newest, "_wins_tie")), key), months)
+    key = list(dict.fromkeys((spec.time_column, *spec.key)))
+    newest = (*(NEWEST_FLIGHT if spec is STAGING_FLIGHTS else NEWEST_OBSERVATION), "_is_staged")
+    contested, untouched = split_by_keys(staging.read(days), raw.select(*spec.key))
+    incoming = spec.conform(as_staged(raw, now)).withColumn("_is_staged", F.lit(False))
+    versions = incoming.unionByName(contested.withColumn("_is_staged", F.lit(True)))
+    if restamp and staging.holds_any(days):
+        ranking = newest_first(versions, key, newest)
+        best_two = versions.withColumn("_rank", F.row_number().over(ranking)).where("_rank <= 2")
+        last_read = F.when(F.lead("_rank").over(ranking).isNull(), F.col("loaded_ts")).otherwise(moment(now))
+        winners = best_two.withColumn("loaded_ts", last_read).where("_rank = 1")
+    else:
+        winners = latest_per_key(versions, key, newest)
+    if spec is STAGING_WEATHER:
+        winners = require_unique(winners, key)
+    staging.overwrite(spec.conform(winners).unionByName(untouched), days)
 
 
 def flight_window(raw: DataFrame) -> LoadWindow | None:
     """The window of pending raw flights.
 
-    A clock bears on the month only by being unreadable or the next midnight, so each date is parsed once per
+    A clock bears on the day only by being unreadable or the next midnight, so each date is parsed once per
     load and kind of clock.
     """
     days_later = (clock_minutes("crs_dep_time") == DAY // MINUTE).cast("int").alias("days_later")
@@ -86,34 +97,46 @@ def flight_window(raw: DataFrame) -> LoadWindow | None:
     return load_window(footprint(dates.withColumn("day", F.date_add(leading_date("flight_date"), "days_later")), "day"))
 
 
-def stage_flights(warehouse: Warehouse, raw: DataFrame, now: datetime) -> None:
-    """Merge the raw flights from the marker on into staging, and quarantine the invalid ones."""
+def open_period(warehouse: Warehouse) -> Rules:
+    """The rule that keeps flights of a closed period out of staging, if a period has been closed."""
+    cutoff = warehouse.marker(ARCHIVED_FACTS)
+    return {"period_open": f"scheduled_ts >= TIMESTAMP_NTZ '{cutoff}'"} if cutoff else {}
+
+
+def stage_flights(warehouse: Warehouse, raw: DataFrame, now: datetime, reread: bool = True) -> None:
+    """Merge the raw flights from the marker on into staging, and quarantine those that are invalid or closed.
+
+    The marker's own load is read again, as more of it may have landed. A caller that sets the marker back whenever
+    that happens, as the landing job does, can turn ``reread`` off.
+    """
     staging = warehouse.table(STAGING_FLIGHTS)
     marker = warehouse.begin(STAGING_FLIGHTS, now, reader=FLIGHTS)
-    window = flight_window(raw.where(loaded_from(marker)))
+    window = flight_window(raw.where(loaded_from(marker) if reread else loaded_after(marker)))
     if window is None:
         return
-    pending = raw.where(window.holds())
+    reason = first_broken({**FLIGHT_CHECKS, **open_period(warehouse)})
+    judged = with_schedule(raw.where(window.holds())).withColumn("reason", reason)
 
     def merge_valid() -> None:
-        merge_versions(staging, with_schedule(valid_flights(pending)), NEWEST_FLIGHT, window.months, now, restamp=True)
+        merge_versions(staging, judged.where("reason IS NULL"), window.days, now, restamp=True)
 
     def quarantine_invalid() -> None:
-        quarantine, invalid = warehouse.table(INVALID_FLIGHTS), invalid_flights(pending).hint("rebalance")
-        quarantine.replace_where(window.holds(), invalid, quarantine.months(since=window.first))
+        quarantine, invalid = warehouse.table(INVALID_FLIGHTS), judged.where("reason IS NOT NULL").hint("rebalance")
+        quarantine.replace_where(window.holds(), invalid, quarantine.days(since=window.first))
 
     concurrently(warehouse.spark, merge_valid, quarantine_invalid)
     warehouse.advance_marker(STAGING_FLIGHTS, window.last)
 
 
-def stage_weather(warehouse: Warehouse, raw: DataFrame, now: datetime) -> None:
-    """Merge the raw observations from the marker on into staging."""
+def stage_weather(warehouse: Warehouse, raw: DataFrame, now: datetime, reread: bool = True) -> None:
+    """Merge the raw observations from the marker on into staging. ``reread`` is as in :func:`stage_flights`."""
     staging = warehouse.table(STAGING_WEATHER)
     marker = warehouse.begin(STAGING_WEATHER, now, reader=AIRPORT_WEATHER)
-    window = load_window(footprint(raw.where(loaded_from(marker)), "local_datetime"))
+    pending = raw.where(loaded_from(marker) if reread else loaded_after(marker))
+    window = load_window(footprint(pending, "local_datetime"))
     if window is None:
         return
-    merge_versions(staging, raw.where(window.holds()), NEWEST_OBSERVATION, window.months, now, restamp=True)
+    merge_versions(staging, raw.where(window.holds()), window.days, now, restamp=True)
     warehouse.advance_marker(STAGING_WEATHER, window.last)
 
 
@@ -149,7 +172,8 @@ def stage_flights_strictly(warehouse: Warehouse, raw: DataFrame, now: datetime)
     with materialized(with_schedule(latest_per_key(pending, (*FLIGHT_KEY, "loaded_ts"), FLIGHT_COLUMNS))) as candidates:
         verdicts.upsert(_load_verdicts(pending, candidates))
         passed = candidates.join(lookup_side(verdicts.read().where("verdict <> 'refused'")), "loaded_ts", "left_semi")
-        merge_versions(staging, passed, NEWEST_FLIGHT, window.months, now, restamp=True)
+        is_open = first_broken(open_period(warehouse)).isNull()
+        merge_versions(staging, passed.where(is_open), window.days, now, restamp=True)
     warehouse.advance_marker(STAGING_FLIGHTS, window.last)
 
 
@@ -161,7 +185,7 @@ def snapshot_flight_increment(warehouse: Warehouse, raw: DataFrame) -> None:
     pending = valid_flights(raw.where(loaded_from(warehouse.marker(STAGING_FLIGHTS))))
     increment = latest_per_key(pending, FLIGHT_KEY, ("loaded_ts", *FLIGHT_COLUMNS))
     window = flight_window(pending)
-    staged = warehouse.table(STAGING_FLIGHTS).read(window.months if window else []).select(*FLIGHT_COLUMNS)
+    staged = warehouse.table(STAGING_FLIGHTS).read(window.days if window else []).select(*FLIGHT_COLUMNS)
     action = F.when(F.isnull("old"), "insert").when(differs(FLIGHT_VALUES), "update").otherwise("restamp")
     compared = with_earlier_version(increment, staged, FLIGHT_KEY).withColumn("action", action)
     warehouse.table(FLIGHT_INCREMENT).overwrite(compared)

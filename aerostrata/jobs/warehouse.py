@@ -8,44 +8,85 @@ from datetime import datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerostrata.functions.times import MICROSECOND, moment
-from aerostrata.scratch import new_folder
-from aerostrata.session import concurrently
+from aerostrata.schema import CONTRIBUTORS, FACT_DEPARTURE
+from aerostrata.scratch import is_scratch, new_folder
 from aerostrata.sources import files
-from aerostrata.sources.tables import Field, Table, TableSpec, sql_text
+from aerostrata.sources.inputs import warehouse_input_bytes
+from aerostrata.sources.tables import (
+    BY_DAY,
+    BY_MONTH,
+    Field,
+    ManagedTable,
+    ScratchTable,
+    SharedTable,
+    Table,
+    TableSpec,
+    sql_text,
+)
+
+# These layers hold a small fraction of the rows, too few for a file per day.
+_MONTHLY_LAYERS = ("control", "quarantine")
+# Below this much input, the files of a day are so small that opening them costs more than rewriting a month.
+BYTES_WORTH_DAILY_PARTITIONS = 1 << 30
+_SHARED_LOCATIONS = TableSpec("control", "shared_locations", (Field("name", "string"), Field("location", "string")))
 
 
 class Warehouse:
     """The tables below one location, registered in one catalog database. Each is created on first use.
 
     All state is in the tables, so a new object for the same location carries on where another stopped.
+
+    ``mart_location`` and ``register_location`` are folders outside the warehouse for the two tables that contributors
+    share. They are remembered, and need to be given only the first time. ``by_day`` partitions new large tables by day
+    rather than by month. A warehouse in scratch space has no database unless one is named.
     """
 
-    def __init__(self, spark: SparkSession, location: str, database: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        database: str | None = None,
+        *,
+        mart_location: str | None = None,
+        register_location: str | None = None,
+        by_day: bool = True,
+    ) -> None:
         self.spark = spark
         self.location = files.qualified(spark, location)
-        self.database = database or f"aerostrata_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
+        self.by_day = by_day
+        self.database = database
         self._tables: dict[str, Table] = {}
+        self._shared: dict[str, str] = {}
         self._locks: dict[str, threading.Lock] = {}
-
-        home = f"{self.location}/catalog"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_text(home)}")
-        if database:
-            registered = unquote(dict(spark.sql(f"DESCRIBE DATABASE {database}").collect())["Location"])
-            if registered != home:
-                raise ValueError(f"the database {database} belongs to {registered}, not to {location}")
+        self._markers_by_file: dict[str, datetime | None] = {}
+        if database or not is_scratch(self.location):
+            self._create_database()
+        if self._has_rows(_SHARED_LOCATIONS):
+            self._shared.update(self.read(_SHARED_LOCATIONS).collect())
+        for spec, shared in ((FACT_DEPARTURE, mart_location), (CONTRIBUTORS, register_location)):
+            if shared:
+                self._share(spec, files.qualified(spark, shared))
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in shared scratch space that lasts until the application ends."""
-        return cls(spark, new_folder(spark, "warehouse"))
+    def temporary(cls, spark: SparkSession, inputs: str, **shared_locations: str) -> Warehouse:
+        """An empty warehouse, laid out for the size of a folder of input tables, that ends with the application."""
+        by_day = warehouse_input_bytes(spark, inputs) >= BYTES_WORTH_DAILY_PARTITIONS
+        return cls(spark, new_folder(spark, "warehouse"), by_day=by_day, **shared_locations)
 
     def table(self, spec: TableSpec) -> Table:
         """The stored table of a declaration, created if absent."""
         with self._lock(f"create {spec.name}"):
             if spec.name not in self._tables:
-                table = Table(self.spark, self.database, self.location, spec)
+                kind = SharedTable if spec.name in self._shared else ManagedTable
+                location = self._shared[spec.name] if kind is SharedTable else self._home(spec)
+                grain = BY_DAY if self.by_day and spec.time_column and spec.layer not in _MONTHLY_LAYERS else BY_MONTH
+                if self.database:
+                    table = kind(self.spark, spec, f"{self.database}.{spec.name}", location, grain)
+                else:
+                    table = ScratchTable(self.spark, spec, location, location, grain)
                 table.create()
                 self._tables[spec.name] = table
         return self._tables[spec.name]
@@ -55,9 +96,14 @@ class Warehouse:
         return self.table(spec).read()
 
     def marker(self, target: TableSpec) -> datetime | None:
-        """The latest source load time that the job filling ``target`` has finished with, if it has run."""
-        stored = self._marker_table(target).read().collect()
-        return stored[0].marker if stored else None
+        """The latest source load time that the job filling ``target`` has finished with, if it has run.
+
+        Every write makes a file with a new name, so a file that was seen before need not be read.
+        """
+        file = self._marker_file(target)
+        if file and file not in self._markers_by_file:
+            self._markers_by_file[file] = self.read(_marker_spec(target)).collect()[0].marker
+        return self._markers_by_file.get(file)
 
     def begin(self, target: TableSpec, now: datetime, reader: TableSpec) -> datetime | None:
         """Return the marker of a job that is about to stamp rows of ``target`` with ``now``.
@@ -65,14 +111,13 @@ class Warehouse:
         The job filling ``reader`` finds those rows by that stamp. If it is already past it, as after a retry
         with the same clock, it is set back so that it misses nothing.
         """
-        # Another contributor may have written since this session last listed the files.
-        self.spark.catalog.refreshTable(self.table(target).name)
-        actions = (lambda: self.marker(target), lambda: self.rewind_marker(reader, now - MICROSECOND))
-        return concurrently(self.spark, *actions)[0]
+        self.rewind_marker(reader, now - MICROSECOND)
+        return self.marker(target)
 
     def advance_marker(self, target: TableSpec, marker: datetime) -> None:
         """Record a finished run. Jobs do this last, so a run that stops earlier is simply done again."""
-        self._store_marker(target, marker)
+        if marker != self.marker(target):
+            self._store_marker(target, marker)
 
     def rewind_marker(self, target: TableSpec, marker: datetime | None = None) -> None:
         """Make the next run of the job filling ``target`` start no later than ``marker``, or from the beginning."""
@@ -82,12 +127,44 @@ class Warehouse:
             if current and (marker is None or marker < current):
                 self._store_marker(target, marker)
 
+    def _create_database(self) -> None:
+        named, home = self.database, f"{self.location}/catalog"
+        self.database = named or f"aerostrata_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_text(home)}")
+        if named:
+            registered = unquote(dict(self.spark.sql(f"DESCRIBE DATABASE {named}").collect())["Location"])
+            if registered != home:
+                raise ValueError(f"the database {named} belongs to {registered}, not to {self.location}")
+
+    def _share(self, spec: TableSpec, location: str) -> None:
+        """Record where a shared table lies. Moving it would leave the markers ahead of what the new place holds."""
+        used = self._shared.get(spec.name) or (self._home(spec) if self._has_rows(spec) else location)
+        if used != location:
+            raise ValueError(f"this warehouse keeps {spec.name} in {used}, not in {location}")
+        if not self.database and not is_scratch(location):
+            self._create_database()
+        if spec.name not in self._shared:
+            row = self.spark.range(1, numPartitions=1).select(F.lit(spec.name), F.lit(location))
+            self.table(_SHARED_LOCATIONS).append(row.toDF(*_SHARED_LOCATIONS.columns))
+            self._shared[spec.name] = location
+
+    def _home(self, spec: TableSpec) -> str:
+        return f"{self.location}/{spec.layer}/{spec.name}"
+
+    def _has_rows(self, spec: TableSpec) -> bool:
+        return bool(files.entries(self.spark, self._home(spec)))
+
     def _lock(self, name: str) -> threading.Lock:
         return self._locks.setdefault(name, threading.Lock())
 
-    def _marker_table(self, target: TableSpec) -> Table:
-        return self.table(TableSpec("control", f"marker_{target.name}", (Field("marker", "timestamp_ntz"),)))
+    def _marker_file(self, target: TableSpec) -> str | None:
+        return files.any_file(self.spark, f"{self.table(_marker_spec(target)).location}/{BY_MONTH}=0")
 
     def _store_marker(self, target: TableSpec, marker: datetime | None) -> None:
         row = self.spark.range(1, numPartitions=1).select(moment(marker).alias("marker"))
-        self._marker_table(target).overwrite(row)
+        self.table(_marker_spec(target)).overwrite(row)
+        self._markers_by_file[self._marker_file(target)] = marker
+
+
+def _marker_spec(target: TableSpec) -> TableSpec:
+    return TableSpec("control", f"marker_{target.name}", (Field("marker", "timestamp_ntz"),))

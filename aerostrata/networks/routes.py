@@ -12,7 +12,7 @@ from aerostrata.functions.times import duration
 from aerostrata.operators.graphs import connected_components, page_rank, shortest_hops
 from aerostrata.operators.joins import lookup_side
 from aerostrata.plans.flights import arrival_time
-from aerostrata.scratch import materialize
+from aerostrata.scratch import materialize, release
 
 HOME_AIRPORT = "LNK"
 
@@ -76,7 +76,8 @@ def earliest_arrivals(
                 F.min("arrival").alias("arrival"),
                 F.min("fewest_legs").alias("fewest_legs"),
                 F.expr(f"min(arrival) IS DISTINCT FROM min(arrival) FILTER (WHERE fewest_legs < {step}) AS improved"),
-            )
+            ),
+            replacing=reached,
         )
         improved = reached.where("improved").select(
             "flight_scheduled_date",
@@ -86,4 +87,5 @@ def earliest_arrivals(
         if improved.isEmpty():
             break
         taken = legs.join(improved, ["flight_scheduled_date", "origin_code"]).where("flight_dep_actual_ts >= ready")
+    release(legs)
     return reached.selectExpr(*place, "arrival AS earliest_arrival", "fewest_legs")

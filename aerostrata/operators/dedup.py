@@ -7,11 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aerostrata.session import shuffle_partitions
-
-# How many times its fair share of rows a task may get.
-_TOLERATED_SKEW = 1.5
-
 
 def key_window(rows: DataFrame, key: Sequence[str]) -> WindowSpec:
     """A window over the rows of one key. Text columns come last, because a sort compares them slowest."""
@@ -19,23 +14,22 @@ def key_window(rows: DataFrame, key: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*sorted(key, key=lambda name: types[name] == "string"))
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The greatest row of each key, comparing the ``order`` columns in turn with nulls least.
+def newest_first(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], then_least: Sequence[str] = ()
+) -> WindowSpec:
+    """A key's rows from the greatest on, comparing the ``order`` columns in turn with nulls least.
 
-    Spark applies the limit on both sides of the shuffle, so a key with very many rows sends one per task.
+    Rows that are equal in all of these are ordered by the ``then_least`` columns, upwards.
     """
-    ranking = key_window(rows, key).orderBy(*[F.desc_nulls_last(name) for name in order if name not in key])
-    return rows.withColumn("_rank", F.row_number().over(ranking)).where("_rank = 1").drop("_rank")
+    return key_window(rows, key).orderBy(*[F.desc_nulls_last(name) for name in order if name not in key], *then_least)
 
 
-def grouped_if_even(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Shuffle the rows by ``columns`` up front, unless that would overload a task.
+def latest_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], then_least: Sequence[str] = ()
+) -> DataFrame:
+    """The first row of each key by :func:`newest_first`.
 
-    Deduplications whose keys include the columns then share this one shuffle and need no sort before it. The
-    partition sizes are counted first, from those columns alone. Uneven rows are returned as they are, and each
-    deduplication falls back on dropping copies before its own shuffle.
+    Spark applies the limit on both sides of the shuffle, so a key with very many rows sends one per task.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
-    sizes = [size for _, size in rows.groupBy(F.pmod(F.hash(*columns), F.lit(tasks))).count().collect()]
-    is_even = max(sizes, default=0) <= _TOLERATED_SKEW * sum(sizes) / tasks
-    return rows.repartition(*columns) if is_even else rows
+    rank = F.row_number().over(newest_first(rows, key, order, then_least))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")

@@ -6,13 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 8 << 20
+_WORTH_SPLITTING = 4
+
+
+def size_bound(rows: DataFrame) -> int:
+    """The bytes of the files behind the rows, by the columns used. Filters do not lower it, and no job runs."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Prepare the lookup side of a join: broadcast if its size is known to be within the limit.
 
-    The size comes from the files behind the rows, so the check runs no job. Larger rows, or rows of unknown
-    size, get a shuffle of their own, without which Spark could not split the other side's busy keys.
+    Larger rows, or rows of unknown size, get a shuffle of their own, without which Spark could not split the other
+    side's busy keys.
+    """
+    return F.broadcast(rows) if size_bound(rows) <= BROADCAST_LIMIT_BYTES else rows.hint("rebalance")
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the keys, and the others, which surely have none. Nothing is shuffled.
+
+    If the keys are too many to broadcast, or to spare most of the rows, all rows are in the first part.
     """
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows.hint("rebalance")
+    size = size_bound(keys)
+    if size > BROADCAST_LIMIT_BYTES or size * _WORTH_SPLITTING > size_bound(rows.select(*keys.columns)):
+        return rows, rows.limit(0)
+    return tuple(rows.join(F.broadcast(keys), keys.columns, how) for how in ("left_semi", "left_anti"))

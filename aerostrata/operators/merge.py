@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 
 from aerostrata.operators.constraints import UNIQUE_KEY, guarded
 from aerostrata.operators.dedup import key_window
+from aerostrata.operators.joins import split_by_keys
+
+
+def _updated(rows: DataFrame, on_update: Mapping[str, Column] | None, replaces: str) -> DataFrame:
+    is_update = F.expr(replaces)
+    updates = {name: F.when(is_update, value).otherwise(F.col(name)) for name, value in (on_update or {}).items()}
+    return rows.withColumns(updates)
 
 
 def upsert(
@@ -16,18 +23,48 @@ def upsert(
 ) -> DataFrame:
     """Add the source's new keys to the target and replace the rows of shared keys whole, nulls included.
 
-    ``on_update`` sets columns of the rows that replace another. A key that repeats on either side fails the
-    job. One shuffle does the merge and the check, and the source is evaluated once.
+    ``on_update`` sets columns of the rows that replace another, which it can see as the struct ``old``. A key that
+    repeats in the source fails the job. One shuffle does the merge and the check, and if the source is small, only
+    the target rows with its keys take part in it.
     """
-    both = target.withColumn("_incoming", F.lit(False)).unionByName(source.withColumn("_incoming", F.lit(True)))
+    contested, untouched = split_by_keys(target, source.select(*key))
+    both = contested.withColumn("_incoming", F.lit(False)).unionByName(source.withColumn("_incoming", F.lit(True)))
     versions = key_window(both, key).orderBy(F.desc("_incoming"))
     ranked = both.withColumns(
-        {"_rank": F.row_number().over(versions), "_rival_incoming": F.lead("_incoming").over(versions)}
+        {
+            "_rank": F.row_number().over(versions),
+            "_rival_incoming": F.lead("_incoming").over(versions),
+            "old": F.expr(f"lead(struct({', '.join(target.columns)}))").over(versions),
+        }
     )
     winners = ranked.where(guarded(F.expr("_rank = 1"), {UNIQUE_KEY: "_rival_incoming <> _incoming"}))
-    replaced = F.expr("_rival_incoming IS NOT NULL")
-    updates = {name: F.when(replaced, value).otherwise(F.col(name)) for name, value in (on_update or {}).items()}
-    return winners.withColumns(updates).drop("_incoming", "_rank", "_rival_incoming")
+    merged = _updated(winners, on_update, "_rival_incoming IS NOT NULL")
+    return merged.selectExpr(*target.columns).unionByName(untouched)
+
+
+def differences(
+    current: DataFrame,
+    wanted: DataFrame,
+    key: Sequence[str],
+    values: Sequence[str],
+    on_update: Mapping[str, Column] | None = None,
+    deletable: Column | None = None,
+) -> DataFrame:
+    """What must be written to turn ``current`` into ``wanted``. Both are unique by key.
+
+    These are the wanted rows that are new or differ in ``values`` and, marked as ``_deleted``, the ``deletable``
+    current rows that are not wanted.
+    """
+    old = F.struct(*values, F.lit(False if deletable is None else deletable).alias("_deletable"))
+    both = wanted.withColumn("_deleted", F.lit(False)).join(
+        current.select(*key, old.alias("old")), list(key), "left" if deletable is None else "full"
+    )
+    differing = F.when(F.isnull("_deleted"), F.col("old._deletable")).otherwise(F.isnull("old") | differs(values))
+    changes = _updated(both.where(differing), on_update, "old IS NOT NULL").fillna(True, "_deleted")
+    return changes.selectExpr(
+        *[f"IF(_deleted, old.{name}, {name}) AS {name}" if name in values else name for name in wanted.columns],
+        "_deleted",
+    )
 
 
 def with_earlier_version(current: DataFrame, earlier: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from aerostrata.functions.times import DAY, HOUR, MINUTE, duration, moment
 from aerostrata.operators.joins import lookup_side
 from aerostrata.operators.temporal import OPEN_END, asof_join
 from aerostrata.plans.airports import with_airport_key
-from aerostrata.schema import CONDITIONS, HISTORY_KEY
+from aerostrata.schema import CONDITIONS, FACT_KEY, HISTORY_KEY
 
 # The contributor under whose id this warehouse writes to the shared mart.
 OWN_AUTHOR = 2
@@ -70,6 +70,11 @@ def departures(
     return paired.where("weather IS NOT NULL").withColumnsRenamed(FACT_NAMES)
 
 
+def mart_keys(flights: DataFrame) -> DataFrame:
+    """The key that each detail flight has in the mart. It holds a null if an airport is unlisted."""
+    return flights.withColumnsRenamed(FACT_NAMES).select(*FACT_KEY)
+
+
 def history_starts(observations: DataFrame) -> DataFrame:
     """When each airport's weather history starts. It has no gaps, so every later flight has weather."""
     return observations.groupBy("airport_dk").agg(F.min("date_start")).toDF("airport_origin_dk", "history_start")

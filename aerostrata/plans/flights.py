@@ -9,9 +9,9 @@ from aerostrata.functions.schedule import clock_minutes, leading_date
 from aerostrata.functions.times import plus_minutes
 from aerostrata.operators.columns import with_costly_columns
 from aerostrata.operators.constraints import first_broken
-from aerostrata.operators.dedup import grouped_if_even, latest_per_key
+from aerostrata.operators.dedup import latest_per_key
 from aerostrata.plans.airports import with_airport_key
-from aerostrata.schema import FLIGHT_CHECKS, FLIGHT_COLUMNS, FLIGHT_KEY, TAIL_WIDTH
+from aerostrata.schema import DETAIL_KEY, FLIGHT_CHECKS, FLIGHT_COLUMNS, FLIGHT_KEY, TAIL_WIDTH
 
 # A later load wins. Rows of one load are told apart by their values, so that row order never matters.
 NEWEST_FLIGHT = ("raw_loaded_ts", *FLIGHT_COLUMNS)
@@ -44,17 +44,9 @@ def valid_flights(raw: DataFrame) -> DataFrame:
     return raw.where(first_broken(FLIGHT_CHECKS).isNull())
 
 
-def invalid_flights(raw: DataFrame) -> DataFrame:
-    """The raw rows that staging turns away, each with its ``reason``."""
-    return raw.withColumn("reason", first_broken(FLIGHT_CHECKS)).where("reason IS NOT NULL")
-
-
 def staged_flights(raw: DataFrame) -> DataFrame:
-    """The newest valid row of each flight key, with its schedule parsed.
-
-    If the log is not skewed, its shuffle also serves the choice among spellings in :func:`typed_flights`.
-    """
-    versions = valid_flights(grouped_if_even(raw, SERVICE)).withColumnRenamed("loaded_ts", "raw_loaded_ts")
+    """The newest valid row of each flight key, with its schedule parsed."""
+    versions = valid_flights(raw).withColumnRenamed("loaded_ts", "raw_loaded_ts")
     # The key determines the time. Leading with it leaves the rows nearly sorted for that next step.
     return latest_per_key(with_schedule(versions), ("scheduled_ts", *FLIGHT_KEY), NEWEST_FLIGHT)
 
@@ -100,6 +92,11 @@ def typed_flights(staged: DataFrame) -> DataFrame:
     )
 
 
+def detail_keys(staged: DataFrame) -> DataFrame:
+    """The detail key of each row with a parsed schedule."""
+    return staged.selectExpr("scheduled_ts", "CAST(flight_number AS STRING)", "origin", "dest").toDF(*DETAIL_KEY)
+
+
 def with_airports(typed: DataFrame, airports: DataFrame) -> DataFrame:
     """Complete typed flights with the keys of both airports. An unlisted code gives a null key."""
     with_origin = with_airport_key(typed, airports, "iata_code", F.col("origin_code"), "airport_origin_dk")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,13 +49,14 @@ def classified(observations: DataFrame) -> DataFrame:
     )
 
 
-def airport_observations(versions: DataFrame, airports: DataFrame) -> DataFrame:
+def airport_observations(versions: DataFrame, airports: DataFrame, then_least: Sequence[str] = ()) -> DataFrame:
     """One classified observation per airport and time: the newest, whichever code its station reported under.
 
-    ``versions`` may be staged rows or all delivered ones, as both choose by the same order.
+    ``versions`` may be staged rows or all delivered ones, as both choose by the same order. Of identical rows, the
+    one that is least in ``then_least`` stays.
     """
     located = with_station_airport(versions, airports).where("airport_dk IS NOT NULL")
-    return classified(latest_per_key(located, ("local_datetime", "airport_dk"), NEWEST_OBSERVATION))
+    return classified(latest_per_key(located, ("local_datetime", "airport_dk"), NEWEST_OBSERVATION, then_least))
 
 
 def default_station_observations(raw: DataFrame, airports: DataFrame) -> DataFrame:

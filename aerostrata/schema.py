@@ -20,11 +20,18 @@ def _stored(fields: Iterable[Field]) -> tuple[Field, ...]:
     return tuple(replace(field, width=None) for field in fields)
 
 
-# When a row was last written to its own table, and when the raw row behind it landed.
-LOADED_TS = Field("loaded_ts", "timestamp_ntz", required=True)
+# When a row was last written to its own table, when that last made a difference, and when the raw row behind it landed.
+LOADED_TS = Field("loaded_ts", "timestamp_ntz", required=True, stamp=True)
+CHANGED_TS = Field("changed_ts", "timestamp_ntz", required=True, stamp=True)
 RAW_LOADED_TS = Field("raw_loaded_ts", "timestamp_ntz", required=True)
 _REASON = Field("reason", "string", required=True)
-_DELIVERED_IN = (Field("file_name", "string", default="NULL"), Field("first_line", "bigint", default="NULL"))
+# Where a raw row stood: the file, which delivery of it, the part of that delivery, and the line.
+_DELIVERED_IN = (
+    Field("file_name", "string", default="NULL"),
+    Field("fingerprint", "string", default="NULL"),
+    Field("first_line", "bigint", default="NULL"),
+    Field("line_no", "bigint", default="NULL"),
+)
 
 FLIGHT_FIELDS = (
     Field("year", "int", required=True),
@@ -75,10 +82,13 @@ WEATHER_COLUMNS = names(WEATHER_FIELDS)
 WEATHER_KEY = ("icao_code", "local_datetime")
 
 SRC_FLIGHTS = TableSpec(
-    "raw", "src_flights", (*_stored(FLIGHT_FIELDS), LOADED_TS, *_DELIVERED_IN), month_column="loaded_ts"
+    "raw", "src_flights", (*_stored(FLIGHT_FIELDS), LOADED_TS, *_DELIVERED_IN), time_column="loaded_ts"
 )
 SRC_WEATHER = TableSpec(
-    "raw", "src_weather", (*_stored(WEATHER_FIELDS), LOADED_TS, *_DELIVERED_IN), month_column="loaded_ts"
+    "raw",
+    "src_weather",
+    (*_stored(WEATHER_FIELDS), LOADED_TS, *_DELIVERED_IN, Field("time_form", "string", default="NULL")),
+    time_column="loaded_ts",
 )
 
 STAGING_FLIGHTS = TableSpec(
@@ -87,21 +97,22 @@ STAGING_FLIGHTS = TableSpec(
     (
         *_stored(FLIGHT_FIELDS),
         LOADED_TS,
+        CHANGED_TS,
         RAW_LOADED_TS,
         Field("scheduled_date", "date"),
         Field("scheduled_minute", "int"),
         Field("scheduled_ts", "timestamp_ntz"),
     ),
     key=FLIGHT_KEY,
-    month_column="scheduled_ts",
+    time_column="scheduled_ts",
     checks=FLIGHT_CHECKS,
 )
 STAGING_WEATHER = TableSpec(
     "staging",
     "staging_weather",
-    (*_stored(WEATHER_FIELDS), LOADED_TS, RAW_LOADED_TS),
+    (*_stored(WEATHER_FIELDS), LOADED_TS, CHANGED_TS, RAW_LOADED_TS),
     key=WEATHER_KEY,
-    month_column="local_datetime",
+    time_column="local_datetime",
 )
 
 _ID_FIELDS = (Field("dwh_id", "bigint"), Field("system_n", "string", required=True), LOADED_TS)
@@ -110,14 +121,14 @@ ID_FLIGHTS = TableSpec(
     "id_flights",
     (*STAGING_FLIGHTS.pick(*FLIGHT_KEY), *_ID_FIELDS, *STAGING_FLIGHTS.pick("scheduled_ts")),
     key=("dwh_id",),
-    month_column="scheduled_ts",
+    time_column="scheduled_ts",
 )
 ID_WEATHER = TableSpec(
     "keys",
     "id_weather",
     (Field("icao_code", "string", required=True), Field("local_time", "timestamp_ntz", required=True), *_ID_FIELDS),
     key=("dwh_id",),
-    month_column="local_time",
+    time_column="local_time",
 )
 
 TAIL_WIDTH = 10
@@ -146,7 +157,7 @@ DETAIL_FIELDS = (
 DETAIL_COLUMNS = names(DETAIL_FIELDS)
 DETAIL_KEY = ("flight_dep_scheduled_ts", "flight_number_reporting_airline", "origin_code", "dest_code")
 FLIGHTS = TableSpec(
-    "detail", "flights", (*DETAIL_FIELDS, LOADED_TS, RAW_LOADED_TS), DETAIL_KEY, month_column="flight_dep_scheduled_ts"
+    "detail", "flights", (*DETAIL_FIELDS, LOADED_TS, RAW_LOADED_TS), DETAIL_KEY, time_column="flight_dep_scheduled_ts"
 )
 
 # What the mart takes from the weather.
@@ -164,7 +175,7 @@ HISTORY_FIELDS = (
 HISTORY_COLUMNS = names(HISTORY_FIELDS)
 HISTORY_KEY = ("airport_dk", "date_start")
 AIRPORT_WEATHER = TableSpec(
-    "detail", "airport_weather", (*HISTORY_FIELDS, LOADED_TS), HISTORY_KEY, month_column="date_start"
+    "detail", "airport_weather", (*HISTORY_FIELDS, LOADED_TS), HISTORY_KEY, time_column="date_start"
 )
 
 FACT_FIELDS = (
@@ -192,10 +203,15 @@ FACT_KEY = ("flight_scheduled_ts", "flight_number", "airport_origin_dk", "airpor
 FACT_DEPARTURE = TableSpec(
     "mart",
     "fact_departure",
-    (*FACT_FIELDS, Field("loaded_ts", "timestamp_ntz"), Field("written_ts", "timestamp_ntz", default="NULL")),
+    (
+        *FACT_FIELDS,
+        Field("loaded_ts", "timestamp_ntz", stamp=True),
+        Field("written_ts", "timestamp_ntz", default="NULL", stamp=True),
+    ),
     key=FACT_KEY,
-    month_column="flight_scheduled_ts",
+    time_column="flight_scheduled_ts",
 )
+ARCHIVED_FACTS = replace(FACT_DEPARTURE, layer="archive", name="archived_facts")
 CONTRIBUTORS = TableSpec("mart", "contributors", (Field("author", "bigint"), Field("group_members", "string")))
 
 # The tables that a full run fills from the raw layer.
@@ -206,16 +222,16 @@ INVALID_FLIGHTS = TableSpec(
     "quarantine",
     "invalid_flights",
     (*_stored(FLIGHT_FIELDS), LOADED_TS, _REASON, Field("batch", "string", default="NULL")),
-    month_column="loaded_ts",
+    time_column="loaded_ts",
 )
 UNUSABLE_FLIGHTS = TableSpec(
-    "quarantine", "unusable_flights", (*STAGING_FLIGHTS.fields, _REASON), FLIGHT_KEY, month_column="scheduled_ts"
+    "quarantine", "unusable_flights", (*STAGING_FLIGHTS.fields, _REASON), FLIGHT_KEY, time_column="scheduled_ts"
 )
 UNKNOWN_STATIONS = TableSpec(
-    "quarantine", "unknown_stations", (*STAGING_WEATHER.fields, _REASON), WEATHER_KEY, month_column="local_datetime"
+    "quarantine", "unknown_stations", (*STAGING_WEATHER.fields, _REASON), WEATHER_KEY, time_column="local_datetime"
 )
 UNKNOWN_DESTINATIONS = TableSpec(
-    "quarantine", "unknown_destinations", (*FLIGHTS.fields, _REASON), DETAIL_KEY, month_column=FLIGHTS.month_column
+    "quarantine", "unknown_destinations", (*FLIGHTS.fields, _REASON), DETAIL_KEY, time_column=FLIGHTS.time_column
 )
 QUARANTINES = (INVALID_FLIGHTS, UNUSABLE_FLIGHTS, UNKNOWN_STATIONS, UNKNOWN_DESTINATIONS)
 
@@ -225,5 +241,5 @@ UNMATCHED_DEPARTURES = TableSpec(
     "unmatched_departures",
     (*FLIGHTS.pick(*DETAIL_KEY), *FLIGHTS.pick("report_airline"), _REASON),
     key=DETAIL_KEY,
-    month_column="flight_dep_scheduled_ts",
+    time_column="flight_dep_scheduled_ts",
 )

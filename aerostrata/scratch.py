@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerostrata.sources.files import locate
 
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_MADE: set[str] = set()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -32,10 +33,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _MADE.add(folder := file_system.makeQualified(path).toString())
     return folder
 
 
-def _remove(spark: SparkSession, folder: str) -> None:
+def is_scratch(location: str) -> bool:
+    """Whether a qualified location lies in a folder that :func:`new_folder` made in this run."""
+    parts = location.split("/")
+    return ".." not in parts and any("/".join(parts[:depth]) in _MADE for depth in range(1, len(parts) + 1))
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch folder of this run, or a folder within one. Any other location is refused."""
+    if not is_scratch(folder):
+        raise ValueError(f"{folder} is not scratch space of this run")
+    _MADE.discard(folder)
     file_system, path = locate(spark, folder)
     file_system.cancelDeleteOnExit(path)
     file_system.delete(path, True)
@@ -52,7 +64,7 @@ def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFram
     try:
         rows.write.mode("append").parquet(folder)
     except Exception:
-        _remove(spark, folder)
+        discard(spark, folder)
         raise
     copy = spark.read.schema(rows.schema).parquet(folder)
     _FOLDERS[copy] = folder
@@ -65,7 +77,7 @@ def release(*copies: DataFrame) -> None:
     """Free copies that :func:`materialize` returned. Any other ``DataFrame`` is left alone."""
     for copy in copies:
         if folder := _FOLDERS.pop(copy, None):
-            _remove(copy.sparkSession, folder)
+            discard(copy.sparkSession, folder)
 
 
 @contextmanager

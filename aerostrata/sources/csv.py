@@ -8,10 +8,10 @@ splittable text, and built-in expressions split, type and check each line.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerostrata import schema
@@ -25,16 +25,20 @@ _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
 @dataclass(frozen=True)
 class TimeFormat:
-    """How times are written: a pattern for the whole field, and its groups rearranged as ISO 8601."""
+    """A way to write times: a pattern for the whole field, and its groups rearranged as ISO 8601."""
 
+    name: str
     pattern: str
     iso: str
 
 
-# dd.MM.yyyy HH:mm with optional seconds.
-DAY_FIRST = TimeFormat(
-    r"([0-9]{2})\.([0-9]{2})\.(?!0000)([0-9]{4}) ((?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)", "$3-$2-$1 $4"
-)
+_YEAR = "(?!0000)[0-9]{4}"
+_CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?"
+# dd.MM.yyyy HH:mm, yyyy-MM-dd HH:mm and yyyy-MM-ddTHH:mm, each with optional seconds.
+DAY_FIRST = TimeFormat("day_first", rf"([0-9]{{2}})\.([0-9]{{2}})\.({_YEAR}) ({_CLOCK})", "$3-$2-$1 $4")
+ISO = TimeFormat("iso", f"({_YEAR}-[0-9]{{2}}-[0-9]{{2}}) ({_CLOCK})", "$1 $2")
+ISO_T = TimeFormat("iso_t", f"({_YEAR}-[0-9]{{2}}-[0-9]{{2}})T({_CLOCK})", "$1 $2")
+TIME_FORMATS = {form.name: form for form in (DAY_FIRST, ISO, ISO_T)}
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,7 @@ class Feed:
     fields: tuple[Field, ...]
     raw: TableSpec
     staging: TableSpec
-    time_format: TimeFormat = DAY_FIRST
+    time_formats: Sequence[TimeFormat] = (DAY_FIRST,)
 
     @property
     def columns(self) -> list[str]:
@@ -91,16 +95,24 @@ WEATHER_FEED = Feed(
 FEEDS = (FLIGHT_FEED, WEATHER_FEED)
 
 
+# What a listing tells of a file, without its content being read.
+_LISTED = (
+    "_metadata.file_path AS path",
+    "concat(unix_millis(_metadata.file_modification_time), '/', _metadata.file_size) AS listed_as",
+)
+
+
 @dataclass(frozen=True)
 class Delivery:
     """Files to load. Each starts with a header line; ``paths`` may name files, folders or globs.
 
-    A ``manifest`` describes files that lie one to a folder. Its columns are ``folder`` (the folder's name),
-    ``file_name``, ``delivered_ts``, ``station`` and ``first_line``. A large file may come in parts that share
-    a ``file_name``; ``first_line`` is the number of a part's first data line in the whole.
+    A file is known by its path and a fingerprint of its modification time and size, so new content under a used name
+    is a new delivery. It arrives at the job's clock and belongs to ``station``. Without ``line_end``, LF, CR and CRLF
+    all end a line.
 
-    A file that no manifest describes is known by its path, arrives at the job's clock and belongs to
-    ``station``. Without ``line_end``, LF, CR and CRLF all end a line.
+    A ``manifest`` can say otherwise for files that lie one to a folder. Its columns are ``folder`` (the folder's name),
+    ``file_name``, ``delivered_ts``, ``station``, ``first_line`` and, optionally, ``fingerprint``. A large file may come
+    in parts that share a ``file_name``; ``first_line`` is the number of a part's first data line in the whole.
     """
 
     paths: Sequence[str]
@@ -113,14 +125,24 @@ class Delivery:
         """Options for Spark's text source."""
         return {"recursiveFileLookup": "true", **({"lineSep": self.line_end} if self.line_end else {})}
 
-    def lines(self, spark: SparkSession) -> DataFrame:
-        """All lines of the files, as :func:`located_lines`."""
-        return located_lines(spark.read.options(**self.read_options).text(list(self.paths)))
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """One row per file that is not empty, as :meth:`describe` gives it. No file is opened."""
+        found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(self.paths))
+        return self.describe(found.selectExpr(*_LISTED).distinct())
+
+    def lines(self, spark: SparkSession, only: Sequence[str] | None = None) -> DataFrame:
+        """The lines of all files, or of ``only`` some paths of the listing, as :func:`located_lines`.
+
+        Spark applies a filter on the path to its file list, so the other files are not opened.
+        """
+        text = spark.read.options(**self.read_options).text(list(self.paths))
+        return located_lines(text.where(f"_metadata.file_path IN ({', '.join(map(sql_text, only))})") if only else text)
 
     def describe(self, files: DataFrame) -> DataFrame:
-        """Add ``file_name``, ``first_line``, ``delivered_ts`` and ``station`` to rows with a file's ``path``."""
+        """Add ``file_name``, ``fingerprint``, ``first_line``, ``delivered_ts`` and ``station`` to listed files."""
         defaults = {
             "file_name": F.col("path"),
+            "fingerprint": F.col("listed_as"),
             "first_line": F.lit(2).cast("bigint"),
             "delivered_ts": moment(None),
             "station": F.lit(self.station).cast("string"),
@@ -130,12 +152,16 @@ class Delivery:
         # The path is a URI, in which a plus sign is not a space.
         folder = F.expr("url_decode(replace(split_part(path, '/', -2), '+', '%2B'))")
         described = files.withColumn("folder", folder).join(self.manifest, "folder", "left")
-        return described.withColumns({name: F.coalesce(name, default) for name, default in defaults.items()})
+        given = {name: F.coalesce(name, defaults[name]) for name in self.manifest.columns if name in defaults}
+        described = described.withColumns(defaults | given)
+        if "fingerprint" in given:
+            return described
+        return described.withColumn("fingerprint", F.max("listed_as").over(Window.partitionBy("file_name")))
 
 
 def located_lines(text: DataFrame) -> DataFrame:
-    """Each line of a text source with its file's ``path`` and the byte at which its split starts."""
-    return text.selectExpr("value AS line_text", "_metadata.file_path AS path", "_metadata.file_block_start AS split")
+    """Each line of a text source with the listing of its file and the byte at which its ``split`` starts."""
+    return text.selectExpr("value AS line_text", *_LISTED, "_metadata.file_block_start AS split")
 
 
 def _unquoted(piece: str) -> str:
@@ -144,16 +170,19 @@ def _unquoted(piece: str) -> str:
     return f"""CASE WHEN startswith({piece}, '"') THEN {inner} WHEN {piece} <> '' THEN {piece} END"""
 
 
-def _typed(field: Field, text: str, time_format: TimeFormat) -> str:
+def _by_time_format(text: str, forms: Sequence[TimeFormat], result: Callable[[TimeFormat, str], str]) -> str:
+    patterns = {form: sql_text(rf"^(?:{form.pattern})\z") for form in forms}
+    return f"CASE {' '.join(f'WHEN {text} RLIKE {p} THEN {result(form, p)}' for form, p in patterns.items())} END"
+
+
+def _typed(field: Field, text: str, forms: Sequence[TimeFormat]) -> str:
     if field.type == "string":
         return text
     if field.type == "timestamp_ntz":
-        form = rf"^(?:{time_format.pattern})\z"
-        castable = f"regexp_replace({text}, {sql_text(form)}, {sql_text(time_format.iso)})"
-    else:
-        form = _DECIMAL if field.type.startswith("decimal") else _INTEGER
-        castable = text
-    return f"IF({text} RLIKE {sql_text(form)}, try_cast({castable} AS {field.type}), NULL)"
+        iso = _by_time_format(text, forms, lambda form, whole: f"regexp_replace({text}, {whole}, {sql_text(form.iso)})")
+        return f"try_cast({iso} AS {field.type})"
+    form = _DECIMAL if field.type.startswith("decimal") else _INTEGER
+    return f"IF({text} RLIKE {sql_text(form)}, try_cast({text} AS {field.type}), NULL)"
 
 
 def _fault_cases(field: Field, text: str) -> list[str]:
@@ -172,12 +201,15 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
     The reason is null for a good line. ``shape`` is a wrong field count or quoting, ``missing`` a required
     value left out, ``type`` a number or time that is unreadable or does not fit, ``width`` overlong text.
-    Nothing is trimmed, and surplus decimals are rounded half away from zero.
+    Nothing is trimmed, and surplus decimals are rounded half away from zero. ``time_form`` names the first of the
+    feed's time formats that the line's first time fits.
     """
     delimiter, escaped = sql_text(feed.delimiter), re.escape(feed.delimiter)
     piece = sql_text(rf'\G({_QUOTED}|[^"{escaped}]*+){escaped}')
     texts = {field: f"_{field.name}_text" for field in feed.fields}
     cases = " ".join(case for field, text in texts.items() for case in _fault_cases(field, text))
+    forms, times = feed.time_formats, [text for field, text in texts.items() if field.type == "timestamp_ntz"]
+    time_form = [_by_time_format(text, forms, lambda form, _: sql_text(form.name)) + " time_form" for text in times[:1]]
     return (
         lines.selectExpr("*", f"regexp_extract_all(concat(line_text, {delimiter}), {piece}) AS _pieces")
         .selectExpr(
@@ -185,12 +217,13 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
             f"size(_pieces) = {len(texts)} AND concat_ws({delimiter}, _pieces) = line_text AS _well_formed",
             *[f"{_unquoted(f'get(_pieces, {place})')} AS {text}" for place, text in enumerate(texts.values())],
         )
-        .selectExpr("*", *[f"{_typed(field, text, feed.time_format)} AS {field.name}" for field, text in texts.items()])
+        .selectExpr("*", *[f"{_typed(field, text, forms)} AS {field.name}" for field, text in texts.items()])
         # As a generator's output, the fault is not computed again inside the filters that use it.
         .selectExpr("*", f"explode(array(CASE WHEN NOT _well_formed THEN 'shape' {cases} END)) AS _fault")
         .selectExpr(
             *lines.columns,
             *feed.columns,
+            *time_form,
             "split_part(_fault, ' ', 1) AS reason",
             "nullif(split_part(_fault, ' ', 2), '') AS field_name",
         )

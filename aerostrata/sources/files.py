@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from functools import cache
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, JVMView
 from pyspark.sql import SparkSession
 
 
+@cache
+def _java(jvm: JVMView, name: str) -> JavaObject:
+    """A class or static method of the JVM. Looking one up costs several round trips."""
+    owner, _, member = name.rpartition(".")
+    return getattr(getattr(jvm, owner), member)
+
+
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a location."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _java(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -40,21 +47,35 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def literal(location: str) -> str:
+    """The location with its glob characters escaped."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+
+
 def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob."""
-    file_system, path = locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/{pattern}")
+    file_system, path = locate(spark, f"{literal(folder)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file or of all below a folder, and 0 if there is neither."""
+    file_system, path = locate(spark, location)
+    return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
+
 def any_file(spark: SparkSession, folder: str) -> str | None:
     """One data file of a folder, or ``None`` if it has none."""
     return next((f"{folder}/{name}" for name in entries(spark, folder)), None)
 
 
-def entries(spark: SparkSession, folder: str) -> Iterator[str]:
+def entries(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, apart from those that Spark treats as hidden. A missing folder has none."""
     file_system, path = locate(spark, folder)
-    for status in file_system.listStatus(path) if file_system.exists(path) else ():
-        name = status.getPath().getName()
-        if not name.startswith(("_", ".")):
-            yield name
+    if not file_system.exists(path):
+        return []
+    paths = _java(spark._jvm, "org.apache.hadoop.fs.FileUtil.stat2Paths")(file_system.listStatus(path))
+    # The paths cross from the JVM as one string, "{first,second}", rather than in three calls each.
+    listing = "," + _java(spark._jvm, "org.apache.commons.lang3.ArrayUtils.toString")(paths)[1:-1]
+    names = listing.split(f",{paths[0].getParent().toString().rstrip('/')}/") if listing != "," else []
+    return [name for name in names if name and not name.startswith(("_", "."))]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerostrata.sources import files
 from aerostrata.sources.csv import FLIGHT_FEED, WEATHER_FEED, Feed
 
 _ARCHIVES = {FLIGHT_FEED.name: "flight_csv_lines", WEATHER_FEED.name: "weather_csv_lines"}
@@ -14,6 +15,12 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def warehouse_input_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of the folder's tables that a warehouse would hold."""
+    names = (FLIGHT_FEED.raw.name, WEATHER_FEED.raw.name, *_ARCHIVES.values(), "shared_departures")
+    return sum(files.total_bytes(spark, f"{folder}/{name}.parquet") for name in names)
+
+
 def archived_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The folder's archive of a feed's delivered files, one row per line."""
     return read_input(spark, folder, _ARCHIVES[feed.name])

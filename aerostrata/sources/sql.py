@@ -60,6 +60,20 @@ SELECT icao_code, {", ".join(WEATHER_FEED.columns)}, loaded_ts FROM ({WEATHER_LI
 QUALIFY count(fault) OVER (PARTITION BY file_name) = 0
 """
 
+_FIRST_SOURCE = "min(struct_pack(file := file_name, line := line_no)) AS source"
+
+TRACED_FLIGHT_ROWS = f"""
+SELECT {", ".join(FLIGHT_FEED.columns)}, loaded_ts, {_FIRST_SOURCE}
+FROM (FROM ({FLIGHT_LINES}) QUALIFY count(fault) OVER (PARTITION BY file_name) = 0)
+GROUP BY ALL
+"""
+
+TRACED_WEATHER_ROWS = f"""
+SELECT icao_code, {", ".join(WEATHER_FEED.columns)}, loaded_ts, {_FIRST_SOURCE}
+FROM (FROM ({WEATHER_LINES}) QUALIFY count(fault) OVER (PARTITION BY file_name) = 0)
+GROUP BY ALL
+"""
+
 BAD_LINES = f"""
 SELECT feed, file_name, line_no, fault[1] AS reason, fault[2] AS field_name
 FROM (

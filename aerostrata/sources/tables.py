@@ -1,52 +1,63 @@
-"""Declared Parquet tables in Spark's catalog, partitioned by month.
+"""Declared Parquet tables that are read and written by the day.
 
-A table's month is derived from a column that a row's key determines, so a row never changes partition and a
-change rewrites only the months it touches. Writes use Spark's dynamic partition overwrite: output is staged
-and swapped in after every task has succeeded, so a failed job leaves the table as it was. Each table must
-have a single writer.
+A row's day is derived from a column that its key determines, so a row never changes partition and a change rewrites
+only the days that it touches. A small table may keep a month's days in one partition, which changes no result.
+
+The folder, not the catalog, says which partitions exist, so a table sees what another application wrote. Writes use
+Spark's dynamic partition overwrite: output is staged and swapped in after every task has succeeded, so a failed job
+leaves the table as it was. Writers of one table must take turns.
 """
 
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.functions.times import month_number, month_of
+from aerostrata.functions.times import day_number_sql, day_of, days_in_month
 from aerostrata.operators import merge
 from aerostrata.operators.constraints import Rules, guarded, reporting_violations
-from aerostrata.scratch import materialized
+from aerostrata.operators.joins import lookup_side
+from aerostrata.scratch import discard, materialized
 from aerostrata.sources import files
 
-PARTITION = "part_month"
-# Each task writes a file for every month it holds. Beyond this many months, regrouping the rows first pays.
-_MONTHS_WORTH_A_SHUFFLE = 12
+BY_DAY, BY_MONTH = "part_day", "part_month"
+# Each task writes a file for every partition it holds. Beyond this many, regrouping the rows first pays.
+_PARTITIONS_WORTH_A_SHUFFLE = 12
+
+Days = Collection[int]
 
 
 @dataclass(frozen=True)
 class Field:
-    """A column. ``width`` limits text in characters; ``default`` is SQL that fills the column when omitted."""
+    """A column. ``width`` limits text in characters, and ``default`` is SQL that fills the column when omitted.
+
+    A ``stamp`` tells when the row was written, and is no reason to write it again.
+    """
 
     name: str
     type: str
     required: bool = False
     width: int | None = None
     default: str | None = None
+    stamp: bool = False
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's declaration. Without a ``month_column`` it has a single partition."""
+    """A table's declaration. Without a ``time_column`` it has a single partition."""
 
     layer: str
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
-    month_column: str | None = None
+    time_column: str | None = None
     checks: Rules = field(default_factory=dict)
 
     @property
@@ -55,9 +66,19 @@ class TableSpec:
         return [column.name for column in self.fields]
 
     @property
-    def month(self) -> Column:
-        """The partition to which a row belongs."""
-        return month_number(self.month_column) if self.month_column else F.lit(0)
+    def values(self) -> list[str]:
+        """The columns in which two versions of a row can differ."""
+        return [column.name for column in self.fields if column.name not in self.key and not column.stamp]
+
+    @property
+    def ddl(self) -> str:
+        """The columns with their types."""
+        return ", ".join(f"{column.name} {column.type}" for column in self.fields)
+
+    @property
+    def day(self) -> str:
+        """SQL for the day to which a row belongs: ``yyyymmdd``, or 0 if it has no time."""
+        return day_number_sql(self.time_column) if self.time_column else "0"
 
     @property
     def rules(self) -> Rules:
@@ -92,127 +113,258 @@ def sql_text(value: str) -> str:
     return f"'{escaped}'"
 
 
-class Table:
-    """A stored table: ``database.name`` in the catalog, with its files in ``root/layer/name``."""
+def _is_among(expression: str, numbers: Collection[int]) -> str:
+    return f"{expression} IN ({', '.join(map(str, sorted(numbers)))})" if numbers else "false"
+
 
-    def __init__(self, spark: SparkSession, database: str, root: str, spec: TableSpec) -> None:
+class Table(ABC):
+    """The rows in a folder. A new table is partitioned by ``grain``, and one that exists keeps its own."""
+
+    def __init__(self, spark: SparkSession, spec: TableSpec, name: str, location: str, grain: str) -> None:
         self.spark = spark
         self.spec = spec
-        self.name = f"{database}.{spec.name}"
-        self.location = f"{root}/{spec.layer}/{spec.name}"
+        self.name = name
+        self.location = location
+        self._grain = grain
 
     def create(self) -> None:
-        """Create the table unless it exists, and pick up the months that are already in its folder.
-
-        The location is set in a second step. That keeps the table managed, so Spark owns its files, and
-        still lets a session without a lasting metastore find the data of earlier sessions. A folder that
-        holds anything else is refused, since it would be at the mercy of a later ``DROP TABLE``.
-        """
-        found = list(files.entries(self.spark, self.location))
-        if not all(name.startswith(f"{PARTITION}=") for name in found):
-            raise ValueError(f"{self.location} holds files that are not part of the table {self.spec.name}")
+        """Create the table unless it exists. A folder that holds anything but its partitions is refused."""
+        if found := files.entries(self.spark, self.location):
+            self._grain = BY_DAY if found[0].startswith(BY_DAY) else BY_MONTH
+            self._partitions()
         self._require_no_torn_swap()
-        if not self.spark.catalog.tableExists(self.name):
-            columns = ", ".join(f"{column.name} {column.type}" for column in self.spec.fields)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}, {PARTITION} INT) USING parquet "
-                f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({PARTITION})"
-            )
         files.ensure_folder(self.spark, self.location)
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(self.location)}")
-        if found:
-            self.spark.catalog.recoverPartitions(self.name)
 
     def recreate(self) -> None:
         """Drop the table with all its rows and create it again from its declaration."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self._drop()
         self.create()
 
-    def months(self, since: datetime | None = None, until: datetime | None = None) -> list[int]:
-        """The stored months, or those that a span of time touches. Only the catalog is asked."""
-        first, last = month_of(since) if since else 0, month_of(until) if until else math.inf
-        stored = (int(row.partition.split("=")[1]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
-        return sorted(month for month in stored if first <= month <= last)
-
-    def holds_any(self, months: Collection[int] | None) -> bool:
-        """Whether any of the months is stored, or with ``None`` any at all."""
-        return any(months is None or month in months for month in self.months())
-
-    def months_of(self, rows: DataFrame) -> list[int]:
-        """The months to which ``rows`` belong."""
-        return sorted(month for (month,) in rows.select(self.spec.month).distinct().collect())
-
-    def read(self, months: Collection[int] | None = None) -> DataFrame:
-        """The stored rows, or those of some months."""
-        # Only under some partition filter does Spark learn the table's size, by which it chooses joins.
-        wanted = f"{PARTITION} IS NOT NULL" if months is None else _is_among(months)
-        return self.spark.table(self.name).where(wanted).drop(PARTITION)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. For a keyed table the caller answers for their keys being new."""
-        self._insert(self._checked(rows, self.spec.rules), overwrite=False)
-
-    def overwrite(self, rows: DataFrame, months: Collection[int] | None = None) -> None:
-        """Make ``rows``, which may derive from the table itself, the content of those months or of all."""
-        stored = set(self.months())
-        replaced = stored if months is None else stored & set(months)
-        old_files = {month: files.any_file(self.spark, f"{self.location}/{PARTITION}={month}") for month in replaced}
-        rules = {**self.spec.rules, "within_given_months": f"NOT ({_is_among(stored - replaced)})"}
-        checked = self._checked(rows, rules)
-        if len(months or stored) > _MONTHS_WORTH_A_SHUFFLE:
-            checked = checked.hint("rebalance", PARTITION)
-        self._insert(checked, overwrite=True)
-        # A dynamic overwrite passes over the months for which it got no row.
-        for month, old_file in old_files.items():
+    def days(self, since: datetime | None = None, until: datetime | None = None) -> list[int]:
+        """The days of the stored partitions, or those of them that a span of time touches. No row is read."""
+        first, last = day_of(since) if since else 0, day_of(until) if until else math.inf
+        return [day for day in self._days_in(self._partitions()) if first <= day <= last]
+
+    def holds_any(self, days: Days | None = None) -> bool:
+        """Whether a partition is stored for any of the days, or with ``None`` any at all."""
+        return bool(self._partitions(days))
+
+    def days_of(self, rows: DataFrame) -> list[int]:
+        """The days to which ``rows`` belong."""
+        return sorted(day for (day,) in rows.selectExpr(self.spec.day).distinct().collect())
+
+    def read(self, days: Days | None = None) -> DataFrame:
+        """The rows that are stored now, or those of some days. Other partitions are not even listed."""
+        partitions = self._partitions(days)
+        rows = self._scan(partitions)
+        is_whole = days is None or set(days).issuperset(self._days_in(partitions))
+        return rows if is_whole else rows.where(_is_among(self.spec.day, days))
+
+    def matching(self, keys: DataFrame, days: Days | None = None) -> DataFrame:
+        """The stored rows that agree with a row of ``keys`` in its columns."""
+        return self.read(days).join(lookup_side(keys), keys.columns, "left_semi")
+
+    def append(self, rows: DataFrame, days: Days | None = None) -> None:
+        """Add rows, which may be known to lie in some days. The caller answers for their keys being new."""
+        self._insert(self._placed(rows, self.spec.rules), days, overwrite=False)
+
+    def overwrite(self, rows: DataFrame, days: Days | None = None) -> None:
+        """Make ``rows``, which may derive from the table itself, the content of those days or of all.
+
+        A row of another stored day is refused, as it would wipe out rows that the caller has not read.
+        """
+        replaced = self._partitions(days)
+        old_files = {number: files.any_file(self.spark, self._folder(number)) for number in replaced}
+        spared = set() if days is None else set(self.days()).difference(days)
+        placed = self._placed(rows, {**self.spec.rules, "within_given_days": f"NOT {_is_among(self.spec.day, spared)}"})
+        if sharing := spared.intersection(self._days_in(replaced)):
+            placed = placed.unionByName(self._placed(self.read(sharing), {}))
+        self._insert(placed, days, overwrite=True)
+        # A dynamic overwrite passes over the partitions for which it got no row.
+        for number, old_file in old_files.items():
             if old_file and files.exists(self.spark, old_file):
-                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({PARTITION} = {month})")
+                self._drop_partition(number)
 
     def upsert(
         self,
         source: DataFrame,
-        months: Collection[int] | None = None,
+        days: Days | None = None,
         *,
         on_update: Mapping[str, Column] | None = None,
         deduplicated: bool = False,
     ) -> None:
         """Insert new keys and replace the rows of known ones. A source that repeats a key is refused.
 
-        ``months`` must cover the source. Without it the source is materialised first to find them. A source
-        that is ``deduplicated`` by construction goes into empty months without a shuffle.
+        ``days`` must cover the source. Without it the source is materialised first to find them. A source
+        that is ``deduplicated`` by construction goes into empty days without a shuffle.
         """
         source = self.spec.conform(source)
-        if months is None and self.spec.month_column:
+        if days is None and self.spec.time_column:
             with materialized(source) as frozen:
-                self.upsert(frozen, self.months_of(frozen), on_update=on_update, deduplicated=deduplicated)
-        elif deduplicated and not self.holds_any(months):
-            self.overwrite(source, months)
+                self.upsert(frozen, self.days_of(frozen), on_update=on_update, deduplicated=deduplicated)
+        elif deduplicated and not self.holds_any(days):
+            self.overwrite(source, days)
         else:
-            self.overwrite(merge.upsert(self.read(months), source, self.spec.key, on_update), months)
+            self.overwrite(merge.upsert(self.read(days), source, self.spec.key, on_update), days)
 
-    def replace_where(self, condition: Column, rows: DataFrame, months: Collection[int] | None = None) -> None:
+    def reconcile(
+        self,
+        current: DataFrame,
+        wanted: DataFrame,
+        *,
+        on_update: Mapping[str, Column] | None = None,
+        deletable: Column | None = None,
+    ) -> None:
+        """Turn some stored rows into the ``wanted`` ones, rewriting only the days in which that changes something.
+
+        ``current`` must include every stored row with a wanted key, and ``wanted`` must be unique by key. A row that
+        differs only in its stamps stays as it is. A current row that is not wanted goes if it is ``deletable``.
+        """
+        spec = self.spec
+        differing = merge.differences(current, spec.conform(wanted), spec.key, spec.values, on_update, deletable)
+        with materialized(differing) as changes:
+            if days := self.days_of(changes):
+                kept = self.read(days).join(lookup_side(changes.select(*spec.key)), list(spec.key), "left_anti")
+                self.overwrite(kept.unionByName(changes.where("NOT _deleted").drop("_deleted")), days)
+
+    def delete(self, rows: DataFrame) -> None:
+        """Delete some of the stored rows of a keyed table. Days that lose none are not rewritten."""
+        self.reconcile(rows, self.read(()), deletable=F.lit(True))
+
+    def replace_where(self, condition: Column, rows: DataFrame, days: Days | None = None) -> None:
         """In one write, delete the rows for which ``condition`` is true and add ``rows``."""
-        kept = self.read(months).where(~condition.eqNullSafe(True))
-        self.overwrite(kept.unionByName(self.spec.conform(rows)), months)
+        kept = self.read(days).where(~condition.eqNullSafe(True))
+        self.overwrite(kept.unionByName(self.spec.conform(rows)), days)
+
+    def delete_where(self, condition: Column, days: Days | None = None) -> None:
+        """Delete the rows, of some days or of all, for which ``condition`` is true."""
+        if losing := self.days_of(self.read(days).where(condition)):
+            self.replace_where(condition, self.read(()), losing)
+
+    def _folder(self, partition: int) -> str:
+        return f"{self.location}/{self._grain}={partition}"
+
+    def _partitions_of(self, days: Days) -> set[int]:
+        return set(days) if self._grain == BY_DAY else {day // 100 for day in days}
+
+    def _days_in(self, partitions: list[int]) -> list[int]:
+        return partitions if self._grain == BY_DAY else [day for month in partitions for day in days_in_month(month)]
+
+    def _partitions(self, days: Days | None = None) -> list[int]:
+        found = [name.partition("=") for name in files.entries(self.spark, self.location)]
+        if any(column != self._grain for column, _, _ in found):
+            raise ValueError(f"{self.location} holds files that are not part of the table {self.spec.name}")
+        stored = {int(number) for _, _, number in found}
+        return sorted(stored if days is None else stored & self._partitions_of(days))
+
+    def _scan(self, partitions: list[int]) -> DataFrame:
+        if not partitions:
+            return self.spark.sql(self._no_rows())
+        return self.spark.read.schema(self.spec.ddl).parquet(*[files.literal(self._folder(n)) for n in partitions])
+
+    def _no_rows(self) -> str:
+        return f"SELECT {', '.join(f'CAST(NULL AS {f.type}) AS {f.name}' for f in self.spec.fields)} WHERE false"
 
     def _require_no_torn_swap(self) -> None:
-        """Spark swaps a month by deleting and then renaming. If it died in between, do not go on without it."""
-        for staged in files.matches(self.spark, self.location, f".spark-staging-*/{PARTITION}=*"):
-            output, _, month = staged.rpartition("/")
+        """Spark swaps a partition by deleting and then renaming. If it died in between, do not go on without it."""
+        for staged in files.matches(self.spark, self.location, ".spark-staging-*/part_*=*"):
+            output, _, partition = staged.rpartition("/")
             is_complete = files.exists(self.spark, f"{output}/_SUCCESS")
-            if is_complete and not files.exists(self.spark, f"{self.location}/{month}"):
+            if is_complete and not files.exists(self.spark, f"{self.location}/{partition}"):
                 raise RuntimeError(f"a write was interrupted: move {staged} into {self.location} and run again")
 
-    def _checked(self, rows: DataFrame, rules: Rules) -> DataFrame:
-        placed = self.spec.conform(rows).withColumn(PARTITION, self.spec.month)
-        return placed.withColumn(PARTITION, guarded(F.col(PARTITION), rules))
+    def _placed(self, rows: DataFrame, rules: Rules) -> DataFrame:
+        partition = self.spec.day if self._grain == BY_DAY else f"CAST({self.spec.day} DIV 100 AS INT)"
+        return self.spec.conform(rows).withColumn(self._grain, guarded(F.expr(partition), rules))
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+    def _insert(self, rows: DataFrame, days: Days | None, overwrite: bool) -> None:
+        if self._grain == BY_DAY if days is None else len(self._partitions_of(days)) > _PARTITIONS_WORTH_A_SHUFFLE:
+            rows = rows.hint("rebalance", self._grain)
         with reporting_violations(self.spec.name):
-            rows.write.insertInto(self.name, overwrite=overwrite)
+            self._write(rows, overwrite)
+
+    @abstractmethod
+    def _write(self, rows: DataFrame, overwrite: bool) -> None: ...
+
+    @abstractmethod
+    def _drop_partition(self, number: int) -> None: ...
+
+    @abstractmethod
+    def _drop(self) -> None: ...
+
+
+class ManagedTable(Table):
+    """A table of our own in Spark's catalog, where SQL finds it and where Spark owns its files."""
+
+    def create(self) -> None:
+        """Also register the table, with the partitions that its folder already holds."""
+        is_registered = self.spark.catalog.tableExists(self.name)
+        if is_registered:
+            self._require_own_location()
+            self._grain = self.spark.table(self.name).columns[-1]
+        super().create()
+        if not is_registered:
+            self._register(
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.ddl}, {self._grain} INT) USING parquet "
+                f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self._grain})"
+            )
+        self._registered: set[int] = set()
+        self._register_partitions()
+
+    def _register(self, create_table: str) -> None:
+        """Setting the location in a second step keeps the table managed."""
+        self.spark.sql(create_table)
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(self.location)}")
+
+    def _require_own_location(self) -> None:
+        details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()}
+        if self.location not in (files.qualified(self.spark, read(details["Location"])) for read in (str, unquote)):
+            raise ValueError(f"the table {self.name} belongs to {details['Location']}, not to {self.location}")
+
+    def _register_partitions(self) -> None:
+        """Tell the catalog of partitions that another application has added."""
+        if not self._registered.issuperset(stored := self._partitions()):
+            self.spark.catalog.recoverPartitions(self.name)
+            self._registered = set(stored)
+
+    def _write(self, rows: DataFrame, overwrite: bool) -> None:
+        self._register_partitions()
+        rows.write.insertInto(self.name, overwrite=overwrite)
+        self._registered = set(self._partitions())
         # A micro-batch writes through a session of its own, which leaves this session's file list stale.
         if rows.sparkSession is not self.spark:
             self.spark.catalog.refreshTable(self.name)
 
+    def _drop_partition(self, number: int) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} DROP PARTITION ({self._grain} = {number})")
+        self._registered.discard(number)
+
+    def _drop(self) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+
+
+class SharedTable(ManagedTable):
+    """A table that others write to as well. It is external, so dropping our database leaves its rows alone."""
+
+    def _register(self, create_table: str) -> None:
+        self.spark.sql(f"{create_table} LOCATION {sql_text(self.location)}")
+
+    def _drop_partition(self, number: int) -> None:
+        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({self._grain} = {number}) {self._no_rows()}")
+
+    def _drop(self) -> None:
+        raise ValueError(f"{self.name} is shared and cannot be dropped")
+
+
+class ScratchTable(Table):
+    """A table in this run's scratch space. It ends with the application, so it stays out of the metastore."""
+
+    def _write(self, rows: DataFrame, overwrite: bool) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(self._grain)
+        writer.parquet(self.location, mode="overwrite" if overwrite else "append")
+
+    def _drop_partition(self, number: int) -> None:
+        discard(self.spark, self._folder(number))
 
-def _is_among(months: Collection[int]) -> str:
-    return f"{PARTITION} IN ({', '.join(map(str, sorted(months)))})" if months else "false"
+    def _drop(self) -> None:
+        discard(self.spark, self.location)

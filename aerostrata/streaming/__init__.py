@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
-Records can be weeks late and none may be dropped, so no job uses a watermark. History therefore lives in the
-month-partitioned tables and not in an ever-growing state store: each micro-batch is merged into them in a way
-that can be repeated, which turns Spark's at-least-once batches into exactly-once results.
+Records can be weeks late and none may be dropped, so no job uses a watermark. History therefore lives in the tables
+and not in an ever-growing state store. A micro-batch reworks only the keys and days that it touches, in a way that can
+be repeated, which turns Spark's at-least-once batches into exactly-once results.
 """

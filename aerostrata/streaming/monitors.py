@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import timedelta
 
@@ -11,24 +12,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerostrata.functions.conditions import directory_station
-from aerostrata.functions.times import HOUR, duration, slot_of, slot_start
-from aerostrata.jobs.staging import flight_window
+from aerostrata.functions.times import HOUR, duration, moment, slot_of, slot_start
 from aerostrata.jobs.warehouse import Warehouse
+from aerostrata.operators.joins import lookup_side
 from aerostrata.plans.flights import FLIGHT_IDENTITY, with_schedule
 from aerostrata.plans.weather import classified
 from aerostrata.schema import AIRPORT_WEATHER, CONDITIONS, STAGING_FLIGHTS, WEATHER_COLUMNS
-from aerostrata.sources.tables import Field, Table, TableSpec
+from aerostrata.scratch import materialized
+from aerostrata.sources.tables import Days, Field, Table, TableSpec
 from aerostrata.streaming.sinks import start_merging
 
 SCHEDULED_FLIGHTS = TableSpec(
-    "live", "scheduled_flights", STAGING_FLIGHTS.pick(*FLIGHT_IDENTITY), FLIGHT_IDENTITY, month_column="scheduled_ts"
+    "live", "scheduled_flights", STAGING_FLIGHTS.pick(*FLIGHT_IDENTITY), FLIGHT_IDENTITY, time_column="scheduled_ts"
 )
 HOURLY_DEPARTURES = TableSpec(
     "live",
     "hourly_departures",
     (Field("origin", "string"), Field("window_start", "timestamp_ntz"), Field("departures", "bigint")),
     key=("origin", "window_start"),
-    month_column="window_start",
+    time_column="window_start",
 )
 
 DISRUPTED_FLIGHTS = replace(SCHEDULED_FLIGHTS, name="disrupted_flights")
@@ -42,7 +44,7 @@ DISRUPTION_SESSIONS = TableSpec(
         Field("disrupted", "bigint"),
     ),
     key=("origin", "session_start"),
-    month_column="session_start",
+    time_column="session_start",
 )
 DAILY_DISRUPTIONS = replace(DISRUPTION_SESSIONS, name="daily_disruptions")
 
@@ -57,7 +59,7 @@ WIND_WINDOWS = TableSpec(
         Field("min_temperature", "decimal(3,1)"),
     ),
     key=("icao_code", "window_start"),
-    month_column="window_start",
+    time_column="window_start",
 )
 WIND_ALERTS = replace(WIND_WINDOWS, name="wind_alerts")
 
@@ -69,25 +71,28 @@ CURRENT_WEATHER = TableSpec(
 )
 
 
-def _remember_flights(seen: Table, raw: DataFrame) -> list[int]:
-    """Add the flights with a readable schedule to a set of flights, and return the months touched."""
-    window = flight_window(raw)
-    if window is None:
-        return []
-    arrived = seen.spec.conform(with_schedule(raw).where("scheduled_ts IS NOT NULL")).distinct()
-    seen.append(arrived.join(seen.read(window.months), arrived.columns, "left_anti"))
-    return window.months
+@contextmanager
+def _remembered(seen: Table, raw: DataFrame) -> Iterator[tuple[DataFrame, Days]]:
+    """Add the flights with a readable schedule to a set of flights, and give them, new or not, with their days."""
+    with materialized(seen.spec.conform(with_schedule(raw).where("scheduled_ts IS NOT NULL")).distinct()) as arrived:
+        days = seen.days_of(arrived)
+        seen.append(arrived.join(seen.matching(arrived, days), arrived.columns, "left_anti"), days)
+        yield arrived, days
 
 
 def count_hourly_departures(warehouse: Warehouse, flights: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep :data:`HOURLY_DEPARTURES`: distinct flights per origin and hour, however often each is delivered."""
     seen, counts = warehouse.table(SCHEDULED_FLIGHTS), warehouse.table(HOURLY_DEPARTURES)
 
+    def hours(rows: DataFrame) -> DataFrame:
+        return rows.select("origin", slot_of("scheduled_ts", HOUR).alias("hour"))
+
     def merge(batch: DataFrame, _: int) -> None:
-        months = _remember_flights(seen, batch)
-        hours = seen.read(months).groupBy("origin", slot_of("scheduled_ts", HOUR).alias("hour"))
-        recounted = hours.agg(F.count("*").alias("departures")).withColumn("window_start", slot_start("hour", HOUR))
-        counts.overwrite(recounted, months)
+        with _remembered(seen, batch) as (arrived, days):
+            arrival_hours = lookup_side(hours(arrived).distinct())
+            touched = hours(seen.read(days)).join(arrival_hours, ["origin", "hour"], "left_semi")
+            recounted = touched.groupBy("origin", "hour").agg(F.count("*").alias("departures"))
+            counts.upsert(recounted.withColumn("window_start", slot_start("hour", HOUR)), days, deduplicated=True)
 
     return start_merging(warehouse, HOURLY_DEPARTURES.name, flights, merge, every)
 
@@ -108,6 +113,41 @@ def _unite(sessions: DataFrame, within: Sequence[str], gap: timedelta) -> DataFr
     )
 
 
+def _redo_daily_sessions(daily: Table, flights: DataFrame, arrived: DataFrame, days: Days, gap: timedelta) -> None:
+    """Find the sessions within each day anew, for the origins and days at which a flight has arrived."""
+    day, place = F.col("session_start").cast("date"), ["origin", "day"]
+    touched = lookup_side(arrived.selectExpr("origin", "CAST(scheduled_ts AS DATE) AS day").distinct())
+    minutes = (
+        flights.withColumnRenamed("scheduled_ts", "session_start")
+        .withColumn("day", day)
+        .join(touched, place, "left_semi")
+        .groupBy(*place, "session_start")
+        .agg(F.count("*").alias("disrupted"), F.col("session_start").alias("session_last"))
+    )
+    others = daily.read(days).withColumn("day", day).join(touched, place, "left_anti")
+    daily.overwrite(others.unionByName(_unite(minutes, place, gap).drop("session")), days)
+
+
+def _redo_sessions(sessions: Table, daily: Table, arrived: DataFrame, gap: timedelta) -> None:
+    """Unite daily sessions across midnight, from each origin's arrivals out to the ends of the sessions they touch."""
+    spans = arrived.groupBy("origin").agg(F.min("scheduled_ts").alias("since"), F.max("scheduled_ts").alias("until"))
+    first, last = arrived.agg(F.min("scheduled_ts"), F.max("scheduled_ts")).first()
+    near = (F.col("session_last") >= F.col("since") - duration(gap)) & (
+        F.col("session_start") <= F.col("until") + duration(gap)
+    )
+    begun = sessions.read(sessions.days(until=min(last, datetime.max - gap) + gap))
+    lasting = begun.where(F.col("session_last") >= moment(first) - duration(gap))
+    touched = lasting.join(lookup_side(spans), "origin").where(near).select("origin", "session_start", "session_last")
+    hulls = spans.union(touched).groupBy("origin").agg(F.min("since").alias("since"), F.max("until").alias("until"))
+    with materialized(hulls) as reach:
+        days = daily.days(*reach.agg(F.min("since"), F.max("until")).first())
+
+        def within_reach(table: Table) -> DataFrame:
+            return table.read(days).join(lookup_side(reach), "origin").where("session_start BETWEEN since AND until")
+
+        sessions.reconcile(within_reach(sessions), _unite(within_reach(daily), ["origin"], gap), deletable=F.lit(True))
+
+
 def track_disruption_sessions(
     warehouse: Warehouse,
     flights: DataFrame,
@@ -117,21 +157,16 @@ def track_disruption_sessions(
 ) -> StreamingQuery:
     """Keep :data:`DISRUPTION_SESSIONS`: each origin's episodes of cancellations and long delays.
 
-    Sessions are first found within each day, and only for the months touched. An origin has a handful of
-    these per day however busy it is, and uniting them across midnight gives the sessions.
+    Sessions are first found within each day. An origin has a handful of these per day however busy it is, and
+    uniting them across midnight gives the sessions.
     """
     seen, daily, sessions = map(warehouse.table, (DISRUPTED_FLIGHTS, DAILY_DISRUPTIONS, DISRUPTION_SESSIONS))
 
     def merge(batch: DataFrame, _: int) -> None:
-        months = _remember_flights(seen, batch)
-        minutes = (
-            seen.read(months)
-            .groupBy("origin", F.col("scheduled_ts").alias("session_start"))
-            .agg(F.count("*").alias("disrupted"))
-            .withColumns({"session_last": F.col("session_start"), "day": F.col("session_start").cast("date")})
-        )
-        daily.overwrite(_unite(minutes, ["origin", "day"], gap), months)
-        sessions.overwrite(_unite(daily.read(), ["origin"], gap))
+        with _remembered(seen, batch) as (arrived, days):
+            if days:
+                _redo_daily_sessions(daily, seen.read(days), arrived, days, gap)
+                _redo_sessions(sessions, daily, arrived, gap)
 
     disrupted = flights.where(f"cancelled >= 0.5 OR dep_delay_minutes >= {long_delay}")
     return start_merging(warehouse, DISRUPTION_SESSIONS.name, disrupted, merge, every)
@@ -146,16 +181,16 @@ def raise_wind_alerts(
     """
     windows, alerts = warehouse.table(WIND_WINDOWS), warehouse.table(WIND_ALERTS)
 
+    def extremes(rows: DataFrame) -> DataFrame:
+        peaks = rows.groupBy(*WIND_WINDOWS.key).agg(F.max("peak_wind"), F.max("peak_gust"), F.min("min_temperature"))
+        return peaks.toDF(*WIND_WINDOWS.columns)
+
     def merge(batch: DataFrame, _: int) -> None:
-        months = windows.months_of(batch)
-        extremes = (
-            windows.read(months)
-            .unionByName(batch)
-            .groupBy(*WIND_WINDOWS.key)
-            .agg(F.max("peak_wind"), F.max("peak_gust"), F.min("min_temperature"))
-        )
-        windows.overwrite(extremes.toDF(*WIND_WINDOWS.columns), months)
-        alerts.overwrite(windows.read(months).where(f"peak_wind >= {wind} OR peak_gust >= {gust}"), months)
+        with materialized(extremes(batch)) as arrived:
+            keys, days = arrived.select(*WIND_WINDOWS.key), windows.days_of(arrived)
+            windows.upsert(extremes(windows.matching(keys, days).unionByName(arrived)), days, deduplicated=True)
+            raised = windows.matching(keys, days).where(f"peak_wind >= {wind} OR peak_gust >= {gust}")
+            alerts.upsert(raised, days, deduplicated=True)
 
     hour = slot_of("local_datetime", HOUR)
     readings = (

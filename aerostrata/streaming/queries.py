@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,8 +21,8 @@ from aerostrata.streaming import layers, monitors
 from aerostrata.streaming.replay import Replay
 
 
-def _replayed(rows: DataFrame, job: Callable[[Warehouse, DataFrame], StreamingQuery]) -> Warehouse:
-    warehouse, replay = Warehouse.temporary(rows.sparkSession), Replay(rows.sparkSession)
+def _replayed(folder: str, rows: DataFrame, job: Callable[[Warehouse, DataFrame], StreamingQuery]) -> Warehouse:
+    warehouse, replay = Warehouse.temporary(rows.sparkSession, folder), Replay(rows.sparkSession)
     stream = replay.stream(rows)
     replay.play(lambda: job(warehouse, stream))
     return warehouse
@@ -29,7 +30,7 @@ def _replayed(rows: DataFrame, job: Callable[[Warehouse, DataFrame], StreamingQu
 
 def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The raw flight table after the archived files appeared in a watched folder."""
-    warehouse, replay = Warehouse.temporary(spark), Replay(spark)
+    warehouse, replay = Warehouse.temporary(spark, folder), Replay(spark)
     waiting, watched = replay.add_source()
     lines = archived_lines(spark, folder, FLIGHT_FEED)
     delivery = restore_files(lines, FLIGHT_FEED, waiting, replay.any_wave("file_name"))
@@ -39,22 +40,21 @@ def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_staging_flights(spark: SparkSession, folder: str) -> DataFrame:
     """The staged flights, each with its raw load time, after streaming the flight log."""
-    warehouse = _replayed(Layers(spark, folder).raw_flights, layers.maintain_staged_flights)
+    warehouse = _replayed(folder, Layers(spark, folder).raw_flights, layers.maintain_staged_flights)
     return warehouse.read(schema.STAGING_FLIGHTS).selectExpr(*schema.FLIGHT_COLUMNS, "raw_loaded_ts AS loaded_ts")
 
 
 def stream_weather_history(spark: SparkSession, folder: str) -> DataFrame:
     """The weather history after streaming the weather log."""
     inputs = Layers(spark, folder)
-    warehouse = _replayed(
-        inputs.raw_weather, lambda target, stream: layers.maintain_weather_history(target, stream, inputs.airports)
-    )
+    job = partial(layers.maintain_weather_history, airports=inputs.airports)
+    warehouse = _replayed(folder, inputs.raw_weather, job)
     return exported_history(warehouse.read(schema.AIRPORT_WEATHER))
 
 
 def stream_fact_departure(spark: SparkSession, folder: str) -> DataFrame:
     """The mart after streaming both logs: flights alone at first, then both sides, and weather alone at last."""
-    warehouse, replay, inputs = Warehouse.temporary(spark), Replay(spark), Layers(spark, folder)
+    warehouse, replay, inputs = Warehouse.temporary(spark, folder), Replay(spark), Layers(spark, folder)
     flights, weather = concurrently(
         spark,
         lambda: replay.stream(inputs.raw_flights, among=(0, 1)),
@@ -67,20 +67,22 @@ def stream_fact_departure(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_departures(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct departures per origin and hour after streaming the flight log."""
     rows = Layers(spark, folder).raw_flights.select(*schema.FLIGHT_KEY, "loaded_ts")
-    return _replayed(rows, monitors.count_hourly_departures).read(monitors.HOURLY_DEPARTURES)
+    return _replayed(folder, rows, monitors.count_hourly_departures).read(monitors.HOURLY_DEPARTURES)
 
 
 def stream_disruption_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each origin's disruption episodes after streaming the flight log."""
     rows = Layers(spark, folder).raw_flights.select(*schema.FLIGHT_KEY, "cancelled", "dep_delay_minutes", "loaded_ts")
-    return _replayed(rows, monitors.track_disruption_sessions).read(monitors.DISRUPTION_SESSIONS)
+    return _replayed(folder, rows, monitors.track_disruption_sessions).read(monitors.DISRUPTION_SESSIONS)
 
 
 def stream_wind_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The high-wind alerts after streaming the weather log."""
-    return _replayed(Layers(spark, folder).raw_weather, monitors.raise_wind_alerts).read(monitors.WIND_ALERTS)
+    rows = Layers(spark, folder).raw_weather
+    return _replayed(folder, rows, monitors.raise_wind_alerts).read(monitors.WIND_ALERTS)
 
 
 def stream_current_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's current conditions after streaming the weather log."""
-    return _replayed(Layers(spark, folder).raw_weather, monitors.show_current_weather).read(monitors.CURRENT_WEATHER)
+    rows = Layers(spark, folder).raw_weather
+    return _replayed(folder, rows, monitors.show_current_weather).read(monitors.CURRENT_WEATHER)

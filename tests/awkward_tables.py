@@ -32,6 +32,8 @@ _LOADS = [
     )
 ]
 _DIRECTORY = [*AIRPORTS, (4, "SFO", None), (5, None, "KXXX"), (6, "DEN ", "KDEN"), (8, "BOS", "KBOS"), (9, None, None)]
+# LNK has only its old key, DEN has no station, ORD and BOS hold each other's, SFO is missing and "lnk" is struck off.
+_EARLIER_DIRECTORY = [(1, "LNK", "KLNK"), (2, "ORD", "KBOS"), (3, "DEN", None), (8, "BOS", "KORD"), (10, "lnk", "klnk")]
 _CODES = ["LNK", "LNK", "LNK", "ORD", "ORD", "BOS", "BOS", "DEN", "SFO", "lnk", ""]
 _STATIONS = ["LNK", "LNK", "KLNK", "KORD", "KBOS", "KDEN", "KXXX", "klnk", ""]
 _BAD_DATES = ["2/30/2024", "1/1/24", " 1/1/2024", "1/1/2024\n", "1/1/2024\t0:00", "١/١/٢٠٢٤", "", "0/1/2024"]
@@ -162,6 +164,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         "src_flights": arrow_table(RAW_FLIGHT, flights),
         "src_weather": arrow_table(RAW_OBSERVATION, weather),
         "airports": arrow_table(AIRPORT, _DIRECTORY),
+        "airports_earlier": arrow_table(AIRPORT, _EARLIER_DIRECTORY),
         "flight_csv_lines": arrow_table(ARCHIVE, _archive(random, flights, FLIGHT_FEED)).drop_columns("station"),
         "weather_csv_lines": arrow_table(ARCHIVE, _archive(random, weather, WEATHER_FEED)),
         "flight_key_map": arrow_table(ID_FLIGHTS.fields, key_map).drop_columns("scheduled_ts"),

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from aerostrata.schema import FACT_FIELDS, FLIGHT_FIELDS, LOADED_TS, WEATHER_FIELDS
 from aerostrata.sources.csv import Feed
-from aerostrata.sources.tables import Field
+from aerostrata.sources.tables import Field, Table
 
 RAW_FLIGHT = (*FLIGHT_FIELDS, LOADED_TS)
 RAW_OBSERVATION = (*WEATHER_FIELDS, LOADED_TS)
@@ -127,3 +130,18 @@ def write_csv(path: Path, feed: Feed, rows: Iterable[dict | str], line_end: str
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes("".join(line + line_end for line in lines).encode())
     return str(path)
+
+
+@contextmanager
+def rows_written(*tables: Table) -> Iterator[dict[str, Counter]]:
+    """Once the block has ended: for each table whose files changed, the rows in its new files by partition."""
+
+    def files(table: Table) -> set[Path]:
+        return set(Path(table.location.removeprefix("file:")).glob("*/*.parquet"))
+
+    before, written = [files(table) for table in tables], {}
+    yield written
+    for table, old in zip(tables, before):
+        for file in old ^ files(table):
+            counts = written.setdefault(table.spec.name, Counter())
+            counts[int(file.parent.name.partition("=")[2])] += 0 if file in old else pq.read_metadata(file).num_rows

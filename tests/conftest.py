@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from aerostrata.functions.times import DAY
 from aerostrata.jobs.warehouse import Warehouse
 from aerostrata.session import build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.builders import AIRPORT, AIRPORTS, frame
+from tests.builders import AIRPORT, AIRPORTS, RAW_FLIGHT, RAW_OBSERVATION, at, frame
 from tests.comparison import assert_matches_sql
 
 
@@ -27,9 +30,15 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_tables() -> str:
+def sample_root() -> str:
+    """The folder that holds the sample inputs of all sizes. The tests that need them are skipped without it."""
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+
+
+@pytest.fixture(scope="session")
+def sample_tables(sample_root: str) -> str:
     """A folder with four months of realistic input."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{sample_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")
@@ -54,13 +63,20 @@ def comparisons(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator
         if item.module is request.module and "comparisons" in item.fixturenames
     ]
     pool = ThreadPoolExecutor(5)
-    yield {case: pool.submit(compare, *case[:2], request.getfixturevalue(case[2])) for case in cases}
+
+    def submit(query, sql: str, tables: str) -> Future:
+        try:
+            return pool.submit(compare, query, sql, request.getfixturevalue(tables))
+        except pytest.skip.Exception as skipped:
+            return pool.submit(pytest.skip, skipped.msg)
+
+    yield {case: submit(*case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
-    """An empty warehouse."""
+    """An empty warehouse in the catalog, partitioned by day."""
     return Warehouse(spark, str(tmp_path / "ware house"))
 
 
@@ -68,3 +84,22 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 def airports(spark: SparkSession) -> DataFrame:
     """A directory in which LNK was registered again under the key 7."""
     return frame(spark, AIRPORT, AIRPORTS)
+
+
+@pytest.fixture
+def clock() -> Callable[[], datetime]:
+    """A clock that is a day further each time it is read."""
+    days = count()
+    return lambda: at("2022-01-01") + next(days) * DAY
+
+
+@pytest.fixture
+def flight_log(spark: SparkSession) -> Callable[..., DataFrame]:
+    """Makes a raw flight log of some rows."""
+    return lambda *rows: frame(spark, RAW_FLIGHT, rows)
+
+
+@pytest.fixture
+def weather_log(spark: SparkSession) -> Callable[..., DataFrame]:
+    """Makes a raw weather log of some rows."""
+    return lambda *rows: frame(spark, RAW_OBSERVATION, rows)

@@ -37,7 +37,7 @@ def test_many_runs_equal_one_load(spark, warehouse, awkward_tables):
 
     rebuild_detail_layer(warehouse, airports, at("2024-09-01"))
     load_mart(warehouse, at("2024-09-01"))
-    delete_withdrawn_facts(warehouse)
+    delete_withdrawn_facts(warehouse, airports)
     assert_matches_sql(warehouse.read(schema.FACT_DEPARTURE).select(*schema.FACT_COLUMNS), FACTS, awkward_tables)
     assert_matches_sql(quarantine_counts(warehouse), QUARANTINE_COUNTS, awkward_tables)
 

@@ -1,14 +1,18 @@
 """Reading CSV files and landing them in the raw layer. The corrupt lines are made up for these tests."""
 
+import gzip
+import os
 from dataclasses import replace
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from aerostrata.jobs.compaction import compact_log
-from aerostrata.jobs.landing import bad_lines, file_log, land_files
+from aerostrata.jobs.landing import bad_lines, land_files
+from aerostrata.jobs.status import file_verdicts, landing_report
 from aerostrata.schema import SRC_FLIGHTS, SRC_WEATHER
-from aerostrata.sources.csv import FLIGHT_FEED, WEATHER_FEED, Delivery, TimeFormat, parse_lines
+from aerostrata.sources.csv import FLIGHT_FEED, ISO, WEATHER_FEED, Delivery, TimeFormat, parse_lines
 from aerostrata.sources.line_archive import restore_files
 from aerostrata.sources.tables import Field, Table
 from tests.builders import ARCHIVE, at, flight, frame, observation, rows_of, write_csv
@@ -57,8 +61,14 @@ def test_bad_lines_name_their_first_fault(spark):
 
 
 def test_the_time_format_is_a_parameter(spark):
-    feed = replace(SMALL_FEED, time_format=TimeFormat(r"(\d{4})(\d\d)(\d\d)T(\d\d)", "$1-$2-$3 $4:00"))
-    assert parsed(spark, ["1;;;20240105T06"], "time", feed=feed) == {"1;;;20240105T06": (at("2024-01-05 06:00"),)}
+    feed = replace(SMALL_FEED, time_formats=[TimeFormat("dense", r"(\d{4})(\d\d)(\d\d)T(\d\d)", "$1-$2-$3 $4:00"), ISO])
+    expected = {
+        "1;;;20240105T06": (at("2024-01-05 06:00"), "dense", None),
+        "1;;;2024-01-05 06:00:07": (at("2024-01-05 06:00:07"), "iso", None),
+        "1;;;2024-02-30 06:00": (None, "iso", "type"),
+        "1;;;05.01.2024 06:00": (None, None, "type"),
+    }
+    assert parsed(spark, expected, "time", "time_form", "reason", feed=feed) == expected
 
 
 @pytest.fixture
@@ -80,7 +90,7 @@ def test_a_file_split_over_many_tasks_loads_whole_or_not_at_all(warehouse, tmp_p
     quarantined = rows_of(warehouse.read(bad_lines(FLIGHT_FEED)), "line_no", "reason", "field_name", "line_text")
     assert [row[:3] for row in quarantined] == [(2, "shape", None), (153, "width", "origin")]
     assert ",LONG," in quarantined[1][3]
-    logged = rows_of(warehouse.read(file_log(FLIGHT_FEED)), "accepted", "data_lines", "bad_lines")
+    logged = rows_of(file_verdicts(warehouse), "accepted", "data_lines", "bad_lines")
     assert logged == [(False, 202, 2), (True, 0, 0), (True, 201, 0)]
 
 
@@ -95,6 +105,46 @@ def test_a_file_lands_once_and_a_refused_one_may_come_again(warehouse, tmp_path)
     assert warehouse.marker(WEATHER_FEED.staging) == at("2021-02-15")
 
 
+def test_new_content_under_a_used_name_lands(warehouse, tmp_path):
+    for now, times in ((NOW, ["05.01.2021 06:00"]), (LATER, ["05.02.2021 06:00", "05.02.2021 07:00"])):
+        path = write_csv(tmp_path / "Weather.csv", WEATHER_FEED, map(observation, times))
+        land_files(warehouse, WEATHER_FEED, Delivery([path]), now)
+    assert rows_of(warehouse.read(SRC_WEATHER), "loaded_ts", "line_no") == [(NOW, 2), (LATER, 2), (LATER, 3)]
+
+
+def test_an_unchanged_file_is_reported_as_skipped_and_not_opened(warehouse, tmp_path):
+    plain = write_csv(tmp_path / "in" / "new ü%20.csv", WEATHER_FEED, [observation("05.01.2021 06:00")])
+    packed = tmp_path / "in" / "old.csv.gz"
+    packed.write_bytes(gzip.compress(Path(plain).read_bytes()))
+    land_files(warehouse, WEATHER_FEED, Delivery([str(packed)]), NOW)
+    # From here on the file looks the same in a listing, but reading it would fail.
+    listed = packed.stat()
+    packed.write_bytes(b"?" * listed.st_size)
+    os.utime(packed, ns=(listed.st_atime_ns, listed.st_mtime_ns))
+    land_files(warehouse, WEATHER_FEED, Delivery([str(tmp_path / "in")]), LATER)
+    report = rows_of(landing_report(warehouse, WEATHER_FEED, LATER), "verdict", "stored_rows", "feed_rows")
+    assert report == [("landed", 1, 2), ("skipped", 1, 2)]
+
+
+def test_a_refused_file_is_tried_again_only_under_other_time_formats(warehouse, tmp_path, clock):
+    delivery, verdicts = Delivery([write_csv(tmp_path / "w.csv", WEATHER_FEED, [observation("2021-01-05 06:00")])]), []
+    for feed in (WEATHER_FEED, WEATHER_FEED, replace(WEATHER_FEED, time_formats=[ISO])):
+        land_files(warehouse, feed, delivery, now := clock())
+        verdicts += rows_of(landing_report(warehouse, feed, now), "verdict")
+    assert verdicts == [("refused",), ("skipped",), ("landed",)]
+
+
+def test_a_grown_archive_doubles_nothing_however_its_files_are_cut(spark, warehouse, tmp_path):
+    def archived(name, lines):
+        return [(name, line_no, None, NOW, "05.01.2021 06:00;1" + ";" * 11) for line_no in range(1, lines + 2)]
+
+    for part_size, lines in ((4, archived("a", 10)), (3, archived("a", 10) + archived("b", 2))):
+        inbox = str(tmp_path / str(part_size))
+        delivery = restore_files(frame(spark, ARCHIVE, lines), WEATHER_FEED, inbox, lines_per_part=part_size)
+        land_files(warehouse, WEATHER_FEED, delivery, NOW)
+    assert rows_of(warehouse.read(SRC_WEATHER).groupBy("file_name").count()) == [("a", 10), ("b", 2)]
+
+
 def test_a_compacted_file_is_not_loaded_again(warehouse, tmp_path):
     path = write_csv(tmp_path / "in" / "w.csv", WEATHER_FEED, [observation("05.01.2021 06:00")] * 3)
     named_twice = Delivery([path, str(tmp_path / "in")])
@@ -110,7 +160,9 @@ def test_a_load_that_dies_while_appending_is_completed_by_the_next(warehouse, tm
     delivery = Delivery([write_csv(tmp_path / "f.csv", FLIGHT_FEED, [flight(flight_number=n) for n in range(3)])])
     append = Table.append
 
-    def append_some_and_die(table, rows):
+    def append_some_and_die(table, rows, *days):
+        if table.spec is not SRC_FLIGHTS:
+            return append(table, rows, *days)
         append(table, rows.limit(published))
         raise ConnectionError
 
@@ -119,7 +171,7 @@ def test_a_load_that_dies_while_appending_is_completed_by_the_next(warehouse, tm
         land_files(warehouse, FLIGHT_FEED, delivery, NOW)
     land_files(warehouse, FLIGHT_FEED, delivery, LATER)
     assert rows_of(warehouse.read(SRC_FLIGHTS), "flight_number") == [(0,), (1,), (2,)]
-    assert warehouse.read(file_log(FLIGHT_FEED)).count() == 1
+    assert rows_of(file_verdicts(warehouse), "loaded_ts", "data_lines") == [(NOW, 3)]
 
 
 def test_a_file_restored_in_parts_is_judged_as_one(spark, warehouse, tmp_path):

@@ -11,9 +11,11 @@ from aerostrata.models import delay_causes, queries, risk, weather
 from aerostrata.models.quality import stored_quality
 from aerostrata.plans.flights import staged_flights, typed_flights, with_airports
 from aerostrata.plans.layers import Layers
+from aerostrata.plans.sql import FACTS
 from aerostrata.plans.weather import airport_observations, staged_weather
 from aerostrata.schema import FACT_KEY, WEATHER_KEY
 from tests.builders import RAW_FLIGHT, RAW_OBSERVATION, SHARED_FACT, at, fact, flight, frame, observation, rows_of
+from tests.comparison import connect
 
 CUTOFF = at("2021-03-01")
 
@@ -64,6 +66,17 @@ def test_cancellation_forecast_beats_the_constant_rate(snowy_facts, tmp_path):
     assert errors[0] < 0.5 * errors[1]
 
 
+def test_cancellation_forecast_holds_its_bound_on_the_largest_sample(spark, sample_root):
+    folder = f"{sample_root}/sf0.1"
+    days = queries.cancellation_risk_model(spark, folder).toPandas()
+    is_training = f"flight_scheduled_ts < '{queries.TRAINING_CUTOFF}'"
+    training = f"SELECT avg((cancelled <> 0)::INT) FROM ({FACTS}) WHERE {is_training}"
+    constant = days.departures * connect(folder).execute(training).fetchone()[0]
+    errors = [((forecast - days.cancellations) ** 2).sum() for forecast in (days.expected_cancellations, constant)]
+    assert days.cancellations.sum() >= 500
+    assert errors[0] <= 0.85 * errors[1]
+
+
 @pytest.mark.parametrize(("delays", "probability"), [([], None), ([0.0, 1.0], 0.0), ([20.0], 1.0)])
 def test_risk_with_no_or_one_sided_training_rows(spark, tmp_path, delays, probability):
     past = [fact(dep_delay_min=delay) for delay in delays]

@@ -7,17 +7,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerostrata.audits import queries as audits
+from aerostrata.jobs import queries as jobs
 from aerostrata.jobs.load_window import LoadWindow
+from aerostrata.jobs.staging import stage_weather
 from aerostrata.operators import joins
+from aerostrata.operators.merge import upsert
 from aerostrata.plans.airports import with_airport_key
 from aerostrata.plans.departures import with_weather
 from aerostrata.plans.flights import staged_flights, typed_flights
 from aerostrata.plans.layers import Layers
 from aerostrata.reports import queries as reports
 from aerostrata.schema import STAGING_WEATHER
-from aerostrata.scratch import materialized, new_folder
+from aerostrata.scratch import discard, materialize, materialized, new_folder
 from aerostrata.sources import files
-from tests.builders import RAW_FLIGHT, at, flight, frame, rows_of
+from tests.builders import at, flight, frame, observation, rows_of
 
 
 @pytest.fixture
@@ -89,22 +92,44 @@ def test_flights_of_one_airport_and_minute_are_split_in_both_lookups(spark, airp
     assert set(split_on) == {"origin", "_point_slot"}
 
 
-def test_even_flights_share_one_shuffle_and_copies_are_dropped_before_theirs(spark, plan_of):
-    even = [flight(flight_number=number) for number in range(1000)]
-    plain, skewed = (
-        typed_flights(staged_flights(frame(spark, RAW_FLIGHT, rows))) for rows in (even, even + [flight()] * 500)
-    )
-    assert len(re.findall(r"\) Exchange", plan_of(plain))) == 1
+def test_copies_are_dropped_before_each_shuffle(flight_log, plan_of):
+    distinct = [flight(flight_number=number) for number in range(1000)]
+    logs = flight_log(*distinct), flight_log(*distinct, *[flight()] * 500)
+    plain, skewed = (typed_flights(staged_flights(log)) for log in logs)
     assert plan_of(skewed).count("row_number(), 1, Partial") == 2
     assert rows_of(plain) == rows_of(skewed)
 
 
-def test_load_windows_and_months_reach_the_scan(warehouse, plan_of):
-    window = LoadWindow(at("2021-02-01"), at("2021-02-02"), frozenset({(202101, 202101)}))
-    plan = plan_of(warehouse.table(STAGING_WEATHER).read(window.months).where(window.holds()).select("icao_code"))
-    assert re.search(r"PartitionFilters: .*part_month#\d+ = 202101", plan)
-    assert "GreaterThanOrEqual(loaded_ts,2021-02-01T00:00)" in plan
-    assert "ReadSchema: struct<icao_code:string,loaded_ts:timestamp_ntz>" in plan
+def test_load_windows_and_days_reach_the_scan(warehouse, weather_log, plan_of):
+    stage_weather(warehouse, weather_log(observation("2021-01-05"), observation("2021-01-06")), at("2021-02-01"))
+    window = LoadWindow(at("2021-02-01"), at("2021-02-02"), {20210105: 20210105})
+    rows = warehouse.table(STAGING_WEATHER).read(window.days).where(window.holds()).select("icao_code")
+    assert [file.split("/")[-2] for file in rows.inputFiles()] == ["part_day=20210105"]
+    assert "GreaterThanOrEqual(loaded_ts,2021-02-01T00:00)" in plan_of(rows)
+    assert "ReadSchema: struct<icao_code:string,loaded_ts:timestamp_ntz>" in plan_of(rows)
+
+
+def test_a_small_upsert_shuffles_only_the_rows_with_its_keys(spark, plan_of):
+    target, source = (materialize(spark.range(size).withColumn("size", F.lit(size))) for size in (100_000, 3))
+    merged = upsert(target, source, ["id"])
+    assert re.search("BroadcastHashJoin LeftSemi.*BroadcastHashJoin LeftAnti", plan_of(merged), re.DOTALL)
+    assert rows_of(merged.groupBy("size").count()) == [(3, 3), (100_000, 99_997)]
+
+
+def test_a_superseded_copy_is_freed_and_nothing_else_can_be(spark, tmp_path):
+    first = materialize(spark.range(3))
+    location = first.inputFiles()[0]
+    assert materialize(first.union(first), replacing=first).count() == 6
+    assert not files.exists(spark, location)
+    for foreign in (files.qualified(spark, str(tmp_path)), f"{new_folder(spark, 'rows')}/.."):
+        with pytest.raises(ValueError, match="not scratch space"):
+            discard(spark, foreign)
+
+
+def test_a_temporary_warehouse_leaves_nothing_in_the_metastore(spark, awkward_tables):
+    databases = spark.sql("SHOW DATABASES").collect()
+    assert jobs.job_register_contributor(spark, awkward_tables).count() == 4
+    assert spark.sql("SHOW DATABASES").collect() == databases
 
 
 def test_scratch_copies_lie_in_the_checkpoint_folder_until_freed(spark):

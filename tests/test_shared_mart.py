@@ -1,14 +1,29 @@
 """Upkeep jobs must be safe to repeat and must spare what is not theirs."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from aerostrata import schema
 from aerostrata.jobs import shared_mart
 from aerostrata.jobs.compaction import compact_log
 from aerostrata.jobs.mart import delete_withdrawn_facts, upsert_facts
-from aerostrata.jobs.runner import refresh_flights
+from aerostrata.jobs.runner import refresh_flights, run_warehouse
+from aerostrata.jobs.warehouse import Warehouse
 from aerostrata.operators.constraints import ConstraintViolation
-from tests.builders import RAW_FLIGHT, RAW_OBSERVATION, SHARED_FACT, at, fact, flight, frame, observation, rows_of
+from aerostrata.sources.csv import FLIGHT_FEED, WEATHER_FEED
+from tests.builders import (
+    RAW_FLIGHT,
+    RAW_OBSERVATION,
+    SHARED_FACT,
+    at,
+    fact,
+    flight,
+    frame,
+    observation,
+    rows_of,
+    rows_written,
+    write_csv,
+)
 
 NOW, LATER = at("2022-01-01"), at("2022-01-02")
 AUTHORS = [None, "02", "2", "3"]
@@ -42,11 +57,46 @@ def test_replacing_our_slice_never_takes_a_key_from_others(spark, mart):
         assert rows_of(mart.read(), "flight_number", "author") == [("0", None), ("1", "02"), ("3", "3"), ("4", "2")]
 
 
-def test_only_our_facts_without_a_detail_flight_are_withdrawn(spark, warehouse, mart, airports):
-    mart.append(frame(spark, SHARED_FACT, [fact(), fact(flight_scheduled_ts="2021-03-01")]))
-    refresh_flights(warehouse, frame(spark, RAW_FLIGHT, [flight()]), airports, NOW)
-    delete_withdrawn_facts(warehouse)
-    assert rows_of(mart.read(), "flight_number", "author") == [("0", None), ("1", "02"), ("101", "2"), ("3", "3")]
+def test_only_our_facts_that_staging_has_withdrawn_are_deleted(spark, warehouse, mart, airports):
+    mart.append(frame(spark, SHARED_FACT, [fact(), fact(flight_scheduled_ts="2021-03-01", flight_number="unstaged")]))
+    withdrawn = [flight(flight_number=number, tail_number=None) for number in range(4)]
+    spellings = [flight(), flight(flight_date="1/5/2021", tail_number=None)]
+    refresh_flights(warehouse, frame(spark, RAW_FLIGHT, withdrawn + spellings), airports, NOW)
+    for expected in ({"fact_departure": {20210105: 4}}, {}):
+        with rows_written(mart) as written:
+            delete_withdrawn_facts(warehouse, airports)
+        assert written == expected
+    remaining = [("0", None), ("1", "02"), ("101", "2"), ("3", "3"), ("unstaged", "2")]
+    assert rows_of(mart.read(), "flight_number", "author") == remaining
+    assert set(rows_of(mart.read(), "loaded_ts")) == {(at("2021-02-01"),)}
+
+
+def test_an_unchanged_fact_is_restamped_but_not_marked_as_written(spark, mart):
+    ours = [fact(flight_number="2"), fact(flight_number="3")]
+    upsert_facts(mart, frame(spark, SHARED_FACT, ours), NOW)
+    assert rows_of(mart.read(), "flight_number", "loaded_ts", "written_ts")[2:] == [("2", NOW, None), ("3", NOW, NOW)]
+
+
+def test_two_warehouses_take_turns_at_an_outside_mart(spark, airports, tmp_path, clock):
+    shared = {"mart_location": str(tmp_path / "mart"), "register_location": str(tmp_path / "register")}
+    weather = [write_csv(tmp_path / "w.csv", WEATHER_FEED, [observation("01.01.2021 00:00")])]
+
+    def turn(author, day, number, **locations):
+        flights = [write_csv(tmp_path / f"{number}.csv", FLIGHT_FEED, [flight(flight_date=day, flight_number=number)])]
+        options = {"now": clock(), "author": author, "members": f"team {author}", **locations}
+        return run_warehouse(spark, str(tmp_path / str(author)), airports, flights, weather, **options)
+
+    turn(2, "1/5/2021", 1, **shared)
+    theirs = turn(7, "2/5/2021", 2, **shared)
+    ours = turn(2, "2/5/2021", 3)
+    spark.sql(f"DROP DATABASE {theirs.database} CASCADE")
+    mart = ours.table(schema.FACT_DEPARTURE)
+    assert rows_of(spark.table(mart.name), "flight_number", "author") == [("1", "2"), ("2", "7"), ("3", "2")]
+    assert rows_of(ours.read(schema.CONTRIBUTORS)) == [(2, "team 2"), (7, "team 7")]
+    mart.delete_where(F.col("author") == "2")
+    assert rows_of(mart.read(), "author") == [("7",)]
+    with pytest.raises(ValueError, match="keeps fact_departure in"):
+        Warehouse(spark, ours.location, mart_location=str(tmp_path / "elsewhere"))
 
 
 def test_facts_that_repeat_a_key_are_refused(spark, mart):
@@ -66,11 +116,11 @@ def test_rekeying_merges_facts_of_one_flight_and_then_rests(spark, mart, airport
         assert facts[2:] == [("2", 7, "2", None), ("3", 7, "9", NOW)]
 
 
-def test_compaction_can_empty_a_month_and_then_rests(spark, warehouse):
+def test_compaction_can_empty_a_day_and_then_rests(spark, warehouse):
     log = warehouse.table(schema.SRC_WEATHER)
     loads = [("2021-01-01", "2021-01-02"), *[("2021-01-01", "2021-03-20"), ("2021-02-01", "2021-03-02")] * 2]
     log.append(frame(spark, RAW_OBSERVATION, [observation(time, loaded_ts=load) for time, load in loads]))
     for _ in range(2):
         compact_log(log, schema.STAGING_WEATHER, at("2021-03-10"))
         assert [load.day for (load,) in rows_of(log.read(), "loaded_ts")] == [2, 20, 20]
-        assert log.months() == [202103]
+        assert log.days() == [20210302, 20210320]

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from aerostrata.jobs.warehouse import Warehouse
 from aerostrata.operators.constraints import ConstraintViolation, require_unique
 from aerostrata.sources.tables import Field, TableSpec
-from tests.builders import at, frame, rows_of
+from tests.builders import at, frame, rows_of, rows_written
 
 NOTES = TableSpec(
     "test",
     "notes",
     (Field("time", "timestamp_ntz"), Field("size", "int"), Field("text", "string", width=3, default="'new'")),
     key=("time",),
-    month_column="time",
+    time_column="time",
     checks={"size_range": "size BETWEEN 1 AND 9"},
 )
 JANUARY, FEBRUARY, MARCH = at("2021-01-31 23:59"), at("2021-02-01"), at("2021-03-01")
@@ -27,18 +27,18 @@ def notes(spark):
     return lambda *rows: frame(spark, NOTES.fields, rows)
 
 
-@pytest.fixture
-def table(warehouse, notes):
-    table = warehouse.table(NOTES)
+@pytest.fixture(params=[True, False], ids=["by day", "by month"])
+def table(request, spark, warehouse, notes):
+    table = Warehouse(spark, warehouse.location, by_day=request.param).table(NOTES)
     table.append(notes(*STORED))
     return table
 
 
-def test_upsert_replaces_whole_rows_and_leaves_other_months_alone(table, notes):
-    untouched = table.read([202102]).inputFiles()
+def test_upsert_replaces_whole_rows_and_leaves_other_partitions_alone(table, notes):
+    untouched = table.read([20210201]).inputFiles()
     table.upsert(notes((JANUARY, None, None), (MARCH, 3, "mar")), on_update={"size": F.lit(9)})
     assert rows_of(table.read()) == [(JANUARY, 9, None), STORED[1], (MARCH, 3, "mar")]
-    assert table.read([202102]).inputFiles() == untouched
+    assert table.read([20210201]).inputFiles() == untouched != []
 
 
 @pytest.mark.parametrize(
@@ -59,20 +59,20 @@ def test_one_bad_row_leaves_the_table_unchanged(table, notes, rule, row):
 
 def test_a_failed_overwrite_leaves_the_table_unchanged(table):
     with pytest.raises(ConstraintViolation, match="unique_key"):
-        table.overwrite(require_unique(table.read().union(table.read([202101])), NOTES.key))
+        table.overwrite(require_unique(table.read().union(table.read([20210131])), NOTES.key))
     assert rows_of(table.read()) == STORED
 
 
-def test_a_row_cannot_wipe_out_a_month_that_was_not_read(table, notes):
-    with pytest.raises(ConstraintViolation, match="within_given_months"):
-        table.upsert(notes((at("2021-02-20"), 2, "a")), months=[202101])
+def test_a_row_cannot_wipe_out_a_day_that_was_not_read(table, notes):
+    with pytest.raises(ConstraintViolation, match="within_given_days"):
+        table.upsert(notes((at("2021-02-01 12:00"), 2, "a")), days=[20210131])
     assert rows_of(table.read()) == STORED
 
 
-def test_delete_keeps_rows_of_unknown_condition_and_drops_emptied_months(table, notes):
+def test_delete_keeps_rows_of_unknown_condition_and_drops_emptied_partitions(table, notes):
     table.replace_where(F.col("size") < 5, notes())
     assert rows_of(table.read()) == STORED[1:]
-    assert table.months() == [202102]
+    assert {day // 100 for day in table.days()} == {202102}
 
 
 def test_defaults_fill_omitted_columns_but_not_nulls(notes):
@@ -96,6 +96,31 @@ def test_a_catalog_that_never_saw_the_table_finds_its_rows(spark, warehouse, tab
     assert spark.sql(f"SELECT * FROM {reopened.database}.notes").count() == 2
 
 
+def test_rewriting_a_day_keeps_the_other_days_of_its_month(table, notes):
+    table.upsert(notes((at("2021-01-02"), 2, "a")))
+    assert rows_of(table.read([20210102])) == [(at("2021-01-02"), 2, "a")]
+    table.overwrite(notes(), [20210102])
+    assert rows_of(table.read()) == STORED
+
+
+def test_an_upsert_keeps_what_another_catalog_added_after_the_table_was_opened(spark, warehouse, table, notes):
+    theirs = (MARCH, 3, "b")
+    Warehouse(spark, warehouse.location, f"{warehouse.database}_again").table(NOTES).append(notes(theirs))
+    table.upsert(notes((at("2021-03-01 12:00"), 4, "a")))
+    assert rows_of(table.read()) == [*STORED, theirs, (at("2021-03-01 12:00"), 4, "a")]
+    assert spark.table(table.name).count() == 4
+
+
+def test_reconciling_writes_only_the_days_that_differ(table, notes):
+    with rows_written(table) as written:
+        table.reconcile(table.read(), notes(*STORED), deletable=F.lit(True))
+    assert written == {}
+    february = table.read([20210201]).inputFiles()
+    table.reconcile(table.read(), notes((MARCH, 3, None)), deletable=F.col("size") < 5)
+    assert rows_of(table.read()) == [STORED[1], (MARCH, 3, None)]
+    assert table.read([20210201]).inputFiles() == february
+
+
 def test_a_database_cannot_be_pointed_at_another_warehouse(spark, warehouse, tmp_path):
     assert Warehouse(spark, warehouse.location, warehouse.database).location == warehouse.location
     with pytest.raises(ValueError, match="belongs to"):
@@ -109,13 +134,13 @@ def test_a_folder_with_foreign_files_is_not_taken_over(spark, tmp_path):
         Warehouse(spark, str(tmp_path)).table(NOTES)
 
 
-def test_a_month_lost_in_a_half_finished_swap_is_reported(spark, warehouse, table):
-    month = Path(table.location.removeprefix("file:")) / "part_month=202101"
+def test_a_partition_lost_in_a_half_finished_swap_is_reported(spark, warehouse, table):
+    (month,) = Path(table.location.removeprefix("file:")).glob("part_*=202101*")
     output = month.with_name(".spark-staging-1")
     output.mkdir()
     (output / "_SUCCESS").touch()
     staged = month.rename(output / month.name)
-    with pytest.raises(RuntimeError, match="move .*part_month=202101"):
+    with pytest.raises(RuntimeError, match="move .*=202101"):
         Warehouse(spark, warehouse.location).table(NOTES)
     staged.rename(month)
     assert rows_of(Warehouse(spark, warehouse.location).read(NOTES)) == STORED

@@ -1,38 +1,21 @@
 """The stored jobs over successive deliveries, with results worked out by hand."""
 
 from datetime import date
-from itertools import count
 
 import pytest
 
 from aerostrata import schema
 from aerostrata.cli import main
-from aerostrata.functions.times import DAY
 from aerostrata.jobs import runner
 from aerostrata.jobs.detail import load_detail_flights, rebuild_detail_layer
+from aerostrata.jobs.lineage import FACT_LINEAGE
 from aerostrata.jobs.mart import DAILY_SUMMARY, refresh_daily_summary
 from aerostrata.jobs.restart_drill import JobStopped, StoppingWarehouse
 from aerostrata.jobs.staging import LOAD_VERDICTS, stage_flights, stage_flights_strictly, stage_weather
 from aerostrata.operators.constraints import ConstraintViolation
 from aerostrata.operators.temporal import OPEN_END
 from aerostrata.sources.csv import FLIGHT_FEED, WEATHER_FEED, Delivery
-from tests.builders import AIRPORT, RAW_FLIGHT, RAW_OBSERVATION, at, flight, frame, observation, rows_of, write_csv
-
-
-@pytest.fixture
-def clock():
-    days = count()
-    return lambda: at("2022-01-01") + next(days) * DAY
-
-
-@pytest.fixture
-def flight_log(spark):
-    return lambda *rows: frame(spark, RAW_FLIGHT, rows)
-
-
-@pytest.fixture
-def weather_log(spark):
-    return lambda *rows: frame(spark, RAW_OBSERVATION, rows)
+from tests.builders import AIRPORT, at, flight, frame, observation, rows_of, write_csv
 
 
 def test_three_deliveries_from_files_to_the_mart(spark, warehouse, airports, tmp_path, clock):
@@ -98,17 +81,19 @@ def test_only_changed_flights_and_those_under_changed_weather_are_reworked(
     first, second = clock(), clock()
     runner.refresh_all(warehouse, flight_log(*flights), weather_log(*weather), airports, first)
     refresh_daily_summary(warehouse)
-    january = [warehouse.table(spec).read([202101]).inputFiles() for spec in (schema.FLIGHTS, schema.FACT_DEPARTURE)]
+    tables = [warehouse.table(spec) for spec in (schema.FLIGHTS, schema.FACT_DEPARTURE)]
+    untouched = [sorted(table.read([20210105, 20210206, 20210405]).inputFiles()) for table in tables]
 
     flights.append(on("2/5", 2, 3, dep_delay_minutes=5))
     weather.append(observation("2021-02-08", -9, loaded_ts="2021-06-03"))
     runner.refresh_all(warehouse, flight_log(*flights), weather_log(*weather), airports, second)
     refresh_daily_summary(warehouse)
 
-    # Flight 5 came in the marker's own load, which staging reads again.
-    expected = [("1", 5, first), ("2", 5, second), ("3", 5, first), ("4", -9, second), ("5", 5, second)]
+    # Flight 5 came in the marker's own load, which staging reads again without finding a change.
+    expected = [("1", 5, first), ("2", 5, second), ("3", 5, first), ("4", -9, second), ("5", 5, first)]
     assert rows_of(warehouse.read(schema.FACT_DEPARTURE), "flight_number", "t", "loaded_ts") == expected
-    assert [warehouse.table(s).read([202101]).inputFiles() for s in (schema.FLIGHTS, schema.FACT_DEPARTURE)] == january
+    assert [sorted(table.read([20210105, 20210206, 20210405]).inputFiles()) for table in tables] == untouched
+    assert [len(files) for files in untouched] == [3, 3]
     assert rows_of(warehouse.read(DAILY_SUMMARY), "max_delay", "late", "departures") == [(0, 0, 1)] * 4 + [(5, 0, 1)]
 
 
@@ -119,12 +104,12 @@ def test_a_late_observation_splits_an_interval_that_began_months_earlier(warehou
     first, second = clock(), clock()
     runner.refresh_weather(warehouse, weather_log(*early), airports, first)
     history = warehouse.table(schema.AIRPORT_WEATHER)
-    untouched = sorted(history.read([202101, 202106]).inputFiles())
+    untouched = sorted(history.read([20210115, 20210615, 20210915]).inputFiles())
     runner.refresh_weather(warehouse, weather_log(*early, *late), airports, second)
 
-    expected = zip(times, [*times[1:], OPEN_END], [first, first, second, first, first, second], strict=True)
+    expected = zip(times, [*times[1:], OPEN_END], [first, first, second, first, first, first], strict=True)
     assert rows_of(history.read(), "date_start", "date_end", "loaded_ts") == list(expected)
-    assert sorted(history.read([202101, 202106]).inputFiles()) == untouched
+    assert sorted(history.read([20210115, 20210615, 20210915]).inputFiles()) == untouched != []
     assert rows_of(warehouse.read(schema.UNKNOWN_STATIONS), "icao_code") == [("XXXX",)]
 
 
@@ -205,13 +190,18 @@ def test_the_command_line_loads_and_follows_a_directory_change(spark, warehouse,
     airports.write.parquet(old)
     airports.union(frame(spark, AIRPORT, [(9, "LNK", "KLNK")])).write.parquet(new)
     flights = write_csv(tmp_path / "f.csv", FLIGHT_FEED, [flight()] * 2)
-    weather = write_csv(tmp_path / "w.csv", WEATHER_FEED, [observation("05.01.2021 06:00")])
+    weather = write_csv(tmp_path / "w.csv", WEATHER_FEED, [observation("2021-01-05 06:00")])
 
     target = [warehouse.location, "--author", "5"]
-    main(["load", *target, "--airports", old, "--flights", flights, "--weather", weather], spark)
+    files = ["--flights", flights, "--weather", weather, "--time-formats", "iso"]
+    main(["load", *target, "--airports", old, *files], spark)
     assert rows_of(warehouse.read(schema.FACT_DEPARTURE), "airport_origin_dk", "author") == [(7, "5")]
     main(["rebuild", *target, "--airports", new], spark)
     assert rows_of(warehouse.read(schema.FACT_DEPARTURE), "airport_origin_dk", "author") == [(9, "5")]
+    main(["load", *target, "--airports", old, "--full-refresh"], spark)
+    main(["trace", *target, "--airports", old], spark)
+    assert rows_of(warehouse.read(FACT_LINEAGE), "airport_origin_dk", "flight_line", "weather_line") == [(7, 2, 2)]
+    assert rows_of(warehouse.read(DAILY_SUMMARY), "airport_origin_dk") == [(7,)]
     main(["register", *target, "--members", "équipe cinq"], spark)
     assert rows_of(warehouse.read(schema.CONTRIBUTORS)) == [(5, "équipe cinq")]
     main(["compact", *target, "--before", "2999-01-01"], spark)
