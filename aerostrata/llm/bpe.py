@@ -178,21 +178,22 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return encoded.select("doc_id", bpe_decode("token_ids").alias("text"))
 
 
-def round_trip_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Encode and decode each row in one pass, for comparing two tokenisations of a corpus without storing either.
+def round_trip(docs: DataFrame, tokenizer_path: str, keep_ids: bool = False) -> DataFrame:
+    """Encode and decode each row in one pass, with digests by which two tokenisations of a corpus can be compared.
 
-    Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` over the ids as little-endian 32-bit integers, and
-    ``decoded_sha256`` over the decoded text. A null text counts as empty.
+    Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` over the ids as little-endian 32-bit integers, ``decoded_sha256``
+    over the decoded text and, with ``keep_ids``, the ``token_ids``. A null text counts as empty.
     """
     definition = _checked_definition(tokenizer_path)
 
     def bpe_round_trip(texts: list[bytes]) -> list[tuple]:
-        codec = _codec(definition)
+        codec, rows = _codec(definition), []
         encoded = codec.encode(texts)
-        return [
-            (len(ids) // 4, sha256(ids).hexdigest(), sha256(text.encode()).hexdigest())
-            for ids, text in zip(encoded, codec.decode(_id_lists(encoded)))
-        ]
-
-    digests = text_function(bpe_round_trip, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")
-    return docs.select("doc_id", digests(text_bytes()).alias("digests")).select("doc_id", "digests.*")
+        for ids, text in zip(encoded, codec.decode(_id_lists(encoded))):
+            digests = len(ids) // 4, sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()
+            rows.append((*digests, np.frombuffer(ids, "<i4")) if keep_ids else digests)
+        return rows
+
+    returns = "n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>" * keep_ids
+    results = text_function(bpe_round_trip, returns)(text_bytes())
+    return docs.select("doc_id", results.alias("result")).select("doc_id", "result.*")

@@ -58,7 +58,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    return bpe.round_trip_digests(read_input(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER))
+    return bpe.round_trip(read_input(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

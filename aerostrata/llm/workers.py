@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
@@ -38,7 +39,7 @@ def ship_library(spark: SparkSession) -> None:
             with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
                 for module in package.rglob("*.py"):
                     archive.write(module, module.relative_to(package.parent))
-            location = f"{new_folder(spark, 'code')}/{package.name}-modules.zip"
+            location = f"{new_folder(spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
             file_system, path = locate(spark, location)
             stream = file_system.create(path)
             stream.write(content.getvalue())

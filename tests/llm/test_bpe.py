@@ -67,7 +67,7 @@ def test_the_query_gives_the_digests_of_the_library(spark, sample_tables, tokeni
 
 def test_odd_rows_odd_ids_and_empty_tables(spark, odd_documents, no_documents, tokenizer_folder):
     path = f"{tokenizer_folder}/{queries.WORD_TOKENIZER}"
-    digests = by_id(bpe.round_trip_digests(odd_documents, path))
+    digests = by_id(bpe.round_trip(odd_documents, path))
     assert [row.doc_id for row in digests] == [row.doc_id for row in by_id(odd_documents)]
     assert [row.doc_id for row in digests if row.n_tokens == 0] == [0, 1, 2]
     lists = spark.sql("VALUES (1, NULL), (2, array()), (3, array(64, NULL, -1, 999999, 65)) AS t (doc_id, token_ids)")

@@ -57,4 +57,5 @@ def test_odd_rows_pass_through_every_stage(spark, tmp_path, odd_documents):
 
 def test_empty_tables_give_no_tokens(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_inputs(tmp_path, [], [], []))
-    assert (result.columns, result.count()) == (["doc_id", "token_ids", "n_tokens"], 0)
+    assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids"]
+    assert result.isEmpty()
