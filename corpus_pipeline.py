@@ -46,8 +46,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, ``token_ids`` and ``n_tokens``."""
-    return bpe.encode_documents(docs, tokenizer_file(WORD_TOKENIZER))
+    """Each document's ``doc_id``, ``n_tokens`` and ``token_ids``, with digests of the ids and of their decoding."""
+    return bpe.round_trip(docs, tokenizer_file(WORD_TOKENIZER), keep_ids=True)
 
 
 STAGES = [
@@ -55,7 +55,7 @@ STAGES = [
     ("line_dedup", deduplicate_lines),
     ("simhash_near_dedup", deduplicate_documents),
     ("benchmark_decontamination", remove_benchmark_leaks),
-    ("bpe_encoding", tokenize),
+    ("bpe_encoding_and_decoding", tokenize),
 ]
 
 
