@@ -117,22 +117,29 @@ def running(
 
 
 def trailing(
-    moments: DataFrame, events: DataFrame, key: Sequence[str], time: str, span: timedelta, folds: Mapping[str, Fold]
+    moments: DataFrame,
+    events: DataFrame,
+    key: Sequence[str],
+    time: str,
+    span: timedelta,
+    folds: Mapping[str, Fold],
+    tick: timedelta = MICROSECOND,
 ) -> DataFrame:
     """For each moment, aggregate the key's events that lie strictly within ``span`` before it.
 
     Time is cut into blocks of length ``span``, so a period is the tail of one block and the head of the next.
     One forward and one backward running aggregate give both parts, and no event is paired with a moment.
+
+    The moments and the span must be multiples of ``tick``. The events between two ticks are folded into one row
+    first, so a block has a bounded number of rows however dense they come.
     """
     place = {"_block": slot_of(time, span), "_offset": slot_of(time, MICROSECOND) % (span // MICROSECOND)}
     placed_events = (
         events.withColumns(place)
-        .select(
-            *key,
-            *place,
-            *[fold.value.alias(f"_{name}") for name, fold in folds.items()],
-            F.expr("explode(array(0, 1)) AS _blocks_back"),
-        )
+        .withColumn("_offset", F.expr(f"_offset - greatest(_offset % {tick // MICROSECOND} - 1, 0)"))
+        .groupBy(*key, *place)
+        .agg(*_aggregates({f"_{name}": fold for name, fold in folds.items()}))
+        .withColumn("_blocks_back", F.expr("explode(array(0, 1))"))
         .withColumn("_block", F.expr("_block + _blocks_back"))
     )
     block = Window.partitionBy(*key, "_block")

@@ -40,6 +40,10 @@ def _slot_candidates(
         .where("_closing IS NULL AND _reading IS NOT NULL")
         .drop("_closing")
     )
+    if tick > MICROSECOND:
+        # Only a tick's last reading can be in force, so a slot has a bounded number of rows however dense they come.
+        ticks = own.groupBy("_key", "_slot", next_slot(f"_reading.{start}", tick).alias("_from"))
+        own = ticks.agg(F.max("_reading").alias("_reading")).drop("_from")
     # Spark splits an overfull slot only if both sides of the join come straight from a shuffle. Grouping by
     # a struct keeps the join from reusing this window's partitioning.
     in_slot = Window.partitionBy(F.struct("_key", "_slot")).orderBy(f"_reading.{start}")

@@ -125,7 +125,7 @@ def weather_lookback(flights: DataFrame, observations: DataFrame, span: timedelt
         minutes.append(as_minutes(F.zeroifnull(at_opening) + F.col(f"{flag}_time") - overhang).alias(f"{flag}_minutes"))
 
     starts = intervals.withColumnsRenamed(dict(zip(HISTORY_KEY, place, strict=True)))
-    summaries = trailing(moments, starts, ["airport_origin_dk"], "flight_scheduled_ts", span, folds).select(
+    summaries = trailing(moments, starts, ["airport_origin_dk"], "flight_scheduled_ts", span, folds, MINUTE).select(
         *place,
         F.expr("started + IF(opening IS NULL, 0, 1) AS intervals"),
         *minutes,

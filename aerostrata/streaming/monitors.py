@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerostrata.functions.conditions import directory_station
-from aerostrata.functions.times import HOUR, duration, moment, slot_of, slot_start
+from aerostrata.functions.times import HOUR, day_number, day_start, duration, slot_of, slot_start
 from aerostrata.jobs.warehouse import Warehouse
 from aerostrata.operators.joins import lookup_side
 from aerostrata.plans.flights import FLIGHT_IDENTITY, with_schedule
@@ -128,22 +128,30 @@ def _redo_daily_sessions(daily: Table, flights: DataFrame, arrived: DataFrame, d
     daily.overwrite(others.unionByName(_unite(minutes, place, gap).drop("session")), days)
 
 
+def _day_range(spans: DataFrame) -> range:
+    first, last = spans.agg(day_number("min(since)"), day_number("max(until)")).first()
+    return range(first, last + 1)
+
+
 def _redo_sessions(sessions: Table, daily: Table, arrived: DataFrame, gap: timedelta) -> None:
     """Unite daily sessions across midnight, from each origin's arrivals out to the ends of the sessions they touch."""
     spans = arrived.groupBy("origin").agg(F.min("scheduled_ts").alias("since"), F.max("scheduled_ts").alias("until"))
-    first, last = arrived.agg(F.min("scheduled_ts"), F.max("scheduled_ts")).first()
-    near = (F.col("session_last") >= F.col("since") - duration(gap)) & (
-        F.col("session_start") <= F.col("until") + duration(gap)
+    margins = spans.withColumns({"since": F.col("since") - duration(gap), "until": F.col("until") + duration(gap)})
+    nearby = _day_range(margins)
+    touched = (
+        sessions.read([day for day in sessions.days() if day < nearby.stop])
+        .where(F.col("session_last") >= day_start(nearby.start))
+        .join(lookup_side(margins), "origin")
+        .where("session_last >= since AND session_start <= until")
+        .select("origin", "session_start", "session_last")
     )
-    begun = sessions.read(sessions.days(until=min(last, datetime.max - gap) + gap))
-    lasting = begun.where(F.col("session_last") >= moment(first) - duration(gap))
-    touched = lasting.join(lookup_side(spans), "origin").where(near).select("origin", "session_start", "session_last")
     hulls = spans.union(touched).groupBy("origin").agg(F.min("since").alias("since"), F.max("until").alias("until"))
     with materialized(hulls) as reach:
-        days = daily.days(*reach.agg(F.min("since"), F.max("until")).first())
+        reached = _day_range(reach)
 
         def within_reach(table: Table) -> DataFrame:
-            return table.read(days).join(lookup_side(reach), "origin").where("session_start BETWEEN since AND until")
+            rows = table.read([day for day in table.days() if day in reached])
+            return rows.join(lookup_side(reach), "origin").where("session_start BETWEEN since AND until")
 
         sessions.reconcile(within_reach(sessions), _unite(within_reach(daily), ["origin"], gap), deletable=F.lit(True))
 

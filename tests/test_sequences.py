@@ -80,7 +80,8 @@ def test_running_aggregates_carry_across_buckets(table, events, inclusive):
     same_rows(running(table, ["key"], ["time"], folds, inclusive=inclusive, bucket=HOUR), expected)
 
 
-def test_trailing_period_excludes_both_ends(spark, random, table, events):
+@pytest.mark.parametrize("tick", [MICROSECOND, 10 * MINUTE], ids=str)
+def test_trailing_period_excludes_both_ends(spark, random, table, events, tick):
     moments, span = random_places(random, 200), 2 * HOUR
     expected = []
     for key, now in moments:
@@ -88,7 +89,7 @@ def test_trailing_period_excludes_both_ends(spark, random, table, events):
         expected.append((key, now, sum(values), min(values, default=None)))
     asked = frame(spark, "key string, time timestamp_ntz", moments)
     folds = {"sum": total("value"), "least": smallest("value")}
-    same_rows(trailing(asked, table, ["key"], "time", span, folds), expected)
+    same_rows(trailing(asked, table, ["key"], "time", span, folds, tick), expected)
 
 
 @pytest.mark.parametrize("bucket", [HOUR, 12 * HOUR])
