@@ -84,7 +84,7 @@ def route_quotas(demand: Sequence[int], room: Sequence[int]) -> list[int]:
     return flow
 
 
-def _survey(placed: DataFrame, edges: DataFrame) -> DataFrame:
+def _poll_neighbours(placed: DataFrame, edges: DataFrame) -> DataFrame:
     """Add each document's ``degree``, its links ``at_home``, and the other shard that it would choose.
 
     Two neighbours that moved at once could trade places for ever. Steps therefore alternate between following
@@ -113,7 +113,7 @@ class _State:
     """A stored placement of the linked documents, with its ``cut`` links, ``load`` per shard and demand per route."""
 
     def __init__(self, placed: DataFrame, edges: DataFrame, shards: int) -> None:
-        self.rows = materialize(_survey(placed, edges), replacing=placed)
+        self.rows = materialize(_poll_neighbours(placed, edges), replacing=placed)
         measures = ["'load', shard, weight", "'cut', 0, degree - at_home"]
         measures += [f"'{way}', shard * {shards} + {way}.choice, IF({way}.votes > at_home, weight, 0)" for way in _WAYS]
         amounts = self.rows.selectExpr(f"stack({len(measures)}, {', '.join(measures)}) AS (measure, place, amount)")
