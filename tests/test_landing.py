@@ -155,9 +155,8 @@ def test_a_compacted_file_is_not_loaded_again(warehouse, tmp_path):
     assert warehouse.read(SRC_WEATHER).count() == 1
 
 
-@pytest.mark.parametrize("published", [0, 2, 3])
-def test_a_load_that_dies_while_appending_is_completed_by_the_next(warehouse, tmp_path, monkeypatch, published):
-    delivery = Delivery([write_csv(tmp_path / "f.csv", FLIGHT_FEED, [flight(flight_number=n) for n in range(3)])])
+def interrupted_delivery(warehouse, path, published):
+    delivery = Delivery([write_csv(path, FLIGHT_FEED, [flight(flight_number=n) for n in range(3)])])
     append = Table.append
 
     def append_some_and_die(table, rows, *days):
@@ -166,9 +165,22 @@ def test_a_load_that_dies_while_appending_is_completed_by_the_next(warehouse, tm
         append(table, rows.limit(published))
         raise ConnectionError
 
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Table, "append", append_some_and_die)
         land_files(warehouse, FLIGHT_FEED, delivery, NOW)
+    return delivery
+
+
+def test_a_half_appended_file_that_was_replaced_leaves_no_row(warehouse, tmp_path):
+    delivery = interrupted_delivery(warehouse, tmp_path / "f.csv", published=2)
+    write_csv(tmp_path / "f.csv", FLIGHT_FEED, [flight(flight_number=9)])
+    land_files(warehouse, FLIGHT_FEED, delivery, LATER)
+    assert rows_of(warehouse.read(SRC_FLIGHTS), "flight_number") == [(9,)]
+
+
+@pytest.mark.parametrize("published", [0, 2, 3])
+def test_a_load_that_dies_while_appending_is_completed_by_the_next(warehouse, tmp_path, published):
+    delivery = interrupted_delivery(warehouse, tmp_path / "f.csv", published)
     land_files(warehouse, FLIGHT_FEED, delivery, LATER)
     assert rows_of(warehouse.read(SRC_FLIGHTS), "flight_number") == [(0,), (1,), (2,)]
     assert rows_of(file_verdicts(warehouse), "loaded_ts", "data_lines") == [(NOW, 3)]
