@@ -43,8 +43,7 @@ def rework_flights(
     with materialized(touched.select(*FLIGHT_IDENTITY)) as identities:
         spellings = warehouse.table(STAGING_FLIGHTS).matching(identities, days)
         flights = with_airports(typed_flights(spellings), airports).withColumn("loaded_ts", moment(now))
-        deletable = F.lit(True) if withdraw else None
-        detail.reconcile(detail.matching(detail_keys(identities), days), flights, deletable=deletable)
+        detail.rework(detail_keys(identities), flights, days, deletable=F.lit(True) if withdraw else None)
 
 
 def set_aside_unusable_flights(warehouse: Warehouse, days: Days) -> None:
@@ -147,10 +146,11 @@ def load_detail_weather(warehouse: Warehouse, airports: DataFrame, now: datetime
 
     def merge_observations() -> None:
         if since:
-            observations = observations_at(staged, pending, airports, now)
+            with materialized(history.spec.conform(observations_at(staged, pending, airports, now))) as observations:
+                merge_history(history, observations, window.days)
         else:
             observations = airport_observations(staged, airports).withColumn("loaded_ts", moment(now))
-        merge_history(history, observations, window.days)
+            merge_history(history, observations, window.days)
 
     concurrently(
         warehouse.spark,

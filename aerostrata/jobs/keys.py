@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from aerostrata.functions.times import moment
 from aerostrata.jobs.warehouse import Warehouse
 from aerostrata.operators.numbering import with_dense_ids
 from aerostrata.schema import FLIGHT_KEY, ID_FLIGHTS, ID_WEATHER
+from aerostrata.scratch import materialized
 from aerostrata.sources.tables import Days, Table
 
 # The source systems under which this warehouse registers its keys. Other systems share the id sequence.
@@ -38,7 +40,9 @@ def _extend(
     known = key_map.read(days).where(F.col("system_n") == system)
     unseen = keys.join(known, list(key), "left_anti")
     stamps = {"dwh_id": last_id(key_map) + F.col("dwh_id"), "system_n": F.lit(system), "loaded_ts": moment(now)}
-    key_map.append(with_dense_ids(unseen, key, "dwh_id").withColumns(stamps), days)
+    # Numbering reads its rows twice, which should not repeat the join.
+    with materialized(unseen) if key_map.holds_any(days) else nullcontext(keys) as new_keys:
+        key_map.append(with_dense_ids(new_keys, key, "dwh_id").withColumns(stamps), days)
 
 
 def assign_flight_ids(warehouse: Warehouse, staged: DataFrame, now: datetime, days: Days | None = None) -> None:

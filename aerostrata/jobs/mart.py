@@ -113,11 +113,8 @@ def _write_facts(
     def merge_facts() -> None:
         mart = warehouse.table(FACT_DEPARTURE)
         facts = as_facts(departures(flights, weather, *CONDITIONS), author).withColumn("written_ts", moment(now))
-        if mart.holds_any(days):
-            stored, deletable = mart.matching(mart_keys(flights), days), written_by(author) if withdraw else None
-            mart.reconcile(stored, facts, on_update={"loaded_ts": moment(now)}, deletable=deletable)
-        else:
-            mart.overwrite(facts, days)
+        deletable = written_by(author) if withdraw else None
+        mart.rework(mart_keys(flights), facts, days, on_update={"loaded_ts": moment(now)}, deletable=deletable)
 
     def set_aside_unknown_destinations() -> None:
         quarantine = warehouse.table(UNKNOWN_DESTINATIONS)

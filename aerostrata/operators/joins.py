@@ -23,12 +23,17 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size_bound(rows) <= BROADCAST_LIMIT_BYTES else rows.hint("rebalance")
 
 
+def are_few_keys(keys: DataFrame, rows: DataFrame) -> bool:
+    """Whether the keys can be broadcast, and are few enough to leave most of the rows out of a shuffle."""
+    size = size_bound(keys)
+    return size <= BROADCAST_LIMIT_BYTES and size * _WORTH_SPLITTING <= size_bound(rows.select(*keys.columns))
+
+
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that may have one of the keys, and the others, which surely have none. Nothing is shuffled.
 
-    If the keys are too many to broadcast, or to spare most of the rows, all rows are in the first part.
+    Unless the keys are few, all rows are in the first part.
     """
-    size = size_bound(keys)
-    if size > BROADCAST_LIMIT_BYTES or size * _WORTH_SPLITTING > size_bound(rows.select(*keys.columns)):
+    if not are_few_keys(keys, rows):
         return rows, rows.limit(0)
     return tuple(rows.join(F.broadcast(keys), keys.columns, how) for how in ("left_semi", "left_anti"))

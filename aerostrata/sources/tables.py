@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 from aerostrata.functions.times import day_number_sql, day_of, days_in_month
 from aerostrata.operators import merge
 from aerostrata.operators.constraints import Rules, guarded, reporting_violations
-from aerostrata.operators.joins import lookup_side
+from aerostrata.operators.joins import are_few_keys, lookup_side, size_bound
 from aerostrata.scratch import discard, materialized
 from aerostrata.sources import files
 
 BY_DAY, BY_MONTH = "part_day", "part_month"
 # Each task writes a file for every partition it holds. Beyond this many, regrouping the rows first pays.
 _PARTITIONS_WORTH_A_SHUFFLE = 12
+# An increment with more keys than this is taken to change every day that it touches.
+_BULK_KEY_BYTES = 128 << 10
 
 Days = Collection[int]
 
@@ -227,6 +229,30 @@ class Table(ABC):
                 kept = self.read(days).join(lookup_side(changes.select(*spec.key)), list(spec.key), "left_anti")
                 self.overwrite(kept.unionByName(changes.where("NOT _deleted").drop("_deleted")), days)
 
+    def rework(
+        self,
+        keys: DataFrame,
+        wanted: DataFrame,
+        days: Days,
+        *,
+        on_update: Mapping[str, Column] | None = None,
+        deletable: Column | None = None,
+    ) -> None:
+        """:meth:`reconcile` the rows of some keys, which lie in ``days``. ``on_update`` may only set stamps.
+
+        A bulk of keys is merged in one pass instead, since finding the days that differ would shuffle them twice.
+        """
+        is_bulk = size_bound(keys) > _BULK_KEY_BYTES and not are_few_keys(keys, self.read(days))
+        if not self.holds_any(days):
+            self.overwrite(wanted, days)
+        elif is_bulk and deletable is None:
+            stamps = {own.name: F.col(own.name) for own in self.spec.fields if own.stamp} | dict(on_update or {})
+            changed = merge.differs(self.spec.values)
+            kept = {name: F.when(changed, stamp).otherwise(F.col("old")[name]) for name, stamp in stamps.items()}
+            self.upsert(wanted, days, on_update=kept)
+        else:
+            self.reconcile(self.matching(keys, days), wanted, on_update=on_update, deletable=deletable)
+
     def delete(self, rows: DataFrame) -> None:
         """Delete some of the stored rows of a keyed table. Days that lose none are not rewritten."""
         self.reconcile(rows, self.read(()), deletable=F.lit(True))

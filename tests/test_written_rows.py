@@ -5,6 +5,7 @@ import pytest
 from aerostrata import schema
 from aerostrata.jobs import mart, runner
 from aerostrata.plans.departures import departures
+from aerostrata.sources import tables
 from aerostrata.sources.csv import FLIGHT_FEED, WEATHER_FEED
 from tests.builders import flight, observation, rows_of, rows_written, write_csv
 
@@ -33,11 +34,14 @@ def run(warehouse, airports, flight_log, weather_log, clock):
     return written_by_run
 
 
-def test_no_new_rows_write_nothing_and_one_correction_only_its_day(warehouse, run):
+@pytest.mark.parametrize("bulk_bytes", [tables._BULK_KEY_BYTES, 0], ids=["few keys", "in bulk"])
+def test_no_new_rows_write_nothing_and_one_correction_only_its_day(warehouse, run, monkeypatch, bulk_bytes):
+    monkeypatch.setattr(tables, "_BULK_KEY_BYTES", bulk_bytes)
     assert run(FLIGHTS, WEATHER) == {}
     corrected = FLIGHTS[4] | {"dep_delay_minutes": 30, "loaded_ts": "2021-02-02"}
+    resent = FLIGHTS[5] | {"loaded_ts": "2021-02-02"}
     expected = {"flights": {20210105: 4}, "fact_departure": {20210105: 4}, "daily_summary": {20210105: 2}}
-    assert run([*FLIGHTS, corrected], WEATHER) == expected
+    assert run([*FLIGHTS, corrected, resent], WEATHER) == expected
     stamps = warehouse.read(schema.FACT_DEPARTURE).groupBy("written_ts").count()
     assert [facts for _, facts in rows_of(stamps)] == [11, 1]
 
