@@ -12,6 +12,7 @@ from aerostrata.functions.times import day_number, day_start, moment
 from aerostrata.jobs.keys import assign_flight_ids, assign_weather_ids
 from aerostrata.jobs.load_window import window_of
 from aerostrata.jobs.warehouse import Warehouse
+from aerostrata.operators.dedup import grouped_if_small
 from aerostrata.operators.joins import lookup_side
 from aerostrata.operators.merge import upsert
 from aerostrata.plans.flights import FLIGHT_IDENTITY, detail_keys, typed_flights, unusable_flights, with_airports
@@ -41,7 +42,7 @@ def rework_flights(
     """
     detail = warehouse.table(FLIGHTS)
     with materialized(touched.select(*FLIGHT_IDENTITY)) as identities:
-        spellings = warehouse.table(STAGING_FLIGHTS).matching(identities, days)
+        spellings = grouped_if_small(warehouse.table(STAGING_FLIGHTS).matching(identities, days), FLIGHT_IDENTITY)
         flights = with_airports(typed_flights(spellings), airports).withColumn("loaded_ts", moment(now))
         detail.rework(detail_keys(identities), flights, days, deletable=F.lit(True) if withdraw else None)
 
@@ -69,7 +70,8 @@ def load_detail_flights(warehouse: Warehouse, airports: DataFrame, now: datetime
         if since:
             rework_flights(warehouse, airports, pending, window.days, now)
         else:
-            flights = with_airports(typed_flights(pending), airports).withColumn("loaded_ts", moment(now))
+            typed = typed_flights(grouped_if_small(pending, FLIGHT_IDENTITY))
+            flights = with_airports(typed, airports).withColumn("loaded_ts", moment(now))
             warehouse.table(FLIGHTS).upsert(flights, window.days, deduplicated=True)
 
     concurrently(

@@ -12,7 +12,7 @@ from aerostrata.functions.times import DAY, MINUTE, moment
 from aerostrata.jobs.load_window import LoadWindow, footprint, load_window, loaded_after, loaded_from
 from aerostrata.jobs.warehouse import Warehouse
 from aerostrata.operators.constraints import Rules, first_broken, require_unique
-from aerostrata.operators.dedup import latest_per_key, newest_first
+from aerostrata.operators.dedup import grouped_if_small, latest_per_key, newest_first
 from aerostrata.operators.joins import lookup_side, split_by_keys
 from aerostrata.operators.merge import differs, with_earlier_version
 from aerostrata.plans.flights import DETAIL_CHECKS, NEWEST_FLIGHT, valid_flights, with_schedule
@@ -73,7 +73,7 @@ def merge_versions(staging: Table, raw: DataFrame, days: Days, now: datetime, *,
     newest = (*(NEWEST_FLIGHT if spec is STAGING_FLIGHTS else NEWEST_OBSERVATION), "_is_staged")
     contested, untouched = split_by_keys(staging.read(days), raw.select(*spec.key))
     incoming = spec.conform(as_staged(raw, now)).withColumn("_is_staged", F.lit(False))
-    versions = incoming.unionByName(contested.withColumn("_is_staged", F.lit(True)))
+    versions = grouped_if_small(incoming.unionByName(contested.withColumn("_is_staged", F.lit(True))), spec.key)
     if restamp and staging.holds_any(days):
         ranking = newest_first(versions, key, newest)
         best_two = versions.withColumn("_rank", F.row_number().over(ranking)).where("_rank <= 2")

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from aerostrata.operators.joins import size_bound
+
+# Input that one task could sort on its own.
+SMALL_INPUT_BYTES = 32 << 20
+
 
 def key_window(rows: DataFrame, key: Sequence[str]) -> WindowSpec:
     """A window over the rows of one key. Text columns come last, because a sort compares them slowest."""
@@ -33,3 +38,12 @@ def latest_per_key(
     """
     rank = F.row_number().over(newest_first(rows, key, order, then_least))
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
+def grouped_if_small(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Shuffle the rows by ``columns`` up front, if their files are so small that no key can overload a task.
+
+    Deduplications whose keys include the columns then share this one shuffle, and the few tasks that read the files
+    need not sort them. Larger rows are returned as they are, and each deduplication drops copies before its shuffle.
+    """
+    return rows.repartition(*columns) if size_bound(rows) <= SMALL_INPUT_BYTES else rows

@@ -9,7 +9,7 @@ from aerostrata.functions.schedule import clock_minutes, leading_date
 from aerostrata.functions.times import plus_minutes
 from aerostrata.operators.columns import with_costly_columns
 from aerostrata.operators.constraints import first_broken
-from aerostrata.operators.dedup import latest_per_key
+from aerostrata.operators.dedup import grouped_if_small, latest_per_key
 from aerostrata.plans.airports import with_airport_key
 from aerostrata.schema import DETAIL_KEY, FLIGHT_CHECKS, FLIGHT_COLUMNS, FLIGHT_KEY, TAIL_WIDTH
 
@@ -46,7 +46,7 @@ def valid_flights(raw: DataFrame) -> DataFrame:
 
 def staged_flights(raw: DataFrame) -> DataFrame:
     """The newest valid row of each flight key, with its schedule parsed."""
-    versions = valid_flights(raw).withColumnRenamed("loaded_ts", "raw_loaded_ts")
+    versions = valid_flights(grouped_if_small(raw, SERVICE)).withColumnRenamed("loaded_ts", "raw_loaded_ts")
     # The key determines the time. Leading with it leaves the rows nearly sorted for that next step.
     return latest_per_key(with_schedule(versions), ("scheduled_ts", *FLIGHT_KEY), NEWEST_FLIGHT)
 

@@ -10,7 +10,7 @@ from aerostrata.audits import queries as audits
 from aerostrata.jobs import queries as jobs
 from aerostrata.jobs.load_window import LoadWindow
 from aerostrata.jobs.staging import stage_weather
-from aerostrata.operators import joins
+from aerostrata.operators import dedup, joins
 from aerostrata.operators.merge import upsert
 from aerostrata.plans.airports import with_airport_key
 from aerostrata.plans.departures import with_weather
@@ -35,6 +35,7 @@ def plan_of(capsys):
 @pytest.fixture
 def nothing_fits_in_memory(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(dedup, "SMALL_INPUT_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -92,12 +93,14 @@ def test_flights_of_one_airport_and_minute_are_split_in_both_lookups(spark, airp
     assert set(split_on) == {"origin", "_point_slot"}
 
 
-def test_copies_are_dropped_before_each_shuffle(flight_log, plan_of):
+def test_few_flights_share_one_shuffle_and_many_drop_their_copies_before_each(flight_log, plan_of, monkeypatch):
     distinct = [flight(flight_number=number) for number in range(1000)]
-    logs = flight_log(*distinct), flight_log(*distinct, *[flight()] * 500)
-    plain, skewed = (typed_flights(staged_flights(log)) for log in logs)
-    assert plan_of(skewed).count("row_number(), 1, Partial") == 2
-    assert rows_of(plain) == rows_of(skewed)
+    few = typed_flights(staged_flights(flight_log(*distinct)))
+    monkeypatch.setattr(dedup, "SMALL_INPUT_BYTES", 0)
+    many = typed_flights(staged_flights(flight_log(*distinct, *[flight()] * 500)))
+    assert len(re.findall(r"\) Exchange", plan_of(few))) == 1
+    assert plan_of(many).count("row_number(), 1, Partial") == 2
+    assert rows_of(few) == rows_of(many)
 
 
 def test_load_windows_and_days_reach_the_scan(warehouse, weather_log, plan_of):
