@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from aerostrata.llm.columns import text_bytes, whole_text
 from aerostrata.operators.joins import lookup_side
 from aerostrata.scratch import materialize, materialized
-from aerostrata.session import shuffle_partitions
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -27,5 +26,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     with materialized(drawn) as chosen:
         texts = docs.select("doc_id", whole_text().alias("text")).join(lookup_side(chosen), "doc_id")
         first_texts = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-        sample = first_texts.repartition(shuffle_partitions(docs.sparkSession), "text").groupBy("text")
-        return materialize(sample.agg(F.max("label").alias("label")).withColumn("draw", F.xxhash64(text_bytes())))
+        sample = first_texts.groupBy("text").agg(F.max("label").alias("label"))
+        return materialize(sample.withColumn("draw", F.xxhash64(text_bytes())))
