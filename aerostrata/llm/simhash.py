@@ -81,7 +81,7 @@ def drop_near_duplicates(
     The least ``doc_id`` stays, and a null id only if the group has no other. Hashes of the rows' values break ties,
     and of identical rows one stays. The texts are shuffled once.
     """
-    identity = F.struct("doc_id", F.xxhash64(text_bytes()).alias("text_hash"))
+    identity = F.concat_ws("/", "doc_id", F.xxhash64(text_bytes()))
     prints = materialize(docs.select("doc_id", identity.alias("row"), simhash(shingle_words).alias("fingerprint")))
     row, tie, rank = spare_names(docs, "row", "tie", "rank")
     firsts = _with_components(prints, max_distance).where("doc_id <=> component_id")
@@ -90,6 +90,7 @@ def drop_near_duplicates(
         docs.withColumns({row: identity, tie: F.xxhash64(F.struct("*").dropFields("text").cast("string"))})
         .withColumn(rank, F.row_number().over(Window.partitionBy(row).orderBy(tie, F.isnull("text"))))
         .where(F.col(rank) == 1)
-        .join(kept, row, "left_semi")
+        # An inner join stays above the window and shares its shuffle, whereas a semi join would be pushed below it.
+        .join(kept, row)
         .drop(row, tie, rank)
     )
