@@ -1,9 +1,10 @@
 """A toxicity classifier with counterfactual logit pairing (Garg et al., 2019).
 
-The classifier is a sparse logistic regression on which words and word stems a text contains. Presence, not share, is
-what counts, so one insult is not diluted by a long text. For each labelled text that names a group of people, the
-training adds copies in which the identity terms are swapped, and penalises the squared difference between the logits
-of copy and original. Weight thus moves from the names of groups to the abuse beside them.
+The classifier is a sparse logistic regression on which words and word stems a text contains, and on which stems it has
+in several forms. Presence, not share, is what counts, so one insult is not diluted by a long text. For each labelled
+text that names a group of people, the training adds copies in which the identity terms are swapped, and penalises the
+squared difference between the logits of copy and original. Weight thus moves from the names of groups to the abuse
+beside them.
 """
 
 from __future__ import annotations
@@ -62,6 +63,15 @@ def _features(words: set[bytes]) -> np.ndarray:
     return np.concatenate([whole, stems]).view(np.int64)
 
 
+def _distinct(features: np.ndarray) -> np.ndarray:
+    """Each feature once. A stem that several words share, and so is hardly an accident, gives a second feature.
+
+    That one differs in the lowest bit, so that a filter on the top bits treats both alike.
+    """
+    features, words = np.unique(features, return_counts=True)
+    return np.concatenate([features, features[words > 1] ^ 1])
+
+
 def counterfactuals(words: set[bytes], groups: Sequence[Sequence[bytes]], seed: int) -> list[set[bytes]]:
     """The words with every identity term swapped: for others of its group, and last for a word that names nobody."""
     mentions = [(term, group) for group in groups for term in group if term in words]
@@ -88,7 +98,7 @@ class _Vocabulary:
     def present(self, words: set[bytes]) -> np.ndarray:
         """The positions of the features that these words have."""
         features = _features(words)
-        features = features[self._bitmap[features >> 64 - _FILTER_BITS]]
+        features = _distinct(features[self._bitmap[features >> 64 - _FILTER_BITS]])
         found = np.searchsorted(self.features, features).clip(max=len(self.features) - 1)
         return np.unique(found[self.features[found] == features]).astype(np.int32)
 
@@ -114,7 +124,7 @@ class ToxicityModel:
 def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["text"]):
-            per_text = [np.unique(_features(_words(text))) for text in batch["text"][rows].to_pylist()]
+            per_text = [_distinct(_features(_words(text))) for text in batch["text"][rows].to_pylist()]
             labels = np.repeat(batch["label"][rows].to_numpy(), [len(features) for features in per_text])
             features, place, texts = np.unique(np.concatenate(per_text), return_inverse=True, return_counts=True)
             toxic = np.bincount(place[labels == 1], minlength=len(features))

@@ -103,12 +103,24 @@ def test_one_insult_counts_in_a_text_of_any_length_and_odd_rows_pass(spark, odd_
     assert toxicity.drop_toxic_documents(no_documents, model).collect() == []
 
 
+def test_a_stem_in_several_forms_tells_abuse_from_a_chance_likeness(spark):
+    random = Random(5)
+
+    def example(forms):
+        return " ".join([sentence(random), *(f"nitwitt{n}{word(random)}" for n in random.sample(range(999), forms))])
+
+    examples = [(example(number % 3), int(number % 3 == 2)) for number in range(300)]
+    model = fitted(spark, toxicity.fit_toxicity_model, examples)
+    once, twice = scores(documents(spark, ["nitwitted nitwitted", "nitwitted nitwittery"]), model)
+    assert once < 0.5 < twice
+
+
 def test_labels_without_a_telling_word_give_the_share_of_toxic_texts(spark):
     model = fitted(spark, toxicity.fit_toxicity_model, [("a", 1), ("b", 0), ("c", 0), (None, 0)])
     assert scores(documents(spark, ["a", None]), model) == pytest.approx([0.25, 0.25], abs=0.01)
 
 
-@pytest.mark.parametrize(("fit", "without_labels"), zip(FITS, (1, 0)))
+@pytest.mark.parametrize(("fit", "without_labels"), list(zip(FITS, (1, 0))))
 def test_no_labels_or_one_class_give_a_constant_score(spark, fit, without_labels):
     for labels, score in (([], without_labels), ([0, None], 0), ([1, 7], 1)):
         model = fitted(spark, fit, [(f"text {label}", label) for label in labels])
