@@ -12,7 +12,8 @@ import re
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import lru_cache
 from hashlib import sha256
-from itertools import batched, compress, groupby
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from tokenizers import Tokenizer
 from aerostrata.llm.columns import whole_text
 from aerostrata.llm.vocabulary import read_definition
 from aerostrata.llm.workers import ship_library, text_function, text_slices
+from aerostrata.operators.joins import lookup_side
+from aerostrata.scratch import materialize
 
 TURN_START, TEXT_START, TURN_END = MARKERS = ("<turn>", "<text>", "</turn>")
 TURNS_PER_PART = 4096
@@ -74,8 +77,15 @@ def _encode(tokenizer: Tokenizer, formatted: str, layout: list[list[int]]) -> tu
     starts = np.cumsum(lengths) - lengths + offsets
     loss_spans = np.stack([starts, starts + trained], axis=1)[trained > 0]
     encoding = tokenizer.encode(formatted, add_special_tokens=False)
-    mask = loss_mask(np.array(encoding.offsets).reshape(-1, 2), loss_spans)
-    return encoding.ids, mask, list(map(tuple, loss_spans.tolist()))
+    token_spans = np.fromiter(chain.from_iterable(encoding.offsets), np.int64, 2 * len(encoding)).reshape(-1, 2)
+    return encoding.ids, loss_mask(token_spans, loss_spans), list(map(tuple, loss_spans.tolist()))
+
+
+def _with_part_counts(parts: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add ``n_parts``. It is counted without reading a text, and only the rare counts above one are joined."""
+    counts = turns.groupBy(F.struct("conv_id").alias("key")).agg(F.count_distinct(F.struct("part")).alias("n_parts"))
+    several = lookup_side(materialize(counts.where("n_parts > 1")))
+    return parts.withColumn("key", F.struct("conv_id")).join(several, "key", "left").fillna(1, "n_parts")
 
 
 def format_conversations(
@@ -87,8 +97,9 @@ def format_conversations(
 ) -> DataFrame:
     """Render the rows (``conv_id``, ``turn``, ``role``, ``text``) of each conversation and encode the result once.
 
-    Returns ``conv_id``, ``part``, ``n_turns``, ``formatted``, ``token_ids``, ``loss_mask`` and ``loss_spans`` (in code
-    points of ``formatted``). The loss covers the texts of ``trained_roles``, with their end marker if asked for.
+    Returns ``conv_id``, ``part``, ``n_parts``, ``n_turns``, ``formatted``, ``token_ids``, ``loss_mask`` and
+    ``loss_spans`` (in code points of ``formatted``). The loss covers the texts of ``trained_roles``, with their end
+    marker if asked for.
 
     A conversation is one row, part 0. So that no task must hold an endless one, every further ``turns_per_part``
     turn numbers begin a new part; end to end, the parts have the text, ids and mask of the whole. Null roles and texts
@@ -124,25 +135,34 @@ def format_conversations(
 
     returns = "token_ids array<int>, loss_mask array<boolean>, loss_spans array<struct<start: int, end: int>>"
     return (
-        gathered.withColumn("formatted", F.array_join(F.transform("turns", rendered), ""))
+        _with_part_counts(gathered, escaped)
+        .withColumn("formatted", F.array_join(F.transform("turns", rendered), ""))
         .withColumn("tokens", text_function(encode_chats, returns)("formatted", F.transform("turns", layout)))
-        .selectExpr("conv_id", "part", "CAST(size(turns) AS BIGINT) AS n_turns", "formatted", "tokens.*")
+        .selectExpr("conv_id", "part", "n_parts", "CAST(size(turns) AS BIGINT) AS n_turns", "formatted", "tokens.*")
     )
 
 
-def _digests(tokenizer: Tokenizer, parts: Iterable[dict]) -> tuple:
+def _masked_parts(rows: pa.RecordBatch) -> Iterator[tuple]:
+    """Each row's ``conv_id``, rendered text, number of tokens, and the ids under its mask."""
+    ids, mask = (rows[name].flatten().to_numpy(zero_copy_only=False) for name in ("token_ids", "loss_mask"))
+    sizes = rows["token_ids"].value_lengths().to_numpy()
+    places = map(slice, np.cumsum(sizes) - sizes, np.cumsum(sizes))
+    trained = (ids[place][mask[place]].tolist() for place in places)
+    return zip(rows["conv_id"].to_pylist(), rows["formatted"].to_pylist(), sizes.tolist(), trained)
+
+
+def _digests(tokenizer: Tokenizer, parts: Iterable[tuple]) -> tuple:
     turns_digest, loss_digest = sha256(), sha256()
     n_turns = loss_chars = formatted_chars = n_tokens = 0
-    for part in parts:
-        turns = parse_turns(part["formatted"])
-        trained = list(compress(part["token_ids"], part["loss_mask"]))
+    for _, formatted, tokens, trained in parts:
+        turns = parse_turns(formatted)
         loss_text = unescape(tokenizer.decode(trained, skip_special_tokens=False))
         turns_digest.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
         loss_digest.update(loss_text.encode())
         n_turns += len(turns)
         loss_chars += len(loss_text)
-        formatted_chars += len(part["formatted"])
-        n_tokens += len(part["token_ids"])
+        formatted_chars += len(formatted)
+        n_tokens += tokens
     return n_turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars, n_tokens
 
 
@@ -150,8 +170,9 @@ def read_back(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
     """Audit the output of :func:`format_conversations`: per conversation, what a trainer would see.
 
     ``n_turns`` and ``turns_sha256`` (over role, line end, text, line end) come from parsing the rendered text.
-    ``loss_chars`` and ``loss_sha256`` come from decoding the ids under the mask. A conversation's parts stream through
-    the digests in order, so its length does not affect memory.
+    ``loss_chars`` and ``loss_sha256`` come from decoding the ids under the mask. A conversation of one part is read
+    where it lies. The parts of a longer one are shuffled and stream through the digests in order, so its length does
+    not affect memory.
     """
     ship_library(formatted.sparkSession)
     definition = read_definition(tokenizer_path)
@@ -164,10 +185,13 @@ def read_back(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = chat_tokenizer(definition)
         slices = (batch[rows] for batch in batches for rows in text_slices(batch["formatted"]))
-        parts = (part for rows in slices for part in rows.to_pylist())
-        results = ((key, *_digests(tokenizer, own)) for key, own in groupby(parts, lambda part: part["conv_id"]))
+        parts = chain.from_iterable(map(_masked_parts, slices))
+        results = ((key, *_digests(tokenizer, own)) for key, own in groupby(parts, itemgetter(0)))
         for rows in batched(results, 1024):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-    return ordered.select("conv_id", "formatted", "token_ids", "loss_mask").mapInArrow(audit, schema)
+    columns = ["conv_id", "formatted", "token_ids", "loss_mask"]
+    several = formatted.where("n_parts > 1").repartition("conv_id")
+    ordered = several.sortWithinPartitions("conv_id", F.asc_nulls_last("part")).select(columns)
+    single = formatted.where("n_parts = 1").select(columns)
+    return single.mapInArrow(audit, schema).unionByName(ordered.mapInArrow(audit, schema))

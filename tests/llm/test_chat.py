@@ -58,7 +58,7 @@ def test_a_long_conversation_in_parts_equals_the_whole(spark, path):
     turns = frame(spark, TURN, [(1, n, ["user", "assistant"][n % 2], f" {n}\n") for n in range(10)])
     whole, parts = (chat.format_conversations(turns, path, turns_per_part=size) for size in (100, 3))
     in_order = parts.orderBy("part").collect()
-    assert len(in_order) == 4
+    assert [part.n_parts for part in (*in_order, whole.first())] == [4, 4, 4, 4, 1]
     for name in ("token_ids", "loss_mask"):
         assert [value for part in in_order for value in part[name]] == whole.first()[name]
     (audit,) = chat.read_back(parts, path).collect()
