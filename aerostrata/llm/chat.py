@@ -27,10 +27,11 @@ from aerostrata.llm.columns import whole_text
 from aerostrata.llm.vocabulary import read_definition
 from aerostrata.llm.workers import ship_library, text_function, text_slices
 from aerostrata.operators.joins import lookup_side
-from aerostrata.scratch import materialize
+from aerostrata.scratch import materialize, materialized, release
 
 TURN_START, TEXT_START, TURN_END = MARKERS = ("<turn>", "<text>", "</turn>")
 TURNS_PER_PART = 4096
+_PLACE = ("conv_id", "part", "piece")
 _TURN = re.compile(f"{TURN_START}(.*?){TEXT_START}(.*?){TURN_END}\n", re.DOTALL)
 _ESCAPE = re.compile(r"\\(.)", re.DOTALL)
 
@@ -81,11 +82,30 @@ def _encode(tokenizer: Tokenizer, formatted: str, layout: list[list[int]]) -> tu
     return encoding.ids, loss_mask(token_spans, loss_spans), list(map(tuple, loss_spans.tolist()))
 
 
-def _with_part_counts(parts: DataFrame, turns: DataFrame) -> DataFrame:
-    """Add ``n_parts``. It is counted without reading a text, and only the rare counts above one are joined."""
-    counts = turns.groupBy(F.struct("conv_id").alias("key")).agg(F.count_distinct(F.struct("part")).alias("n_parts"))
-    several = lookup_side(materialize(counts.where("n_parts > 1")))
-    return parts.withColumn("key", F.struct("conv_id")).join(several, "key", "left").fillna(1, "n_parts")
+def _with_pieces(turns: DataFrame, most_rows: int) -> DataFrame:
+    """Add ``piece``, which is 0 except in a part that tied or null turn numbers have filled beyond ``most_rows``.
+
+    The rows of such a part, even copies of one row, are sorted over many tasks and cut into runs of rising numbers.
+    """
+    keyed = turns.withColumns({"key": F.struct("conv_id", "part"), "piece": F.lit(0).cast("bigint")})
+    crowded = materialize(keyed.groupBy("key").count().where(F.col("count") > most_rows))
+    if crowded.isEmpty():
+        release(crowded)
+        return keyed.drop("key")
+    own, others = (keyed.join(lookup_side(crowded), "key", how).drop("key") for how in ("left_semi", "left_anti"))
+    order = ["conv_id", "part", "turn", "role", "text", "copy"]
+    # Both numbers depend on how rows are dealt to tasks, so they are fixed on disk before anything relies on them.
+    with materialized(own.withColumn("copy", F.monotonically_increasing_id())) as numbered:
+        in_order = numbered.repartitionByRange(*order).sortWithinPartitions(*order).drop("copy")
+        cut = materialize(in_order.withColumn("piece", F.expr(f"monotonically_increasing_id() DIV {most_rows}")))
+    return others.unionByName(cut)
+
+
+def _with_row_counts(gathered: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add ``n_rows``. It is counted without reading a text, and only the rare counts above one are joined."""
+    key, n_rows = F.struct("conv_id").alias("key"), F.count_distinct(F.struct("part", "piece")).alias("n_rows")
+    several = materialize(turns.groupBy(key).agg(n_rows).where("n_rows > 1"))
+    return gathered.select("*", key).join(lookup_side(several), "key", "left").fillna(1, "n_rows")
 
 
 def format_conversations(
@@ -97,14 +117,16 @@ def format_conversations(
 ) -> DataFrame:
     """Render the rows (``conv_id``, ``turn``, ``role``, ``text``) of each conversation and encode the result once.
 
-    Returns ``conv_id``, ``part``, ``n_parts``, ``n_turns``, ``formatted``, ``token_ids``, ``loss_mask`` and
+    Returns ``conv_id``, ``part``, ``piece``, ``n_rows``, ``n_turns``, ``formatted``, ``token_ids``, ``loss_mask`` and
     ``loss_spans`` (in code points of ``formatted``). The loss covers the texts of ``trained_roles``, with their end
     marker if asked for.
 
-    A conversation is one row, part 0. So that no task must hold an endless one, every further ``turns_per_part``
-    turn numbers begin a new part; end to end, the parts have the text, ids and mask of the whole. Null roles and texts
-    are empty. Null turns come last, in a null part. Rows with the same turn all stay, ordered by role and text. Rows
-    with a null ``conv_id`` form one conversation, and other columns are ignored.
+    A conversation is normally one row. So that no task must hold an endless one, every further ``turns_per_part`` turn
+    numbers begin a new part, and a part with more turns than that is cut into pieces. Ordered by part and piece, the
+    conversation's ``n_rows`` rows have the text, ids and mask of the whole.
+
+    Null roles and texts are empty. Null turns come last, in a null part. Rows with the same turn all stay, ordered by
+    role and text. Rows with a null ``conv_id`` form one conversation, and other columns are ignored.
     """
     definition = read_definition(tokenizer_path)
     added = chat_tokenizer(definition).get_added_tokens_decoder().values()
@@ -117,7 +139,8 @@ def format_conversations(
         _escaped("text", controls).alias("text"),
         whole_text("role").isin(*trained_roles).alias("trained"),
     )
-    gathered = escaped.groupBy("conv_id", "part").agg(
+    placed = _with_pieces(escaped, turns_per_part)
+    gathered = placed.groupBy(*_PLACE).agg(
         F.expr("sort_array(collect_list(struct(turn, role, text, trained))) AS turns")
     )
 
@@ -135,10 +158,10 @@ def format_conversations(
 
     returns = "token_ids array<int>, loss_mask array<boolean>, loss_spans array<struct<start: int, end: int>>"
     return (
-        _with_part_counts(gathered, escaped)
+        _with_row_counts(gathered, placed)
         .withColumn("formatted", F.array_join(F.transform("turns", rendered), ""))
         .withColumn("tokens", text_function(encode_chats, returns)("formatted", F.transform("turns", layout)))
-        .selectExpr("conv_id", "part", "n_parts", "CAST(size(turns) AS BIGINT) AS n_turns", "formatted", "tokens.*")
+        .selectExpr(*_PLACE, "n_rows", "CAST(size(turns) AS BIGINT) AS n_turns", "formatted", "tokens.*")
     )
 
 
@@ -170,8 +193,8 @@ def read_back(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
     """Audit the output of :func:`format_conversations`: per conversation, what a trainer would see.
 
     ``n_turns`` and ``turns_sha256`` (over role, line end, text, line end) come from parsing the rendered text.
-    ``loss_chars`` and ``loss_sha256`` come from decoding the ids under the mask. A conversation of one part is read
-    where it lies. The parts of a longer one are shuffled and stream through the digests in order, so its length does
+    ``loss_chars`` and ``loss_sha256`` come from decoding the ids under the mask. A conversation of one row is read
+    where it lies. The rows of a longer one are shuffled and stream through the digests in order, so its length does
     not affect memory.
     """
     ship_library(formatted.sparkSession)
@@ -191,7 +214,7 @@ def read_back(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     columns = ["conv_id", "formatted", "token_ids", "loss_mask"]
-    several = formatted.where("n_parts > 1").repartition("conv_id")
-    ordered = several.sortWithinPartitions("conv_id", F.asc_nulls_last("part")).select(columns)
-    single = formatted.where("n_parts = 1").select(columns)
+    several = formatted.where("n_rows > 1").repartition("conv_id")
+    ordered = several.sortWithinPartitions("conv_id", F.asc_nulls_last("part"), "piece").select(columns)
+    single = formatted.where("n_rows = 1").select(columns)
     return single.mapInArrow(audit, schema).unionByName(ordered.mapInArrow(audit, schema))

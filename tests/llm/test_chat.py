@@ -58,7 +58,7 @@ def test_a_long_conversation_in_parts_equals_the_whole(spark, path):
     turns = frame(spark, TURN, [(1, n, ["user", "assistant"][n % 2], f" {n}\n") for n in range(10)])
     whole, parts = (chat.format_conversations(turns, path, turns_per_part=size) for size in (100, 3))
     in_order = parts.orderBy("part").collect()
-    assert [part.n_parts for part in (*in_order, whole.first())] == [4, 4, 4, 4, 1]
+    assert [part.n_rows for part in (*in_order, whole.first())] == [4, 4, 4, 4, 1]
     for name in ("token_ids", "loss_mask"):
         assert [value for part in in_order for value in part[name]] == whole.first()[name]
     (audit,) = chat.read_back(parts, path).collect()
@@ -66,6 +66,15 @@ def test_a_long_conversation_in_parts_equals_the_whole(spark, path):
     assert (audit.n_turns, audit.loss_sha256) == (10, sha256(b" 1\n 3\n 5\n 7\n 9\n").hexdigest())
 
 
+def test_a_crowd_of_tied_null_and_repeated_turns_is_cut_into_bounded_rows(spark, path):
+    crowd = [(1, turn, "assistant", f"{n % 7} ") for turn in (0, 1, None) for n in range(30)]
+    turns = frame(spark, TURN, [*crowd, *[(1, 1, "user", "again")] * 50, (1, 9, "user", "late"), (2, 0, "user", "")])
+    whole, pieces = (chat.format_conversations(turns, path, turns_per_part=size) for size in (1000, 4))
+    sizes = [row.n_turns for row in pieces.select("n_turns").collect()]
+    assert (max(sizes), sum(sizes)) == (4, 142)
+    assert sorted(chat.read_back(pieces, path).collect()) == sorted(chat.read_back(whole, path).collect())
+
+
 def test_nulls_ties_and_repeated_rows(spark, path, tokenizer):
     turns = [(None, "user", "last"), (1, "user", "b"), *[(1, "assistant", "a")] * 2, (0, None, None)]
     rows = [(None, *turn) for turn in turns]
