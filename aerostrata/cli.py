@@ -10,13 +10,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from aerostrata.functions.times import wall_clock
-from aerostrata.jobs.closing import close_period
+from aerostrata.jobs.closing import close_period, reopen_period
 from aerostrata.jobs.compaction import compact_log
 from aerostrata.jobs.detail import rebuild_detail_layer
 from aerostrata.jobs.directory import backfill_stations, rekey_detail_layer
 from aerostrata.jobs.lineage import trace_facts
 from aerostrata.jobs.mart import delete_withdrawn_facts, load_mart, refresh_daily_summary
-from aerostrata.jobs.rollback import take_back_load
+from aerostrata.jobs.rollback import take_back_file, take_back_load
 from aerostrata.jobs.runner import run_warehouse
 from aerostrata.jobs.shared_mart import register_contributor
 from aerostrata.jobs.status import file_verdicts, quarantine_counts, table_counts
@@ -58,9 +58,12 @@ def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _rollback(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Take one raw load back out of every layer."""
-    airports = _airports(warehouse, options)
-    take_back_load(warehouse, _FEEDS[options.feed], options.loaded_at, airports, wall_clock(), options.author)
+    """Take one raw load, or one delivered file, back out of every layer."""
+    feed, airports = _FEEDS[options.feed], _airports(warehouse, options)
+    if options.file:
+        take_back_file(warehouse, feed, options.file, airports, wall_clock(), options.author, options.loaded_at)
+    else:
+        take_back_load(warehouse, feed, options.loaded_at, airports, wall_clock(), options.author)
     refresh_daily_summary(warehouse, full_refresh=True)
 
 
@@ -79,6 +82,13 @@ def _close(warehouse: Warehouse, options: argparse.Namespace) -> None:
     close_period(warehouse, _airports(warehouse, options), options.before, options.author)
 
 
+def _reopen(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Bring a closed period back into the live layers, and apply the corrections that were set aside."""
+    logs = [warehouse.read(feed.raw) for feed in FEEDS]
+    reopen_period(warehouse, *logs, _airports(warehouse, options), wall_clock(), options.since, options.author)
+    refresh_daily_summary(warehouse)
+
+
 def _trace(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Store the file and line behind each of our facts in the table fact_lineage."""
     trace_facts(warehouse, _airports(warehouse, options), options.author)
@@ -114,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="aerostrata", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    with_directory, option_of = (_load, _backfill, _rollback, _rebuild, _close, _trace), {}
+    with_directory, option_of = (_load, _backfill, _rollback, _rebuild, _close, _reopen, _trace), {}
     for action in (*with_directory, _register, _compact, _status):
         command = commands.add_parser(action.__name__.lstrip("_"), parents=[shared], help=action.__doc__)
         command.set_defaults(action=action)
@@ -128,7 +138,9 @@ def _parser() -> argparse.ArgumentParser:
     option_of[_load]("--full-refresh", action="store_true", help="carry a changed directory through all stored rows")
     option_of[_load]("--republish", action="store_true", help="write all our facts to the mart again")
     option_of[_rollback]("--feed", required=True, choices=_FEEDS)
-    option_of[_rollback]("--loaded-at", required=True, type=datetime.fromisoformat, help="the load's loaded_ts")
+    option_of[_rollback]("--loaded-at", type=datetime.fromisoformat, help="the load's loaded_ts")
+    option_of[_rollback]("--file", help="a file's name in the file log; with --loaded-at, only that delivery of it")
+    option_of[_reopen]("--since", type=datetime.fromisoformat, help="the new cutoff (default: reopen everything)")
     option_of[_close]("--before", required=True, type=datetime.fromisoformat, help="the cutoff scheduled time")
     option_of[_register]("--members", required=True, help="the text of the entry")
     option_of[_compact]("--before", required=True, type=datetime.fromisoformat, help="the cutoff load time")
@@ -137,7 +149,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.action is _rollback and not (options.loaded_at or options.file):
+        parser.error("rollback needs --loaded-at or --file")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     warehouse = Warehouse(
         spark or build_session(local_cores=options.local_cores),

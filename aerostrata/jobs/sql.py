@@ -18,7 +18,16 @@ from aerostrata.plans.sql import (
     STAGED_WEATHER,
     WEATHER_HISTORY,
 )
-from aerostrata.sources.sql import ACCEPTED_FLIGHT_ROWS, ACCEPTED_WEATHER_ROWS, TRACED_FLIGHT_ROWS, TRACED_WEATHER_ROWS
+from aerostrata.sources.csv import FLIGHT_FEED, WEATHER_FEED
+from aerostrata.sources.sql import (
+    ACCEPTED_FLIGHT_ROWS,
+    ACCEPTED_WEATHER_ROWS,
+    FLIGHT_LINES,
+    TRACED_FLIGHT_ROWS,
+    TRACED_WEATHER_ROWS,
+    WEATHER_LINES,
+    without_longest_file,
+)
 
 _FIRST_RUN = "TIMESTAMP '2024-02-15'"
 _SECOND_RUN = "TIMESTAMP '2024-06-01'"
@@ -277,14 +286,25 @@ _ROLLED_BACK_FACTS = layers.facts(
     layers.detail_flights(_without_last_early_load("src_flights")),
     layers.weather_history(_without_last_early_load("src_weather")),
 )
-ROLLBACK_EFFECTS = f"""
-WITH o AS MATERIALIZED ({FACTS}), n AS MATERIALIZED ({_ROLLED_BACK_FACTS})
-SELECT *, 'restored' AS status FROM n ANTI JOIN o USING ({FACT_KEY})
-UNION ALL SELECT *, 'removed' FROM o ANTI JOIN n USING ({FACT_KEY})
-UNION ALL SELECT *, 'changed' FROM (FROM n EXCEPT FROM o) SEMI JOIN o USING ({FACT_KEY})
-UNION ALL SELECT *, 'unchanged' FROM (FROM n INTERSECT FROM o)
+_KEPT_FACTS = f"""
+WITH kept_flights AS MATERIALIZED ({without_longest_file(FLIGHT_LINES, FLIGHT_FEED.columns)}),
+kept_weather AS MATERIALIZED ({without_longest_file(WEATHER_LINES, ["icao_code", *WEATHER_FEED.columns])})
+{layers.facts(layers.detail_flights("kept_flights"), layers.weather_history("kept_weather"))}
 """
 
+
+def _effects(before: str, after: str) -> str:
+    return f"""
+    WITH o AS MATERIALIZED ({before}), n AS MATERIALIZED ({after})
+    SELECT *, 'restored' AS status FROM n ANTI JOIN o USING ({FACT_KEY})
+    UNION ALL SELECT *, 'removed' FROM o ANTI JOIN n USING ({FACT_KEY})
+    UNION ALL SELECT *, 'changed' FROM (FROM n EXCEPT FROM o) SEMI JOIN o USING ({FACT_KEY})
+    UNION ALL SELECT *, 'unchanged' FROM (FROM n INTERSECT FROM o)"""
+
+
+ROLLBACK_EFFECTS = _effects(FACTS, _ROLLED_BACK_FACTS)
+FILE_ROLLBACK_EFFECTS = _effects(f"{_LANDED} {_LANDED_FACTS}", _KEPT_FACTS)
+
 MART_WITHOUT_WITHDRAWN_FACTS = f"""
 WITH directory AS (SELECT iata_code, max(airport_dk) AS airport_dk FROM airports GROUP BY 1),
 withdrawn ({FACT_KEY}) AS (
@@ -322,6 +342,12 @@ SELECT *, true AS archived FROM ({_EARLY_FACTS}) WHERE flight_scheduled_ts < TIM
 UNION ALL SELECT *, false FROM ({_MERGED_FACTS}) WHERE flight_scheduled_ts >= TIMESTAMP '2024-02-01'
 """
 
+_FACTS_OF_REOPENED_MONTH = f"FROM ({FACTS}) WHERE date_trunc('month', flight_scheduled_ts) = TIMESTAMP '2024-01-01'"
+FACTS_AFTER_REOPENING = f"""
+SELECT * REPLACE (flight_scheduled_ts < TIMESTAMP '2024-01-01' AS archived)
+FROM ({_upserted(FACT_KEY, ARCHIVED_AND_LIVE_FACTS, _FACTS_OF_REOPENED_MONTH)})
+"""
+
 FACT_SOURCES = f"""
 WITH flight_rows AS MATERIALIZED ({TRACED_FLIGHT_ROWS}), weather_rows AS MATERIALIZED ({TRACED_WEATHER_ROWS}),
 directory AS (SELECT iata_code, max(airport_dk) AS current_dk FROM airports GROUP BY 1)

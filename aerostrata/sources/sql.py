@@ -60,6 +60,14 @@ SELECT icao_code, {", ".join(WEATHER_FEED.columns)}, loaded_ts FROM ({WEATHER_LI
 QUALIFY count(fault) OVER (PARTITION BY file_name) = 0
 """
 
+
+def without_longest_file(lines: str, columns: list[str]) -> str:
+    """The accepted rows of parsed lines, except those of the longest accepted file."""
+    accepted = f"FROM ({lines}) QUALIFY count(fault) OVER (PARTITION BY file_name) = 0"
+    longest = f"SELECT file_name FROM ({accepted}) GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1"
+    return f"SELECT {', '.join(columns)}, loaded_ts FROM ({accepted}) WHERE file_name <> ({longest})"
+
+
 _FIRST_SOURCE = "min(struct_pack(file := file_name, line := line_no)) AS source"
 
 TRACED_FLIGHT_ROWS = f"""

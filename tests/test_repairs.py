@@ -1,15 +1,15 @@
-"""Rollback, backfill and closing: what they leave in the stored layers, and that they can be repeated."""
+"""Rollback, backfill, closing and reopening: what they leave in the stored layers, and that they can be repeated."""
 
 import pytest
 
-from aerostrata import schema
-from aerostrata.jobs.closing import close_period
+from aerostrata import cli, schema
+from aerostrata.jobs.closing import close_period, reopen_period
 from aerostrata.jobs.directory import backfill_stations
-from aerostrata.jobs.rollback import take_back_load
+from aerostrata.jobs.rollback import take_back_file, take_back_load
 from aerostrata.jobs.runner import refresh_all, run_warehouse
 from aerostrata.operators.temporal import OPEN_END
-from aerostrata.sources.csv import FEEDS
-from tests.builders import AIRPORT, at, flight, frame, observation, rows_of, rows_written
+from aerostrata.sources.csv import FEEDS, FLIGHT_FEED
+from tests.builders import AIRPORT, at, flight, frame, observation, rows_of, rows_written, write_csv
 
 KEY_MAPS = (schema.ID_FLIGHTS, schema.ID_WEATHER)
 
@@ -89,3 +89,59 @@ def test_a_closed_period_stays_frozen_while_its_last_weather_serves_on(
     close_period(warehouse, airports, at("2021-01-05 12:00"))
     assert rows_of(warehouse.read(schema.ARCHIVED_FACTS), "dep_delay_min", "t") == [(0, 2)]
     assert rows_of(warehouse.read(schema.FACT_DEPARTURE), "flight_scheduled_ts", "t") == [(at("2021-01-05 12:00"), 3)]
+
+
+def test_reopening_applies_the_corrections_of_the_reopened_time_only(
+    warehouse, airports, flight_log, weather_log, clock, all_tables
+):
+    flights = [flight(flight_date=f"1/{day}/2021") for day in (3, 5, 9)]
+    weather = [observation(f"2021-01-0{day}", day) for day in (1, 2, 6)]
+    refresh_all(warehouse, flight_log(*flights), weather_log(*weather), airports, clock())
+    close_period(warehouse, airports, at("2021-01-08"))
+    late = [row | {"dep_delay_minutes": 50, "loaded_ts": "2021-03-01"} for row in (*flights, flight(month=13))]
+    logs = flight_log(*flights, *late), weather_log(*weather)
+    refresh_all(warehouse, *logs, airports, clock())
+
+    for untouched in (map(warehouse.table, KEY_MAPS), all_tables):
+        with rows_written(*untouched) as written:
+            reopen_period(warehouse, *logs, airports, clock(), since=at("2021-01-04"))
+        assert written == {}
+    assert rows_of(warehouse.read(schema.ARCHIVED_FACTS), "dep_delay_min", "t") == [(0, 2)]
+    assert rows_of(warehouse.read(schema.FACT_DEPARTURE), "dep_delay_min", "t") == [(50, 2), (50, 6)]
+    # The second run read the marker's load again, and so set aside both versions of the flight that stays closed.
+    still_closed = [("period_open", "1/3/2021", delay) for delay in (0, 50)]
+    set_aside = rows_of(warehouse.read(schema.INVALID_FLIGHTS), "reason", "flight_date", "dep_delay_minutes")
+    assert set_aside == [("month_range", flight()["flight_date"], 50), *still_closed]
+
+    reopen_period(warehouse, *logs, airports, clock())
+    assert (warehouse.read(schema.ARCHIVED_FACTS).count(), warehouse.marker(schema.ARCHIVED_FACTS)) == (0, None)
+    assert rows_of(warehouse.read(schema.FACT_DEPARTURE), "dep_delay_min", "t") == [(50, 2), (50, 2), (50, 6)]
+
+
+def test_a_file_goes_back_without_the_other_files_of_its_load(
+    spark, warehouse, airports, weather_log, clock, all_tables, tmp_path
+):
+    invalid = flight(flight_number=9, month=13)
+    good = write_csv(tmp_path / "good.csv", FLIGHT_FEED, [flight(flight_number=1), invalid])
+    bad_rows = [flight(flight_number=1, dep_delay_minutes=99), flight(flight_number=2), invalid, flight(quarter=5)]
+    files = [good, write_csv(tmp_path / "bad.csv", FLIGHT_FEED, bad_rows)]
+    warehouse.table(schema.SRC_WEATHER).append(weather_log(observation("2021-01-05")))
+    run_warehouse(spark, warehouse.location, airports, files, now=clock())
+    assert rows_of(warehouse.read(schema.FACT_DEPARTURE), "flight_number", "dep_delay_min") == [("1", 99), ("2", 0)]
+
+    name = warehouse.read(schema.SRC_FLIGHTS).where("flight_number = 2").first().file_name
+    for untouched in (map(warehouse.table, KEY_MAPS), all_tables):
+        with rows_written(*untouched) as written:
+            take_back_file(warehouse, FLIGHT_FEED, name, airports, clock())
+        assert written == {}
+    run_warehouse(spark, warehouse.location, airports, files, now=clock())
+    assert rows_of(warehouse.read(schema.FACT_DEPARTURE), "flight_number", "dep_delay_min") == [("1", 0)]
+    assert rows_of(warehouse.read(schema.INVALID_FLIGHTS), "flight_number", "reason") == [(9, "month_range")]
+    with pytest.raises(ValueError, match="no such delivery"):
+        take_back_file(warehouse, FLIGHT_FEED, "misspelt.csv", airports, clock())
+
+
+def test_a_rollback_must_name_a_load_or_a_file(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["rollback", "warehouse", "--airports", "airports.parquet", "--feed", FLIGHT_FEED.name])
+    assert "needs --loaded-at or --file" in capsys.readouterr().err
