@@ -1,10 +1,12 @@
 """A toxicity classifier with counterfactual logit pairing (Garg et al., 2019).
 
 The classifier is a sparse logistic regression on which words and word stems a text contains, and on which stems it has
-in several forms. Presence, not share, is what counts, so one insult is not diluted by a long text. For each labelled
-text that names a group of people, the training adds copies in which the identity terms are swapped, and penalises the
-squared difference between the logits of copy and original. Weight thus moves from the names of groups to the abuse
-beside them.
+in several forms. Presence, not share, is what counts, so one insult is not diluted by a long text. Only a word that
+clean texts use too counts for less in a longer one, where it is likelier to be there by chance.
+
+For each labelled text that names a group of people, the training adds copies in which the identity terms are swapped,
+and penalises the squared difference between the logits of copy and original. Weight thus moves from the names of groups
+to the abuse beside them.
 """
 
 from __future__ import annotations
@@ -44,6 +46,8 @@ _NEUTRAL_TERM = b"some"
 _SWAPS = 2
 _STEM_BYTES = np.array([4, 5, 6, 7], np.uint64)
 _STEPS = 500
+# A light penalty on squared weights, which spreads them over words that came together in training.
+_RIDGE = 0.01
 _FILTER_BITS = 20
 _WORD_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
 _WIDE_SEPARATOR = regex.compile(r"[^\x00-\x7F\w]")
@@ -103,20 +107,32 @@ class _Vocabulary:
         return np.unique(found[self.features[found] == features]).astype(np.int32)
 
 
+def _credit(chance: np.ndarray, n_words: int | np.ndarray) -> np.ndarray:
+    """The toxic share of the texts that have a feature and this many distinct words.
+
+    ``chance`` is the feature's clean texts per toxic one, divided by the distinct words of an average clean text.
+    """
+    return 1 / (1 + chance * n_words)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each of a bounded number of features, and the logit of a text with none of them."""
+    """A weight and a ``chance`` for each of a bounded number of features, and the logit of a text with none of them."""
 
     vocabulary: _Vocabulary
     weights: np.ndarray
+    chance: np.ndarray
     bias: float
 
+    def _logit(self, words: set[bytes]) -> float:
+        present = self.vocabulary.present(words)
+        return (self.weights[present] * _credit(self.chance[present], len(words))).sum() + self.bias
+
     def score(self) -> Column:
         """The probability that ``text`` is toxic. Null and empty texts get the least score that the model gives."""
 
         def toxicity_scores(texts: list[bytes]) -> np.ndarray:
-            evidence = [self.weights[self.vocabulary.present(_words(text))].sum() for text in texts]
-            return sigmoid(np.array(evidence) + self.bias)
+            return sigmoid(np.array([self._logit(_words(text)) for text in texts]))
 
         return text_function(toxicity_scores, "double")(text_bytes())
 
@@ -131,8 +147,8 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch({"feature": features, "toxic": toxic, "clean": texts - toxic})
 
 
-def _telling_features(sample: DataFrame, toxic: int, clean: int, max_features: int, significance: float) -> np.ndarray:
-    """The features that toxic texts have most clearly more often than clean ones, by the G-test."""
+def _telling_features(sample: DataFrame, toxic: int, clean: int, max_features: int, significance: float) -> pa.Table:
+    """The features that toxic texts have most clearly more often than clean ones, by the G-test, with both counts."""
     counts = (
         sample.select(text_bytes().alias("text"), "label")
         .mapInArrow(_feature_counts, "feature bigint, toxic bigint, clean bigint")
@@ -152,37 +168,39 @@ def _telling_features(sample: DataFrame, toxic: int, clean: int, max_features: i
         .orderBy(F.desc("g"), "feature")
         .limit(max_features)
     )
-    return np.sort(np.array([row.feature for row in telling.collect()], np.int64))
+    return telling.toArrow().sort_by("feature")
 
 
 class _SparseRows:
-    """A matrix of zeros and ones, from lists of the columns that are set in each row."""
+    """A matrix of the credit of each feature in each text, from lists of the features that the texts have."""
 
-    def __init__(self, lists: pa.ListArray, width: int) -> None:
-        self.height, self._width = len(lists), width
+    def __init__(self, lists: pa.ListArray, n_words: np.ndarray, chance: np.ndarray) -> None:
+        self.height, self._width = len(lists), len(chance)
         self._rows = np.repeat(np.arange(self.height), lists.value_lengths().to_numpy())
         self._columns = lists.flatten().to_numpy()
+        self._credits = _credit(chance[self._columns], n_words[self._rows])
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self._rows, weights[self._columns], self.height)
+        return np.bincount(self._rows, weights[self._columns] * self._credits, self.height)
 
     def transposed_times(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self._columns, values[self._rows], self._width)
+        return np.bincount(self._columns, values[self._rows] * self._credits, self._width)
 
 
-def _fit_weights(rows: pa.Table, width: int, pairing: float, sparsity: float) -> tuple[np.ndarray, float]:
+def _fit_weights(rows: pa.Table, chance: np.ndarray, pairing: float, sparsity: float) -> tuple[np.ndarray, float]:
     """Minimise cross-entropy + ``pairing`` * squared logit gaps + ``sparsity`` * weights, with no weight below zero."""
-    labels = rows["label"].to_numpy()
-    present = _SparseRows(rows["present"].combine_chunks(), width)
-    swaps = rows["swaps"].combine_chunks().flatten()
-    lost, gained = (_SparseRows(side, width) for side in swaps.flatten())
-    weights, bias = np.zeros(width), np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 1)])
+    labels, n_words, swaps = rows["label"].to_numpy(), rows["n_words"].to_numpy(), rows["swaps"].combine_chunks()
+    present = _SparseRows(rows["present"].combine_chunks(), n_words, chance)
+    swapped_words = np.repeat(n_words, swaps.value_lengths().to_numpy())
+    lost, gained = (_SparseRows(side, swapped_words, chance) for side in swaps.flatten().flatten())
+    weights, bias = np.zeros(len(chance)), np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 1)])
     optimiser = Adam([weights, bias])
     for step in range(_STEPS):
         error = sigmoid(present.times(weights) + bias) - labels
         pull = 2 * pairing * (lost.times(weights) - gained.times(weights)) / (_SWAPS + 1)
         gradient = present.transposed_times(error) + lost.transposed_times(pull) - gained.transposed_times(pull)
-        optimiser.step([gradient + sparsity, error.sum(keepdims=True)], rate=0.5 * (1 - step / _STEPS))
+        penalty = sparsity + _RIDGE * weights
+        optimiser.step([gradient + penalty, error.sum(keepdims=True)], rate=0.5 * (1 - step / _STEPS))
         np.maximum(weights, 0, out=weights)
     return weights, float(bias[0])
 
@@ -195,7 +213,7 @@ def fit_toxicity_model(
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     max_features: int = 2048,
     significance: float = 10.83,
-    sparsity: float = 0.3,
+    sparsity: float = 0.05,
 ) -> ToxicityModel:
     """Fit the classifier on at most ``max_training_rows`` labelled sentences or documents.
 
@@ -210,25 +228,30 @@ def fit_toxicity_model(
     sizes = dict(sample.groupBy("label").count().collect())
     if len(sizes) < 2:
         release(sample)
-        return ToxicityModel(_Vocabulary(np.zeros(0, np.int64)), np.zeros(0), np.inf if 1 in sizes else -np.inf)
-    vocabulary = _Vocabulary(_telling_features(sample, sizes[1], sizes[0], max_features, significance))
+        nothing = np.zeros(0, np.int64)
+        return ToxicityModel(_Vocabulary(nothing), nothing, nothing, np.inf if 1 in sizes else -np.inf)
+    telling = _telling_features(sample, sizes[1], sizes[0], max_features, significance)
+    vocabulary = _Vocabulary(telling["feature"].to_numpy())
     groups = [group.lower().encode().split() for group in identity_terms]
 
     def example(text: bytes) -> tuple:
         words = _words(text)
         present = vocabulary.present(words)
         swapped = map(vocabulary.present, counterfactuals(words, groups, xxh3_64_intdigest(text)))
-        return present, [(np.setdiff1d(present, other), np.setdiff1d(other, present)) for other in swapped]
+        return len(words), present, [(np.setdiff1d(present, other), np.setdiff1d(other, present)) for other in swapped]
 
     def paired_examples(texts: list[bytes]) -> list[tuple]:
         return [example(text) for text in texts]
 
-    returns = "present array<int>, swaps array<struct<lost: array<int>, gained: array<int>>>"
+    returns = "n_words int, present array<int>, swaps array<struct<lost: array<int>, gained: array<int>>>"
     examples = sample.withColumn("example", text_function(paired_examples, returns)(text_bytes()))
     rows = examples.select("label", "draw", "example.*").toArrow().sort_by("draw")
     release(sample)
-    weights, bias = _fit_weights(rows, len(vocabulary.features), pairing, sparsity)
-    return ToxicityModel(_Vocabulary(vocabulary.features[weights > 0]), weights[weights > 0], bias)
+    usual_words = max(rows["n_words"].to_numpy()[rows["label"].to_numpy() == 0].mean(), 1)
+    chance = telling["clean"].to_numpy() / telling["toxic"].to_numpy() / usual_words
+    weights, bias = _fit_weights(rows, chance, pairing, sparsity)
+    used = weights > 0
+    return ToxicityModel(_Vocabulary(vocabulary.features[used]), weights[used], chance[used], bias)
 
 
 def drop_toxic_documents(docs: DataFrame, model: ToxicityModel, toxic_score: float = TOXIC_SCORE) -> DataFrame:

@@ -115,6 +115,19 @@ def test_a_stem_in_several_forms_tells_abuse_from_a_chance_likeness(spark):
     assert once < 0.5 < twice
 
 
+def test_a_word_that_clean_texts_use_too_counts_for_less_in_a_long_one(spark):
+    random = Random(6)
+
+    def example(length, *more):
+        return " ".join([*(word(random) for _ in range(length)), *more])
+
+    examples = [(example(10, "donkey"), 1) for _ in range(60)]
+    examples += [(example(10), 0) for _ in range(200)] + [(example(1500, "donkey"), 0) for _ in range(8)]
+    model = fitted(spark, toxicity.fit_toxicity_model, examples)
+    remark, book = scores(documents(spark, [example(10, "donkey"), example(1500, "donkey")]), model)
+    assert book < 0.5 < remark
+
+
 def test_labels_without_a_telling_word_give_the_share_of_toxic_texts(spark):
     model = fitted(spark, toxicity.fit_toxicity_model, [("a", 1), ("b", 0), ("c", 0), (None, 0)])
     assert scores(documents(spark, ["a", None]), model) == pytest.approx([0.25, 0.25], abs=0.01)
