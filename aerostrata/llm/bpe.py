@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from aerostrata.llm.columns import text_bytes
 from aerostrata.llm.merge_tree import GONE, MergeTable
-from aerostrata.llm.vocabulary import read_definition
+from aerostrata.llm.vocabulary import byte_alphabet, merge_pairs, read_definition
 from aerostrata.llm.workers import ship_library, text_function
 
 # The characters with Unicode's White_Space property.
@@ -35,13 +35,6 @@ _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "by
 _SUPPORTED_STEPS = {"Sequence", "NFC", "Lowercase", "Replace", "Split", "ByteLevel"}
 
 
-def _byte_alphabet() -> dict[int, int]:
-    """The byte behind each character of a byte-level vocabulary. Invisible bytes are spelled from U+0100 on."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
-    hidden = sorted(set(range(256)) - set(visible))
-    return {byte: byte for byte in visible} | dict(enumerate(hidden, 256))
-
-
 def _checked_definition(path: str) -> str:
     """Refuse a tokenizer whose options would make the ids differ from the library's."""
     definition = read_definition(path)
@@ -67,8 +60,7 @@ class _Codec:
         splitter = Tokenizer.from_str(json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}}))
         self._normalize = splitter.normalizer.normalize_str if spec["normalizer"] else str
         self._split = splitter.pre_tokenizer.pre_tokenize_str
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = MergeTable([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
+        self._merges = MergeTable([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in merge_pairs(model)])
 
         self._inner_ids, self._final_ids = np.full((2, sys.maxunicode + 1), GONE, np.int32)
         for token, number in vocabulary.items():
@@ -81,7 +73,7 @@ class _Codec:
         self._added = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
         self._known = {token: number.to_bytes(4, "little") for token, number in added.items()}
 
-        alphabet = _byte_alphabet()
+        alphabet = byte_alphabet()
         spelling = {number: token.encode() for token, number in (vocabulary | added).items()}
         if spec["decoder"]:
             spelling |= {number: token.translate(alphabet).encode("latin-1") for token, number in vocabulary.items()}

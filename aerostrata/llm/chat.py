@@ -9,7 +9,7 @@ a turn, and dropping each escaping backslash restores it.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import lru_cache
 from hashlib import sha256
 from itertools import batched, chain, groupby
@@ -24,6 +24,7 @@ from pyspark.sql.types import DataType
 from tokenizers import Tokenizer
 
 from aerostrata.llm.columns import whole_text
+from aerostrata.llm.offsets import ByteOffsetEncoder, OffsetEncoder, offset_encoder
 from aerostrata.llm.vocabulary import read_definition
 from aerostrata.llm.workers import ship_library, text_function, text_slices
 from aerostrata.operators.joins import lookup_side
@@ -36,7 +37,6 @@ _TURN = re.compile(f"{TURN_START}(.*?){TEXT_START}(.*?){TURN_END}\n", re.DOTALL)
 _ESCAPE = re.compile(r"\\(.)", re.DOTALL)
 
 
-@lru_cache(maxsize=1)
 def chat_tokenizer(definition: str) -> Tokenizer:
     """The tokenizer of a definition with the template's markers added, and with no truncation or padding."""
     tokenizer = Tokenizer.from_str(definition)
@@ -46,6 +46,11 @@ def chat_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> OffsetEncoder | ByteOffsetEncoder:
+    return offset_encoder(chat_tokenizer(definition))
+
+
 def unescape(text: str) -> str:
     """Undo the template's escaping."""
     return _ESCAPE.sub(r"\1", text)
@@ -72,14 +77,24 @@ def loss_mask(token_spans: np.ndarray, loss_spans: np.ndarray) -> np.ndarray:
     return np.cumsum(np.bincount(first, minlength=size) - np.bincount(beyond, minlength=size))[:-1] > 0
 
 
-def _encode(tokenizer: Tokenizer, formatted: str, layout: list[list[int]]) -> tuple:
+def _loss_spans(layout: list[list[int]]) -> np.ndarray:
     """``layout`` holds each turn's length and the offset and length of its loss span."""
     lengths, offsets, trained = np.array(layout).T
     starts = np.cumsum(lengths) - lengths + offsets
-    loss_spans = np.stack([starts, starts + trained], axis=1)[trained > 0]
-    encoding = tokenizer.encode(formatted, add_special_tokens=False)
-    token_spans = np.fromiter(chain.from_iterable(encoding.offsets), np.int64, 2 * len(encoding)).reshape(-1, 2)
-    return encoding.ids, loss_mask(token_spans, loss_spans), list(map(tuple, loss_spans.tolist()))
+    return np.stack([starts, starts + trained], axis=1)[trained > 0]
+
+
+def _encode(definition: str, texts: list[str], layouts: list[list[list[int]]]) -> pa.StructArray:
+    encoder, loss_spans, ids, masks = _encoder(definition), list(map(_loss_spans, layouts)), [], []
+    for text, own_spans in zip(texts, loss_spans):
+        own_ids, token_spans = encoder.encode(text)
+        ids.append(own_ids)
+        masks.append(loss_mask(token_spans, own_spans))
+    token_ends, span_ends = (np.cumsum([0, *map(len, lists)]) for lists in (ids, loss_spans))
+    spans = pa.StructArray.from_arrays(list(np.concatenate(loss_spans).T), ["start", "end"])
+    columns = [(token_ends, np.concatenate(ids)), (token_ends, np.concatenate(masks)), (span_ends, spans)]
+    lists = [pa.ListArray.from_arrays(*column) for column in columns]
+    return pa.StructArray.from_arrays(lists, ["token_ids", "loss_mask", "loss_spans"])
 
 
 def _with_pieces(turns: DataFrame, most_rows: int) -> DataFrame:
@@ -152,9 +167,8 @@ def format_conversations(
         trained = F.length(turn["text"]) + len(TURN_END) * train_on_turn_end
         return F.array(F.length(rendered(turn)), offset, F.when(turn["trained"], trained).otherwise(0))
 
-    def encode_chats(texts: list[str], layouts: list[list[list[int]]]) -> list[tuple]:
-        tokenizer = chat_tokenizer(definition)
-        return [_encode(tokenizer, *chat) for chat in zip(texts, layouts)]
+    def encode_chats(texts: list[str], layouts: list[list[list[int]]]) -> pa.StructArray:
+        return _encode(definition, texts, layouts)
 
     returns = "token_ids array<int>, loss_mask array<boolean>, loss_spans array<struct<start: int, end: int>>"
     return (
@@ -174,12 +188,12 @@ def _masked_parts(rows: pa.RecordBatch) -> Iterator[tuple]:
     return zip(rows["conv_id"].to_pylist(), rows["formatted"].to_pylist(), sizes.tolist(), trained)
 
 
-def _digests(tokenizer: Tokenizer, parts: Iterable[tuple]) -> tuple:
+def _digests(decode: Callable[[list[int]], str], parts: Iterable[tuple]) -> tuple:
     turns_digest, loss_digest = sha256(), sha256()
     n_turns = loss_chars = formatted_chars = n_tokens = 0
     for _, formatted, tokens, trained in parts:
         turns = parse_turns(formatted)
-        loss_text = unescape(tokenizer.decode(trained, skip_special_tokens=False))
+        loss_text = unescape(decode(trained))
         turns_digest.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
         loss_digest.update(loss_text.encode())
         n_turns += len(turns)
@@ -206,10 +220,10 @@ def read_back(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
     row_type = pa.struct(to_arrow_schema(schema))
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = chat_tokenizer(definition)
+        decode = _encoder(definition).decode
         slices = (batch[rows] for batch in batches for rows in text_slices(batch["formatted"]))
         parts = chain.from_iterable(map(_masked_parts, slices))
-        results = ((key, *_digests(tokenizer, own)) for key, own in groupby(parts, itemgetter(0)))
+        results = ((key, *_digests(decode, own)) for key, own in groupby(parts, itemgetter(0)))
         for rows in batched(results, 1024):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 

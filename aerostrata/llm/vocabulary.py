@@ -14,3 +14,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def read_definition(path: str) -> str:
     """The content of a tokenizer file. It travels with the tasks, so executors need no copy of the file."""
     return Path(path).read_text(encoding="utf-8")
+
+
+def byte_alphabet() -> dict[int, int]:
+    """The byte behind each character of a byte-level vocabulary. Invisible bytes are spelled from U+0100 on."""
+    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
+    hidden = sorted(set(range(256)) - set(visible))
+    return {byte: byte for byte in visible} | dict(enumerate(hidden, 256))
+
+
+def merge_pairs(model: dict) -> list[list[str]]:
+    """The two tokens of each merge of a BPE model, in order of rank. Older files join them by a space."""
+    return [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]

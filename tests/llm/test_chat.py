@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from aerostrata.llm import chat, queries
+from aerostrata.llm import chat, offsets, queries
 from aerostrata.llm.vocabulary import read_definition
 from tests.builders import frame
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
@@ -39,6 +39,26 @@ def test_the_mask_equals_testing_every_token_against_every_span():
         assert chat.loss_mask(np.array(tokens), spans).tolist() == expected
 
 
+def test_offsets_from_token_lengths_equal_those_that_the_library_tracks(tokenizer):
+    fast, tracked = offsets.offset_encoder(tokenizer), offsets.OffsetEncoder(tokenizer)
+    assert isinstance(fast, offsets.ByteOffsetEncoder)
+    random, fragments = Random(3), [*FRAGMENTS, "'s", "12", "\t", "\r", "\x00", "\x1c", "\xa0", "\u0301", "漢字"]
+    texts = ["".join(random.choices(fragments, k=random.randint(0, 12))) for _ in range(2000)]
+    texts += [f"a{' ' * blanks}{end}" for blanks in (1023, 1024, 1025, 2048, 2049) for end in ("", "b", "<turn>")]
+    for text in (*texts, " " * 1_100_000 + "a", "ab" * 100_000):
+        (ids, spans), (expected_ids, expected_spans) = fast.encode(text), tracked.encode(text)
+        assert np.array_equal(ids, expected_ids) and np.array_equal(spans, expected_spans)
+        assert fast.decode(ids.tolist()) == text
+
+
+def test_a_tokenizer_that_alters_the_text_is_aligned_too(spark, tokenizer_folder):
+    path = f"{tokenizer_folder}/{queries.WORD_TOKENIZER}"
+    turns = frame(spark, TURN, [(1, 0, "user", "Any   NEWS?"), (1, 1, "assistant", "Good    DAY")])
+    (row,) = chat.format_conversations(turns, path).collect()
+    tokens = map(chat.chat_tokenizer(read_definition(path)).id_to_token, compress(row.token_ids, row.loss_mask))
+    assert list(tokens) == ["good</w>", "day</w>"]
+
+
 def test_no_text_can_forge_a_turn_and_the_loss_covers_exactly_the_assistant(spark, path, tokenizer):
     random = Random(2)
     texts = [*ODD_TEXTS, *("".join(random.choices(FRAGMENTS, k=random.randint(0, 6))) for _ in range(600))]
