@@ -7,6 +7,7 @@ around daylight saving. These helpers never do. Column arguments are names or SQ
 from __future__ import annotations
 
 from calendar import monthrange
+from collections.abc import Collection
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
@@ -85,6 +86,22 @@ def day_number_sql(time: str) -> str:
     return f"coalesce(year({time}) * 10000 + month({time}) * 100 + day({time}), 0)"
 
 
+def on_days_sql(time: str, days: Collection[int]) -> str:
+    """SQL for whether the :func:`day_number` of ``time`` is among ``days``. It is never null.
+
+    Each run of days is one range of times, so no row is converted to a date.
+    """
+
+    def at(day: int, clock: str) -> str:
+        return f"TIMESTAMP_NTZ '{day // 10000:+05d}-{day // 100 % 100}-{day % 100} {clock}'"
+
+    dated = set(days) - {0}
+    firsts, lasts = (sorted(day for day in dated if day + step not in dated) for step in (-1, 1))
+    runs = [f"{time} >= {at(a, '00:00:00')} AND {time} <= {at(b, '23:59:59.999999')}" for a, b in zip(firsts, lasts)]
+    in_runs = " OR ".join(runs) or "false"
+    return f"({time} IS NULL OR {in_runs})" if 0 in days else f"({time} IS NOT NULL AND ({in_runs}))"
+
+
 def day_of(time: datetime) -> int:
     """What :func:`day_number` gives for a Python value."""
     return time.year * 10000 + time.month * 100 + time.day

@@ -20,7 +20,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.functions.times import day_number_sql, day_of, days_in_month
+from aerostrata.functions.times import day_number_sql, day_of, days_in_month, on_days_sql
 from aerostrata.operators import merge
 from aerostrata.operators.constraints import Rules, guarded, reporting_violations
 from aerostrata.operators.joins import are_few_keys, lookup_side, size_bound
@@ -93,6 +93,10 @@ class TableSpec:
                 rules[f"{column.name}_width"] = f"length({column.name}) <= {column.width}"
         return {**rules, **self.checks}
 
+    def on_days(self, days: Days) -> str:
+        """SQL for whether a row belongs to one of the days."""
+        return on_days_sql(self.time_column or "NULL", days)
+
     def pick(self, *names: str) -> tuple[Field, ...]:
         """The named fields in table order, for declaring a table that shares them."""
         return tuple(column for column in self.fields if column.name in names)
@@ -115,10 +119,6 @@ def sql_text(value: str) -> str:
     return f"'{escaped}'"
 
 
-def _is_among(expression: str, numbers: Collection[int]) -> str:
-    return f"{expression} IN ({', '.join(map(str, sorted(numbers)))})" if numbers else "false"
-
-
 class Table(ABC):
     """The rows in a folder. A new table is partitioned by ``grain``, and one that exists keeps its own."""
 
@@ -160,7 +160,7 @@ class Table(ABC):
         partitions = self._partitions(days)
         rows = self._scan(partitions)
         is_whole = days is None or set(days).issuperset(self._days_in(partitions))
-        return rows if is_whole else rows.where(_is_among(self.spec.day, days))
+        return rows if is_whole else rows.where(self.spec.on_days(days))
 
     def matching(self, keys: DataFrame, days: Days | None = None) -> DataFrame:
         """The stored rows that agree with a row of ``keys`` in its columns."""
@@ -178,7 +178,7 @@ class Table(ABC):
         replaced = self._partitions(days)
         old_files = {number: files.any_file(self.spark, self._folder(number)) for number in replaced}
         spared = set() if days is None else set(self.days()).difference(days)
-        placed = self._placed(rows, {**self.spec.rules, "within_given_days": f"NOT {_is_among(self.spec.day, spared)}"})
+        placed = self._placed(rows, {**self.spec.rules, "within_given_days": f"NOT {self.spec.on_days(spared)}"})
         if sharing := spared.intersection(self._days_in(replaced)):
             placed = placed.unionByName(self._placed(self.read(sharing), {}))
         self._insert(placed, days, overwrite=True)

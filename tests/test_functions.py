@@ -3,7 +3,16 @@
 from datetime import date
 
 from aerostrata.functions.schedule import clock_minutes, leading_date, trailing_seconds
-from aerostrata.functions.times import HOUR, micros_between, next_slot, plus_minutes, slot_of, slot_start
+from aerostrata.functions.times import (
+    HOUR,
+    day_number_sql,
+    micros_between,
+    next_slot,
+    on_days_sql,
+    plus_minutes,
+    slot_of,
+    slot_start,
+)
 from aerostrata.plans.weather import classified
 from tests.builders import RAW_OBSERVATION, at, frame, observation, rows_of
 
@@ -25,6 +34,18 @@ def test_clocks_are_padded_leftwards_and_end_at_2400(spark):
     assert evaluated(spark, clock_minutes, expected) == expected
 
 
+def test_ranges_of_times_select_the_same_rows_as_day_numbers(spark):
+    dates = ["-0005-01-01", "0001-01-01", "2024-02-28", "2024-02-29", "2024-03-01", "2024-03-10", "9999-12-31"]
+    edges = [(f"{day} {clock}",) for day in dates for clock in ("00:00:00", "23:59:59.999999")]
+    texts = frame(spark, "text string", [(None,), *edges])
+    choices = [[], [0], [20240229], [20240228, 20240229, 20240301], [0, 20240309, 20240311], [-49899, 10101, 99991231]]
+    for kind in ("timestamp_ntz", "date"):
+        times = texts.selectExpr(f"CAST(text AS {kind}) AS time")
+        conditions = [on_days_sql("time", days) for days in choices]
+        for day, *selected in times.selectExpr(day_number_sql("time"), *conditions).collect():
+            assert selected == [day in days for days in choices]
+
+
 def test_time_after_the_date_ignores_am_and_pm(spark):
     expected = {"d 12:00:00 AM": 43200, "d 1:02 PM": 3720, "d 23:59:59": 86399, "d 24:00": 0, "d  1:00": 0, "d": 0}
     assert evaluated(spark, trailing_seconds, expected) == expected
