@@ -5,10 +5,11 @@ import pytest
 from aerostrata import cli, schema
 from aerostrata.jobs.closing import close_period, reopen_period
 from aerostrata.jobs.directory import backfill_stations
+from aerostrata.jobs.mart import DAILY_SUMMARY
 from aerostrata.jobs.rollback import take_back_file, take_back_load
 from aerostrata.jobs.runner import refresh_all, run_warehouse
 from aerostrata.operators.temporal import OPEN_END
-from aerostrata.sources.csv import FEEDS, FLIGHT_FEED
+from aerostrata.sources.csv import FEEDS, FLIGHT_FEED, WEATHER_FEED
 from tests.builders import AIRPORT, at, flight, frame, observation, rows_of, rows_written, write_csv
 
 KEY_MAPS = (schema.ID_FLIGHTS, schema.ID_WEATHER)
@@ -141,6 +142,23 @@ def test_a_file_goes_back_without_the_other_files_of_its_load(
         take_back_file(warehouse, FLIGHT_FEED, "misspelt.csv", airports, clock())
 
 
+def test_the_command_line_closes_reopens_and_takes_a_file_back(spark, warehouse, airports, tmp_path):
+    airports.write.parquet(directory := str(tmp_path / "airports"))
+    files = [write_csv(tmp_path / f"{number}.csv", FLIGHT_FEED, [flight(flight_number=number)]) for number in (1, 2)]
+    weather = write_csv(tmp_path / "weather.csv", WEATHER_FEED, [observation("2021-01-05 06:00")])
+
+    def facts_after(command, *options):
+        cli.main([command, warehouse.location, "--airports", directory, *options], spark)
+        return rows_of(warehouse.read(schema.FACT_DEPARTURE), "flight_number")
+
+    assert facts_after("load", "--flights", *files, "--weather", weather, "--time-formats", "iso") == [("1",), ("2",)]
+    assert facts_after("close", "--before", "2021-02-01") == []
+    assert facts_after("reopen") == [("1",), ("2",)]
+    name = warehouse.read(schema.SRC_FLIGHTS).where("flight_number = 2").first().file_name
+    assert facts_after("rollback", "--feed", FLIGHT_FEED.name, "--file", name) == [("1",)]
+    assert rows_of(warehouse.read(DAILY_SUMMARY), "departures") == [(1,)]
+
+
 def test_a_rollback_must_name_a_load_or_a_file(capsys):
     with pytest.raises(SystemExit):
         cli.main(["rollback", "warehouse", "--airports", "airports.parquet", "--feed", FLIGHT_FEED.name])
