@@ -3,6 +3,7 @@
 Tokens with a digit, an ``@`` or ``://`` are masked as ``<*>``. A line then descends a tree of fixed depth, first by its
 number of tokens and then by its leading tokens. In the leaf, the positions at which its fellows vary are generalised
 to ``<*>`` too, which gives its template. Lines whose template recurs across documents are dropped.
+A long line needs no template: once two different texts have it, only the first keeps it.
 
 The original parser compares each line with the templates so far, which depends on order and puts a leaf into one
 task. Here a leaf is a set of counts, one per position and token, so every step is an aggregation or a join.
@@ -10,6 +11,7 @@ task. Here a leaf is a set of counts, one per position and token, so every step
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -32,16 +34,20 @@ class TemplateRules:
 
     ``leading_tokens`` is the depth of the tree below the token count. At least the share ``similarity`` of a line's
     tokens is never generalised. A template recurs if ``min_documents`` different texts have it: exact copies of a
-    document count once, so that copying a document does not make boilerplate of it.
+    document count once, so that copying a document does not make boilerplate of it. A line of over ``passage_words``
+    tokens is a passage, which is a repeat from its second text on.
     """
 
     leading_tokens: int = 3
     similarity: float = 0.6
     min_documents: int = 5
+    passage_words: int = 50
 
     def __post_init__(self) -> None:
         if self.leading_tokens < 1 or not 0 < self.similarity <= 1 or self.min_documents < 2:
             raise ValueError("expected leading_tokens >= 1, similarity in (0, 1] and min_documents >= 2")
+        if self.passage_words < 0:
+            raise ValueError("expected passage_words >= 0")
 
 
 def _masked(line: Column) -> Column:
@@ -51,8 +57,19 @@ def _masked(line: Column) -> Column:
     return F.trim(F.when(line.rlike(r"[0-9@:\t-\r]") | line.contains("  "), masked).otherwise(line))
 
 
+def _passage(rules: TemplateRules) -> Column:
+    """The hash by which a long line is compared, and null for a short one.
+
+    Masked tokens may differ only if the others make a passage by themselves, or all rows of numbers would be alike.
+    """
+    unmasked = F.col("words") - F.regexp_count("masked", F.lit(re.escape(WILDCARD)))
+    verbatim = F.trim(F.regexp_replace("line", r"\s{2,}|[\t-\r]", " "))
+    compared = F.when(unmasked > rules.passage_words, F.col("masked")).otherwise(verbatim)
+    return F.when(F.col("words") > rules.passage_words, F.xxhash64(compared))
+
+
 def _routed_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Every line that is not blank, without its text: its place, its ``leaf`` and the hash of its masked ``shape``."""
+    """Every line that is not blank, without its text: its place, ``leaf``, masked ``shape`` and ``passage``."""
     lines = docs.select("doc_id", text_digest().alias("digest"), whole_text().alias("text")).select(
         "doc_id", "digest", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
@@ -60,13 +77,16 @@ def _routed_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     return (
         with_costly_columns(lines, masked=_masked(F.col("line")))
         .where("masked <> ''")
+        .withColumn("words", F.expr(f"{spaces} + 1"))
+        .withColumn("passage", _passage(rules))
         .selectExpr(
             "doc_id",
             "digest",
             "line_no",
             "length(line) AS chars",
-            f"xxhash64({spaces}, substring_index(masked, ' ', {rules.leading_tokens})) AS leaf",
+            f"xxhash64(words, substring_index(masked, ' ', {rules.leading_tokens})) AS leaf",
             "xxhash64(masked) AS shape",
+            "passage",
         )
     )
 
@@ -118,45 +138,60 @@ def _generalised(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
     return templates.withColumn("template_id", F.xxhash64("template"))
 
 
-def _parse(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The templates of the busy leaves, their lines, and the recurring ones with their ``first`` document."""
-    lines = materialize(_routed_lines(docs, rules))
-    shapes = _busy_shapes(docs, lines, rules)
-    templates = materialize(_generalised(shapes, rules), replacing=shapes)
-    lines = materialize(lines.join(lookup_side(templates.drop("template")), _SHAPE), replacing=lines)
-    recurring = (
-        lines.groupBy(*_TEMPLATE, "digest")
+def _shared(lines: DataFrame, key: list[str], min_documents: int) -> DataFrame:
+    """The keys that ``min_documents`` different texts have, with ``n_documents`` and the ``first`` text's digest."""
+    return (
+        lines.groupBy(*key, "digest")
         .agg(F.min("doc_id").alias("doc_id"))
-        .groupBy(*_TEMPLATE)
+        .groupBy(*key)
         .agg(F.expr("count(*) AS n_documents"), F.expr("min(struct(doc_id IS NULL, doc_id, digest)).digest AS first"))
-        .where(F.col("n_documents") >= rules.min_documents)
+        .where(F.col("n_documents") >= min_documents)
     )
-    return templates, lines, materialize(recurring)
+
+
+def _repeated_passages(lines: DataFrame) -> DataFrame:
+    """The long lines that an earlier text, the ``first``, has too. Lines of all leaves count."""
+    passages = lines.where("passage IS NOT NULL")
+    with materialized(_shared(passages, ["passage"], 2)) as shared:
+        repeats = passages.join(lookup_side(shared), "passage").where("digest <> first")
+        return materialize(repeats.select("digest", "line_no", "chars", "first"))
+
+
+def _parse(docs: DataFrame, lines: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The templates of the busy leaves, their lines, and the recurring ones. The stored ``lines`` are freed."""
+    shapes = _busy_shapes(docs, lines, rules)
+    templates = materialize(_generalised(shapes, rules), replacing=shapes)
+    lines = materialize(lines.join(lookup_side(templates.drop("template")), _SHAPE), replacing=lines)
+    return templates, lines, materialize(_shared(lines, _TEMPLATE, rules.min_documents))
 
 
 def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """Each recurring ``template`` with ``n_documents``, the number of different texts that have it."""
-    templates, lines, recurring = _parse(docs, rules)
+    templates, lines, recurring = _parse(docs, materialize(_routed_lines(docs, rules)), rules)
     release(lines)
     return templates.drop("shape").distinct().join(recurring, _TEMPLATE).select("template", "n_documents")
 
 
 def _without_boilerplate(docs: DataFrame, rules: TemplateRules, dropped: str) -> DataFrame:
     """Rewrite ``text``, and add the numbers of the lines that went as the column ``dropped``."""
-    templates, lines, recurring = _parse(docs, rules)
+    lines = materialize(_routed_lines(docs, rules))
+    repeats = _repeated_passages(lines)
+    templates, lines, recurring = _parse(docs, lines, rules)
     digest, found, parts = spare_names(docs, "digest", "found", "parts")
     verdict = """struct(
         sum(chars) AS chars,
         sort_array(collect_list(line_no)) AS recurring,
-        sort_array(collect_list(IF(digest <> first, line_no, NULL))) AS seen_before)"""
+        sort_array(collect_list(IF(seen, line_no, NULL))) AS seen_before)"""
     verdicts = materialize(
         lines.join(lookup_side(recurring), _TEMPLATE)
         .select("digest", "line_no", "chars", "first")
-        .distinct()
+        .unionByName(repeats)
+        .groupBy("digest", "line_no", "chars")
+        .agg(F.expr("any(digest <> first) AS seen"))
         .groupBy(F.col("digest").alias(digest))
         .agg(F.expr(verdict).alias(found))
     )
-    release(templates, lines, recurring)
+    release(templates, lines, recurring, repeats)
 
     numbers = f"coalesce(IF(2 * {found}.chars > length(text), {found}.seen_before, {found}.recurring), array())"
     judged = with_costly_columns(
@@ -175,6 +210,8 @@ def boilerplate_report(docs: DataFrame, rules: TemplateRules = TemplateRules())
     that would lose over half of its characters keeps the templates that no lesser ``doc_id`` has. Null ids come last,
     and equal texts are treated alike. Blank lines stay, a line that only repeats within one document stays, and null
     and empty texts come back as they are, with no lines.
+
+    A long line whose template is too rare to recur stays in the text with the least ``doc_id`` and goes from the rest.
     """
     n_lines = F.when(whole_text() == "", 0).otherwise(F.size(F.split(whole_text(), "\n")))
     counted = docs.select("doc_id", "text", n_lines.cast("bigint").alias("n_lines"))

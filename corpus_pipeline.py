@@ -31,7 +31,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines whose template recurs across documents, and the documents that had no other line."""
+    """Drop lines whose template recurs across documents, repeats of long lines, and documents with no other line."""
     return _recounted(line_templates.drop_boilerplate(docs))
 
 

@@ -60,6 +60,31 @@ def test_the_original_of_many_near_copies_survives_and_emptied_documents_go(spar
     assert by_id(cleaned) == [(0, body + "\nfirst"), (1, "second"), (2, "third"), (3, "fourth")]
 
 
+def long_line(random, length):
+    return " ".join(word(random) for _ in range(length))
+
+
+def test_a_long_line_of_two_to_four_texts_stays_in_the_first_only(spark):
+    random = Random(6)
+    rows, expected = [], []
+    for length, holders, keepers in ((51, 2, 1), (150, 3, 1), (60, 4, 1), (50, 4, 4), (60, 5, 0)):
+        line = long_line(random, length)
+        for holder in range(holders):
+            body = prose(random, 8)
+            rows.append((len(rows), f"{body}\n{line.replace(' ', ' ' * (holder + 1), 1)}"))
+            expected.append(rows[-1] if holder < keepers else (rows[-1][0], body))
+    copy, unnumbered = (99, rows[0][1]), (None, "no id\n" + rows[0][1].split("\n")[-1])
+    cleaned = drop_boilerplate(frame(spark, DOCUMENT, [unnumbered, copy, *rows]))
+    assert by_id(cleaned) == [(None, "no id"), *expected, copy]
+
+
+def test_a_passage_may_differ_in_a_number_but_rows_of_numbers_must_be_equal(spark):
+    line = long_line(Random(7), 51)
+    low, high = (" ".join(map(str, range(start, start + 60))) for start in (0, 100))
+    texts = [f"{line} 1999", f"{line} 2024", low, high, f"again\n{low}"]
+    assert [row.dropped_lines for row in by_id(boilerplate_report(documents(spark, texts)))] == [[], [0], [], [], [1]]
+
+
 def test_odd_rows_keep_their_columns_and_lose_only_boilerplate(spark, odd_documents):
     random = Random(5)
     clean = [(None, prose(random)), *[(30, prose(random))] * 2, (30, prose(random)), (31, LONG_TEXT[::-1])]
