@@ -76,8 +76,7 @@ def _scan(block: DataFrame, window: int, earlier: Column | None = None) -> Colum
             ranges += before["spans"]
             found.update(before["items"])
         spans = _united(ranges)
-        long_spans = [span for span in spans if span[1] - span[0] >= window]
-        rest = _without_spans(text, long_spans) if long_spans else None
+        rest = _without_spans(text, spans) if spans else None
         return len(words), sum(end - start for start, end in spans), spans, sorted(found), rest
 
     def benchmark_matches(texts: list[bytes], before: list[dict | None]) -> list[tuple]:
@@ -140,7 +139,7 @@ def contamination_report(
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rules: ContaminationRules = ContaminationRules()) -> DataFrame:
-    """Drop the contaminated documents, and cut every span of ``rules.window`` hit words or more out of the others.
+    """Drop the contaminated documents, and cut every span of hit words out of the others, whole short items too.
 
     Rows are judged by their text alone. All others, null and empty texts among them, come back unchanged.
     """

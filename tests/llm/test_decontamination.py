@@ -60,7 +60,16 @@ def test_a_twentieth_drops_the_document_and_less_cuts_out_the_passage(spark):
     texts = ["é " * 247 + PASSAGE, "é " * 248 + PASSAGE.upper() + "!", f"{LONG_TEXT} {PASSAGE}"]
     texts.append("é " * 99 + "short item")
     kept = by_id(decontaminate(documents(spark, texts), benchmark))
-    assert kept == [(1, "é " * 248 + "!"), (2, LONG_TEXT + " "), (3, texts[3])]
+    assert kept == [(1, "é " * 248 + "!"), (2, LONG_TEXT + " "), (3, "é " * 99)]
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 10])
+def test_a_whole_short_item_is_cut_out_and_a_part_of_it_stays(spark, block_bytes):
+    benchmark = frame(spark, ITEM, [(1, PASSAGE), (2, "name the longest river")])
+    filler = "é " * 400
+    texts = [f"Name the longest river? {filler}{PASSAGE}", f"{filler}the longest river"]
+    kept = decontaminate(documents(spark, texts), benchmark, ContaminationRules(block_bytes=block_bytes))
+    assert by_id(kept) == [(0, f"? {filler}"), (1, texts[1])]
 
 
 def test_odd_documents_and_odd_items(spark, odd_documents):
