@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.llm.columns import text_bytes, whole_text
 from aerostrata.llm.pii_examples import synthetic_examples
-from aerostrata.llm.pii_features import ANCHOR, MAX_TOKENS, Line
+from aerostrata.llm.pii_features import MAX_TOKENS, Line, may_hold_anchor
 from aerostrata.llm.pii_patterns import Span, pattern_spans
 from aerostrata.llm.semi_crf import OUTSIDE, Lattice, SemiMarkovCrf, fit_semi_crf
 from aerostrata.llm.workers import text_function
@@ -30,8 +30,8 @@ _LINE = re.compile(r"[^\n]+")
 
 
 def _anchored_lines(text: str) -> Iterator[tuple[int, str]]:
-    """The offset and text of each line that has a candidate. Every pattern match holds an anchor too."""
-    return ((line.start(), line[0]) for line in _LINE.finditer(text) if ANCHOR.search(line[0]))
+    """The offset and text of each line that may have a candidate. Every pattern match holds an anchor too."""
+    return ((line.start(), line[0]) for line in _LINE.finditer(text) if may_hold_anchor(line[0]))
 
 
 def _lattice(line: Line, feature_id: Callable[[Hashable], int]) -> tuple[int, Lattice]:

@@ -14,8 +14,8 @@ from collections.abc import Iterator
 from aerostrata.llm.pii_features import CUES, GIVEN_NAMES, STREET_TYPES, TITLES
 from aerostrata.llm.pii_patterns import Span, is_card_number
 
-# In a form, # is a digit, % a digit from 2 on, ~ a hex digit, ^ a capital or digit, * a letter or digit, and a name in
-# braces one of the fillers of _Grammar.
+# In a form, # is a digit, % a digit from 2 on, ~ a hex digit, ^ a capital or digit, * a letter or digit, ? a letter,
+# and a name in braces one of the fillers of _Grammar.
 _UNMISTAKABLE = {
     "email": ["{word}.{word}@{word}.{tld}", "{word}##@{word}.{tld}", "{word} [at] {word} [dot] {tld}",
               "{word}.{word} (at) {word} (dot) {tld}", "{word}[at]{word}.{tld}", "{word} (at) {word}.{tld}"],
@@ -25,17 +25,19 @@ _UNMISTAKABLE = {
              "4###.####.####.####"],
     "phone": ["(%##) %##-####", "%##-%##-####", "%##.%##.####", "+1 (%##) %##-####", "+## ## #### ####", "+###########",
               "0% ## ## ## ##", "1-%##-%##-####"],
-    "secret": ["AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk_live_" + "*" * 24, "xoxb-###########-" + "*" * 24],
+    "secret": ["AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk_live_" + "*" * 24, "xoxb-###########-" + "*" * 24,
+               "AKIA" + "{CAPS}" * 4, "ghp_" + "?" * 36, "sk_live_" + "?" * 24, "xoxb-" + "?" * 24],
     "national_id": ["%##-##-####"],
     "iban": ["DE00 #### #### #### #### ##", "DE00" + "#" * 18, "GB00 {CAPS} #### #### #### ##", "FR00" + "#" * 23,
-             "ES00 #### #### #### #### ####", "GB00{CAPS}##############"],
+             "ES00 #### #### #### #### ####", "GB00{CAPS}##############", "FR00" + " ####" * 5 + " ###",
+             "PL00" + " ####" * 6, "MT00 {CAPS}" + " ####" * 5 + " ###", "RU00" + " ####" * 7 + " #"],
     "name": ["{Given} {Word}", "{Given} {Word}", "{Given} {Given} {Word}", "{Given} {Word}-{Word}"],
     "address": ["%# {Word} {Street}", "%## {Word} {Street}", "1### {Word} {Street}", "%## {Word} {Word} {Street}"],
 }
 _AFTER_A_CUE = {
     "phone": ["%##-####", "%#########", "0### #######", "%## ### ####", "0## ########", "0%# #### ####"],
     "secret": ["~" * 40, "~" * 32, "~" * 18, "~" * 16, "~" * 64, "^" * 40, "*" * 11 + "#", "*" * 23 + "#", "{word}#",
-               "{Word}####"],
+               "{Word}####", "?" * 12, "?" * 24],
     "national_id": ["%########", "%## ## ####"],
     "name": ["{Word} {Word}"],
     "birth_date": ["19##-0%-1#", "1#/0%/19##", "1#.0%.19##", "1# {Month} 19##", "{Month} %, 19##"],
@@ -57,6 +59,7 @@ _ALPHABETS = {
     "~": "0123456789abcdef",
     "^": string.ascii_uppercase + string.digits,
     "*": string.ascii_letters + string.digits,
+    "?": string.ascii_letters,
 }
 _CHOICES = {
     "Given": GIVEN_NAMES,
@@ -83,7 +86,7 @@ class _Grammar(random.Random):
     def value(self, kind: str, forms: list[str]) -> str:
         form = self.choice(forms)
         while True:
-            value = re.sub(r"\{\w+\}|[#%~^*]", self.fill, form)
+            value = re.sub(r"\{\w+\}|[#%~^*?]", self.fill, form)
             if kind == "iban":
                 code = value.replace(" ", "")
                 remainder = int("".join(str(int(character, 36)) for character in code[4:] + code[:4])) % 97
@@ -98,6 +101,14 @@ class _Grammar(random.Random):
 
     def mention(self) -> tuple[str, str, str]:
         """A kind, the words that lead up to a value, and the value."""
+        if self.random() < 0.1:
+            # Cues are ordinary words too, and then announce nothing.
+            cue = self.choice(CUES[self.choice([*CUES, "secret", "secret", "name"])].split())
+            return "other", self.choice([cue, cue.capitalize()]) + self.choice([" ", " ", " is "]), self.word()
+        if self.random() < 0.05:
+            # Only an assignment tells a password of plain letters from the next word of a sentence.
+            lead = self.choice(CUES["secret"].split()) + self.choice([": ", ": ", ":", "=", " = ", ' = "', ': "'])
+            return "secret", lead, self.value("secret", ["{word}", "{word}{word}", "{Word}{word}", "{Word}{Word}"])
         kind = "other" if self.random() < 0.4 else self.choice([kind for kind in CUES if kind != "other"])
         forms = _LOOK_ALIKES if kind == "other" else _UNMISTAKABLE.get(kind, [])
         if forms and self.random() < (0.75 if kind == "other" else 0.5):
@@ -109,7 +120,10 @@ class _Grammar(random.Random):
         links = [" ", " ", ": ", " is ", " me at ", " on "]
         if kind == "secret":
             links += ["=", "=", ' = "', ' = "', ': "', " = "]
-        lead = self.choice([cue, cue, cue.capitalize(), cue.upper()]) + self.choice(links)
+        link = self.choice(links)
+        if kind == "name" and link in (" ", ": ", " is "):
+            forms += ["{Word}", "{Word}", "{Given}"] * 2
+        lead = self.choice([cue, cue, cue.capitalize(), cue.upper()]) + link
         return kind, lead, self.value(kind, forms)
 
 

@@ -1,20 +1,25 @@
 """Candidate segments of a line of text, and the whole-span features by which the tagger scores them.
 
 A candidate is a run of up to ``MAX_TOKENS`` tokens, within one line, that holds an anchor: a digit, an ``@`` or its
-spelled-out form, or a capitalised word after a different one or after a title. Other tokens are outside any entity.
+spelled-out form, a capitalised word after a different one or after a title, a known key prefix, or any token within
+reach of a word that announces personal data. Other tokens are outside any entity.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import takewhile
 
 import regex
 
 from aerostrata.llm.pii_patterns import Span, digits_of, is_card_number, is_ip_address
 
-MAX_TOKENS = 6
+# The longest IBAN has 34 characters, which are written in nine groups.
+MAX_TOKENS = 9
+KEY_PREFIXES = ("AKIA", "ghp_", "sk_live_", "xoxb-")
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
 # Common given names in English, French, German and Spanish.
 GIVEN_NAMES = tuple(
@@ -40,13 +45,16 @@ CUES = {
 }
 _CUE_KINDS = {word: kind for kind, words in CUES.items() for word in words.split()}
 _GIVEN_NAMES = frozenset(GIVEN_NAMES)
+_PERSONAL_CUES = frozenset(word for word, kind in _CUE_KINDS.items() if kind != "other")
+_ANY_CUE = "|".join(sorted(_PERSONAL_CUES))
 
-ANCHOR = regex.compile(
+_CUE = re.compile(rf"\b(?:{_ANY_CUE})\b")
+_ANCHOR = regex.compile(
     r"[0-9@\[(\p{Lu}](?:(?<=[0-9@])|(?<=[\[(])at[\])]"
     r"|(?<=\p{Ll} .)(?<=\b(\p{Lu}\p{Ll}+) (?!\1\b)\p{Lu})\p{Ll}"
     rf"|(?<=\b(?:{'|'.join(TITLES)})\. \p{{Lu}})\p{{Ll}})"
 )
-_TOKEN = regex.compile(r"[\[(](?:at|dot|[0-9]+)[\])]|\+?\w+(?:[.%+@/:'-]+\w+)*|\S")
+_TOKEN = regex.compile(rf"[\[(](?:at|dot|[0-9]+)[\])]|(?=\w+:)(?i:{_ANY_CUE})(?=:)|\+?\w+(?:[.%+@/:'-]+\w+)*|\S")
 _REPEATS = regex.compile(r"(.)\1+")
 _LONGEST_LAYOUT = 24
 _CUE_REACH = 4
@@ -66,6 +74,11 @@ def _is_iban(text: str) -> bool:
     return int("".join(str(int(character, 36)) for character in code[4:] + code[:4])) % 97 == 1
 
 
+def may_hold_anchor(text: str) -> bool:
+    """Whether a line is worth tokenising. If not, it has no candidate."""
+    return bool(_ANCHOR.search(text) or any(prefix in text for prefix in KEY_PREFIXES) or _CUE.search(text.lower()))
+
+
 class Line:
     """A tokenised line and its ``candidates``, as (first token, length). None of them overlaps a ``taken`` span."""
 
@@ -76,7 +89,13 @@ class Line:
         blocked = set()
         for span in taken:
             blocked.update(range(bisect_right(ends, span.start), bisect_right(ends, span.end - 1) + 1))
-        anchors = {bisect_right(ends, anchor.start()) for anchor in ANCHOR.finditer(text)} - blocked
+        anchors = {bisect_right(ends, anchor.start()) for anchor in _ANCHOR.finditer(text)}
+        for number, token in enumerate(text[start:end] for start, end in self.spans):
+            if token.startswith(KEY_PREFIXES):
+                anchors.add(number)
+            elif token.lower() in _PERSONAL_CUES:
+                anchors.update(range(number + 1, min(number + 1 + _CUE_REACH, len(ends))))
+        anchors -= blocked
         self.candidates = []
         for first in sorted({n for anchor in anchors for n in range(max(anchor - MAX_TOKENS + 1, 0), anchor + 1)}):
             anchored = False
@@ -104,6 +123,7 @@ class Line:
             text = self.text[slice(*self.extent(first, first + length))]
             before = [self._token(first - n).lower() for n in range(1, _CUE_REACH + 1)]
             cue = next(filter(None, map(_CUE_KINDS.get, before)), "")
+            link = tuple(takewhile(lambda token: token not in _CUE_KINDS, before)) if cue else None
             left, *tokens, right = map(self._token, range(first - 1, first + length + 1))
             layouts, shapes = zip(*map(_layouts, tokens))
             shape = " ".join(shapes)[:_LONGEST_LAYOUT]
@@ -122,6 +142,7 @@ class Line:
                 (shape, tokens[0] in _GIVEN_NAMES, tokens[-2:][0] in _GIVEN_NAMES),
                 (shape, tokens[-1] in STREET_TYPES),
                 (before[0], before[1] in _CUE_KINDS),
+                (cue, link, mix),
                 (_layouts(left)[1][:4], shapes[0][:4]),
                 (shapes[-1][-4:], _layouts(right)[1][:4]),
                 _CUE_KINDS.get(tokens[0].lower()),
