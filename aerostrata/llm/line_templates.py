@@ -5,6 +5,9 @@ number of tokens and then by its leading tokens. In the leaf, the positions at w
 to ``<*>`` too, which gives its template. Lines whose template recurs across documents are dropped.
 A long line needs no template: once two different texts have it, only the first keeps it.
 
+A leading token may be a variable itself, so a line also descends through ``<*>`` children, which pass over a token
+without using up depth. It is parsed in its literal leaf and in the leaf where it meets the most different lines.
+
 The original parser compares each line with the templates so far, which depends on order and puts a leaf into one
 task. Here a leaf is a set of counts, one per position and token, so every step is an aggregation or a join.
 """
@@ -13,6 +16,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,17 +29,16 @@ from aerostrata.scratch import materialize, materialized, release
 WILDCARD = "<*>"
 _VARIABLE_SIGN = r"[0-9@]|://"
 _SHAPE = ["leaf", "shape"]
-_TEMPLATE = ["leaf", "template_id"]
 
 
 @dataclass(frozen=True)
 class TemplateRules:
     """How lines are parsed and when they count as boilerplate.
 
-    ``leading_tokens`` is the depth of the tree below the token count. At least the share ``similarity`` of a line's
-    tokens is never generalised. A template recurs if ``min_documents`` different texts have it: exact copies of a
-    document count once, so that copying a document does not make boilerplate of it. A line of over ``passage_words``
-    tokens is a passage, which is a repeat from its second text on.
+    ``leading_tokens`` is the depth of the tree below the token count, and how many tokens a path may pass over. At
+    least the share ``similarity`` of a line's tokens is never generalised. A template recurs if ``min_documents``
+    different texts have it: exact copies of a document count once, so that copying a document does not make boilerplate
+    of it. A line of over ``passage_words`` tokens is a passage, which is a repeat from its second text on.
     """
 
     leading_tokens: int = 3
@@ -69,7 +72,7 @@ def _passage(rules: TemplateRules) -> Column:
 
 
 def _routed_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Every line that is not blank, without its text: its place, ``leaf``, masked ``shape`` and ``passage``."""
+    """Every line that is not blank, without its text: its place, ``words``, ``head``, ``shape`` and ``passage``."""
     lines = docs.select("doc_id", text_digest().alias("digest"), whole_text().alias("text")).select(
         "doc_id", "digest", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
@@ -84,25 +87,79 @@ def _routed_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
             "digest",
             "line_no",
             "length(line) AS chars",
-            f"xxhash64(words, substring_index(masked, ' ', {rules.leading_tokens})) AS leaf",
+            "words",
+            f"substring_index(masked, ' ', {2 * rules.leading_tokens}) AS head",
             "xxhash64(masked) AS shape",
             "passage",
         )
     )
 
 
+def _routes(heads: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Every ``leaf`` that each ``shape`` can reach, with its ``route`` and the steps ``read``. Route 0 is literal.
+
+    A route that runs off the end of a short line counts only if it has read the share ``similarity`` of the tokens.
+    Routes that differ only beyond the end count once.
+    """
+    depth = rules.leading_tokens
+    routes = F.array(*[F.lit(list(positions)) for positions in combinations(range(2 * depth), depth)])
+    read = " + ".join(f"int(positions[{level}] < words)" for level in range(depth))
+    steps = ", ".join(f"get(steps, positions[{level}])" for level in range(depth))
+    return (
+        heads.select("*", F.posexplode(routes).alias("route", "positions"))
+        .where(f"{read} >= least({depth}, words * {float(rules.similarity)}D)")
+        .where(f"positions[{depth - 1}] + {read} < words + {depth}")
+        .selectExpr("*", f"xxhash64(words, {steps}) AS leaf", f"array_compact(array({steps})) AS read")
+    )
+
+
+def _chance_leaves(heads: DataFrame, leaves: DataFrame, rules: TemplateRules) -> DataFrame:
+    """A stored copy of the leaves in which very short lines meet by common words alone.
+
+    A ``<*>`` route that ends above the full depth needs a token that mostly leads to its leaf, in lines of any length.
+    """
+    short = _routes(heads.where(F.col("words") * rules.similarity < rules.leading_tokens), rules)
+    shallow = short.where(f"size(read) < least(words, {rules.leading_tokens})").join(lookup_side(leaves), "leaf")
+    with materialized(shallow.select("leaf", "shapes", F.explode("read").alias("step")).distinct()) as steps:
+        taken = heads.selectExpr("explode(steps) AS step").join(lookup_side(steps), "step", "left_semi")
+        counted = steps.join(lookup_side(taken.groupBy("step").count()), "step")
+        rarest = counted.groupBy("leaf", "shapes").agg(F.min("count").alias("uses"))
+        return materialize(rarest.where("uses >= 2 * shapes").select("leaf"))
+
+
+def _placed_shapes(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """A stored copy of each ``shape`` with its literal ``leaf`` and its most varied one, if these have enough lines."""
+    steps = F.expr("transform(split(head, ' '), (token, position) -> xxhash64(position, token))")
+    heads = materialize(lines.groupBy("shape", "words", "head").count().withColumn("steps", steps).drop("head"))
+    routes = _routes(heads, rules)
+    sizes = routes.groupBy("leaf").agg(F.expr("count(*) AS shapes"), F.expr("sum(count) AS lines"))
+    leaves = materialize(sizes.where(F.col("lines") >= rules.min_documents).drop("lines"))
+    chance = _chance_leaves(heads, leaves, rules)
+    chosen = "array(min(IF(route = 0, leaf, NULL)), min(struct(-shapes, route, leaf)).leaf)"
+    placed = materialize(
+        routes.join(lookup_side(leaves), "leaf")
+        .join(lookup_side(chance), "leaf", "left_anti")
+        .groupBy("shape")
+        .agg(F.expr(chosen).alias("leaves"))
+        .select("shape", F.explode(F.array_distinct(F.array_compact("leaves"))).alias("leaf"))
+    )
+    release(heads, leaves, chance)
+    return placed
+
+
 def _busy_shapes(docs: DataFrame, lines: DataFrame, rules: TemplateRules) -> DataFrame:
     """The shapes in leaves with enough lines to hold a recurring template: their ``masked`` text and ``texts`` count.
 
     Only these are fetched from the documents again.
     """
-    with materialized(lines.groupBy("leaf").count().where(F.col("count") >= rules.min_documents)) as leaves:
-        holders = lines.join(lookup_side(leaves), "leaf", "left_semi").groupBy(*_SHAPE, "digest")
-        shapes = materialize(
-            holders.agg(F.min("line_no").alias("line_no"))
-            .groupBy(*_SHAPE)
-            .agg(F.expr("count(*) AS texts"), F.expr("min(struct(digest, line_no)) AS example"))
-        )
+    placed = _placed_shapes(lines, rules)
+    holders = lines.join(lookup_side(placed), "shape").groupBy(*_SHAPE, "digest")
+    shapes = materialize(
+        holders.agg(F.min("line_no").alias("line_no"))
+        .groupBy(*_SHAPE)
+        .agg(F.expr("count(*) AS texts"), F.expr("min(struct(digest, line_no)) AS example")),
+        replacing=placed,
+    )
     busy = shapes.groupBy("leaf").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= rules.min_documents)
     wanted = (
         shapes.join(lookup_side(busy), "leaf", "left_semi")
@@ -120,7 +177,7 @@ def _busy_shapes(docs: DataFrame, lines: DataFrame, rules: TemplateRules) -> Dat
 
 
 def _generalised(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each shape's ``template``.
+    """Each shape's ``template`` in each of its leaves, without repeats.
 
     A token's support is the number of lines in its leaf that have it at its position. The best supported tokens, up
     to the share ``similarity``, are a line's frame. A token with at most half the frame's support is a variable.
@@ -134,16 +191,16 @@ def _generalised(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
     )
     frame = f"element_at(sort_array(tokens.support, false), CAST(ceil(size(tokens) * {rules.similarity}) AS INT))"
     template = F.expr(f"array_join(transform(tokens, t -> IF(2 * t.support > frame, t.token, '{WILDCARD}')), ' ')")
-    templates = with_costly_columns(parsed, frame=F.expr(frame)).select(*_SHAPE, template.alias("template"))
-    return templates.withColumn("template_id", F.xxhash64("template"))
+    templates = with_costly_columns(parsed, frame=F.expr(frame)).select("shape", template.alias("template"))
+    return templates.distinct().withColumn("template_id", F.xxhash64("template"))
 
 
-def _shared(lines: DataFrame, key: list[str], min_documents: int) -> DataFrame:
+def _shared(lines: DataFrame, key: str, min_documents: int) -> DataFrame:
     """The keys that ``min_documents`` different texts have, with ``n_documents`` and the ``first`` text's digest."""
     return (
-        lines.groupBy(*key, "digest")
+        lines.groupBy(key, "digest")
         .agg(F.min("doc_id").alias("doc_id"))
-        .groupBy(*key)
+        .groupBy(key)
         .agg(F.expr("count(*) AS n_documents"), F.expr("min(struct(doc_id IS NULL, doc_id, digest)).digest AS first"))
         .where(F.col("n_documents") >= min_documents)
     )
@@ -152,7 +209,7 @@ def _shared(lines: DataFrame, key: list[str], min_documents: int) -> DataFrame:
 def _repeated_passages(lines: DataFrame) -> DataFrame:
     """The long lines that an earlier text, the ``first``, has too. Lines of all leaves count."""
     passages = lines.where("passage IS NOT NULL")
-    with materialized(_shared(passages, ["passage"], 2)) as shared:
+    with materialized(_shared(passages, "passage", 2)) as shared:
         repeats = passages.join(lookup_side(shared), "passage").where("digest <> first")
         return materialize(repeats.select("digest", "line_no", "chars", "first"))
 
@@ -161,15 +218,15 @@ def _parse(docs: DataFrame, lines: DataFrame, rules: TemplateRules) -> tuple[Dat
     """The templates of the busy leaves, their lines, and the recurring ones. The stored ``lines`` are freed."""
     shapes = _busy_shapes(docs, lines, rules)
     templates = materialize(_generalised(shapes, rules), replacing=shapes)
-    lines = materialize(lines.join(lookup_side(templates.drop("template")), _SHAPE), replacing=lines)
-    return templates, lines, materialize(_shared(lines, _TEMPLATE, rules.min_documents))
+    lines = materialize(lines.join(lookup_side(templates.drop("template")), "shape"), replacing=lines)
+    return templates, lines, materialize(_shared(lines, "template_id", rules.min_documents))
 
 
 def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """Each recurring ``template`` with ``n_documents``, the number of different texts that have it."""
     templates, lines, recurring = _parse(docs, materialize(_routed_lines(docs, rules)), rules)
     release(lines)
-    return templates.drop("shape").distinct().join(recurring, _TEMPLATE).select("template", "n_documents")
+    return templates.drop("shape").distinct().join(recurring, "template_id").select("template", "n_documents")
 
 
 def _without_boilerplate(docs: DataFrame, rules: TemplateRules, dropped: str) -> DataFrame:
@@ -183,7 +240,7 @@ def _without_boilerplate(docs: DataFrame, rules: TemplateRules, dropped: str) ->
         sort_array(collect_list(line_no)) AS recurring,
         sort_array(collect_list(IF(seen, line_no, NULL))) AS seen_before)"""
     verdicts = materialize(
-        lines.join(lookup_side(recurring), _TEMPLATE)
+        lines.join(lookup_side(recurring), "template_id")
         .select("digest", "line_no", "chars", "first")
         .unionByName(repeats)
         .groupBy("digest", "line_no", "chars")

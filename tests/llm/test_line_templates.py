@@ -42,6 +42,38 @@ def test_only_the_recurring_lines_go(pages, bodies):
     assert report == [(number, 12, 3, [0, 10, 11], body) for number, body in enumerate(bodies)]
 
 
+def test_a_name_among_the_leading_tokens_is_generalised(spark):
+    random = Random(8)
+    bylines = [
+        "Posted by {} on 2024-01-05",
+        "{} wrote this entry",
+        "Photo: {} for the paper",
+        "Edited by {} {} for the desk",
+        "{} {} {} has left a comment here",
+        "Thanks to {}",
+    ]
+    bodies = [prose(random) for _ in range(6)]
+    texts = ["\n".join([body, *bylines]).format(*(word(random) for _ in range(9))) for body in bodies]
+    signed = documents(spark, texts)
+    templates = [line.replace("{}", "<*>").replace("2024-01-05", "<*>") for line in bylines]
+    assert dict(recurring_templates(signed).collect()) == dict.fromkeys(templates, 6)
+    assert [row.text for row in by_id(drop_boilerplate(signed))] == bodies
+
+
+def test_a_rare_name_goes_with_the_frequent_names_of_its_byline(spark):
+    random = Random(9)
+    names = [word(random) for _ in range(3)] * 5 + [word(random)]
+    bodies = [prose(random) for _ in names]
+    texts = [f"Posted by {name} on 2024-01-05\n{body}" for name, body in zip(names, bodies)]
+    assert [row.text for row in by_id(drop_boilerplate(documents(spark, texts)))] == bodies
+
+
+def test_short_lines_that_share_two_common_words_stay(spark):
+    random = Random(10)
+    texts = [f"{word(random)} did it. {long_line(random, length)}".strip() for length in [0] * 6 + [*range(5, 15)]]
+    assert [row.text for row in by_id(drop_boilerplate(documents(spark, texts)))] == texts
+
+
 def test_copies_rare_lines_and_lines_that_only_start_alike_stay(spark):
     random = Random(3)
     texts = [
