@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
+from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ from aerostrata.scratch import materialize, materialized, release
 WILDCARD = "<*>"
 _VARIABLE_SIGN = r"[0-9@]|://"
 _SHAPE = ["leaf", "shape"]
+# Most routes end in a leaf of their own, so a counting task holds this many counts for each line that it reads.
+_ROUTES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -95,24 +99,31 @@ def _routed_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     )
 
 
-def _routes(heads: DataFrame, rules: TemplateRules) -> DataFrame:
+def _routes(heads: DataFrame, rules: TemplateRules, among: slice = slice(None)) -> DataFrame:
     """Every ``leaf`` that each ``shape`` can reach, with its ``route`` and the steps ``read``. Route 0 is literal.
 
     A route that runs off the end of a short line counts only if it has read the share ``similarity`` of the tokens.
     Routes that differ only beyond the end count once.
     """
     depth = rules.leading_tokens
-    routes = F.array(*[F.lit(list(positions)) for positions in combinations(range(2 * depth), depth)])
+    numbered = list(enumerate(combinations(range(2 * depth), depth)))[among]
+    routes = [f"struct({route} AS route, array({', '.join(map(str, path))}) AS positions)" for route, path in numbered]
     read = " + ".join(f"int(positions[{level}] < words)" for level in range(depth))
     steps = ", ".join(f"get(steps, positions[{level}])" for level in range(depth))
     return (
-        heads.select("*", F.posexplode(routes).alias("route", "positions"))
+        heads.selectExpr("*", f"inline(array({', '.join(routes)}))")
         .where(f"{read} >= least({depth}, words * {float(rules.similarity)}D)")
         .where(f"positions[{depth - 1}] + {read} < words + {depth}")
         .selectExpr("*", f"xxhash64(words, {steps}) AS leaf", f"array_compact(array({steps})) AS read")
     )
 
 
+def _spread_routes(heads: DataFrame, rules: TemplateRules) -> DataFrame:
+    """All :func:`_routes`, dealt out so that a task follows only a few for each of its lines."""
+    firsts = range(0, comb(2 * rules.leading_tokens, rules.leading_tokens), _ROUTES_PER_TASK)
+    return reduce(DataFrame.union, [_routes(heads, rules, slice(n, n + _ROUTES_PER_TASK)) for n in firsts])
+
+
 def _chance_leaves(heads: DataFrame, leaves: DataFrame, rules: TemplateRules) -> DataFrame:
     """A stored copy of the leaves in which very short lines meet by common words alone.
 
@@ -131,13 +142,13 @@ def _placed_shapes(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     """A stored copy of each ``shape`` with its literal ``leaf`` and its most varied one, if these have enough lines."""
     steps = F.expr("transform(split(head, ' '), (token, position) -> xxhash64(position, token))")
     heads = materialize(lines.groupBy("shape", "words", "head").count().withColumn("steps", steps).drop("head"))
-    routes = _routes(heads, rules)
-    sizes = routes.groupBy("leaf").agg(F.expr("count(*) AS shapes"), F.expr("sum(count) AS lines"))
+    sizes = _spread_routes(heads, rules).groupBy("leaf").agg(F.expr("count(*) shapes"), F.expr("sum(count) lines"))
     leaves = materialize(sizes.where(F.col("lines") >= rules.min_documents).drop("lines"))
     chance = _chance_leaves(heads, leaves, rules)
     chosen = "array(min(IF(route = 0, leaf, NULL)), min(struct(-shapes, route, leaf)).leaf)"
     placed = materialize(
-        routes.join(lookup_side(leaves), "leaf")
+        _routes(heads, rules)
+        .join(lookup_side(leaves), "leaf")
         .join(lookup_side(chance), "leaf", "left_anti")
         .groupBy("shape")
         .agg(F.expr(chosen).alias("leaves"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from aerostrata.llm.columns import text_bytes
-from aerostrata.llm.workers import ship_library, text_slices
+from aerostrata.llm.workers import return_free_memory, ship_library, text_slices
 
 DIMENSIONS = 48
 WORD_ROWS = 28_672
@@ -43,7 +43,7 @@ def table_rows(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return hashes(text) % WORD_ROWS, WORD_ROWS + hashes(text.translate(_SHAPES, _CONTINUATION_BYTES)) % SHAPE_ROWS
 
 
-def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summed_contexts(batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
     """One task's share of the sums. A neighbour has one index vector on the left and another on the right."""
     random = np.random.default_rng(_SEED)
     places = random.integers(DIMENSIONS, size=(2, _NONZEROS, _ROWS))
@@ -60,7 +60,12 @@ def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     sums = sums.reshape(_ROWS, DIMENSIONS)
     used = np.flatnonzero(sums.any(axis=1))
     offsets = np.arange(len(used) + 1) * DIMENSIONS
-    yield pa.record_batch({"row": used, "sums": pa.ListArray.from_arrays(offsets, sums[used].ravel())})
+    return pa.record_batch({"row": used, "sums": pa.ListArray.from_arrays(offsets, sums[used].ravel())})
+
+
+def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield _summed_contexts(batches)
+    return_free_memory()
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

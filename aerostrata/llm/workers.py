@@ -63,6 +63,12 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
 
 
+def return_free_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would hold it through later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_function(function: Callable[..., Sequence | pa.Array], returns: str) -> Callable[..., Column]:
     """Make a column function of one that maps lists of values, the first of them texts, to a list of results.
 
@@ -77,6 +83,7 @@ def text_function(function: Callable[..., Sequence | pa.Array], returns: str) ->
         parts = [pa.array([], arrow_type)]
         for rows in text_slices(columns[0]):
             parts.append(pa.array(function(*(column[rows].to_pylist() for column in columns)), arrow_type))
+        return_free_memory()
         return pa.concat_arrays(parts)
 
     on_batch.__name__ = function.__name__

@@ -3,8 +3,11 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from aerostrata.llm import line_templates
 from aerostrata.llm.line_templates import TemplateRules, boilerplate_report, drop_boilerplate, recurring_templates
+from aerostrata.scratch import materialize
 from tests.builders import frame, rows_of
 from tests.llm.corpus import DOCUMENT, LONG_TEXT, as_bag, by_id, documents, prose, with_clashing_columns, word
 
@@ -127,3 +130,11 @@ def test_odd_rows_keep_their_columns_and_lose_only_boilerplate(spark, odd_docume
 
 def test_an_empty_table_has_no_boilerplate(no_documents):
     assert boilerplate_report(no_documents).collect() == []
+
+
+def test_a_counting_task_follows_only_a_few_routes_of_each_line(spark):
+    steps = "transform(sequence(0, 5), position -> xxhash64(position, id)) AS steps"
+    heads = spark.range(100, numPartitions=1).selectExpr("id AS shape", "9 AS words", "2L AS count", steps)
+    routes = line_templates._spread_routes(materialize(heads), TemplateRules())
+    assert rows_of(routes.groupBy(F.spark_partition_id()).count(), "count") == [(400,)] * 5
+    assert rows_of(routes.groupBy("route").agg(F.count_distinct("leaf"))) == [(route, 100) for route in range(20)]
