@@ -9,7 +9,7 @@ A leading token may be a variable itself, so a line also descends through ``<*>`
 without using up depth. It is parsed in its literal leaf and in the leaf where it meets the most different lines.
 
 The original parser compares each line with the templates so far, which depends on order and puts a leaf into one
-task. Here a leaf is a set of counts, one per position and token, so every step is an aggregation or a join.
+task. Here a leaf is a set of counts, one per position and token, so a large one is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -20,19 +20,23 @@ from functools import reduce
 from itertools import combinations
 from math import comb
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostrata.llm.columns import spare_names, text_digest, whole_text
 from aerostrata.operators.columns import with_costly_columns
 from aerostrata.operators.joins import lookup_side
 from aerostrata.scratch import materialize, materialized, release
+from aerostrata.session import shuffle_partitions
 
 WILDCARD = "<*>"
 _VARIABLE_SIGN = r"[0-9@]|://"
 _SHAPE = ["leaf", "shape"]
+_TOKEN = ["leaf", "position", "token"]
 # Most routes end in a leaf of their own, so a counting task holds this many counts for each line that it reads.
 _ROUTES_PER_TASK = 4
+# A leaf with more text than this is too large to be parsed in one task.
+_LARGE_LEAF_BYTES = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -187,23 +191,41 @@ def _busy_shapes(docs: DataFrame, lines: DataFrame, rules: TemplateRules) -> Dat
     return materialize(fetched.select(*_SHAPE, "texts", _masked(F.col("line")).alias("masked")).distinct(), wanted)
 
 
+def _supported_tokens(shapes: DataFrame, large: DataFrame) -> DataFrame:
+    """Each shape's ``tokens`` in each of its leaves, with their support.
+
+    Most leaves are small. Their lines are shuffled once, as text, and counted where they arrive. Only the lines of the
+    ``large`` leaves are shuffled token by token.
+    """
+
+    def tokens_of(lines: DataFrame) -> DataFrame:
+        return lines.select(*_SHAPE, "texts", F.posexplode(F.split("masked", " ")).alias("position", "token"))
+
+    spread = tokens_of(shapes.join(lookup_side(large), "leaf", "left_semi"))
+    support = spread.groupBy(*_TOKEN).agg(F.sum("texts").alias("support"))
+    small = shapes.join(lookup_side(large), "leaf", "left_anti")
+    together = tokens_of(small.repartition(shuffle_partitions(shapes.sparkSession), "leaf"))
+    counted = (
+        spread.join(support.hint("rebalance"), _TOKEN),
+        together.withColumn("support", F.sum("texts").over(Window.partitionBy(*_TOKEN))),
+    )
+    in_order = F.expr("sort_array(collect_list(struct(position, token, support))) AS tokens")
+    return reduce(DataFrame.union, [tokens.groupBy(*_SHAPE, "texts").agg(in_order) for tokens in counted])
+
+
 def _generalised(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each shape's ``template`` in each of its leaves, without repeats.
+    """A stored copy of each shape's ``template`` in each of its leaves, without repeats.
 
     A token's support is the number of lines in its leaf that have it at its position. The best supported tokens, up
     to the share ``similarity``, are a line's frame. A token with at most half the frame's support is a variable.
     """
-    tokens = shapes.select(*_SHAPE, "texts", F.posexplode(F.split("masked", " ")).alias("position", "token"))
-    support = tokens.groupBy("leaf", "position", "token").agg(F.sum("texts").alias("support"))
-    parsed = (
-        tokens.join(support.hint("rebalance"), ["leaf", "position", "token"])
-        .groupBy(*_SHAPE)
-        .agg(F.expr("sort_array(collect_list(struct(position, token, support))) AS tokens"))
-    )
+    sizes = shapes.groupBy("leaf").agg(F.sum(F.octet_length("masked")).alias("bytes"))
+    large = materialize(sizes.where(F.col("bytes") > _LARGE_LEAF_BYTES).select("leaf"))
+    parsed = _supported_tokens(shapes, large)
     frame = f"element_at(sort_array(tokens.support, false), CAST(ceil(size(tokens) * {rules.similarity}) AS INT))"
     template = F.expr(f"array_join(transform(tokens, t -> IF(2 * t.support > frame, t.token, '{WILDCARD}')), ' ')")
-    templates = with_costly_columns(parsed, frame=F.expr(frame)).select("shape", template.alias("template"))
-    return templates.distinct().withColumn("template_id", F.xxhash64("template"))
+    templates = with_costly_columns(parsed, frame=F.expr(frame)).select("shape", "texts", template.alias("template"))
+    return materialize(templates.distinct().withColumn("template_id", F.xxhash64("template")), replacing=large)
 
 
 def _shared(lines: DataFrame, key: str, min_documents: int) -> DataFrame:
@@ -226,10 +248,18 @@ def _repeated_passages(lines: DataFrame) -> DataFrame:
 
 
 def _parse(docs: DataFrame, lines: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The templates of the busy leaves, their lines, and the recurring ones. The stored ``lines`` are freed."""
+    """The templates of the busy leaves, the lines of those that may recur, and the ones that do.
+
+    A template has at most as many texts as its shapes have together. The stored ``lines`` are freed.
+    """
     shapes = _busy_shapes(docs, lines, rules)
-    templates = materialize(_generalised(shapes, rules), replacing=shapes)
-    lines = materialize(lines.join(lookup_side(templates.drop("template")), "shape"), replacing=lines)
+    templates = _generalised(shapes, rules)
+    release(shapes)
+    most = templates.groupBy("template_id").agg(F.sum("texts").alias("texts"))
+    hopeful = templates.join(lookup_side(most.where(F.col("texts") >= rules.min_documents)), "template_id", "left_semi")
+    with materialized(hopeful.select("shape", "template_id")) as ids:
+        places = lines.select("shape", "doc_id", "digest", "line_no", "chars")
+        lines = materialize(places.join(lookup_side(ids), "shape"), replacing=lines)
     return templates, lines, materialize(_shared(lines, "template_id", rules.min_documents))
 
 

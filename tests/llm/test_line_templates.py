@@ -138,3 +138,17 @@ def test_a_counting_task_follows_only_a_few_routes_of_each_line(spark):
     routes = line_templates._spread_routes(materialize(heads), TemplateRules())
     assert rows_of(routes.groupBy(F.spark_partition_id()).count(), "count") == [(400,)] * 5
     assert rows_of(routes.groupBy("route").agg(F.count_distinct("leaf"))) == [(route, 100) for route in range(20)]
+
+
+@pytest.mark.parametrize("leaf_bytes", [0, 100], ids=["all large", "some large"])
+def test_large_leaves_give_the_templates_of_small_ones(pages, monkeypatch, leaf_bytes):
+    expected = rows_of(recurring_templates(pages))
+    monkeypatch.setattr(line_templates, "_LARGE_LEAF_BYTES", leaf_bytes)
+    assert rows_of(recurring_templates(pages)) == expected
+
+
+def test_lines_whose_template_cannot_recur_are_not_stored_again(spark):
+    random, rules = Random(11), TemplateRules()
+    docs = documents(spark, [f"It is said {long_line(random, 7)}\nAll rights reserved." for _ in range(8)])
+    _, lines, _ = line_templates._parse(docs, line_templates._routed_lines(docs, rules), rules)
+    assert rows_of(lines, "doc_id", "line_no") == [(number, 1) for number in range(8)]
