@@ -15,8 +15,20 @@ from aerostrata.jobs.warehouse import Warehouse
 from aerostrata.operators.dedup import grouped_if_small
 from aerostrata.operators.joins import lookup_side
 from aerostrata.operators.merge import upsert
-from aerostrata.plans.flights import FLIGHT_IDENTITY, detail_keys, typed_flights, unusable_flights, with_airports
-from aerostrata.plans.weather import airport_observations, weather_history, with_station_airport
+from aerostrata.plans.flights import (
+    FLIGHT_IDENTITY,
+    detail_keys,
+    typed_flights,
+    typed_stored_flights,
+    unusable_flights,
+    with_airports,
+)
+from aerostrata.plans.weather import (
+    airport_observations,
+    stored_airport_observations,
+    weather_history,
+    with_station_airport,
+)
 from aerostrata.schema import (
     AIRPORT_WEATHER,
     FACT_DEPARTURE,
@@ -70,8 +82,7 @@ def load_detail_flights(warehouse: Warehouse, airports: DataFrame, now: datetime
         if since:
             rework_flights(warehouse, airports, pending, window.days, now)
         else:
-            typed = typed_flights(grouped_if_small(pending, FLIGHT_IDENTITY))
-            flights = with_airports(typed, airports).withColumn("loaded_ts", moment(now))
+            flights = with_airports(typed_stored_flights(pending), airports).withColumn("loaded_ts", moment(now))
             warehouse.table(FLIGHTS).upsert(flights, window.days, deduplicated=True)
 
     concurrently(
@@ -151,7 +162,7 @@ def load_detail_weather(warehouse: Warehouse, airports: DataFrame, now: datetime
             with materialized(history.spec.conform(observations_at(staged, pending, airports, now))) as observations:
                 merge_history(history, observations, window.days)
         else:
-            observations = airport_observations(staged, airports).withColumn("loaded_ts", moment(now))
+            observations = stored_airport_observations(staged, airports).withColumn("loaded_ts", moment(now))
             merge_history(history, observations, window.days)
 
     concurrently(

@@ -15,6 +15,7 @@ from aerostrata.operators.constraints import Rules, first_broken, require_unique
 from aerostrata.operators.dedup import grouped_if_small, latest_per_key, newest_first
 from aerostrata.operators.joins import lookup_side, split_by_keys
 from aerostrata.operators.merge import differs, with_earlier_version
+from aerostrata.operators.repeats import settle_repeats
 from aerostrata.plans.flights import DETAIL_CHECKS, NEWEST_FLIGHT, valid_flights, with_schedule
 from aerostrata.plans.weather import NEWEST_OBSERVATION
 from aerostrata.schema import (
@@ -73,17 +74,20 @@ def merge_versions(staging: Table, raw: DataFrame, days: Days, now: datetime, *,
     newest = (*(NEWEST_FLIGHT if spec is STAGING_FLIGHTS else NEWEST_OBSERVATION), "_is_staged")
     contested, untouched = split_by_keys(staging.read(days), raw.select(*spec.key))
     incoming = spec.conform(as_staged(raw, now)).withColumn("_is_staged", F.lit(False))
-    versions = grouped_if_small(incoming.unionByName(contested.withColumn("_is_staged", F.lit(True))), spec.key)
-    if restamp and staging.holds_any(days):
-        ranking = newest_first(versions, key, newest)
-        best_two = versions.withColumn("_rank", F.row_number().over(ranking)).where("_rank <= 2")
-        last_read = F.when(F.lead("_rank").over(ranking).isNull(), F.col("loaded_ts")).otherwise(moment(now))
-        winners = best_two.withColumn("loaded_ts", last_read).where("_rank = 1")
-    else:
-        winners = latest_per_key(versions, key, newest)
-    if spec is STAGING_WEATHER:
-        winners = require_unique(winners, key)
-    staging.overwrite(spec.conform(winners).unionByName(untouched), days)
+
+    def newest_of(rivals: DataFrame) -> DataFrame:
+        versions = grouped_if_small(rivals, spec.key)
+        if restamp and staging.holds_any(days):
+            ranking = newest_first(versions, key, newest)
+            best_two = versions.withColumn("_rank", F.row_number().over(ranking)).where("_rank <= 2")
+            last_read = F.when(F.lead("_rank").over(ranking).isNull(), F.col("loaded_ts")).otherwise(moment(now))
+            winners = best_two.withColumn("loaded_ts", last_read).where("_rank = 1")
+        else:
+            winners = latest_per_key(versions, key, newest)
+        return spec.conform(require_unique(winners, key) if spec is STAGING_WEATHER else winners)
+
+    competing = incoming.unionByName(contested.withColumn("_is_staged", F.lit(True)))
+    staging.overwrite(settle_repeats(competing, spec.key, newest_of).unionByName(untouched), days)
 
 
 def flight_window(raw: DataFrame) -> LoadWindow | None:

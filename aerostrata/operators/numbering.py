@@ -29,4 +29,5 @@ def with_dense_ids(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     offsets = accumulate((sizes.get(bucket, 0) for bucket in range(buckets - 1)), initial=0)
     offset = F.expr(f"array({', '.join(f'{start}L' for start in offsets)})[_bucket]")
     position = F.row_number().over(Window.partitionBy("_bucket").orderBy(F.xxhash64(*key), *key))
-    return bucketed.withColumn(name, offset + position).drop("_bucket")
+    # Shuffling first keeps the hash that orders a bucket, which does not compress, out of the shuffle.
+    return bucketed.repartition("_bucket").withColumn(name, offset + position).drop("_bucket")

@@ -10,6 +10,7 @@ from aerostrata.functions.times import plus_minutes
 from aerostrata.operators.columns import with_costly_columns
 from aerostrata.operators.constraints import first_broken
 from aerostrata.operators.dedup import grouped_if_small, latest_per_key
+from aerostrata.operators.repeats import settle_repeats
 from aerostrata.plans.airports import with_airport_key
 from aerostrata.schema import DETAIL_KEY, FLIGHT_CHECKS, FLIGHT_COLUMNS, FLIGHT_KEY, TAIL_WIDTH
 
@@ -61,13 +62,30 @@ def unusable_flights(staged: DataFrame) -> DataFrame:
     return staged.withColumn("reason", first_broken(DETAIL_CHECKS)).where("reason IS NOT NULL")
 
 
+def _newest_spellings(staged: DataFrame) -> DataFrame:
+    return latest_per_key(usable_flights(staged), FLIGHT_IDENTITY, NEWEST_FLIGHT)
+
+
 def typed_flights(staged: DataFrame) -> DataFrame:
-    """Detail flights without their airport keys: one row per flight, from its newest usable spelling.
+    """Detail flights without their airport keys: one row per flight, from its newest usable spelling."""
+    return _typed(_newest_spellings(staged))
+
+
+def typed_stored_flights(staged: DataFrame) -> DataFrame:
+    """:func:`typed_flights` of stored rows. Among many, only the flights with several spellings are shuffled."""
+
+    def newest_of(spellings: DataFrame) -> DataFrame:
+        return _newest_spellings(grouped_if_small(spellings, FLIGHT_IDENTITY))
+
+    return _typed(settle_repeats(usable_flights(staged), FLIGHT_IDENTITY, newest_of))
+
+
+def _typed(newest: DataFrame) -> DataFrame:
+    """The detail columns of each flight's chosen row.
 
     The actual departure is the scheduled one plus the delay in whole minutes. The reported ``dep_time`` has
     no date and is not used.
     """
-    newest = latest_per_key(usable_flights(staged), FLIGHT_IDENTITY, NEWEST_FLIGHT)
     actual_ts = plus_minutes("scheduled_ts", "CAST(round(dep_delay_minutes) AS INT)")
     return newest.withColumn("flight_dep_actual_ts", actual_ts).selectExpr(
         "year",

@@ -16,12 +16,14 @@ from aerostrata.functions.conditions import (
 )
 from aerostrata.functions.times import as_text
 from aerostrata.operators.dedup import latest_per_key
+from aerostrata.operators.repeats import settle_repeats
 from aerostrata.operators.temporal import with_validity
 from aerostrata.plans.airports import with_airport_key
 from aerostrata.schema import HISTORY_COLUMNS, WEATHER_COLUMNS, WEATHER_KEY
 
 # A later load wins. Rows of one load are told apart by their values, so that row order never matters.
 NEWEST_OBSERVATION = ("raw_loaded_ts", *WEATHER_COLUMNS)
+_PLACE = ("local_datetime", "airport_dk")
 
 
 def staged_weather(raw: DataFrame) -> DataFrame:
@@ -56,7 +58,14 @@ def airport_observations(versions: DataFrame, airports: DataFrame, then_least: S
     one that is least in ``then_least`` stays.
     """
     located = with_station_airport(versions, airports).where("airport_dk IS NOT NULL")
-    return classified(latest_per_key(located, ("local_datetime", "airport_dk"), NEWEST_OBSERVATION, then_least))
+    return classified(latest_per_key(located, _PLACE, NEWEST_OBSERVATION, then_least))
+
+
+def stored_airport_observations(versions: DataFrame, airports: DataFrame) -> DataFrame:
+    """:func:`airport_observations` of stored rows. Among many, only those that have a rival are shuffled."""
+    located = with_station_airport(versions, airports).where("airport_dk IS NOT NULL")
+    newest = settle_repeats(located, _PLACE, lambda rows: latest_per_key(rows, _PLACE, NEWEST_OBSERVATION), versions)
+    return classified(newest)
 
 
 def default_station_observations(raw: DataFrame, airports: DataFrame) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -24,6 +27,10 @@ _LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+_unsorted_writes: Counter[SparkSession] = Counter()
+_counting_writes = threading.Lock()
 
 
 def build_session(name: str = "aerostrata", local_cores: int | None = None) -> SparkSession:
@@ -43,6 +50,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def writing_unsorted(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Let a task keep a file open for each of that many partitions, so that it need not sort and spill its rows.
+
+    Spark offers this only as a setting of the session. It is taken back when the last such block ends, and a value
+    that the caller has chosen stays as it is.
+    """
+    with _counting_writes:
+        if is_ours := spark in _unsorted_writes or spark.conf.get(_OPEN_FILES, None) is None:
+            spark.conf.set(_OPEN_FILES, partitions + 1)
+            _unsorted_writes[spark] += 1
+    try:
+        yield
+    finally:
+        with _counting_writes:
+            if is_ours:
+                _unsorted_writes[spark] -= 1
+                if not _unsorted_writes[spark]:
+                    del _unsorted_writes[spark]
+                    spark.conf.unset(_OPEN_FILES)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run actions that do not depend on each other and return their results in order.
 
