@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.functions.conditions import directory_station
@@ -13,11 +13,13 @@ from aerostrata.jobs.keys import assign_flight_ids, assign_weather_ids
 from aerostrata.jobs.load_window import window_of
 from aerostrata.jobs.warehouse import Warehouse
 from aerostrata.operators.dedup import grouped_if_small
-from aerostrata.operators.joins import lookup_side
+from aerostrata.operators.joins import are_few_keys, lookup_side
 from aerostrata.operators.merge import upsert
+from aerostrata.operators.repeats import is_worth_sifting
 from aerostrata.plans.flights import (
     FLIGHT_IDENTITY,
     detail_keys,
+    typed_changed_flights,
     typed_flights,
     typed_stored_flights,
     unusable_flights,
@@ -45,17 +47,28 @@ from aerostrata.sources.tables import Days, Table
 
 
 def rework_flights(
-    warehouse: Warehouse, airports: DataFrame, touched: DataFrame, days: Days, now: datetime, withdraw: bool = False
+    warehouse: Warehouse,
+    airports: DataFrame,
+    touched: DataFrame,
+    days: Days,
+    now: datetime,
+    withdraw: bool = False,
+    is_touched: Column | None = None,
 ) -> None:
     """Derive again the flights of some staged keys, which lie in ``days``, and write those that come out different.
 
     All spellings of a touched flight compete again, since a correction can hand the flight to an older one. A flight
-    without a usable spelling keeps its last good row, unless ``withdraw`` is set.
+    without a usable spelling keeps its last good row, unless ``withdraw`` is set. If ``touched`` are the staged rows
+    for which a condition holds, giving it as ``is_touched`` saves a bulk of them the join with their spellings.
     """
-    detail = warehouse.table(FLIGHTS)
+    staging, detail = warehouse.table(STAGING_FLIGHTS), warehouse.table(FLIGHTS)
     with materialized(touched.select(*FLIGHT_IDENTITY)) as identities:
-        spellings = grouped_if_small(warehouse.table(STAGING_FLIGHTS).matching(identities, days), FLIGHT_IDENTITY)
-        flights = with_airports(typed_flights(spellings), airports).withColumn("loaded_ts", moment(now))
+        staged = staging.read(days)
+        if is_touched is not None and is_worth_sifting(staged) and not are_few_keys(identities, staged):
+            typed = typed_changed_flights(staged, is_touched)
+        else:
+            typed = typed_flights(grouped_if_small(staging.matching(identities, days), FLIGHT_IDENTITY))
+        flights = with_airports(typed, airports).withColumn("loaded_ts", moment(now))
         detail.rework(detail_keys(identities), flights, days, deletable=F.lit(True) if withdraw else None)
 
 
@@ -80,7 +93,7 @@ def load_detail_flights(warehouse: Warehouse, airports: DataFrame, now: datetime
 
     def merge_flights() -> None:
         if since:
-            rework_flights(warehouse, airports, pending, window.days, now)
+            rework_flights(warehouse, airports, pending, window.days, now, is_touched=window.holds("changed_ts"))
         else:
             flights = with_airports(typed_stored_flights(pending), airports).withColumn("loaded_ts", moment(now))
             warehouse.table(FLIGHTS).upsert(flights, window.days, deduplicated=True)

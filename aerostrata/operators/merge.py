@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aerostrata.operators.constraints import UNIQUE_KEY, guarded
 from aerostrata.operators.dedup import key_window
 from aerostrata.operators.joins import split_by_keys
+from aerostrata.operators.repeats import settle_repeats
 
 
 def _updated(rows: DataFrame, on_update: Mapping[str, Column] | None, replaces: str) -> DataFrame:
@@ -18,6 +19,24 @@ def _updated(rows: DataFrame, on_update: Mapping[str, Column] | None, replaces:
     return rows.withColumns(updates)
 
 
+def _both(target: DataFrame, source: DataFrame) -> DataFrame:
+    return target.withColumn("_incoming", F.lit(False)).unionByName(source.withColumn("_incoming", F.lit(True)))
+
+
+def _merged(both: DataFrame, key: Sequence[str], on_update: Mapping[str, Column] | None) -> DataFrame:
+    columns = [name for name in both.columns if name != "_incoming"]
+    versions = key_window(both, key).orderBy(F.desc("_incoming"))
+    ranked = both.withColumns(
+        {
+            "_rank": F.row_number().over(versions),
+            "_rival_incoming": F.lead("_incoming").over(versions),
+            "old": F.expr(f"lead(struct({', '.join(columns)}))").over(versions),
+        }
+    )
+    winners = ranked.where(guarded(F.expr("_rank = 1"), {UNIQUE_KEY: "_rival_incoming <> _incoming"}))
+    return _updated(winners, on_update, "_rival_incoming IS NOT NULL").selectExpr(*columns)
+
+
 def upsert(
     target: DataFrame, source: DataFrame, key: Sequence[str], on_update: Mapping[str, Column] | None = None
 ) -> DataFrame:
@@ -28,18 +47,16 @@ def upsert(
     the target rows with its keys take part in it.
     """
     contested, untouched = split_by_keys(target, source.select(*key))
-    both = contested.withColumn("_incoming", F.lit(False)).unionByName(source.withColumn("_incoming", F.lit(True)))
-    versions = key_window(both, key).orderBy(F.desc("_incoming"))
-    ranked = both.withColumns(
-        {
-            "_rank": F.row_number().over(versions),
-            "_rival_incoming": F.lead("_incoming").over(versions),
-            "old": F.expr(f"lead(struct({', '.join(target.columns)}))").over(versions),
-        }
-    )
-    winners = ranked.where(guarded(F.expr("_rank = 1"), {UNIQUE_KEY: "_rival_incoming <> _incoming"}))
-    merged = _updated(winners, on_update, "_rival_incoming IS NOT NULL")
-    return merged.selectExpr(*target.columns).unionByName(untouched)
+    return _merged(_both(contested, source), key, on_update).unionByName(untouched)
+
+
+def upsert_stored(
+    target: DataFrame, source: DataFrame, key: Sequence[str], on_update: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """:func:`upsert` from a stored source. Among many rows, only those whose key occurs again are shuffled."""
+    contested, untouched = split_by_keys(target, source.select(*key))
+    merged = settle_repeats(_both(contested, source), key, lambda rivals: _merged(rivals, key, on_update))
+    return merged.unionByName(untouched)
 
 
 def differences(

@@ -9,7 +9,7 @@ from aerostrata.functions.schedule import clock_minutes, leading_date
 from aerostrata.functions.times import plus_minutes
 from aerostrata.operators.columns import with_costly_columns
 from aerostrata.operators.constraints import first_broken
-from aerostrata.operators.dedup import grouped_if_small, latest_per_key
+from aerostrata.operators.dedup import grouped_if_small, key_window, latest_per_key
 from aerostrata.operators.repeats import settle_repeats
 from aerostrata.plans.airports import with_airport_key
 from aerostrata.schema import DETAIL_KEY, FLIGHT_CHECKS, FLIGHT_COLUMNS, FLIGHT_KEY, TAIL_WIDTH
@@ -80,6 +80,17 @@ def typed_stored_flights(staged: DataFrame) -> DataFrame:
     return _typed(settle_repeats(usable_flights(staged), FLIGHT_IDENTITY, newest_of))
 
 
+def typed_changed_flights(staged: DataFrame, is_changed: Column) -> DataFrame:
+    """Those of :func:`typed_stored_flights` of which any spelling, usable or not, ``is_changed``."""
+
+    def newest_of(spellings: DataFrame) -> DataFrame:
+        any_changed = F.max("_changed").over(key_window(spellings, FLIGHT_IDENTITY))
+        return _newest_spellings(spellings.withColumn("_changed", any_changed))
+
+    scheduled = staged.where("scheduled_ts IS NOT NULL").withColumn("_changed", is_changed)
+    return _typed(usable_flights(settle_repeats(scheduled, FLIGHT_IDENTITY, newest_of)).where("_changed"))
+
+
 def _typed(newest: DataFrame) -> DataFrame:
     """The detail columns of each flight's chosen row.
 

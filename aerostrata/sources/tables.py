@@ -25,6 +25,7 @@ from aerostrata.functions.times import day_number_sql, day_of, days_in_month, on
 from aerostrata.operators import merge
 from aerostrata.operators.constraints import Rules, guarded, reporting_violations
 from aerostrata.operators.joins import are_few_keys, lookup_side, size_bound
+from aerostrata.operators.repeats import is_worth_sifting
 from aerostrata.scratch import discard, materialized
 from aerostrata.session import writing_unsorted
 from aerostrata.sources import files
@@ -202,14 +203,19 @@ class Table(ABC):
         ``days`` must cover the source. Without it the source is materialised first to find them. A source
         that is ``deduplicated`` by construction goes into empty days without a shuffle.
         """
-        source = self.spec.conform(source)
+        source, key = self.spec.conform(source), self.spec.key
         if days is None and self.spec.time_column:
             with materialized(source) as frozen:
-                self.upsert(frozen, self.days_of(frozen), on_update=on_update, deduplicated=deduplicated)
+                days = self.days_of(frozen)
+                is_new = deduplicated and not self.holds_any(days)
+                self.overwrite(frozen if is_new else merge.upsert_stored(self.read(days), frozen, key, on_update), days)
         elif deduplicated and not self.holds_any(days):
             self.overwrite(source, days)
+        elif is_worth_sifting(stored := self.read(days)):
+            with materialized(source) as frozen:
+                self.overwrite(merge.upsert_stored(stored, frozen, key, on_update), days)
         else:
-            self.overwrite(merge.upsert(self.read(days), source, self.spec.key, on_update), days)
+            self.overwrite(merge.upsert(stored, source, key, on_update), days)
 
     def reconcile(
         self,

@@ -4,12 +4,15 @@ import re
 
 import pytest
 
+from aerostrata import schema
 from aerostrata.jobs import queries as jobs
 from aerostrata.jobs import sql as jobs_sql
 from aerostrata.operators import dedup, repeats
+from aerostrata.operators.constraints import ConstraintViolation
 from aerostrata.scratch import materialize
 from aerostrata.session import writing_unsorted
 from aerostrata.sources import tables
+from tests.builders import fact, flight, frame, rows_of
 from tests.comparison import assert_matches_sql
 
 
@@ -51,3 +54,13 @@ def test_unsorted_writes_leave_the_session_as_they_found_it(spark):
 def test_large_loads_are_staged_like_small_ones(spark, awkward_tables):
     staged = jobs.job_staging_flights(spark, awkward_tables)
     assert_matches_sql(staged, jobs_sql.FLIGHTS_STAGED_IN_TWO_RUNS, awkward_tables)
+
+
+def test_a_large_increment_changes_the_mart_like_a_small_one(spark, awkward_tables):
+    assert_matches_sql(jobs.fact_departure_incremental(spark, awkward_tables), jobs_sql.FACT_CHANGES, awkward_tables)
+
+
+def test_a_large_upsert_refuses_a_source_that_repeats_a_key(spark, warehouse):
+    mart = warehouse.table(schema.FACT_DEPARTURE)
+    with pytest.raises(ConstraintViolation, match="unique_key"):
+        mart.upsert(frame(spark, mart.spec.fields, [fact(), fact(airline="Q2"), fact(flight_number="7")]))
