@@ -7,6 +7,9 @@ import pytest
 from aerostrata import schema
 from aerostrata.jobs import queries as jobs
 from aerostrata.jobs import sql as jobs_sql
+from aerostrata.jobs.changes import moved_airport_keys
+from aerostrata.jobs.detail import load_detail_flights
+from aerostrata.jobs.runner import refresh_flights
 from aerostrata.operators import dedup, repeats
 from aerostrata.operators.constraints import ConstraintViolation
 from aerostrata.scratch import materialize
@@ -64,3 +67,15 @@ def test_a_large_upsert_refuses_a_source_that_repeats_a_key(spark, warehouse):
     mart = warehouse.table(schema.FACT_DEPARTURE)
     with pytest.raises(ConstraintViolation, match="unique_key"):
         mart.upsert(frame(spark, mart.spec.fields, [fact(), fact(airline="Q2"), fact(flight_number="7")]))
+
+
+def test_a_large_full_refresh_moves_keys_and_keeps_withdrawn_flights(warehouse, airports, flight_log, clock):
+    earlier, first = airports.where("airport_dk <> 7"), [flight(), flight(flight_number=102)]
+    withdrawal = flight(flight_number=102, tail_number=None, loaded_ts="2021-03-01")
+    refresh_flights(warehouse, flight_log(*first), earlier, clock())
+    refresh_flights(warehouse, flight_log(*first, withdrawal), earlier, clock())
+    before = materialize(warehouse.read(schema.FLIGHTS))
+    load_detail_flights(warehouse, airports, clock(), full_refresh=True)
+    after, number = warehouse.read(schema.FLIGHTS), "flight_number_reporting_airline"
+    assert rows_of(after, number) == [("101",), ("102",)]
+    assert rows_of(moved_airport_keys(before, after), number, "airport_origin_dk") == [("101", 7)]
