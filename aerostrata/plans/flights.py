@@ -10,7 +10,7 @@ from aerostrata.functions.times import plus_minutes
 from aerostrata.operators.columns import with_costly_columns
 from aerostrata.operators.constraints import first_broken
 from aerostrata.operators.dedup import grouped_if_small, key_window, latest_per_key
-from aerostrata.operators.repeats import settle_repeats
+from aerostrata.operators.repeats import is_worth_sifting, settle_repeats
 from aerostrata.plans.airports import with_airport_key
 from aerostrata.schema import DETAIL_KEY, FLIGHT_CHECKS, FLIGHT_COLUMNS, FLIGHT_KEY, TAIL_WIDTH
 
@@ -71,6 +71,18 @@ def typed_flights(staged: DataFrame) -> DataFrame:
     return _typed(_newest_spellings(staged))
 
 
+def typed_raw_flights(raw: DataFrame) -> DataFrame:
+    """:func:`typed_flights` of what a raw log would stage. Among many, only flights with several rows are shuffled."""
+    if not is_worth_sifting(raw):
+        return typed_flights(staged_flights(raw))
+
+    def newest_of(rows: DataFrame) -> DataFrame:
+        return _newest_spellings(latest_per_key(rows, ("scheduled_ts", *FLIGHT_KEY), NEWEST_FLIGHT))
+
+    versions = with_schedule(valid_flights(raw).withColumnRenamed("loaded_ts", "raw_loaded_ts"))
+    return _typed(usable_flights(settle_repeats(versions, FLIGHT_IDENTITY, newest_of)))
+
+
 def typed_stored_flights(staged: DataFrame) -> DataFrame:
     """:func:`typed_flights` of stored rows. Among many, only the flights with several spellings are shuffled."""
 

@@ -46,7 +46,7 @@ class Layers:
     @cached_property
     def typed_flights(self) -> DataFrame:
         """The detail flights without airport keys."""
-        return flights.typed_flights(self.staged_flights)
+        return flights.typed_raw_flights(self.raw_flights)
 
     @cached_property
     def flights(self) -> DataFrame:
@@ -57,7 +57,7 @@ class Layers:
     def observations(self) -> DataFrame:
         """One classified observation per airport and time, with its raw readings."""
         versions = self.raw_weather.withColumnRenamed("loaded_ts", "raw_loaded_ts")
-        return weather.airport_observations(versions, self.airports)
+        return weather.stored_airport_observations(versions, self.airports)
 
     def paired(self, *readings: str) -> DataFrame:
         """The flights of the mart, with some readings of their origin's observation in the struct ``weather``."""

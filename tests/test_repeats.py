@@ -79,3 +79,7 @@ def test_a_large_full_refresh_moves_keys_and_keeps_withdrawn_flights(warehouse,
     after, number = warehouse.read(schema.FLIGHTS), "flight_number_reporting_airline"
     assert rows_of(after, number) == [("101",), ("102",)]
     assert rows_of(moved_airport_keys(before, after), number, "airport_origin_dk") == [("101", 7)]
+
+
+def test_facts_straight_from_large_logs_are_those_of_small_ones(spark, awkward_tables):
+    assert_matches_sql(jobs.shared_mart_upsert(spark, awkward_tables), jobs_sql.UPSERTED_SHARED_MART, awkward_tables)
