@@ -5,8 +5,9 @@ import pytest
 from aerostrata import schema
 from aerostrata.jobs import keys
 from aerostrata.operators import repeats
+from aerostrata.plans import departures
 from aerostrata.scratch import materialize
-from tests.builders import rows_of
+from tests.builders import SHARED_FACT, fact, frame, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -51,3 +52,13 @@ def test_many_keys_get_gapless_ids_unshuffled_and_keep_them_on_a_restart(spark,
     assert {code for _, code in maps[2]} == set(map(str, range(500)))
     assert maps[0] == maps[1][:300] and maps[1] == maps[2]
     assert not shuffled
+
+
+def test_facts_find_their_airport_codes_without_a_shuffle(spark, capsys):
+    routes = [(7, 2, "LNK", "ORD"), (7, 2, "LNK", "ORD"), (7, 3, "LNK", "DEN"), (7, None, "LNK", "XXX")]
+    columns = "airport_origin_dk bigint, airport_dest_dk bigint, origin_code string, dest_code string"
+    flights = frame(spark, columns, routes)
+    coded = departures.with_route_codes(frame(spark, SHARED_FACT, [fact(), fact(airport_destination_dk=3)]), flights)
+    assert rows_of(coded, "origin_code", "dest_code") == [("LNK", "DEN"), ("LNK", "ORD")]
+    coded.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
