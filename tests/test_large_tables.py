@@ -1,13 +1,15 @@
 """Upkeep of large tables keeps the rows that it does not concern out of its shuffles."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from aerostrata import schema
-from aerostrata.jobs import keys
-from aerostrata.operators import repeats
+from aerostrata.jobs import changes, keys
+from aerostrata.operators import joins, repeats
 from aerostrata.plans import departures
 from aerostrata.scratch import materialize
-from tests.builders import SHARED_FACT, fact, frame, rows_of
+from aerostrata.sources import tables
+from tests.builders import SHARED_FACT, at, fact, frame, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -62,3 +64,29 @@ def test_facts_find_their_airport_codes_without_a_shuffle(spark, capsys):
     assert rows_of(coded, "origin_code", "dest_code") == [("LNK", "DEN"), ("LNK", "ORD")]
     coded.explain()
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_deleting_more_keys_than_fit_a_broadcast_sifts_the_table(spark, warehouse, monkeypatch, calls_of):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 64)
+    sifted = calls_of(tables, "sifted_join", lambda rows, wanted, how: how)
+    table = warehouse.table(schema.FACT_DEPARTURE)
+    table.append(frame(spark, SHARED_FACT, [fact(flight_number=str(number)) for number in range(100, 200)]))
+    table.delete(table.matching(materialize(table.read().where("flight_number < '130'").select(*schema.FACT_KEY))))
+    assert rows_of(table.read(), "flight_number") == [(str(number),) for number in range(130, 200)]
+    assert sifted == ["left_semi", "left_anti"]
+
+
+@pytest.fixture(scope="module")
+def marts(spark):
+    """A mart of 500 facts before and after a run that deletes one, changes one and adds one, and that run's clock."""
+    before = [fact(flight_number=str(number), written_ts="2021-02-01" if number % 2 else None) for number in range(500)]
+    written = [fact(flight_number=number, t=-3, written_ts="2021-03-01") for number in ("1", "500")]
+    versions = (frame(spark, schema.FACT_DEPARTURE.fields, rows) for rows in (before, before[2:] + written))
+    return *map(materialize, versions), at("2021-03-01")
+
+
+def test_a_rollback_compares_only_rewritten_and_deleted_facts(marts):
+    before, after, _ = repeats.split_by_change(*marts[:2], schema.FACT_KEY, F.isnull("t"))
+    assert before.count() < 10 and after.count() < 10
+    counts = changes.rollback_effects(*marts).groupBy("status").count()
+    assert rows_of(counts) == [("changed", 1), ("removed", 1), ("restored", 1), ("unchanged", 498)]
