@@ -4,12 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerostrata import schema
-from aerostrata.jobs import changes, keys
+from aerostrata.jobs import changes, keys, mart, runner
 from aerostrata.operators import joins, repeats
 from aerostrata.plans import departures
 from aerostrata.scratch import materialize
 from aerostrata.sources import tables
-from tests.builders import SHARED_FACT, at, fact, frame, rows_of
+from tests.builders import SHARED_FACT, at, fact, flight, frame, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -90,3 +90,13 @@ def test_a_rollback_compares_only_rewritten_and_deleted_facts(marts):
     assert before.count() < 10 and after.count() < 10
     counts = changes.rollback_effects(*marts).groupBy("status").count()
     assert rows_of(counts) == [("changed", 1), ("removed", 1), ("restored", 1), ("unchanged", 498)]
+
+
+def test_a_cleanup_searches_the_detail_flights_for_the_unusable_only(spark, warehouse, airports, flight_log, calls_of):
+    respelled, withdrawn = flight(flight_date="1/5/2021", tail_number=None), flight(flight_number=102, tail_number=None)
+    runner.refresh_flights(warehouse, flight_log(flight(), respelled, withdrawn), airports, at("2022-01-01"))
+    warehouse.table(schema.FACT_DEPARTURE).append(frame(spark, SHARED_FACT, [fact(), fact(flight_number="102")]))
+    searched = calls_of(mart, "sifted_join", lambda rows, *_: rows.count())
+    mart.delete_withdrawn_facts(warehouse, airports)
+    assert rows_of(warehouse.read(schema.FACT_DEPARTURE), "flight_number") == [("101",)]
+    assert searched == [2, 0]
