@@ -1,5 +1,7 @@
 """Upkeep of large tables keeps the rows that it does not concern out of its shuffles."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,3 +102,13 @@ def test_a_cleanup_searches_the_detail_flights_for_the_unusable_only(spark, ware
     mart.delete_withdrawn_facts(warehouse, airports)
     assert rows_of(warehouse.read(schema.FACT_DEPARTURE), "flight_number") == [("101",)]
     assert searched == [2, 0]
+
+
+def test_the_weather_join_shuffles_no_second_copy_of_its_times(spark, capsys):
+    points = frame(spark, "origin bigint, time timestamp_ntz", [(7, f"2021-01-05 09:0{minute}") for minute in range(3)])
+    starts = [(7, f"2021-01-05 {clock}", t) for t, clock in enumerate(("08:59:30", "09:00", "09:01:10", "09:01:20"))]
+    readings = frame(spark, "airport_dk bigint, date_start timestamp_ntz, t int", starts)
+    paired = departures.with_weather(points, readings, {"weather": ("origin", "time")}, "t")
+    assert rows_of(paired, "weather.t") == [(1,), (1,), (3,)]
+    paired.explain()
+    assert not re.search(r"\b(_at|_from)#", capsys.readouterr().out)
