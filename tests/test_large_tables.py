@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerostrata import schema
-from aerostrata.jobs import changes, keys, mart, runner
+from aerostrata.jobs import changes, detail, keys, mart, runner
 from aerostrata.operators import joins, repeats
 from aerostrata.plans import departures
 from aerostrata.scratch import materialize
 from aerostrata.sources import tables
-from tests.builders import SHARED_FACT, at, fact, flight, frame, rows_of
+from tests.builders import SHARED_FACT, at, fact, flight, frame, observation, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -112,3 +112,15 @@ def test_the_weather_join_shuffles_no_second_copy_of_its_times(spark, capsys):
     assert rows_of(paired, "weather.t") == [(1,), (1,), (3,)]
     paired.explain()
     assert not re.search(r"\b(_at|_from)#", capsys.readouterr().out)
+
+
+def test_a_weather_increment_is_merged_without_joining_all_readings(warehouse, airports, weather_log, calls_of):
+    joined = calls_of(detail, "observations_at", lambda *_: True)
+    first = [observation("2021-01-05 06:00", 1), observation("2021-01-05 08:00", 2)]
+    later = [observation(f"2021-01-05 0{hour}:00", hour, icao_code="KLNK", loaded_ts="2021-03-01") for hour in (7, 8)]
+    old, new = at("2022-01-01"), at("2022-01-02")
+    runner.refresh_weather(warehouse, weather_log(*first), airports, old)
+    runner.refresh_weather(warehouse, weather_log(*first, *later), airports, new)
+    history = warehouse.read(schema.AIRPORT_WEATHER).selectExpr("t", "hour(date_end) AS until", "loaded_ts")
+    assert rows_of(history) == [(1, 7, old), (7, 8, new), (8, 0, new)]
+    assert not joined
