@@ -124,3 +124,10 @@ def test_a_weather_increment_is_merged_without_joining_all_readings(warehouse, a
     history = warehouse.read(schema.AIRPORT_WEATHER).selectExpr("t", "hour(date_end) AS until", "loaded_ts")
     assert rows_of(history) == [(1, 7, old), (7, 8, new), (8, 0, new)]
     assert not joined
+
+
+def test_an_increment_compares_only_the_facts_that_it_rewrote(marts, calls_of):
+    compared = calls_of(changes, "with_earlier_version", lambda after, before, _: after.count() + before.count())
+    counts = changes.fact_changes(*marts).groupBy("status").count()
+    assert rows_of(counts) == [("inserted", 1), ("unchanged", 498), ("weather", 1)]
+    assert compared[0] < 20
