@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aerostrata.functions.conditions import directory_station
 from aerostrata.functions.times import day_number, day_start, moment
 from aerostrata.jobs.keys import assign_flight_ids, assign_weather_ids
-from aerostrata.jobs.load_window import window_of
+from aerostrata.jobs.load_window import loaded_after, window_of
 from aerostrata.jobs.warehouse import Warehouse
 from aerostrata.operators.dedup import grouped_if_small
 from aerostrata.operators.joins import are_few_keys, lookup_side
@@ -79,10 +79,13 @@ def set_aside_unusable_flights(warehouse: Warehouse, days: Days) -> None:
     warehouse.table(UNUSABLE_FLIGHTS).overwrite(unusable.hint("rebalance"), days)
 
 
-def load_detail_flights(warehouse: Warehouse, airports: DataFrame, now: datetime, full_refresh: bool = False) -> None:
+def load_detail_flights(
+    warehouse: Warehouse, airports: DataFrame, now: datetime, full_refresh: bool = False, mapped: datetime | None = None
+) -> None:
     """Rework the flights that changed in staging since the marker, give them ids and set aside the unusable.
 
-    Nothing is deleted. ``full_refresh`` ignores the marker and upserts every staged flight again.
+    Nothing is deleted. ``full_refresh`` ignores the marker and upserts every staged flight again. Rows that changed
+    no later than ``mapped`` are known to have their ids.
     """
     staging = warehouse.table(STAGING_FLIGHTS)
     marker = warehouse.begin(FLIGHTS, now, reader=FACT_DEPARTURE)
@@ -91,6 +94,7 @@ def load_detail_flights(warehouse: Warehouse, airports: DataFrame, now: datetime
     if window is None:
         return
     pending = staging.read(window.days).where(window.holds("changed_ts")) if since else staging.read()
+    unmapped = pending.where(loaded_after(mapped, "changed_ts"))
 
     def merge_flights() -> None:
         if since:
@@ -102,7 +106,7 @@ def load_detail_flights(warehouse: Warehouse, airports: DataFrame, now: datetime
     concurrently(
         warehouse.spark,
         merge_flights,
-        lambda: assign_flight_ids(warehouse, pending, now, window.days),
+        lambda: assign_flight_ids(warehouse, unmapped, now, window.days),
         lambda: set_aside_unusable_flights(warehouse, window.days),
     )
     warehouse.advance_marker(FLIGHTS, window.last)
@@ -161,8 +165,13 @@ def set_aside_unknown_stations(warehouse: Warehouse, airports: DataFrame, days:
     warehouse.table(UNKNOWN_STATIONS).overwrite(strays.hint("rebalance"), days)
 
 
-def load_detail_weather(warehouse: Warehouse, airports: DataFrame, now: datetime) -> None:
-    """Merge the observations that changed in staging into the history, give them ids and set aside strays."""
+def load_detail_weather(
+    warehouse: Warehouse, airports: DataFrame, now: datetime, mapped: datetime | None = None
+) -> None:
+    """Merge the observations that changed in staging into the history, give them ids and set aside strays.
+
+    ``mapped`` is as in :func:`load_detail_flights`.
+    """
     staging, history = warehouse.table(STAGING_WEATHER), warehouse.table(AIRPORT_WEATHER)
     since = warehouse.begin(AIRPORT_WEATHER, now, reader=FACT_DEPARTURE)
     window = window_of(staging, since, "changed_ts")
@@ -170,6 +179,7 @@ def load_detail_weather(warehouse: Warehouse, airports: DataFrame, now: datetime
         return
     staged = staging.read(window.days if since else None)
     pending = staged.where(window.holds("changed_ts")) if since else staged
+    unmapped = pending.where(loaded_after(mapped, "changed_ts"))
 
     def merge_observations() -> None:
         if since or history.holds_any():
@@ -183,7 +193,7 @@ def load_detail_weather(warehouse: Warehouse, airports: DataFrame, now: datetime
     concurrently(
         warehouse.spark,
         merge_observations,
-        lambda: assign_weather_ids(warehouse, pending, now, window.days),
+        lambda: assign_weather_ids(warehouse, unmapped, now, window.days),
         lambda: set_aside_unknown_stations(warehouse, airports, window.days),
     )
     warehouse.advance_marker(AIRPORT_WEATHER, window.last)
@@ -192,13 +202,15 @@ def load_detail_weather(warehouse: Warehouse, airports: DataFrame, now: datetime
 def rebuild_detail_layer(warehouse: Warehouse, airports: DataFrame, now: datetime) -> None:
     """Drop both detail tables and reload them from staging, which clears flights that staging has withdrawn.
 
-    The markers are reset first, so an interrupted rebuild is completed by the next ordinary run.
+    The markers are reset first, so an interrupted rebuild is completed by the next ordinary run. A marker moves only
+    once its rows have their ids, so just the rows beyond the old markers are looked up in the key maps.
     """
+    flights_mapped, weather_mapped = map(warehouse.marker, (FLIGHTS, AIRPORT_WEATHER))
     for spec in (FLIGHTS, AIRPORT_WEATHER):
         warehouse.rewind_marker(spec)
         warehouse.table(spec).recreate()
     concurrently(
         warehouse.spark,
-        lambda: load_detail_flights(warehouse, airports, now),
-        lambda: load_detail_weather(warehouse, airports, now),
+        lambda: load_detail_flights(warehouse, airports, now, mapped=flights_mapped),
+        lambda: load_detail_weather(warehouse, airports, now, mapped=weather_mapped),
     )

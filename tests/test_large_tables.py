@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerostrata import schema
-from aerostrata.jobs import changes, detail, keys, mart, runner
+from aerostrata.jobs import changes, detail, keys, mart, runner, staging
 from aerostrata.operators import joins, repeats
 from aerostrata.plans import departures
 from aerostrata.scratch import materialize
@@ -131,3 +131,13 @@ def test_an_increment_compares_only_the_facts_that_it_rewrote(marts, calls_of):
     counts = changes.fact_changes(*marts).groupBy("status").count()
     assert rows_of(counts) == [("inserted", 1), ("unchanged", 498), ("weather", 1)]
     assert compared[0] < 20
+
+
+def test_a_rebuild_looks_up_only_the_keys_that_may_lack_an_id(warehouse, airports, flight_log, clock, calls_of):
+    runner.refresh_flights(warehouse, flight_log(flight()), airports, clock())
+    staging.stage_flights(warehouse, flight_log(flight(), flight(flight_number=102, loaded_ts="2021-03-01")), clock())
+    looked_up = calls_of(detail, "assign_flight_ids", lambda _, staged, *rest: rows_of(staged, "flight_number"))
+    detail.rebuild_detail_layer(warehouse, airports, clock())
+    assert looked_up == [[(102,)]]
+    assert rows_of(warehouse.read(schema.ID_FLIGHTS), "flight_number", "dwh_id") == [(101, 1), (102, 2)]
+    assert warehouse.read(schema.FLIGHTS).count() == 2
