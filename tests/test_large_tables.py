@@ -141,3 +141,12 @@ def test_a_rebuild_looks_up_only_the_keys_that_may_lack_an_id(warehouse, airport
     assert looked_up == [[(102,)]]
     assert rows_of(warehouse.read(schema.ID_FLIGHTS), "flight_number", "dwh_id") == [(101, 1), (102, 2)]
     assert warehouse.read(schema.FLIGHTS).count() == 2
+
+
+def test_released_readings_find_their_rivals_without_shuffling_the_others(airports, weather_log, calls_of):
+    sifted, now = calls_of(detail, "sifted_join", lambda rows, wanted, how: how), at("2022-01-01")
+    rival = observation("2021-01-05", 2, icao_code="KLNK", loaded_ts="2021-03-01")
+    staged = staging.as_staged(weather_log(observation("2021-01-05", 1), rival, observation("2021-01-06", 3)), now)
+    released = detail.observations_at(staged, staged.where("t_air_temperature = 1"), airports, now)
+    assert rows_of(released, "airport_dk", "t") == [(7, 2)]
+    assert sifted == ["left_semi"]
