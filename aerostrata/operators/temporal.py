@@ -8,12 +8,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerostrata.functions.times import HOUR, MICROSECOND, moment, next_slot, slot_of
+from aerostrata.functions.times import DAY, HOUR, MICROSECOND, moment, next_slot, slot_of
+from aerostrata.operators.repeats import split_by_partner
 from aerostrata.operators.sequences import largest, running, with_neighbours
 from aerostrata.scratch import materialize
 
 # The end of an interval that nothing has closed yet.
 OPEN_END = datetime(3000, 1, 1)
+# How many versions a point looks back before it is left to the full search.
+_RECENT_VERSIONS = 4
 
 
 def with_validity(readings: DataFrame, key: Sequence[str], start: str, end: str) -> DataFrame:
@@ -91,6 +94,22 @@ def asof_join(
     return points
 
 
+def _evident_versions(questions: DataFrame, versions: DataFrame, key: str, time: str, known: str) -> DataFrame:
+    """Give each question its ``_answer`` if that is among the few versions before it, or the latest known at all."""
+    both = versions.unionByName(questions, allowMissingColumns=True).withColumn("_day", slot_of(time, DAY))
+    in_day = f"PARTITION BY {key}, _day ORDER BY {time}, _version IS NULL, {known}"
+    earlier = [f"lag(_version, {back + 1}) IGNORE NULLS OVER ({in_day})" for back in range(_RECENT_VERSIONS)]
+    recent = (
+        both.withColumn("_earlier", F.array(*map(F.expr, earlier)))
+        .where("_version IS NULL")
+        .selectExpr(key, time, known, f"get(filter(_earlier, version -> version.{known} <= {known}), 0) AS _recent")
+    )
+    arrivals = both.groupBy(key, known).agg(F.max("_version").alias("_version"))
+    frontier = running(arrivals, [key], [known], {"_latest": largest("_version")})
+    answer = f"coalesce(_recent, IF(_latest.{time} <= {time}, _latest, NULL)) AS _answer"
+    return recent.join(frontier, [key, known]).selectExpr(key, time, known, answer)
+
+
 def asof_join_as_known(
     points: DataFrame, versions: DataFrame, key: str, time: str, known: str, name: str, tick: timedelta
 ) -> DataFrame:
@@ -101,9 +120,12 @@ def asof_join_as_known(
     known becomes the struct column ``name``. The points' times must be multiples of ``tick``. Both inputs
     are read several times.
 
+    Most answers are evident from a point's neighbourhood, and only the other points are searched for.
+
     The time axis is halved again and again. A version precedes a point exactly if some halving puts the
     version on the left and the point on the right, and within one halving only ``known`` is left to compare.
-    That is a running maximum, so the work is the rows times the logarithm of the time span.
+    That is a running maximum, so the work is the rows times the logarithm of the time span. Most small halves
+    have only versions or only points, and among many rows these stay out of the shuffles.
     """
     last_tick = slot_of(time, tick)
     low, high = points.agg(F.zeroifnull(F.min(last_tick)), F.zeroifnull(F.max(last_tick))).first()
@@ -118,16 +140,17 @@ def asof_join_as_known(
 
     cell = [key, "_level", "_half"]
     version = F.struct(time, known, *[column for column in versions.columns if column not in (key, time, known)])
+    versions = versions.select(key, time, known, version.alias("_version"))
+    questions = materialize(_evident_versions(points.select(key, time, known).distinct(), versions, key, time, known))
+    unanswered = materialize(questions.where("_answer IS NULL").drop("_answer"))
     placed_versions = versions.select(
-        key, known, version.alias("_version"), F.greatest(next_slot(time, tick) - low, F.lit(0)).alias("_place")
+        key, known, "_version", F.greatest(next_slot(time, tick) - low, F.lit(0)).alias("_place")
     ).where(f"_place <= {high - low}")
-    asked = halvings(points.select(key, time, known).distinct().withColumn("_place", last_tick - low + 1), side=1)
-    timeline = materialize(
-        halvings(placed_versions, side=0)
-        .unionByName(asked, allowMissingColumns=True)
-        .groupBy(*cell, known)
-        .agg(F.max("_version").alias("_version"))
-    )
+    asked = halvings(unanswered.withColumn("_place", last_tick - low + 1), side=1)
+    asked, offered, _ = split_by_partner(asked, halvings(placed_versions, side=0), cell)
+    meetings = offered.unionByName(asked, allowMissingColumns=True).groupBy(*cell, known)
+    timeline = materialize(meetings.agg(F.max("_version").alias("_version")))
     best_in_cell = running(timeline, cell, [known], {name: largest("_version")})
     answers = asked.join(best_in_cell, [*cell, known]).groupBy(key, time, known).agg(F.max(name).alias(name))
-    return points.join(answers, [key, time, known], "left")
+    evident = questions.where("_answer IS NOT NULL").withColumnRenamed("_answer", name)
+    return points.join(evident.unionByName(answers), [key, time, known], "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aerostrata.functions.conditions import is_bad_weather
 from aerostrata.functions.times import MINUTE, as_minutes, duration, micros_between, moment
 from aerostrata.operators.dedup import latest_per_key
+from aerostrata.operators.repeats import settle_repeats
 from aerostrata.operators.sequences import collapse_runs, largest, running, smallest, total, trailing
 from aerostrata.operators.temporal import OPEN_END, asof_join_as_known
 from aerostrata.plans.departures import (
@@ -141,7 +142,9 @@ def weather_as_known(flights: DataFrame, raw_weather: DataFrame, airports: DataF
     Most facts' final observation had landed by then and is the answer. Only the others need a search.
     """
     located = with_station_airport(raw_weather, airports).where("airport_dk IS NOT NULL")
-    delivered = classified(latest_per_key(located, ("local_datetime", "airport_dk", "loaded_ts"), WEATHER_COLUMNS))
+    delivery = ("local_datetime", "airport_dk", "loaded_ts")
+    once = settle_repeats(located, delivery, lambda tied: latest_per_key(tied, delivery, WEATHER_COLUMNS), raw_weather)
+    delivered = classified(once)
     versions, flights = concurrently(
         flights.sparkSession,
         lambda: materialize(delivered.selectExpr(*HISTORY_KEY, "loaded_ts AS known_ts", "weather_type_dk", "t")),

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerostrata import schema
+from aerostrata.functions.times import HOUR, MINUTE
 from aerostrata.jobs import changes, detail, keys, mart, runner, staging
-from aerostrata.operators import joins, repeats
+from aerostrata.operators import joins, repeats, temporal
 from aerostrata.plans import departures
 from aerostrata.scratch import materialize
 from aerostrata.sources import tables
@@ -150,3 +151,15 @@ def test_released_readings_find_their_rivals_without_shuffling_the_others(airpor
     released = detail.observations_at(staged, staged.where("t_air_temperature = 1"), airports, now)
     assert rows_of(released, "airport_dk", "t") == [(7, 2)]
     assert sifted == ["left_semi"]
+
+
+def test_a_search_on_two_clocks_keeps_only_the_versions_that_a_point_can_meet(spark, calls_of):
+    stored = calls_of(temporal, "materialize", lambda rows: rows.count())
+    start, clocks = at("2021-01-01"), "key bigint, time timestamp_ntz, known timestamp_ntz"
+    late = {*range(1, 1000, 2), *range(400, 600), *range(900, 1000)}
+    versions = [(1, start + hour * HOUR, "2021-04-01" if hour in late else "2021-03-01") for hour in range(1000)]
+    points = [(1, start + hour * HOUR, "2021-03-15") for hour in (-1, 101, 550, 999)]
+    sides = (materialize(frame(spark, clocks, rows)) for rows in (points, versions))
+    found = temporal.asof_join_as_known(*sides, "key", "time", "known", "found", MINUTE)
+    assert rows_of(found, "found.time") == [(None,), *[(start + hour * HOUR,) for hour in (100, 398, 898)]]
+    assert stored[:2] == [4, 2] and stored[2] < 200
