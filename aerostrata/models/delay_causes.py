@@ -44,20 +44,23 @@ def _exposures(flights: DataFrame, observations: DataFrame, turnaround_minutes:
         arrival_time().alias("arrival_ts"),
     )
     legs = with_previous_leg(flown, previous_delay="dep_delay_minutes", came_to="dest_code", landed="arrival_ts")
-    legs = materialize(legs.unionByName(flown.where(~is_known_aircraft()), allowMissingColumns=True))
+    legs = legs.unionByName(flown.where(~is_known_aircraft()), allowMissingColumns=True)
 
     unready = as_minutes(micros_between("flight_dep_scheduled_ts", "landed")) + turnaround_minutes
     follows = F.expr("came_to = origin_code AND landed IS NOT NULL")
     brought = F.greatest(F.lit(0.0), F.when(follows, F.least(unready, "previous_delay", "dep_delay_minutes")))
+    # The rotation comes down to one number here, so that its columns stay out of the two joins below.
+    rotation = ("tail_number", "arrival_ts", "previous_delay", "came_to", "landed")
+    legs = materialize(legs.withColumn("previous_leg_minutes", brought).drop(*rotation))
     exposed = with_weather(legs, observations, {"weather": AT_ORIGIN}, "weather_type_dk")
-    return timed(with_congestion(exposed, legs), "dep_delay_minutes").select(
+    return timed(with_congestion(exposed, legs, reach=None), "dep_delay_minutes").select(
         *DETAIL_KEY,
         "report_airline",
         "dep_delay_minutes",
         "backlog",
         F.coalesce("weather.weather_type_dk", F.lit(CLEAR_WEATHER)).alias("weather_type"),
-        brought.alias("previous_leg_minutes"),
-        (F.col("dep_delay_minutes") - brought).alias("own_delay"),
+        "previous_leg_minutes",
+        F.expr("dep_delay_minutes - previous_leg_minutes AS own_delay"),
     )
 
 

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerostrata.functions.times import HOUR, MINUTE, duration, slot_of
+from aerostrata.functions.times import DAY, MINUTE, duration, slot_of
 from aerostrata.operators.sequences import largest, running, total, with_neighbours
 from aerostrata.plans.departures import AT_ORIGIN, LATE_MINUTES, with_weather
 from aerostrata.plans.flights import arrival_time
@@ -16,6 +16,8 @@ from aerostrata.scratch import materialize
 
 # Tail numbers that name no aircraft.
 _PLACEHOLDER_TAILS = ("", "UNKNOWN")
+# The first and last leg of a bucket are shuffled twice, so it should hold many of an aircraft's legs.
+_ROTATION_BUCKET = 7 * DAY
 
 
 def is_known_aircraft() -> Column:
@@ -26,7 +28,7 @@ def is_known_aircraft() -> Column:
 def with_previous_leg(flights: DataFrame, **previous: str) -> DataFrame:
     """The flown legs of known aircraft, with columns of each aircraft's leg before: ``new_name="column"``."""
     legs = flights.where((F.col("cancelled") == 0) & is_known_aircraft())
-    return with_neighbours(legs, ["tail_number"], DETAIL_KEY, previous=previous, bucket=6 * HOUR)
+    return with_neighbours(legs, ["tail_number"], DETAIL_KEY, previous=previous, bucket=_ROTATION_BUCKET)
 
 
 def turnarounds(flights: DataFrame) -> DataFrame:
@@ -46,22 +48,19 @@ def turnarounds(flights: DataFrame) -> DataFrame:
     )
 
 
-def with_congestion(flights: DataFrame, flown: DataFrame, reach: timedelta = timedelta(minutes=30)) -> DataFrame:
+def with_congestion(flights: DataFrame, flown: DataFrame, reach: timedelta | None = timedelta(minutes=30)) -> DataFrame:
     """Add to some of the ``flown`` flights how many others of their origin are ``nearby`` or in its ``backlog``.
 
     Flights are never paired. Each raises and later lowers two counters on its origin's timeline, which has at
-    most one row per minute.
+    most one row per minute. Without a ``reach`` only the backlog is added, which takes half the steps.
     """
     place = ["origin_code", "flight_dep_scheduled_ts"]
     scheduled, actual = F.col("flight_dep_scheduled_ts"), F.col("flight_dep_actual_ts")
     overdue = F.when(actual > scheduled, 1).otherwise(0)
     counts = ("departures", "falls_due", "nearby_change", "backlog_change")
-    steps = (
-        (scheduled - duration(reach), 0, 0, 1, 0),
-        (scheduled, 1, overdue, 0, overdue),
-        (scheduled + duration(reach + MINUTE), 0, 0, -1, 0),
-        (F.greatest(actual, scheduled), 0, 0, 0, -overdue),
-    )
+    steps = [(scheduled, 1, overdue, 0, overdue), (F.greatest(actual, scheduled), 0, 0, 0, -overdue)]
+    if reach is not None:
+        steps += [(scheduled - duration(reach), 0, 0, 1, 0), (scheduled + duration(reach + MINUTE), 0, 0, -1, 0)]
     stacked = F.stack(F.lit(len(steps)), *[F.lit(value) for step in steps for value in step])
     timeline = materialize(
         flown.select("origin_code", stacked.alias("flight_dep_scheduled_ts", *counts))
@@ -71,7 +70,8 @@ def with_congestion(flights: DataFrame, flown: DataFrame, reach: timedelta = tim
     counters = {"nearby": total("nearby_change"), "backlog": total("backlog_change")}
     load = running(timeline, place[:1], place[1:], counters).where("departures > 0")
     # A flight is not near itself, and those that fall due this very minute are not overdue yet.
-    return flights.join(load.selectExpr(*place, "nearby - 1 AS nearby", "backlog - falls_due AS backlog"), place)
+    nearby = [] if reach is None else ["nearby - 1 AS nearby"]
+    return flights.join(load.selectExpr(*place, *nearby, "backlog - falls_due AS backlog"), place)
 
 
 def congestion(flights: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from aerostrata.functions.times import HOUR, MINUTE
 from aerostrata.jobs import changes, detail, keys, mart, runner, staging
 from aerostrata.operators import joins, repeats, temporal
 from aerostrata.plans import departures
+from aerostrata.reports import operations
 from aerostrata.scratch import materialize
 from aerostrata.sources import tables
 from tests.builders import SHARED_FACT, at, fact, flight, frame, observation, rows_of
@@ -163,3 +164,12 @@ def test_a_search_on_two_clocks_keeps_only_the_versions_that_a_point_can_meet(sp
     found = temporal.asof_join_as_known(*sides, "key", "time", "known", "found", MINUTE)
     assert rows_of(found, "found.time") == [(None,), *[(start + hour * HOUR,) for hour in (100, 398, 898)]]
     assert stored[:2] == [4, 2] and stored[2] < 200
+
+
+def test_the_backlog_alone_needs_only_the_scheduled_and_actual_minutes(spark, calls_of):
+    stored = calls_of(operations, "materialize", lambda rows: rows.count())
+    columns = "origin_code string, flight_dep_scheduled_ts timestamp_ntz, flight_dep_actual_ts timestamp_ntz"
+    times = [("LNK", "2021-01-05 10:00", "2021-01-05 10:20"), ("LNK", "2021-01-05 10:10", "2021-01-05 10:10")]
+    flown = frame(spark, columns, times)
+    assert rows_of(operations.with_congestion(flown, flown, reach=None), "backlog") == [(0,), (1,)]
+    assert stored == [3]
