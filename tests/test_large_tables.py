@@ -173,3 +173,10 @@ def test_the_backlog_alone_needs_only_the_scheduled_and_actual_minutes(spark, ca
     flown = frame(spark, columns, times)
     assert rows_of(operations.with_congestion(flown, flown, reach=None), "backlog") == [(0,), (1,)]
     assert stored == [3]
+
+
+def test_late_weather_compares_only_the_facts_that_it_rewrote(marts, calls_of):
+    compared = calls_of(changes, "with_earlier_version", lambda after, before, _: after.count() + before.count())
+    revisions = rows_of(changes.weather_revisions(*marts), "flight_number", "status", "old_weather_type_dk", "t")
+    assert revisions == [("1", "updated", "000000", -3), ("500", "inserted", None, -3)]
+    assert compared[0] < 20
