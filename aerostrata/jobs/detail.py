@@ -87,7 +87,7 @@ def load_detail_flights(
     Nothing is deleted. ``full_refresh`` ignores the marker and upserts every staged flight again. Rows that changed
     no later than ``mapped`` are known to have their ids.
     """
-    staging = warehouse.table(STAGING_FLIGHTS)
+    staging, detail = warehouse.table(STAGING_FLIGHTS), warehouse.table(FLIGHTS)
     marker = warehouse.begin(FLIGHTS, now, reader=FACT_DEPARTURE)
     since = None if full_refresh else marker
     window = window_of(staging, since, "changed_ts")
@@ -101,7 +101,10 @@ def load_detail_flights(
             rework_flights(warehouse, airports, pending, window.days, now, is_touched=window.holds("changed_ts"))
         else:
             flights = with_airports(typed_stored_flights(pending), airports).withColumn("loaded_ts", moment(now))
-            warehouse.table(FLIGHTS).reload(flights, window.days)
+            if is_worth_sifting(pending) and not detail.holds_any(window.days):
+                detail.overwrite(flights, window.days, clustered=True)
+            else:
+                detail.reload(flights, window.days)
 
     concurrently(
         warehouse.spark,

@@ -44,13 +44,13 @@ def _extend(
     # Numbering reads its rows twice, which should not repeat the join.
     with materialized(unseen) if are_many or key_map.holds_any(days) else nullcontext(keys) as new_keys:
         numbered = with_positions(new_keys, "dwh_id") if are_many else with_dense_ids(new_keys, key, "dwh_id")
-        key_map.append(numbered.withColumns(stamps), days)
+        key_map.append(numbered.withColumns(stamps), days, clustered=are_many and days is not None)
 
 
 def assign_flight_ids(warehouse: Warehouse, staged: DataFrame, now: datetime, days: Days | None = None) -> None:
     """Give the next free ids to the unmapped ones among distinct flight keys with their ``scheduled_ts``.
 
-    If the keys are known to lie in some ``days``, only those days of the map are searched.
+    If the keys were read from some ``days`` of staging, only those days of the map are searched.
     """
     keys = staged.select(*FLIGHT_KEY, "scheduled_ts")
     _extend(warehouse.table(ID_FLIGHTS), keys, FLIGHT_KEY, FLIGHT_SYSTEM, now, days)

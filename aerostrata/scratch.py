@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerostrata.sources.files import locate
 
+# Tables and working copies are rewritten often, so their size counts for more than the time to compress them.
+COMPRESSION = "zstd"
+
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _MADE: set[str] = set()
 
@@ -62,7 +65,7 @@ def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFram
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
     try:
-        rows.write.mode("append").parquet(folder)
+        rows.write.mode("append").parquet(folder, compression=COMPRESSION)
     except Exception:
         discard(spark, folder)
         raise

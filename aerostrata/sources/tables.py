@@ -25,7 +25,7 @@ from aerostrata.operators import merge
 from aerostrata.operators.constraints import Rules, guarded, reporting_violations
 from aerostrata.operators.joins import are_few_keys, fits_broadcast, lookup_side, size_bound
 from aerostrata.operators.repeats import is_worth_sifting, sifted_join
-from aerostrata.scratch import discard, materialized
+from aerostrata.scratch import COMPRESSION, discard, materialized
 from aerostrata.session import writing_unsorted
 from aerostrata.sources import files
 
@@ -175,14 +175,18 @@ class Table(ABC):
         """The stored rows that agree with a row of ``keys`` in its columns."""
         return _by_keys(self.read(days), keys, "left_semi")
 
-    def append(self, rows: DataFrame, days: Days | None = None) -> None:
-        """Add rows, which may be known to lie in some days. The caller answers for their keys being new."""
-        self._insert(self._placed(rows, self.spec.rules), days, overwrite=False)
+    def append(self, rows: DataFrame, days: Days | None = None, *, clustered: bool = False) -> None:
+        """Add rows, which may be known to lie in some days. The caller answers for their keys being new.
 
-    def overwrite(self, rows: DataFrame, days: Days | None = None) -> None:
+        Rows are ``clustered`` if nearly all come straight from files that hold few days each. They are not regrouped.
+        """
+        self._insert(self._placed(rows, self.spec.rules), days, overwrite=False, clustered=clustered)
+
+    def overwrite(self, rows: DataFrame, days: Days | None = None, *, clustered: bool = False) -> None:
         """Make ``rows``, which may derive from the table itself, the content of those days or of all.
 
-        A row of another stored day is refused, as it would wipe out rows that the caller has not read.
+        A row of another stored day is refused, as it would wipe out rows that the caller has not read. ``clustered``
+        is as in :meth:`append`.
         """
         replaced = self._partitions(days)
         old_files = {number: files.any_file(self.spark, self._folder(number)) for number in replaced}
@@ -190,7 +194,7 @@ class Table(ABC):
         placed = self._placed(rows, {**self.spec.rules, "within_given_days": f"NOT {self.spec.on_days(spared)}"})
         if sharing := spared.intersection(self._days_in(replaced)):
             placed = placed.unionByName(self._placed(self.read(sharing), {}))
-        self._insert(placed, days, overwrite=True)
+        self._insert(placed, days, overwrite=True, clustered=clustered)
         # A dynamic overwrite passes over the partitions for which it got no row.
         for number, old_file in old_files.items():
             if old_file and files.exists(self.spark, old_file):
@@ -330,8 +334,9 @@ class Table(ABC):
         partition = self.spec.day if self._grain == BY_DAY else f"CAST({self.spec.day} DIV 100 AS INT)"
         return self.spec.conform(rows).withColumn(self._grain, guarded(F.expr(partition), rules))
 
-    def _insert(self, rows: DataFrame, days: Days | None, overwrite: bool) -> None:
-        if self._grain == BY_DAY if days is None else len(self._partitions_of(days)) > _PARTITIONS_WORTH_A_SHUFFLE:
+    def _insert(self, rows: DataFrame, days: Days | None, overwrite: bool, clustered: bool) -> None:
+        wide = self._grain == BY_DAY if days is None else len(self._partitions_of(days)) > _PARTITIONS_WORTH_A_SHUFFLE
+        if wide and not clustered:
             rows = rows.hint("rebalance", self._grain)
         with writing_unsorted(rows.sparkSession, _PARTITIONS_WORTH_A_SHUFFLE), reporting_violations(self.spec.name):
             self._write(rows, overwrite)
@@ -359,7 +364,8 @@ class ManagedTable(Table):
         if not is_registered:
             self._register(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.ddl}, {self._grain} INT) USING parquet "
-                f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self._grain})"
+                f"OPTIONS (partitionOverwriteMode 'dynamic', compression '{COMPRESSION}') "
+                f"PARTITIONED BY ({self._grain})"
             )
         self._registered: set[int] = set()
         self._register_partitions()
@@ -414,7 +420,7 @@ class ScratchTable(Table):
 
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(self._grain)
-        writer.parquet(self.location, mode="overwrite" if overwrite else "append")
+        writer.parquet(self.location, mode="overwrite" if overwrite else "append", compression=COMPRESSION)
 
     def _drop_partition(self, number: int) -> None:
         discard(self.spark, self._folder(number))

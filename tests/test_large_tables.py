@@ -180,3 +180,22 @@ def test_late_weather_compares_only_the_facts_that_it_rewrote(marts, calls_of):
     revisions = rows_of(changes.weather_revisions(*marts), "flight_number", "status", "old_weather_type_dk", "t")
     assert revisions == [("1", "updated", "000000", -3), ("500", "inserted", None, -3)]
     assert compared[0] < 20
+
+
+def test_tables_and_working_copies_are_compressed_tightly(spark, warehouse):
+    facts = materialize(frame(spark, SHARED_FACT, [fact()]))
+    warehouse.table(schema.FACT_DEPARTURE).append(facts)
+    for rows in (facts, warehouse.read(schema.FACT_DEPARTURE)):
+        assert {file.split(".")[-2] for file in rows.inputFiles()} == {"zstd"}
+
+
+def test_rows_from_daily_files_are_not_regrouped_by_day(warehouse, airports, flight_log, clock, calls_of, capsys):
+    def is_regrouped(table, rows, _):
+        rows.explain()
+        return table.spec.name, "REBALANCE_PARTITIONS_BY_COL" in capsys.readouterr().out
+
+    writes = calls_of(tables.ManagedTable, "_write", is_regrouped)
+    fortnight = flight_log(*[flight(flight_date=f"1/{day}/2021") for day in range(1, 15)])
+    runner.refresh_flights(warehouse, fortnight, airports, clock())
+    assert {("staging_flights", True), ("flights", False), ("id_flights", False)} <= set(writes)
+    assert [warehouse.read(spec).count() for spec in (schema.FLIGHTS, schema.ID_FLIGHTS)] == [14, 14]
