@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from aerostrata.jobs.warehouse import Warehouse
 from aerostrata.operators.dedup import grouped_if_small
 from aerostrata.operators.joins import are_few_keys, lookup_side
 from aerostrata.operators.merge import upsert, upsert_stored
-from aerostrata.operators.repeats import is_worth_sifting, sifted_join
+from aerostrata.operators.repeats import is_bulk, is_worth_sifting, sifted_join
 from aerostrata.plans.flights import (
     FLIGHT_IDENTITY,
     detail_keys,
@@ -63,8 +64,9 @@ def rework_flights(
     for which a condition holds, giving it as ``is_touched`` saves a bulk of them the join with their spellings.
     """
     staging, detail = warehouse.table(STAGING_FLIGHTS), warehouse.table(FLIGHTS)
-    with materialized(touched.select(*FLIGHT_IDENTITY)) as identities:
-        staged = staging.read(days)
+    staged = staging.read(days)
+    held = nullcontext if is_touched is not None and is_bulk(staged, is_touched) else materialized
+    with held(touched.select(*FLIGHT_IDENTITY)) as identities:
         if is_touched is not None and is_worth_sifting(staged) and not are_few_keys(identities, staged):
             typed = typed_changed_flights(staged, is_touched)
         else:
@@ -149,7 +151,10 @@ def merge_history(history: Table, observations: DataFrame, days: Days, removed:
         stored = history.read(rewritten)
         if removed is not None:
             stored = stored.join(lookup_side(removed), list(HISTORY_KEY), "left_anti")
-        merged = (upsert_stored if is_worth_sifting(stored) else upsert)(stored, merged, HISTORY_KEY)
+        if is_worth_sifting(stored):
+            merged = upsert_stored(stored, merged, HISTORY_KEY, time="date_start")
+        else:
+            merged = upsert(stored, merged, HISTORY_KEY)
     timeline = merged.unionByName(first_starts(history.read(later)), allowMissingColumns=True)
     history.overwrite(weather_history(timeline).where("loaded_ts IS NOT NULL"), rewritten)
 

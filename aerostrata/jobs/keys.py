@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aerostrata.functions.times import moment
 from aerostrata.jobs.warehouse import Warehouse
 from aerostrata.operators.numbering import with_dense_ids, with_positions
-from aerostrata.operators.repeats import is_worth_sifting, sifted_join
+from aerostrata.operators.repeats import is_worth_sifting, sifted_join, unmatched
 from aerostrata.schema import FLIGHT_KEY, ID_FLIGHTS, ID_WEATHER
 from aerostrata.scratch import materialized
 from aerostrata.sources.tables import Days, Table
@@ -39,7 +39,11 @@ def _extend(
     key_map: Table, keys: DataFrame, key: Sequence[str], system: str, now: datetime, days: Days | None
 ) -> None:
     known = key_map.read(days).where(F.col("system_n") == system)
-    unseen, are_many = sifted_join(keys, known.select(*key), "left_anti"), is_worth_sifting(keys)
+    are_many, time = is_worth_sifting(keys), key_map.spec.time_column
+    if are_many and days is not None and key_map.holds_any(days):
+        unseen = unmatched(keys, known.select(*keys.columns), key, time)
+    else:
+        unseen = sifted_join(keys, known.select(*key), "left_anti")
     stamps = {"dwh_id": last_id(key_map) + F.col("dwh_id"), "system_n": F.lit(system), "loaded_ts": moment(now)}
     # Numbering reads its rows twice, which should not repeat the join.
     with materialized(unseen) if are_many or key_map.holds_any(days) else nullcontext(keys) as new_keys:

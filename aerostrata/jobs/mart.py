@@ -15,8 +15,9 @@ from aerostrata.jobs.load_window import footprint, load_window, loaded_after, wi
 from aerostrata.jobs.warehouse import Warehouse
 from aerostrata.operators.joins import lookup_side
 from aerostrata.operators.merge import differs
-from aerostrata.operators.repeats import is_worth_sifting, sifted_join
+from aerostrata.operators.repeats import is_bulk, is_worth_sifting, sifted_join
 from aerostrata.plans.departures import (
+    FACT_SOURCES,
     LATE_MINUTES,
     OWN_AUTHOR,
     as_facts,
@@ -88,6 +89,7 @@ def flights_under(
 
     Flights for which ``or_else`` holds are taken too. An airport's intervals that start on one day count as one span,
     and spans are joined by airport and month, so a flight meets about thirty however dense or long the intervals are.
+    If ``or_else`` takes a bulk of the flights, these are read in place, so ``detail`` must not change during the block.
     """
 
     def month(time: str) -> Column:
@@ -104,8 +106,9 @@ def flights_under(
     with materialized(spans.where("since < until").select("airport_dk", "since", "until", months)) as monthly:
         in_span = during & (month(scheduled) == F.col("span_month"))
         under = flights.where(~taken).join(lookup_side(monthly), in_span, "left_semi")
-        with materialized(flights.where(taken).unionByName(under)) as selected:
-            yield selected
+        in_place = F.lit(or_else is not None and is_bulk(flights, taken))
+        with materialized(flights.where(taken & ~in_place).unionByName(under)) as copied:
+            yield flights.where(taken & in_place).unionByName(copied)
 
 
 def _write_facts(
@@ -113,9 +116,13 @@ def _write_facts(
 ) -> None:
     def merge_facts() -> None:
         mart = warehouse.table(FACT_DEPARTURE)
-        facts = as_facts(departures(flights, weather, *CONDITIONS), author).withColumn("written_ts", moment(now))
-        deletable = written_by(author) if withdraw else None
-        mart.rework(mart_keys(flights), facts, days, on_update={"loaded_ts": moment(now)}, deletable=deletable)
+        if are_many := is_worth_sifting(flights):
+            paired = departures(flights.select(*FACT_SOURCES), weather, *CONDITIONS, packed=True)
+        else:
+            paired = departures(flights, weather, *CONDITIONS)
+        facts = as_facts(paired, author).withColumn("written_ts", moment(now))
+        deletable, stamps = written_by(author) if withdraw else None, {"loaded_ts": moment(now)}
+        mart.rework(mart_keys(flights), facts, days, on_update=stamps, deletable=deletable, clustered=are_many)
 
     def set_aside_unknown_destinations() -> None:
         quarantine = warehouse.table(UNKNOWN_DESTINATIONS)

@@ -15,7 +15,7 @@ from aerostrata.operators.constraints import Rules, first_broken, require_unique
 from aerostrata.operators.dedup import grouped_if_small, latest_per_key, newest_first
 from aerostrata.operators.joins import lookup_side, split_by_keys
 from aerostrata.operators.merge import differs, with_earlier_version
-from aerostrata.operators.repeats import settle_repeats
+from aerostrata.operators.repeats import Increment, settle_repeats
 from aerostrata.plans.flights import DETAIL_CHECKS, NEWEST_FLIGHT, valid_flights, with_schedule
 from aerostrata.plans.weather import NEWEST_OBSERVATION
 from aerostrata.schema import (
@@ -87,7 +87,8 @@ def merge_versions(staging: Table, raw: DataFrame, days: Days, now: datetime, *,
         return spec.conform(require_unique(winners, key) if spec is STAGING_WEATHER else winners)
 
     competing = incoming.unionByName(contested.withColumn("_is_staged", F.lit(True)))
-    staging.overwrite(settle_repeats(competing, spec.key, newest_of).unionByName(untouched), days)
+    increment = Increment("NOT _is_staged", spec.time_column) if staging.holds_any(days) else None
+    staging.overwrite(settle_repeats(competing, spec.key, newest_of, increment=increment).unionByName(untouched), days)
 
 
 def flight_window(raw: DataFrame) -> LoadWindow | None:

@@ -14,6 +14,12 @@ def size_bound(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The bytes of the largest source behind the rows. Unlike :func:`size_bound`, a join does not multiply it."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return max(int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size of the rows is known to be within the limit for a broadcast."""
     return size_bound(rows) <= BROADCAST_LIMIT_BYTES

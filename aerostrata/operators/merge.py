@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aerostrata.operators.constraints import UNIQUE_KEY, guarded
 from aerostrata.operators.dedup import key_window
 from aerostrata.operators.joins import split_by_keys
-from aerostrata.operators.repeats import settle_repeats
+from aerostrata.operators.repeats import Increment, settle_repeats
 
 
 def _updated(rows: DataFrame, on_update: Mapping[str, Column] | None, replaces: str) -> DataFrame:
@@ -51,11 +51,20 @@ def upsert(
 
 
 def upsert_stored(
-    target: DataFrame, source: DataFrame, key: Sequence[str], on_update: Mapping[str, Column] | None = None
+    target: DataFrame,
+    source: DataFrame,
+    key: Sequence[str],
+    on_update: Mapping[str, Column] | None = None,
+    time: str | None = None,
+    deduplicated: bool = False,
 ) -> DataFrame:
-    """:func:`upsert` from a stored source. Among many rows, only those whose key occurs again are shuffled."""
+    """:func:`upsert` from a stored source. Among many rows, only those whose key occurs again are shuffled.
+
+    These are cheaper to find if the key determines a ``time``, and more so if the source is ``deduplicated``.
+    """
     contested, untouched = split_by_keys(target, source.select(*key))
-    merged = settle_repeats(_both(contested, source), key, lambda rivals: _merged(rivals, key, on_update))
+    both, increment = _both(contested, source), Increment("_incoming", time, deduplicated) if time else None
+    merged = settle_repeats(both, key, lambda rivals: _merged(rivals, key, on_update), increment=increment)
     return merged.unionByName(untouched)
 
 

@@ -8,12 +8,14 @@ exact however full the bitmap gets.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.operators import joins
+from aerostrata.functions.times import day_number, on_days_sql
+from aerostrata.operators import joins, packed
 
 # Up to this size, shuffling whole rows costs less than the passes that sift them.
 WORTH_SIFTING_BYTES = 32 << 20
@@ -21,12 +23,26 @@ _HASH_BITS = 40
 _BLOCK_WORDS = 16
 _BLOCK_BITS = 64 * _BLOCK_WORDS
 _STORED_BYTES_PER_BIT = 2
+_STORED_BYTES_PER_CELL = 8 << 20
+_MOST_CELLS = 1 << 14
 # The broadcast limit counts bytes of Parquet, which take several times as many in memory.
 _MEMORY_PER_STORED_BYTE = 4
 # A side that is this many times smaller marks all its keys, which spares the other the shuffle of its hashes.
 _LOPSIDED = 4
 
 
+@dataclass(frozen=True)
+class Increment:
+    """Tells the new rows, by the SQL condition ``is_new``, from old ones that need no settling among themselves.
+
+    The key determines the day of ``time``. ``unique`` says that no key repeats among the new rows either.
+    """
+
+    is_new: str
+    time: str
+    unique: bool = False
+
+
 def _blocks_for(*stored: DataFrame) -> int:
     """The size of the bitmap, or 0 if the rows are too few or nothing may be broadcast."""
     size = sum(map(joins.size_bound, stored))
@@ -39,6 +55,14 @@ def is_worth_sifting(stored: DataFrame) -> bool:
     return _blocks_for(stored) > 0
 
 
+def is_bulk(stored: DataFrame, condition: Column) -> bool:
+    """Whether a condition holds for so large a share of many rows that a copy of that share would not pay."""
+    if not is_worth_sifting(stored):
+        return False
+    chosen, total = stored.agg(F.count_if(condition), F.count("*")).first()
+    return chosen * _LOPSIDED > total
+
+
 def _hashed(rows: DataFrame, key: Sequence[str | Column]) -> DataFrame:
     return rows.withColumn("_hash", F.shiftrightunsigned(F.xxhash64(*key), 64 - _HASH_BITS))
 
@@ -58,19 +82,48 @@ def _sifted(hashed: DataFrame, marks: DataFrame, blocks: int) -> tuple[DataFrame
     return tuple(hashed.join(F.broadcast(bitmap), is_marked, how).drop("_hash") for how in ("left_semi", "left_anti"))
 
 
+def days_by_share(rows: DataFrame, increment: Increment) -> tuple[list[int], list[int], list[int]]:
+    """The days on which few of the rows are new, those on which few are old, and the others."""
+    counts = rows.groupBy(day_number(increment.time)).agg(F.count_if(F.expr(increment.is_new)), F.count("*"))
+    few_new, few_old, mixed = [], [], []
+    for day, new, total in counts.collect():
+        old = total - new
+        (few_new if new * _LOPSIDED <= old else few_old if old * _LOPSIDED <= new else mixed).append(day)
+    return few_new, few_old, mixed
+
+
+def _weight(rows: DataFrame, increment: Increment) -> Column:
+    """How often a row's hash counts. Where one side is small, it counts twice and the other is not shuffled at all."""
+    few_new, few_old, _ = days_by_share(rows, increment)
+    return F.expr(
+        f"CASE WHEN {on_days_sql(increment.time, few_new)} THEN IF({increment.is_new}, 2, 0) "
+        f"WHEN {on_days_sql(increment.time, few_old if increment.unique else ())} THEN IF({increment.is_new}, 0, 2) "
+        "ELSE 1 END"
+    )
+
+
 def settle_repeats(
-    rows: DataFrame, key: Sequence[str], settle: Callable[[DataFrame], DataFrame], stored: DataFrame | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    settle: Callable[[DataFrame], DataFrame],
+    stored: DataFrame | None = None,
+    increment: Increment | None = None,
 ) -> DataFrame:
     """``settle(rows)``, for a step that works key by key and changes no value of a row whose key occurs only once.
 
     Many rows are read three times, so they should come from files without a shuffle. If a join hides their size,
-    ``stored`` names the rows from which they derive. Nulls in a key equal each other.
+    ``stored`` names the rows from which they derive. Nulls in a key equal each other. An ``increment`` costs a fourth
+    pass, and spares most hashes their shuffle on the days that are nearly all old or nearly all new.
     """
-    blocks = _blocks_for(rows if stored is None else stored)
+    stored = rows if stored is None else stored
+    blocks = _blocks_for(stored)
     if not blocks:
         return settle(rows)
     hashed = _hashed(rows, key)
-    repeated, single = _sifted(hashed, hashed.groupBy("_hash").count().where("count > 1"), blocks)
+    counted = F.explode(F.array_repeat("_hash", _weight(rows, increment))) if increment else F.col("_hash")
+    cells = min(joins.size_bound(stored) // _STORED_BYTES_PER_CELL + 1, _MOST_CELLS)
+    marks = packed.repeated(hashed.select(counted.alias("_hash")), (1 << _HASH_BITS) // cells + 1)
+    repeated, single = _sifted(hashed, marks, blocks)
     settled = settle(repeated)
     return settled.unionByName(single.select(*settled.columns))
 
@@ -102,6 +155,28 @@ def sifted_join(rows: DataFrame, keys: DataFrame, how: Literal["left_semi", "lef
     return joined.unionByName(alone) if how == "left_anti" else joined
 
 
+def shares_of(rows: DataFrame, stored: DataFrame, time: str) -> tuple[list[int], list[int], list[int]]:
+    """:func:`days_by_share` for new ``rows`` beside the ``stored`` ones."""
+    both = rows.selectExpr(time, "true AS _new").union(stored.selectExpr(time, "false"))
+    return days_by_share(both, Increment("_new", time))
+
+
+def unmatched(rows: DataFrame, stored: DataFrame, columns: Sequence[str], time: str) -> DataFrame:
+    """The rows for which no stored row has the very same ``columns``, which determine the day of ``time``.
+
+    On a day on which one side is small, it sifts the other. What is left is compared in compressed blocks. Both sides
+    are read several times, and their columns have the same types.
+    """
+    few_new, few_old, mixed = (F.expr(on_days_sql(time, days)) for days in shares_of(rows, stored, time))
+    lanes, blocks = packed.lanes_for(rows.select(time), stored.select(time)), _blocks_for(rows, stored) or 1
+    marks = _hashed(rows.where(few_new).select(*columns).union(stored.where(few_old).select(*columns)), columns)
+    (contested, alone), (rivals, _) = (
+        _sifted(_hashed(side.where(~mixed), columns), marks, blocks) for side in (rows, stored)
+    )
+    contested, rivals = contested.unionByName(rows.where(mixed)), rivals.unionByName(stored.where(mixed))
+    return packed.without(contested, rivals, columns, time, lanes).unionByName(alone)
+
+
 def split_by_change(
     before: DataFrame, after: DataFrame, key: Sequence[str], is_kept: Column
 ) -> tuple[DataFrame, DataFrame, DataFrame]:

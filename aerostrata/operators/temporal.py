@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostrata.functions.times import DAY, HOUR, MICROSECOND, moment, next_slot, slot_of
+from aerostrata.operators.packed import CELL, cell_of, lanes_for, with_latest
 from aerostrata.operators.repeats import split_by_partner
 from aerostrata.operators.sequences import largest, running, with_neighbours
 from aerostrata.scratch import materialize
@@ -25,17 +26,18 @@ def with_validity(readings: DataFrame, key: Sequence[str], start: str, end: str)
     return ended.withColumn(end, F.coalesce(end, moment(OPEN_END)))
 
 
-def _slot_candidates(
-    readings: DataFrame, key: str, start: str, wanted: DataFrame, slot: timedelta, tick: timedelta
-) -> DataFrame:
-    """Per key and slot, the readings in force at some tick of it, each ``_until`` the next one starts."""
-    own = readings.select(
+def _slotted(readings: DataFrame, key: str, start: str, slot: timedelta) -> DataFrame:
+    return readings.select(
         F.col(key).alias("_key"),
         slot_of(start, slot).alias("_slot"),
         F.struct(start, *[name for name in readings.columns if name not in (key, start)]).alias("_reading"),
     ).where("_key IS NOT NULL AND _slot IS NOT NULL")
+
+
+def _carried_in(own: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each wanted key and slot, the last reading of the slots before."""
     earlier_slots = Window.partitionBy("_key").orderBy("_slot").rangeBetween(Window.unboundedPreceding, -1)
-    carried_in = (
+    return (
         own.groupBy("_key", "_slot")
         .agg(F.max("_reading").alias("_closing"))
         .unionByName(wanted, allowMissingColumns=True)
@@ -43,6 +45,14 @@ def _slot_candidates(
         .where("_closing IS NULL AND _reading IS NOT NULL")
         .drop("_closing")
     )
+
+
+def _slot_candidates(
+    readings: DataFrame, key: str, start: str, wanted: DataFrame, slot: timedelta, tick: timedelta
+) -> DataFrame:
+    """Per key and slot, the readings in force at some tick of it, each ``_until`` the next one starts."""
+    own = _slotted(readings, key, start, slot)
+    carried_in = _carried_in(own, wanted)
     if tick > MICROSECOND:
         # Only a tick's last reading can be in force, so a slot has a bounded number of rows however dense they come.
         ticks = own.groupBy("_key", "_slot", next_slot(f"_reading.{start}", tick).alias("_from"))
@@ -53,6 +63,17 @@ def _slot_candidates(
     return own.unionByName(carried_in).withColumn("_until", F.lead(f"_reading.{start}").over(in_slot))
 
 
+def _packed_asof_join(
+    points: DataFrame, readings: DataFrame, key: str, start: str, name: str, point_key: str, time: str
+) -> DataFrame:
+    own = _slotted(readings, key, start, DAY)
+    wanted = points.select(F.col(point_key).alias("_key"), slot_of(time, DAY).alias("_slot")).distinct()
+    lanes = lanes_for(points.select(time), readings.select(start))
+    offered = own.unionByName(_carried_in(own, wanted)).withColumn(CELL, cell_of(F.col("_slot"), ["_key"], lanes))
+    asking = points.withColumn(CELL, cell_of(slot_of(time, DAY), [point_key], lanes))
+    return with_latest(asking, offered.select("_key", "_reading.*", CELL), point_key, time, name)
+
+
 def asof_join(
     points: DataFrame,
     readings: DataFrame,
@@ -63,6 +84,7 @@ def asof_join(
     slot: timedelta = HOUR,
     tick: timedelta = MICROSECOND,
     cover: DataFrame | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     """Give each point the key's latest reading that starts at or before the point's time.
 
@@ -76,7 +98,14 @@ def asof_join(
 
     Finding those slots takes a second pass over the points. If they are costly to compute, ``cover`` can stand
     in: any rows with the lookup columns, among which each point's key and slot occur.
+
+    ``packed`` gives the same rows for many stored points whose key has the readings' type. Both sides are shuffled
+    once, as compressed blocks, and a busy key is spread over its days.
     """
+    if packed:
+        for name, lookup in lookups.items():
+            points = _packed_asof_join(points, readings, key, start, name, *lookup)
+        return points
     asked = [
         F.struct(F.col(point_key).alias("_key"), slot_of(time, slot).alias("_slot"))
         for point_key, time in lookups.values()

@@ -12,7 +12,7 @@ from aerostrata.functions.times import DAY, HOUR, MINUTE, duration, moment
 from aerostrata.operators.joins import lookup_side
 from aerostrata.operators.temporal import OPEN_END, asof_join
 from aerostrata.plans.airports import with_airport_key
-from aerostrata.schema import CONDITIONS, FACT_KEY, HISTORY_KEY
+from aerostrata.schema import CONDITIONS, FACT_DEPARTURE, FACT_KEY, FLIGHTS, HISTORY_KEY
 from aerostrata.scratch import materialize
 
 # The contributor under whose id this warehouse writes to the shared mart.
@@ -32,6 +32,8 @@ FACT_NAMES = {
     "report_airline": "airline",
     "dep_delay_minutes": "dep_delay_min",
 }
+# The detail columns that a fact keeps.
+FACT_SOURCES = tuple(name for name in FLIGHTS.columns if FACT_NAMES.get(name, name) in FACT_DEPARTURE.columns)
 
 
 def with_weather(
@@ -40,6 +42,7 @@ def with_weather(
     lookups: Mapping[str, tuple[str, str]],
     *columns: str,
     cover: DataFrame | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     """Add a struct per lookup, with ``date_start`` and ``columns`` of the observation in force, or null.
 
@@ -47,7 +50,9 @@ def with_weather(
     intervals are contiguous, so its latest earlier observation is the one in force, up to the open end.
     """
     readings = observations.select(*HISTORY_KEY, *columns)
-    joined = asof_join(flights, readings, "airport_dk", "date_start", lookups, slot=_SLOT, tick=MINUTE, cover=cover)
+    joined = asof_join(
+        flights, readings, "airport_dk", "date_start", lookups, slot=_SLOT, tick=MINUTE, cover=cover, packed=packed
+    )
     return joined.withColumns(
         {name: F.when(F.col(time) < moment(OPEN_END), F.col(name)) for name, (_, time) in lookups.items()}
     )
@@ -63,11 +68,11 @@ def departure_slots(raw: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def departures(
-    flights: DataFrame, observations: DataFrame, *columns: str, cover: DataFrame | None = None
+    flights: DataFrame, observations: DataFrame, *columns: str, cover: DataFrame | None = None, packed: bool = False
 ) -> DataFrame:
     """The flights that give a fact, under the mart's column names and with their origin's struct ``weather``."""
     routed = flights.where("airport_dest_dk IS NOT NULL")
-    paired = with_weather(routed, observations, {"weather": AT_ORIGIN}, *columns, cover=cover)
+    paired = with_weather(routed, observations, {"weather": AT_ORIGIN}, *columns, cover=cover, packed=packed)
     return paired.where("weather IS NOT NULL").withColumnsRenamed(FACT_NAMES)
 
 

@@ -10,7 +10,7 @@ from aerostrata.functions.times import plus_minutes
 from aerostrata.operators.columns import with_costly_columns
 from aerostrata.operators.constraints import first_broken
 from aerostrata.operators.dedup import grouped_if_small, key_window, latest_per_key
-from aerostrata.operators.repeats import is_worth_sifting, settle_repeats
+from aerostrata.operators.repeats import Increment, is_worth_sifting, settle_repeats
 from aerostrata.plans.airports import with_airport_key
 from aerostrata.schema import DETAIL_KEY, FLIGHT_CHECKS, FLIGHT_COLUMNS, FLIGHT_KEY, TAIL_WIDTH
 
@@ -100,7 +100,8 @@ def typed_changed_flights(staged: DataFrame, is_changed: Column) -> DataFrame:
         return _newest_spellings(spellings.withColumn("_changed", any_changed))
 
     scheduled = staged.where("scheduled_ts IS NOT NULL").withColumn("_changed", is_changed)
-    return _typed(usable_flights(settle_repeats(scheduled, FLIGHT_IDENTITY, newest_of)).where("_changed"))
+    settled = settle_repeats(scheduled, FLIGHT_IDENTITY, newest_of, increment=Increment("_changed", "scheduled_ts"))
+    return _typed(usable_flights(settled).where("_changed"))
 
 
 def _typed(newest: DataFrame) -> DataFrame:

@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.functions.times import day_number_sql, day_of, days_in_month, on_days_sql
-from aerostrata.operators import merge
+from aerostrata.operators import merge, packed
 from aerostrata.operators.constraints import Rules, guarded, reporting_violations
-from aerostrata.operators.joins import are_few_keys, fits_broadcast, lookup_side, size_bound
+from aerostrata.operators.joins import are_few_keys, fits_broadcast, lookup_side, size_bound, source_bytes
 from aerostrata.operators.repeats import is_worth_sifting, sifted_join
 from aerostrata.scratch import COMPRESSION, discard, materialized
 from aerostrata.session import writing_unsorted
@@ -32,6 +32,8 @@ from aerostrata.sources import files
 BY_DAY, BY_MONTH = "part_day", "part_month"
 # Each task writes a file for every partition it holds. Beyond this many, regrouping the rows first pays.
 _PARTITIONS_WORTH_A_SHUFFLE = 12
+# Rows that derive from more bytes than this are regrouped as compressed blocks.
+BYTES_WORTH_PACKING = 32 << 20
 # An increment with more keys than this is taken to change every day that it touches.
 _BULK_KEY_BYTES = 128 << 10
 
@@ -213,8 +215,8 @@ class Table(ABC):
         ``days`` must cover the source. Without it the source is materialised first to find them. A source
         that is ``deduplicated`` by construction goes into empty days without a shuffle.
         """
-        source, key = self.spec.conform(source), self.spec.key
-        if days is None and self.spec.time_column:
+        source, key, time = self.spec.conform(source), self.spec.key, self.spec.time_column
+        if days is None and time:
             with materialized(source) as frozen:
                 days = self.days_of(frozen)
                 is_new = deduplicated and not self.holds_any(days)
@@ -223,7 +225,7 @@ class Table(ABC):
             self.overwrite(source, days)
         elif is_worth_sifting(stored := self.read(days)):
             with materialized(source) as frozen:
-                self.overwrite(merge.upsert_stored(stored, frozen, key, on_update), days)
+                self.overwrite(merge.upsert_stored(stored, frozen, key, on_update, time, deduplicated), days)
         else:
             self.overwrite(merge.upsert(stored, source, key, on_update), days)
 
@@ -268,19 +270,21 @@ class Table(ABC):
         *,
         on_update: Mapping[str, Column] | None = None,
         deletable: Column | None = None,
+        clustered: bool = False,
     ) -> None:
         """:meth:`reconcile` the rows of some keys, which lie in ``days``. ``on_update`` may only set stamps.
 
         A bulk of keys is merged in one pass instead, since finding the days that differ would shuffle them twice.
+        ``clustered`` is as in :meth:`append`.
         """
         is_bulk = size_bound(keys) > _BULK_KEY_BYTES and not are_few_keys(keys, self.read(days))
         if not self.holds_any(days):
-            self.overwrite(wanted, days)
+            self.overwrite(wanted, days, clustered=clustered)
         elif is_bulk and deletable is None:
             stamps = {own.name: F.col(own.name) for own in self.spec.fields if own.stamp} | dict(on_update or {})
             changed = merge.differs(self.spec.values)
             kept = {name: F.when(changed, stamp).otherwise(F.col("old")[name]) for name, stamp in stamps.items()}
-            self.upsert(wanted, days, on_update=kept)
+            self.upsert(wanted, days, on_update=kept, deduplicated=True)
         else:
             self.reconcile(self.matching(keys, days), wanted, on_update=on_update, deletable=deletable)
 
@@ -337,7 +341,8 @@ class Table(ABC):
     def _insert(self, rows: DataFrame, days: Days | None, overwrite: bool, clustered: bool) -> None:
         wide = self._grain == BY_DAY if days is None else len(self._partitions_of(days)) > _PARTITIONS_WORTH_A_SHUFFLE
         if wide and not clustered:
-            rows = rows.hint("rebalance", self._grain)
+            are_many = source_bytes(rows) > BYTES_WORTH_PACKING
+            rows = packed.rebalanced(rows, self._grain) if are_many else rows.hint("rebalance", self._grain)
         with writing_unsorted(rows.sparkSession, _PARTITIONS_WORTH_A_SHUFFLE), reporting_violations(self.spec.name):
             self._write(rows, overwrite)
 
