@@ -11,7 +11,7 @@ from aerostrata.operators.constraints import ConstraintViolation
 from aerostrata.operators.temporal import asof_join
 from aerostrata.scratch import materialize, materialized
 from aerostrata.sources import tables
-from tests.builders import SHARED_FACT, fact, flight, frame, observation, rows_of
+from tests.builders import SHARED_FACT, at, fact, flight, frame, observation, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -117,3 +117,20 @@ def test_a_bulk_of_new_flights_is_read_in_place(warehouse, airports, flight_log,
     assert max(copied) < len(later)
     assert rows_of(warehouse.read(schema.FACT_DEPARTURE), "t") == [(4,)] * 6
     assert rows_of(warehouse.read(schema.ID_FLIGHTS), "dwh_id") == [(n,) for n in range(1, 7)]
+
+
+def test_facts_that_are_derived_again_are_merged_only_if_they_differ(spark, warehouse, monkeypatch):
+    table, upsert_stored, merged = warehouse.table(schema.FACT_DEPARTURE), merge.upsert_stored, []
+
+    def recording(target, source, *arguments, **options):
+        merged.extend(rows_of(source, "flight_number"))
+        return upsert_stored(target, source, *arguments, **options)
+
+    monkeypatch.setattr(merge, "upsert_stored", recording)
+    table.append(frame(spark, SHARED_FACT, [fact(flight_number=str(n)) for n in range(50)]))
+    again = [fact(flight_number=str(n), t=3 if n == 7 else None, loaded_ts="2021-03-01") for n in range(1, 51)]
+    wanted = materialize(frame(spark, SHARED_FACT, again))
+    table.rework(wanted.select(*schema.FACT_KEY), wanted, [20210105])
+    assert merged == [("50",), ("7",)]
+    assert rows_of(table.read().where("loaded_ts > '2021-02-01'"), "flight_number", "t") == [("50", None), ("7", 3)]
+    assert rows_of(table.read().groupBy("loaded_ts").count()) == [(at("2021-02-01"), 49), (at("2021-03-01"), 2)]
