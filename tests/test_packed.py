@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aerostrata import schema
 from aerostrata.functions.times import MINUTE
-from aerostrata.jobs import detail, mart, runner
+from aerostrata.jobs import closing, detail, mart, runner
 from aerostrata.operators import merge, packed, repeats
 from aerostrata.operators.constraints import ConstraintViolation
 from aerostrata.operators.temporal import asof_join
@@ -134,3 +134,26 @@ def test_facts_that_are_derived_again_are_merged_only_if_they_differ(spark, ware
     assert merged == [("50",), ("7",)]
     assert rows_of(table.read().where("loaded_ts > '2021-02-01'"), "flight_number", "t") == [("50", None), ("7", 3)]
     assert rows_of(table.read().groupBy("loaded_ts").count()) == [(at("2021-02-01"), 49), (at("2021-03-01"), 2)]
+
+
+def test_closed_facts_reach_the_archive_without_a_copy_or_a_shuffle(
+    spark, warehouse, airports, plans_written, rows_copied
+):
+    facts = frame(spark, SHARED_FACT, [fact(flight_scheduled_ts=f"2021-01-{day:02} 10:00") for day in range(1, 17)])
+    warehouse.table(schema.FACT_DEPARTURE).append(facts)
+    copied = rows_copied(tables)
+    closing.close_period(warehouse, airports, at("2021-01-15"))
+    assert not copied and "Exchange" not in plans_written["archived_facts"]
+    assert rows_of(warehouse.read(schema.ARCHIVED_FACTS), *facts.columns) == rows_of(facts)[:14]
+    assert rows_of(warehouse.read(schema.FACT_DEPARTURE), *facts.columns) == rows_of(facts)[14:]
+
+
+def test_a_large_load_into_a_nearly_empty_mart_is_sifted(spark, warehouse, plans_written, monkeypatch):
+    monkeypatch.setattr(repeats, "WORTH_SIFTING_BYTES", 20_000)
+    table, first = warehouse.table(schema.FACT_DEPARTURE), frame(spark, SHARED_FACT, [fact()])
+    table.append(first)
+    numbers = spark.range(5000).selectExpr("IF(id = 0, '101', md5(string(id))) AS flight_number", "1 AS t")
+    wanted = materialize(first.drop(*numbers.columns).crossJoin(numbers))
+    table.rework(wanted.select(*schema.FACT_KEY), wanted, [20210105])
+    assert "LeftAnti" in plans_written["fact_departure"]
+    assert rows_of(table.read().groupBy("t").count()) == [(1, 5000)]
